@@ -1,0 +1,100 @@
+"""The platform's input tables and their declared schemas."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_LINEAGE = """
+    created_at timestamp, updated_at timestamp, source_lsn string, loaded_at timestamp,
+    is_deleted boolean, deleted_at timestamp"""
+
+SCHEMAS = {
+    "shop_customers": f"""
+        customer_id bigint, full_name string, email string, country string, city string,
+        segment string, {_LINEAGE}""",
+    "authors": f"""
+        author_id bigint, author_name string, author_country string, mentor_id bigint,
+        {_LINEAGE}""",
+    "books": f"""
+        book_id bigint, author_id bigint, title string, isbn string, genre string,
+        publisher string, price decimal(9,2), published_at date, {_LINEAGE}""",
+    "shop_orders": f"""
+        order_id bigint, customer_id bigint, order_status string, placed_at timestamp,
+        {_LINEAGE}""",
+    "order_items": f"""
+        order_item_id bigint, order_id bigint, book_id bigint, quantity int,
+        price_each decimal(9,2), promotion_id string, promotion_name string,
+        discount_amount decimal(9,2), tax_amount decimal(9,2), {_LINEAGE}""",
+    "wal_changes": """
+        lsn string, xid string, slot_name string, data string, received_at timestamp""",
+    "customer_topic": """
+        topic_offset bigint, topic_partition int, message_key string, message_value string,
+        received_at timestamp""",
+    "customers_raw": """
+        raw_event_id bigint, source_customer_id bigint, full_name string, email string,
+        country string, city string, segment string, created_at string, updated_at timestamp,
+        ingested_at timestamp, batch_id string, source_system string""",
+    "order_exports": """
+        order_id bigint, customer_id bigint, book_id bigint, placed_at string, status string,
+        channel string, quantity int, price_each double, amount string, country string""",
+    "book_reviews": """
+        review_id bigint, customer_id bigint, book_id bigint, rating int, helpful_votes int,
+        reviewed_at timestamp""",
+    "outbox_events": """
+        event_id bigint, aggregate_type string, aggregate_id bigint, event_type string,
+        payload string, status string, created_at timestamp, published_at timestamp,
+        retry_count int, last_error string""",
+    "employees": """
+        id bigint, manager_id bigint, name string, salary decimal(10,2)""",
+}
+
+
+@cache
+def schema_of(table: str) -> StructType:
+    """The declared schema of an input table."""
+    return StructType.fromDDL(SCHEMAS[table])
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def read_orders_and_items(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The shop's orders and their items."""
+    return read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "order_items")
+
+
+def active(rows: DataFrame) -> DataFrame:
+    """The rows that are not soft-deleted."""
+    return rows.where("NOT is_deleted")
+
+
+def with_row_tag(rows: DataFrame) -> DataFrame:
+    """Add ``row_tag``, a hash of a Parquet row's place in its file, which tells copies apart.
+
+    Unlike a random number or a task-local counter, it is the same whenever a task is run again.
+    """
+    return rows.withColumn("row_tag", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+@dataclass(frozen=True)
+class Shop:
+    """The five tables of the shop's database, soft-deleted rows included."""
+
+    customers: DataFrame
+    authors: DataFrame
+    books: DataFrame
+    orders: DataFrame
+    order_items: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Shop:
+        """The shop as stored in ``data_dir``."""
+        tables = ("shop_customers", "authors", "books", "shop_orders", "order_items")
+        return cls(*(read_table(spark, data_dir, table) for table in tables))
