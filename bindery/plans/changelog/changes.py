@@ -147,8 +147,9 @@ def shop_after(shop: Shop, events: DataFrame) -> Shop:
     checked = materialize(check_changes(events, ENTITIES, lambda entity: entity.rows_in(shop)))
 
     def updated(entity: Entity) -> DataFrame:
-        columns = [*entity.logged_columns, "is_deleted"]
-        changes = valid_changes(checked, entity).select(*columns, *LOG_ORDER)
+        columns = [*entity.logged_columns, "loaded_at", "is_deleted"]
+        changes = valid_changes(checked, entity).withColumn("loaded_at", F.col("ingested_at"))
+        changes = changes.select(*columns, *LOG_ORDER)
         untouched = missing_from(entity.rows_in(shop), changes, [entity.key])
         last = latest(changes, [entity.key], LOG_ORDER)
         return union_all(rows.select(*columns, "source_lsn") for rows in (untouched, last))
