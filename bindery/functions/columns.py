@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -32,6 +32,16 @@ def differs(left: ColumnLike, right: ColumnLike) -> Column:
     return ~F.equal_null(left, right)
 
 
+def same_values(names: Sequence[str], struct: str) -> Column:
+    """A join condition: each column equals the struct's field of that name, or both are null."""
+    return all_of(F.equal_null(name, f"{struct}.{name}") for name in names)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` refers to it."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
 def sum_or_zero(column: ColumnLike, where: Column | None = None) -> Column:
     """Sum of the non-null values, optionally of matching rows only; 0 if there are none."""
     values = column if where is None else F.when(where, as_column(column))

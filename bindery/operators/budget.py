@@ -17,9 +17,11 @@ from pyspark.sql.types import BooleanType, StructType
 from bindery.functions.numbers import TOTAL
 from bindery.operators.merge import union_all
 from bindery.operators.ordered import FirstSoFar, OrderedRows, RunningSum
-from bindery.operators.slicing import slice_rows
 from bindery.sources.scratch import materialize, stage
 
+QUEUE_ROWS_SETTING = "spark.bindery.maxQueueRows"
+DEFAULT_QUEUE_ROWS = 100_000
+
 
 def spend_in_order(requests: DataFrame, payer: str, order_by: Sequence[str]) -> DataFrame:
     """Decide each payer's requests in the order of ``order_by``, which must tell them apart.
@@ -27,7 +29,7 @@ def spend_in_order(requests: DataFrame, payer: str, order_by: Sequence[str]) ->
     ``requests`` has a positive ``amount`` and the payer's starting ``balance`` on every row.
     The result has ``granted`` as well, and ``balance`` is what is left after the request's turn.
     """
-    limit = slice_rows(requests.sparkSession)
+    limit = int(requests.sparkSession.conf.get(QUEUE_ROWS_SETTING, str(DEFAULT_QUEUE_ROWS)))
     balance = F.col("balance").cast(TOTAL)
     staged = stage(requests.withColumns({"balance": balance, "_opening": balance}))
     waiting, decided = staged.rows, []

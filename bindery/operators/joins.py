@@ -7,20 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindery.functions.columns import all_of
+from bindery.functions.columns import same_values
 from bindery.operators.ordered import LastSoFar, OrderedRows
 from bindery.sources.scratch import materialize
 
 
-def join_on_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Inner join in which null matches null, as it does in ``GROUP BY``."""
-    renamed = {name: f"_group_{name}" for name in by}
-    same_group = all_of(F.equal_null(name, other) for name, other in renamed.items())
-    return rows.join(groups.withColumnsRenamed(renamed), same_group).drop(*renamed.values())
-
-
 def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
-    """Put aggregates of each row's group beside the row.
+    """Put aggregates of each row's group beside the row; null is a group like any other.
 
     A window would send a whole group through one task. Here the groups are aggregated and
     written out, so Spark sees their true size: a few are broadcast and the rows never move,
@@ -28,7 +21,8 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **totals: Column) -> D
     ``rows`` is read twice.
     """
     groups = rows.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
-    return join_on_groups(rows, materialize(groups), by)
+    beside = materialize(groups).select(F.struct(*by).alias("_group"), *totals)
+    return rows.join(beside, same_values(by, "_group")).drop("_group")
 
 
 def join_as_of(
@@ -36,19 +30,20 @@ def join_as_of(
 ) -> DataFrame:
     """Attach to each event its key's latest version with ``since`` at or before ``at``.
 
-    Events without such a version get nulls. A join on the key and a time range would pair every
-    event of a key with each of its versions. Instead both are put on one time line, along which
-    each version is carried forward. Events at the same instant are spread by a hash of their
-    content, so they need not share a task either.
+    A version without ``since`` holds from the beginning of time, and events without a version
+    get nulls. A join on the key and a time range would pair every event of a key with each of
+    its versions. Instead both are put on one time line, along which each version is carried
+    forward. Events at the same instant are spread by a hash of their content, so they need not
+    share a task either.
     """
-    attributes = [name for name in versions.columns if name not in key]
-    usable = versions.dropna(subset=[*key, since])
+    attributes = [name for name in versions.columns if name not in (*key, since)]
+    keyed = versions.dropna(subset=list(key))
 
     def on_time_line(rows: DataFrame, time: str, turn: int, **content: Column) -> DataFrame:
         place = {"_time": F.col(time), "_turn": F.lit(turn), "_spread": F.xxhash64("*")}
         return rows.withColumns({**place, **content}).select(*key, *place, *content)
 
-    time_line = on_time_line(usable, since, 0, _version=F.struct(*attributes)).unionByName(
+    time_line = on_time_line(keyed, since, 0, _version=F.struct(*attributes)).unionByName(
         on_time_line(events, at, 1, _event=F.struct(*events.columns)), allowMissingColumns=True
     )
     ordered = OrderedRows.of(time_line, key, ["_time", "_turn", "_spread"])

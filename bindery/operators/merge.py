@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.columns import ColumnLike, differs
 
-ADDED = "_added"
+BEFORE = "_before"
 REMOVED = "_removed"
 
 
@@ -41,18 +41,14 @@ def missing_from(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> Data
 
 
 def newer_than(
-    rows: DataFrame,
-    target: DataFrame,
-    key: Sequence[str],
-    order_by: Sequence[ColumnLike],
-    keep: Sequence[ColumnLike] = (),
+    rows: DataFrame, target: DataFrame, key: Sequence[str], order_by: Sequence[ColumnLike]
 ) -> DataFrame:
     """The rows whose key is missing from ``target`` or earlier there in ``order_by``.
 
-    They gain the ``keep`` columns of the row they supersede.
+    They gain the row that they supersede as the struct ``_before``.
     """
     rank = F.struct(*order_by)
-    stored = target.select(*key, *keep, rank.alias("_stored_rank"))
+    stored = target.select(*key, F.struct("*").alias(BEFORE), rank.alias("_stored_rank"))
     is_newer = F.isnull("_stored_rank") | (rank > F.col("_stored_rank"))
     return rows.join(stored, list(key), "left").where(is_newer).drop("_stored_rank")
 
@@ -80,13 +76,12 @@ def reconcile(
     """The smallest upsert that turns ``stored`` into ``fresh``.
 
     New and changed rows are returned with their fresh values, and rows that have vanished with
-    their stored ones and ``_removed`` set; ``_added`` marks the new rows. Columns in ``keep``,
-    such as surrogate keys, are not compared and retain their stored value.
+    their stored ones and ``_removed`` set. ``_before`` holds the stored values, if any. Columns
+    in ``keep``, such as surrogate keys, are not compared and retain their stored value.
     """
     compared = [name for name in stored.columns if name not in (*key, *keep)]
-    before = stored.select(*key, *keep, F.struct(*compared).alias("_before"))
+    before = stored.select(*key, *keep, F.struct(*compared).alias(BEFORE))
     after = fresh.select(*key, F.struct(*compared).alias("_after"))
-    changed = before.join(after, list(key), "full").where(differs("_before", "_after"))
-    return changed.withColumn("_row", F.coalesce("_after", "_before")).select(
-        *key, *keep, "_row.*", F.isnull("_before").alias(ADDED), F.isnull("_after").alias(REMOVED)
-    )
+    changed = before.join(after, list(key), "full").where(differs(BEFORE, "_after"))
+    rows = changed.withColumn("_row", F.coalesce("_after", BEFORE))
+    return rows.select(*key, *keep, "_row.*", BEFORE, F.isnull("_after").alias(REMOVED))

@@ -1,10 +1,9 @@
 """Exact window functions over groups that are too large for one task.
 
 A Spark window sends each group through a single task, which does not work for a global order or
-for a key that holds a third of the data. Here the sorted rows are cut into slices, and the
-window runs within each group and slice. For the few groups that a cut divides, each slice is
-summarised in one row, and a window over those summaries yields what every slice must take over
-from the others.
+for a key that holds a third of the data. Here the few large groups are cut into slices, and the
+window runs within each group and slice. Each slice of a divided group is summarised in one row,
+and a window over those summaries yields what every slice must take over from the others.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bindery.functions.columns import ColumnLike, all_of, as_column
+from bindery.functions.columns import ColumnLike, as_column, same_values
 from bindery.operators.slicing import Slicing
 
 _SLICE = "_slice"
@@ -26,7 +25,13 @@ _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 class OrderedFunction(ABC):
-    """A window function that can be computed slice by slice."""
+    """A window function that can be computed slice by slice.
+
+    ``among`` names leading columns of the order, and narrows the function to the rows of a group
+    that tie in them.
+    """
+
+    among: tuple[str, ...] = ()
 
     @abstractmethod
     def in_slice(self, rows: WindowSpec) -> Column:
@@ -80,8 +85,14 @@ class RunningSum(OrderedFunction):
         return F.zeroifnull(in_slice) + F.zeroifnull(carry)
 
 
+@dataclass
 class RemainingSum(RunningSum):
-    """The sum over the rows after this one; nulls count as 0."""
+    """The sum over the rows after this one; nulls count as 0.
+
+    Taken among ties and added to a :class:`RunningSum`, it gives SQL's ``RANGE`` frame.
+    """
+
+    among: tuple[str, ...] = ()
 
     def in_slice(self, rows):
         return self._after(self.value, rows)
@@ -211,10 +222,9 @@ class OrderedRows:
         order_by: Sequence[str],
         row_count: int | None = None,
     ) -> OrderedRows:
-        """Slice ``rows``. They are counted, unless ``row_count`` is given, and sampled if large."""
-        slicing = Slicing.of(rows, [*partition_by, *order_by], row_count)
-        sliced = rows.withColumn(_SLICE, slicing.number())
-        return cls(sliced, tuple(partition_by), tuple(order_by), slicing)
+        """Slice ``rows``, which are sampled and, unless about ``row_count`` many, counted."""
+        slicing = Slicing.of(rows, partition_by, order_by, row_count)
+        return cls(slicing.assign(rows, _SLICE), tuple(partition_by), tuple(order_by), slicing)
 
     @property
     def rows(self) -> DataFrame:
@@ -225,47 +235,48 @@ class OrderedRows:
         """Keep the matching rows; later functions see only them."""
         return replace(self, sliced=self.sliced.where(condition))
 
-    def compute(self, among: Sequence[str] = (), **functions: OrderedFunction) -> OrderedRows:
-        """Add a column for each function.
+    def compute(self, **functions: OrderedFunction) -> OrderedRows:
+        """Add a column for each function."""
+        rows = self.sliced
+        for among in sorted({function.among for function in functions.values()}, key=len):
+            alike = {name: each for name, each in functions.items() if each.among == among}
+            rows = self._with_results(rows, among, alike)
+        return replace(self, sliced=rows)
 
-        ``among`` names leading ``order_by`` columns, and narrows each group to the rows that tie
-        in them.
-        """
-        if tuple(among) != self.order_by[: len(among)]:
+    def _with_results(
+        self, rows: DataFrame, among: tuple[str, ...], functions: dict[str, OrderedFunction]
+    ) -> DataFrame:
+        if among != self.order_by[: len(among)]:
             raise ValueError(f"{among} does not lead the order {self.order_by}")
-        order_by = self.order_by[len(among) :]
+        group, order_by = [*self.partition_by, *among], self.order_by[len(among) :]
         window = Window.partitionBy(*self.partition_by, _SLICE, *among).orderBy(*order_by)
-        rows = self.sliced.withColumns(
-            {name: function.in_slice(window) for name, function in functions.items()}
-        )
+        rows = rows.withColumns({name: each.in_slice(window) for name, each in functions.items()})
 
         carried = dict.fromkeys(functions, F.lit(None))
         if self.slicing.cut_count:
-            group = [*self.partition_by, *among]
-            carries = self._carries(group, order_by, functions)
-            same_slice = all_of(F.equal_null(name, f"_carry.{name}") for name in (*group, _SLICE))
             # At most two rows for each cut point, however large the data.
-            rows = rows.join(F.broadcast(carries), same_slice, "left")
+            carries = F.broadcast(self._carries(group, order_by, functions))
+            rows = rows.join(carries, same_values([*group, _SLICE], "_carry"), "left")
             carried = {name: F.col(f"_carry.{name}") for name in functions}
-
-        results = {
-            name: function.combine(F.col(name), carried[name])
-            for name, function in functions.items()
-        }
-        return replace(self, sliced=rows.withColumns(results).drop("_carry"))
+        return rows.withColumns(
+            {name: each.combine(F.col(name), carried[name]) for name, each in functions.items()}
+        ).drop("_carry")
 
     def _carries(
         self, group: Sequence[str], order_by: Sequence[str], functions: dict[str, OrderedFunction]
     ) -> DataFrame:
         """One struct per slice of each divided group, with what the slice takes over."""
+        divided = self.sliced
+        if group:
+            cuts = self.slicing.cut_points(divided.sparkSession)
+            cut_groups = F.broadcast(cuts.select(F.struct(*group).alias("_cut")))
+            divided = divided.join(cut_groups, same_values(group, "_cut"), "left_semi")
         place = F.struct(*order_by)
-        summaries = (
-            self.sliced.where(self.slicing.divides(group, F.col(_SLICE)))
-            .groupBy(*group, _SLICE)
-            .agg(*(function.summary(place).alias(name) for name, function in functions.items()))
+        summaries = divided.groupBy(*group, _SLICE).agg(
+            *(each.summary(place).alias(name) for name, each in functions.items())
         )
         slices = Window.partitionBy(*group).orderBy(_SLICE)
         carries = summaries.withColumns(
-            {name: function.carry(F.col(name), slices) for name, function in functions.items()}
+            {name: each.carry(F.col(name), slices) for name, each in functions.items()}
         )
         return carries.select(F.struct("*").alias("_carry"))

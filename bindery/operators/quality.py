@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -83,7 +83,7 @@ class Rule:
         )
 
 
-def first_failure(rules: Sequence[Rule]) -> Column:
+def first_failure(rules: Iterable[Rule]) -> Column:
     """``column_name``, ``error_type`` and ``error_message`` of the first broken rule, or null."""
     return F.expr(f"CASE {' '.join(rule.failure_case for rule in rules)} END")
 

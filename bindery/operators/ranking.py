@@ -1,17 +1,16 @@
-"""Top rows, exact quantiles and equal-sized buckets, none of which sorts the whole input."""
+"""Top rows, exact quantiles and equal-sized buckets, none of which sorts its input in one task."""
 
 from __future__ import annotations
 
-import bisect
-import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bindery.functions.columns import ColumnLike, any_of
-from bindery.operators.slicing import Slicing
+from bindery.functions.columns import ColumnLike
+from bindery.operators.ordered import OrderedRows, RowNumber, RunningSum
+from bindery.sources.scratch import stage
 
 
 def top_per_group(
@@ -26,51 +25,28 @@ def top_per_group(
     return rows.withColumn(rank, numbered).where(F.col(rank) <= limit)
 
 
-def values_at_places(
-    rows: DataFrame, columns: Sequence[str], places: Sequence[int], row_count: int
-) -> list[Row]:
-    """The values found at the given places, from 0, if the rows were sorted by ``columns``.
+def exact_quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[float]:
+    """Quantiles of the non-null values, interpolated linearly; empty if there are no values.
 
-    Counting the rows of each slice shows which slices hold the places. Only those are sorted,
-    and equal values are counted first, so a very frequent value is a single row by then.
+    ``rows`` is read once, to count equal values. The running count then shows at which places of
+    the sorted list each value stands.
     """
-    if not places:
+    frequencies = rows.select(column).dropna().groupBy(column).agg(F.expr("count(*) AS _copies"))
+    values = stage(frequencies, total=F.sum("_copies"))
+    if not values.count:
         return []
-    slicing = Slicing.of(rows, columns, row_count)
-    sliced = rows.select(*columns, slicing.number().alias("_slice"))
-    sizes = [(0, row_count)]
-    if slicing.cut_count:
-        sizes = sorted(sliced.groupBy("_slice").count().collect())
-    starts = [0, *itertools.accumulate(size for _, size in sizes)]
-    holders = {bisect.bisect_right(starts, place) - 1 for place in places}
-    start = F.coalesce(*(F.when(F.col("_slice") == sizes[i][0], starts[i]) for i in holders))
-
-    in_order = Window.partitionBy("_slice").orderBy(*columns)
-    end, copies = F.col("_end"), F.col("_copies")
-    found = (
-        sliced.where(F.col("_slice").isin([sizes[i][0] for i in holders]))
-        .groupBy("_slice", *columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_end", start + F.sum(copies).over(in_order))
-        .where(any_of((end - copies <= place) & (end > place) for place in places))
-        .select(end, F.struct(*columns))
-        .collect()
-    )
-    found.sort(key=lambda row: row[0])
-    return [next(value for last, value in found if last > place) for place in places]
 
+    def value_at(place: int) -> Column:
+        return F.min(F.when(F.col("_through") > place, F.col(column))).cast("double")
 
-def exact_quantiles(rows: DataFrame, column: str, fractions: Sequence[float]) -> list[float]:
-    """Quantiles of the non-null values, interpolated linearly; empty if there are no values."""
-    values = rows.select(column).where(F.isnotnull(column))
-    count = values.count()
-    positions = [fraction * (count - 1) for fraction in fractions] if count else []
-    places = [nearest(position) for position in positions for nearest in (math.floor, math.ceil)]
-    found = [float(row[0]) for row in values_at_places(values, [column], places, count)]
-    return [
-        below + (above - below) * (position % 1)
-        for position, below, above in zip(positions, found[::2], found[1::2])
-    ]
+    def quantile(fraction: float) -> Column:
+        place = fraction * (values.metrics["total"] - 1)
+        below, above = value_at(math.floor(place)), value_at(math.ceil(place))
+        return below + (above - below) * (place % 1)
+
+    ordered = OrderedRows.of(values.rows, [], [column], values.count)
+    counted = ordered.compute(_through=RunningSum("_copies")).rows
+    return list(counted.agg(*map(quantile, fractions)).first())
 
 
 def ntile(
@@ -78,15 +54,18 @@ def ntile(
 ) -> Column:
     """SQL's ``NTILE`` over all of ``rows``, as an expression that needs no window.
 
-    The rows that open each bucket are looked up once, and every row is compared with them.
-    ``order_by`` is ascending and must tell the rows apart.
+    The one row that opens each bucket is looked up, and every row is compared with those. So
+    several rankings of the same rows need no join. ``order_by`` is ascending and must tell the
+    rows apart.
     """
     count = rows.count() if row_count is None else row_count
     size, larger = divmod(count, buckets)
-    openings = [before * size + min(before, larger) for before in range(1, min(buckets, count))]
-    point = F.struct(*order_by)
+    openings = [before * size + min(before, larger) + 1 for before in range(1, buckets)]
+    ordered = OrderedRows.of(rows.select(*order_by), [], order_by, count)
+    numbered = ordered.compute(_place=RowNumber()).rows
+
     bucket = F.lit(1)
-    for first in values_at_places(rows, order_by, openings, count):
+    for first in numbered.where(F.col("_place").isin(openings)).collect():
         edge = (F.lit(first[c]).cast(rows.schema[c].dataType).alias(c) for c in order_by)
-        bucket += (point >= F.struct(*edge)).cast("int")
+        bucket += (F.struct(*order_by) >= F.struct(*edge)).cast("int")
     return bucket

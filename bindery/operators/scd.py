@@ -109,13 +109,11 @@ class Versioning:
             OrderedRows.of(compared, [self.key], order_by, row_count)
             .compute(_before=Lag("_state"))
             .where(differs("_state", "_before"))
-            .compute(valid_to=Lead(changed_at), **per_version)
-        )
-        return (
-            turning_points.rows.where(present)
-            .withColumns({"valid_from": F.col(changed_at), "is_current": F.isnull("valid_to")})
-            .drop("_state", "_before")
+            .compute(_next=Lead(F.struct(changed_at)), **per_version)
         )
+        validity = (F.col(changed_at), F.col("_next")[changed_at], F.isnull("_next"))
+        versions = turning_points.rows.where(present).withColumns(dict(zip(VALIDITY, validity)))
+        return versions.drop("_state", "_before", "_next")
 
     def audit(self, dimension: DataFrame) -> DataFrame:
         """The members with several current versions, or with a period that has no length."""

@@ -1,8 +1,8 @@
-"""Cutting sorted data into slices of about equal size, without sorting it."""
+"""Cutting the large groups of a table into ordered slices of about equal size, without sorting."""
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,26 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-SLICE_ROWS_SETTING = "spark.bindery.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS_SETTING = "spark.bindery.minSliceRows"
+DEFAULT_MIN_SLICE_ROWS = 2_000
 MAX_SLICES = 20_000
-SLICES_PER_SHUFFLE_PARTITION = 8
+SLICES_PER_SHUFFLE_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 
 _LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """The number of rows that is small enough for one task to go through in order."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
 @dataclass(frozen=True)
 class Slicing:
     """Cut points in the ascending, nulls-first order of ``columns``.
 
     The points come from a sample, which decides only how even the slices are. They are then
-    fixed as a literal of at most about ``MAX_SLICES`` entries, so a row's slice depends on its
+    fixed as a literal of fewer than ``MAX_SLICES`` entries, so a row's slice depends on its
     values alone and stays the same when lost work is recomputed.
     """
 
@@ -38,41 +33,59 @@ class Slicing:
     cuts: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> Slicing:
-        """Choose cut points for ``rows``; there are none if one task can take them all."""
-        spark = rows.sparkSession
+    def of(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order_by: Sequence[str],
+        row_count: int | None = None,
+    ) -> Slicing:
+        """Choose cut points within those groups that are larger than a slice."""
+        columns = (*group, *order_by)
         row_count = rows.count() if row_count is None else row_count
-        useful = SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(math.ceil(row_count / slice_rows(spark)), useful, MAX_SLICES)
+        slices = _slice_count(rows.sparkSession, row_count)
         if slices < 2:
-            return cls(tuple(columns))
+            return cls(columns)
 
         points = rows.select(*columns)
-        sample = points.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
-        in_order = sample.repartition(1).sortWithinPartitions(*columns)
-        texts = [row[0] for row in in_order.select(F.to_json(F.struct("*"), _LOSSLESS_JSON)).collect()]
-        step = max(1, len(texts) // slices)
-        chosen = list(dict.fromkeys(texts[step::step]))
-        cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(points.schema), _LOSSLESS_JSON)
-        return cls(tuple(columns), len(chosen), F.sort_array(cuts))
-
-    def number(self) -> Column:
-        """A row's slice: how many cut points are at or before it, found by binary search."""
-        if not self.cut_count:
-            return F.lit(0)
-        point = F.struct(*self.columns)
-
-        def stride(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1) <= point
-            return F.when(reached, passed + step).otherwise(passed)
-
-        steps = [2**power for power in reversed(range(self.cut_count.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), stride)
-
-    def divides(self, group: Sequence[str], number: Column) -> Column:
-        """True if a cut beside slice ``number`` falls in the row's ``group`` of leading columns."""
-        if not group:
-            return F.lit(True)
-        beside = F.slice(self.cuts, F.greatest(number, F.lit(1)), 2)
-        own = F.struct(*group)
-        return F.exists(beside, lambda cut: F.struct(*(cut[c].alias(c) for c in group)) == own)
+        wanted = slices * SAMPLES_PER_SLICE
+        sample = (
+            points.sample(min(1.0, wanted / row_count), seed=0)
+            .orderBy(*columns)
+            .select(_as_json(group), _as_json(columns))
+            .take(2 * wanted)
+        )
+        candidates = [sample[len(sample) * cut // slices] for cut in range(1, slices) if sample]
+        cuts_in = Counter(key for key, _ in candidates)
+        chosen = {point for key, point in candidates if cuts_in[key] > 1 or not group}
+        text = F.lit(f"[{','.join(sorted(chosen))}]")
+        cuts = F.sort_array(F.from_json(text, ArrayType(points.schema), _LOSSLESS_JSON))
+        return cls(columns, len(chosen), cuts)
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice as ``name``: the number of cut points at or before the row.
+
+        The binary search takes one projection per step. Unlike a loop in a lambda, that is
+        compiled with the rest of the stage.
+        """
+        rows = rows.withColumn(name, F.lit(0))
+        for power in reversed(range(self.cut_count.bit_length())):
+            further = F.col(name) + 2**power
+            reached = F.get(self.cuts, further - 1) <= F.struct(*self.columns)
+            rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
+        return rows
+
+    def cut_points(self, spark: SparkSession) -> DataFrame:
+        """The cut points as rows."""
+        return spark.range(0, 1, numPartitions=1).select(F.inline(self.cuts))
+
+
+def _slice_count(spark: SparkSession, row_count: int) -> int:
+    """Enough slices to occupy every shuffle partition, unless they would become tiny."""
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(row_count // min_rows, SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
+
+
+def _as_json(columns: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns), _LOSSLESS_JSON)

@@ -16,7 +16,7 @@ from bindery.operators.ranking import ntile, top_per_group
 from bindery.plans.analytics.orders import priced_orders
 from bindery.session import in_parallel
 from bindery.sources.scratch import stage
-from bindery.sources.tables import active, read_orders_and_items, read_table
+from bindery.sources.inputs import active, read_orders_and_items, read_table
 
 TOP_ORDERS = 3
 SCORE_LEVELS = 5

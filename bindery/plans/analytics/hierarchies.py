@@ -11,7 +11,7 @@ from bindery.operators.hierarchy import descendant_totals, rooted_trees
 from bindery.operators.merge import missing_from
 from bindery.plans.star.model import Star
 from bindery.sources.scratch import materialize
-from bindery.sources.tables import Shop, active, read_table
+from bindery.sources.inputs import Shop, active, read_table
 
 FOUNDING_AUTHOR = 1
 
@@ -60,7 +60,8 @@ def lineage_revenue(authors: DataFrame, star: Star) -> DataFrame:
 def authors_without_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the active authors who have no active book in the catalogue."""
     authors, books = (active(read_table(spark, data_dir, name)) for name in ("authors", "books"))
-    return missing_from(authors, books, ["author_id"]).select("author_id", "author_name")
+    published = books.select("author_id").distinct()
+    return missing_from(authors, published, ["author_id"]).select("author_id", "author_name")
 
 
 @job

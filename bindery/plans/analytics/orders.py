@@ -12,7 +12,7 @@ from bindery.operators import series
 from bindery.operators.merge import union_all
 from bindery.operators.ordered import OrderedRows, RemainingSum, RunningSum
 from bindery.sources.scratch import stage
-from bindery.sources.tables import active, read_orders_and_items, read_table
+from bindery.sources.inputs import active, read_orders_and_items, read_table
 
 NEWEST_COUNT = 100
 RECENT_DAYS = 30
@@ -51,10 +51,8 @@ def running_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
         .join(order_amounts(items), "order_id", "left")
         .select("order_id", "placed_at", F.zeroifnull("amount").alias("amount"))
     )
-    sequence = (
-        OrderedRows.of(amounts.rows, [], ["placed_at", "order_id"], amounts.count)
-        .compute(so_far=RunningSum("amount"))
-        .compute(among=["placed_at"], later_at_once=RemainingSum("amount"))
+    sequence = OrderedRows.of(amounts.rows, [], ["placed_at", "order_id"], amounts.count).compute(
+        so_far=RunningSum("amount"), later_at_once=RemainingSum("amount", among=("placed_at",))
     )
     return sequence.rows.selectExpr(
         "order_id",

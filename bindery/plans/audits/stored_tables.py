@@ -14,7 +14,7 @@ from bindery.plans.entities import AUTHORS, BOOKS, CUSTOMERS, ENTITIES, ORDER_IT
 from bindery.plans.metadata import log_errors, rule_errors
 from bindery.session import in_parallel
 from bindery.sources.scratch import materialize
-from bindery.sources.tables import Shop, active
+from bindery.sources.inputs import Shop, active
 from bindery.sources.warehouse import Warehouse
 
 _SOFT_DELETE = Rule(

@@ -14,10 +14,10 @@ from bindery.functions.dates import MICROS_PER_DAY
 from bindery.jobs import job
 from bindery.operators.keys import with_surrogate_key
 from bindery.operators.merge import missing_from, union_all
-from bindery.plans.changelog.changes import logged_types, with_fields, with_typed_columns
+from bindery.plans.changelog.changes import field_text, logged_types, typed_field, with_fields
 from bindery.plans.changelog.events import EVENT_KEY, row_events, table_events
 from bindery.plans.entities import ENTITIES, ORDERS
-from bindery.sources.tables import read_table
+from bindery.sources.inputs import read_table
 from bindery.sources.warehouse import Warehouse
 
 RETENTION_DAYS = 90
@@ -48,7 +48,7 @@ class Bronze:
         events = row_events(log)
         if self.last_event_id:
             # A repeat has the position of its original, so older files need not be read.
-            lowest = events.agg(F.min("log_position")).scalar()
+            lowest = log.agg(F.min(wal.log_position("lsn"))).scalar()
             nearby = self.read().where(F.col("log_position") >= lowest)
             events = missing_from(events, nearby, EVENT_KEY)
         numbered = with_surrogate_key(events, "raw_event_id", EVENT_KEY, above=self.last_event_id)
@@ -77,14 +77,16 @@ def typed_order_events(events: DataFrame) -> DataFrame:
     ``outcome`` is ``parsed``, or ``unparsed`` for a line that is no well-formed change.
     """
     types = {**logged_types([ORDERS]), "gift_note": StringType()}
-    typed = with_fields(with_typed_columns(events, types), "old", wal.old_image("raw_change"))
-    return typed.select(
+    typed = {name: typed_field("image", name, data_type) for name, data_type in types.items()}
+    fields = with_fields(events, "image", wal.new_image("raw_change"))
+    fields = with_fields(fields, "old", wal.old_image("raw_change"))
+    return fields.withColumns(typed).select(
         *EVENT_KEY,
         "operation",
         "order_id",
         "customer_id",
         "order_status",
-        wal.field_value("old_names", "old_values", "order_status").alias("old_order_status"),
+        field_text("old", "order_status").alias("old_order_status"),
         "placed_at",
         "created_at",
         "updated_at",

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampType
 
 from bindery.functions import wal
+from bindery.functions.columns import let
 from bindery.functions.parsing import parse_as
-from bindery.operators.merge import latest, missing_from, union_all
+from bindery.operators.merge import missing_from, union_all
 from bindery.operators.quality import ErrorType, Rule, first_failure
-from bindery.plans.changelog.events import EVENT_KEY, LOG_ORDER, of_tables
-from bindery.plans.entities import ENTITIES, Entity
-from bindery.sources.scratch import materialize
-from bindery.sources.tables import Shop, schema_of
-
-# Gives rows that hold, in a table's key column, the keys known apart from the events at hand.
-KnownRows = Callable[[Entity], DataFrame]
+from bindery.plans.changelog.events import EVENT_KEY, of_tables
+from bindery.plans.entities import Entity
+from bindery.sources.scratch import stage
+from bindery.sources.inputs import schema_of
 
 _LINE_RULES = (
     Rule("operation", "operation IS NOT NULL", ErrorType.UNKNOWN_OPERATION, "not a row change"),
@@ -27,6 +26,22 @@ _LINE_RULES = (
 )
 
 
+@dataclass(frozen=True)
+class CheckedEvents:
+    """Events with typed columns, ``row_key`` and, on the ``rejected_count``, an ``error_type``.
+
+    The parsing behind ``rows`` has been done already, so they are cheap to use many times.
+    """
+
+    rows: DataFrame
+    count: int
+    rejected_count: int
+
+    def valid_changes(self, entity: Entity) -> DataFrame:
+        """One table's valid changes."""
+        return of_tables(self.rows, [entity]).where("error_type IS NULL")
+
+
 def parents_of(entities: Sequence[Entity]) -> list[Entity]:
     """The tables that any of the given ones point to."""
     return list(dict.fromkeys(parent for entity in entities for parent in entity.parents))
@@ -42,116 +57,116 @@ def logged_types(entities: Sequence[Entity]) -> dict[str, DataType]:
 
 
 def with_fields(events: DataFrame, name: str, image: Column) -> DataFrame:
-    """Split an image into the arrays ``<name>_names`` and ``<name>_values``."""
+    """Split an image into the arrays ``<name>_names`` and ``<name>_values``.
+
+    Both are null if the line is malformed.
+    """
     parts = {f"{name}_names": wal.field_names(name), f"{name}_values": wal.field_values(name)}
     return events.withColumn(name, image).withColumns(parts).drop(name)
 
 
-def with_typed_columns(events: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    """Read columns from each event's image, typed and as ``<column>_text``.
+def field_text(image: str, name: Column | str) -> Column:
+    """A column of an image that :func:`with_fields` has split, as text."""
+    return wal.field_value(f"{image}_names", f"{image}_values", name)
+
 
-    ``image_names`` lists the columns that the image has; it is null if the line is malformed.
+def typed_field(image: str, name: str, data_type: DataType) -> Column:
+    """A column of an image that :func:`with_fields` has split; null if it is unreadable."""
+    return let(field_text(image, name), partial(parse_as, data_type=data_type))
+
+
+def check_changes(
+    events: DataFrame, entities: Sequence[Entity], known: Mapping[Entity, DataFrame]
+) -> CheckedEvents:
+    """Parse and judge the events of ``entities``.
+
+    ``known`` has, for each parent table that is to be checked, rows with its keys so far. A key
+    is also known if any change among ``events`` has it as its own, earlier or later, valid or not.
     """
-    fields = with_fields(events, "image", wal.new_image("raw_change"))
-    texts = {f"{c}_text": wal.field_value("image_names", "image_values", c) for c in types}
-    typed = {name: parse_as(f"{name}_text", data_type) for name, data_type in types.items()}
-    return fields.withColumns(texts).withColumns(typed)
+    is_own = F.col("source_table").isin([entity.name for entity in entities])
+    judged = stage(
+        _judged(events, entities, list(known)),
+        own=F.count_if(is_own),
+        rejected=F.count_if(is_own & F.isnotnull("error_type")),
+    )
+    rows, rejected = judged.rows.where(is_own), judged.metrics["rejected"]
+    if known:
+        orphans = stage(_orphans(judged.rows, entities, known))
+        not_found = F.when(F.isnotnull("orphan_message"), ErrorType.FK_NOT_FOUND.value)
+        verdict = {
+            "error_type": F.coalesce("error_type", not_found),
+            "error_message": F.coalesce("error_message", "orphan_message"),
+        }
+        rows = rows.join(orphans.rows, list(EVENT_KEY), "left").withColumns(verdict)
+        rejected += orphans.count
+    return CheckedEvents(rows.drop("orphan_message"), judged.metrics["own"], rejected)
+
+
+def _required_times(entity: Entity) -> list[str]:
+    types = logged_types([entity])
+    return [name for name in entity.required if isinstance(types[name], (DateType, TimestampType))]
 
 
 def _change_rules(entity: Entity) -> Iterator[Rule]:
     """What a change to the table must meet, the more basic conditions first."""
-    types = logged_types([entity])
+    yield from _LINE_RULES
     for name in entity.required:
         holds = f"array_contains(image_names, '{name}')"
         yield Rule(name, holds, ErrorType.SCHEMA_MISMATCH, f"{name} is absent")
-    for name in entity.required:
-        if isinstance(types[name], (DateType, TimestampType)):
-            holds = f"{name} IS NOT NULL OR {name}_text IS NULL"
-            yield Rule(name, holds, ErrorType.INVALID_DATE, f"{name} is unreadable")
+    for name in _required_times(entity):
+        holds = f"{name} IS NOT NULL OR {name}_text IS NULL"
+        yield Rule(name, holds, ErrorType.INVALID_DATE, f"{name} is unreadable")
     yield from map(Rule.required, entity.required)
     yield from entity.rules
 
 
-def _judged(events: DataFrame, entities: Sequence[Entity], parents: Sequence[Entity]) -> DataFrame:
-    """Events of all the tables in one wide frame, so that the log is parsed in a single pass."""
-    rules = [
-        replace(rule, holds=f"source_table <> '{entity.name}' OR ({rule.holds})")
-        for entity in entities
-        for rule in _change_rules(entity)
-    ]
-    keys = " ".join(f"WHEN '{entity.name}' THEN {entity.key}" for entity in (*entities, *parents))
-    types = logged_types(entities)
-    return (
-        with_typed_columns(of_tables(events, [*entities, *parents]), types)
-        .withColumn("failure", first_failure([*_LINE_RULES, *rules]))
-        .selectExpr(
-            *events.columns,
-            *types,
-            f"CASE source_table {keys} END AS row_key",
-            "failure.error_type",
-            "failure.error_message",
-        )
-    )
+def _by_table(values: Mapping[Entity, Column]) -> Column:
+    """The value given for the event's table; null for other tables."""
+    table = F.col("source_table")
+    return F.coalesce(*(F.when(table == entity.name, value) for entity, value in values.items()))
 
 
-def _orphans(judged: DataFrame, entities: Sequence[Entity], known_rows: KnownRows) -> DataFrame:
-    """The otherwise valid changes that point to an unknown parent."""
-    parents = parents_of(entities)
-    links = union_all(
-        of_tables(judged, [entity])
-        .where("error_type IS NULL")
-        .selectExpr(*EVENT_KEY, f"'{parent.name}' AS parent", f"{parent.key} AS id")
-        for entity in entities
-        for parent in entity.parents
-    )
-    in_log = of_tables(judged, parents).selectExpr("source_table AS parent", "row_key AS id")
-    stored = (known_rows(p).selectExpr(f"'{p.name}' AS parent", f"{p.key} AS id") for p in parents)
-    return (
-        missing_from(links, union_all([in_log.distinct(), *stored]), ["parent", "id"])
-        .groupBy(*EVENT_KEY)
-        .agg(F.expr("min(concat(parent, ' has no row ', id)) AS orphan_message"))
-    )
+def _judged(events: DataFrame, entities: Sequence[Entity], parents: Sequence[Entity]) -> DataFrame:
+    """Events of all the tables in one wide frame, so that the log is parsed in a single pass.
 
+    Of a table that is only a parent, just the key is read.
+    """
 
-def check_changes(
-    events: DataFrame, entities: Sequence[Entity], known_rows: KnownRows | None
-) -> DataFrame:
-    """The tables' events with typed columns, ``row_key``, and an ``error_type`` unless valid.
+    def column(name: str, data_type: DataType) -> Column:
+        tables = [entity.name for entity in entities if name in entity.logged_columns]
+        tables += [parent.name for parent in parents if name == parent.key]
+        return F.when(F.col("source_table").isin(tables), typed_field("image", name, data_type))
 
-    A parent is known if ``known_rows`` has it or if any change among ``events`` names it as its
-    own key, earlier or later, valid or not. Without ``known_rows`` parents are not checked.
-    The parsing is done once, here, so the result is cheap to use many times.
-    """
-    parents = parents_of(entities) if known_rows else []
-    judged = materialize(_judged(events, entities, parents))
-    if not parents:
-        return judged
-    orphans = materialize(_orphans(judged, entities, known_rows))
-    not_found = F.when(F.isnotnull("orphan_message"), ErrorType.FK_NOT_FOUND.value)
+    typed = {name: column(name, data_type) for name, data_type in logged_types(entities).items()}
+    times = (name for entity in entities for name in _required_times(entity))
+    texts = {f"{name}_text": field_text("image", name) for name in times}
     verdict = {
-        "error_type": F.coalesce("error_type", not_found),
-        "error_message": F.coalesce("error_message", "orphan_message"),
+        "row_key": _by_table({entity: F.col(entity.key) for entity in (*entities, *parents)}),
+        "failure": _by_table({entity: first_failure(_change_rules(entity)) for entity in entities}),
     }
-    checked = of_tables(judged, entities).join(orphans, list(EVENT_KEY), "left")
-    return checked.withColumns(verdict).drop("orphan_message")
-
-
-def valid_changes(checked: DataFrame, entity: Entity) -> DataFrame:
-    """One table's valid changes, with ``is_deleted`` true for a DELETE."""
-    valid = of_tables(checked, [entity]).where("error_type IS NULL")
-    return valid.withColumn("is_deleted", F.expr("operation = 'DELETE'"))
-
+    relevant = of_tables(events, [*entities, *parents])
+    return (
+        with_fields(relevant, "image", wal.new_image("raw_change"))
+        .withColumns(typed | texts)
+        .withColumns(verdict)
+        .select(*events.columns, *typed, "row_key", "failure.error_type", "failure.error_message")
+    )
 
-def shop_after(shop: Shop, events: DataFrame) -> Shop:
-    """The logged columns of the shop after each key's last valid change, without storing them."""
-    checked = materialize(check_changes(events, ENTITIES, lambda entity: entity.rows_in(shop)))
 
-    def updated(entity: Entity) -> DataFrame:
-        columns = [*entity.logged_columns, "loaded_at", "is_deleted"]
-        changes = valid_changes(checked, entity).withColumn("loaded_at", F.col("ingested_at"))
-        changes = changes.select(*columns, *LOG_ORDER)
-        untouched = missing_from(entity.rows_in(shop), changes, [entity.key])
-        last = latest(changes, [entity.key], LOG_ORDER)
-        return union_all(rows.select(*columns, "source_lsn") for rows in (untouched, last))
+def _orphans(
+    judged: DataFrame, entities: Sequence[Entity], known: Mapping[Entity, DataFrame]
+) -> DataFrame:
+    """The otherwise valid changes that point to an unknown parent."""
 
-    return Shop(**{entity.name: updated(entity) for entity in ENTITIES})
+    def lacking(parent: Entity) -> DataFrame:
+        children = [entity for entity in entities if parent in entity.parents]
+        links = of_tables(judged, children).where("error_type IS NULL")
+        in_log = of_tables(judged, [parent]).select(F.col("row_key").alias(parent.key))
+        # Only the stored keys that are asked for go on, so a large parent table is not shuffled.
+        stored = known[parent].join(links.select(parent.key).distinct(), parent.key, "left_semi")
+        found = in_log.distinct().union(stored.select(parent.key))
+        message = f"concat('{parent.name} has no row ', {parent.key}) AS message"
+        return missing_from(links, found, [parent.key]).selectExpr(*EVENT_KEY, message)
+
+    orphans = union_all(map(lacking, known))
+    return orphans.groupBy(*EVENT_KEY).agg(F.expr("min(message) AS orphan_message"))

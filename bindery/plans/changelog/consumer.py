@@ -9,7 +9,7 @@ from bindery.jobs import job
 from bindery.plans.changelog.bronze import Bronze
 from bindery.plans.changelog.events import LOG_ORDER
 from bindery.sources.feeds import split_by_arrival
-from bindery.sources.tables import read_table
+from bindery.sources.inputs import read_table
 from bindery.sources.warehouse import Warehouse
 
 CONSUMER_RUNS = 2

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from bindery.jobs import job
 from bindery.operators.quality import ErrorType
-from bindery.plans.changelog.changes import check_changes
+from bindery.plans.changelog.changes import CheckedEvents, check_changes, parents_of
 from bindery.plans.changelog.events import EVENT_KEY, describe_events, of_tables, table_events
 from bindery.plans.entities import ENTITIES, Entity
-from bindery.sources.tables import read_table
+from bindery.sources.inputs import read_table
 from bindery.sources.warehouse import Warehouse
 
 
@@ -49,15 +49,16 @@ class ChangeErrors:
         return rejected.selectExpr(f"bigint(business_key) AS {entity.key}").distinct()
 
 
-def check_whole_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_whole_log(spark: SparkSession, data_dir: str) -> CheckedEvents:
     """Every table event of the log, judged against the stored tables and the log itself."""
     events = table_events(read_table(spark, data_dir, "wal_changes"))
-    return check_changes(events, ENTITIES, lambda entity: read_table(spark, data_dir, entity.table))
+    stored = {parent: read_table(spark, data_dir, parent.table) for parent in parents_of(ENTITIES)}
+    return check_changes(events, ENTITIES, stored)
 
 
 @job
 def wal_quality_errors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Log every rejected change event with the first reason that applies and its raw text."""
     errors = ChangeErrors(Warehouse(spark, target), "audit")
-    errors.record(check_whole_log(spark, data_dir))
+    errors.record(check_whole_log(spark, data_dir).rows)
     return errors.table.read().drop("change_hash", "ingested_at")

@@ -16,6 +16,14 @@ EVENT_KEY = ("source_slot", "source_lsn", "source_xid", "change_hash")
 # Lines can share a position, so the rest of the event breaks ties.
 LOG_ORDER = ("log_position", "raw_change", "source_xid", "source_slot", "source_lsn")
 
+# The log's columns that make up an event, with their names from here on.
+_EVENT_NAMES = {
+    "slot_name": "source_slot",
+    "lsn": "source_lsn",
+    "xid": "source_xid",
+    "data": "raw_change",
+}
+
 
 def is_about(entities: Iterable[Entity]) -> Column:
     """True for a log row about one of the tables. Plain prefixes, so it reaches the scan."""
@@ -41,20 +49,29 @@ def describe_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def _table_lines(log: DataFrame, entities: Iterable[Entity]) -> DataFrame:
+    return log.where(is_about(entities)).withColumnsRenamed(_EVENT_NAMES)
+
+
+def _first_arrival() -> Column:
+    return F.min("received_at").alias("ingested_at")
+
+
 def table_events(log: DataFrame, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
     """Each event once, however often it was delivered, with its first arrival as ``ingested_at``.
 
     ``operation`` is null for lines such as TRUNCATE, which are not row changes.
     """
-    identity = ("slot_name source_slot", "lsn source_lsn", "xid source_xid", "data raw_change")
-    distinct = (
-        log.where(is_about(entities))
-        .groupBy(*map(F.expr, identity))
-        .agg(F.min("received_at").alias("ingested_at"))
-    )
-    return describe_events(distinct)
+    lines = _table_lines(log, entities)
+    return describe_events(lines.groupBy(*_EVENT_NAMES.values()).agg(_first_arrival()))
 
 
 def row_events(log: DataFrame, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
     """The events that insert, update or delete a row, readable or not."""
     return table_events(log, entities).where("operation IS NOT NULL")
+
+
+def row_event_arrivals(log: DataFrame) -> DataFrame:
+    """The ``source_table`` and ``ingested_at`` of each row event, without shuffling its text."""
+    deliveries = describe_events(_table_lines(log, ENTITIES)).where("operation IS NOT NULL")
+    return deliveries.groupBy(*EVENT_KEY, "source_table").agg(_first_arrival())

@@ -10,13 +10,13 @@ from bindery.functions.columns import differs
 from bindery.functions.dates import MICROS_PER_MINUTE, utc_date
 from bindery.jobs import job
 from bindery.operators.merge import union_all
-from bindery.plans.changelog.changes import with_fields
+from bindery.plans.changelog.changes import field_text, with_fields
 from bindery.plans.changelog.errors import check_whole_log
-from bindery.plans.changelog.events import EVENT_KEY, is_about, row_events, table_events
+from bindery.plans.changelog.events import EVENT_KEY, is_about, row_event_arrivals, table_events
 from bindery.plans.entities import ENTITIES
 from bindery.plans.metadata import run_status
 from bindery.sources.scratch import materialize
-from bindery.sources.tables import Shop, read_table
+from bindery.sources.inputs import Shop, read_table
 from bindery.sources.warehouse import Warehouse
 
 FRESHNESS_LIMIT_MINUTES = 60
@@ -64,8 +64,8 @@ def changed_columns(events: DataFrame, ignore: tuple[str, ...] = ("updated_at",)
         names,
         lambda name: F.struct(
             name.alias("column_name"),
-            wal.field_value("old_names", "old_values", name).alias("old_value"),
-            wal.field_value("new_names", "new_values", name).alias("new_value"),
+            field_text("old", name).alias("old_value"),
+            field_text("new", name).alias("new_value"),
         ),
     )
     different = F.filter(compared, lambda field: differs(field["old_value"], field["new_value"]))
@@ -111,7 +111,7 @@ def wal_run_log(spark: SparkSession, data_dir: str, target: str | None = None) -
     """Record rows read, written, failed, skipped and repeated for each slot's daily load."""
     run_log = Warehouse(spark, target).table("daily_loads", ["slot_name", "run_date"])
     log = read_table(spark, data_dir, "wal_changes")
-    run_log.upsert(daily_runs(log, check_whole_log(spark, data_dir)))
+    run_log.upsert(daily_runs(log, check_whole_log(spark, data_dir).rows))
     return run_log.read()
 
 
@@ -124,5 +124,5 @@ def wal_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def warehouse_freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each stored table lags behind the log, against the 60-minute limit."""
-    events = row_events(read_table(spark, data_dir, "wal_changes"))
+    events = row_event_arrivals(read_table(spark, data_dir, "wal_changes"))
     return freshness(Shop.read(spark, data_dir), events, FRESHNESS_LIMIT_MINUTES)

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bindery.functions.columns import any_of, differs
 from bindery.functions.wal import POSITION
 from bindery.jobs import job
-from bindery.operators.merge import upsert
-from bindery.plans.changelog.changes import check_changes, parents_of, valid_changes
+from bindery.operators.merge import BEFORE, lowest_last, upsert
+from bindery.plans.changelog.changes import CheckedEvents, check_changes, parents_of
 from bindery.plans.changelog.errors import ChangeErrors
 from bindery.plans.changelog.events import EVENT_KEY, LOG_ORDER, table_events
-from bindery.plans.entities import AUTHORS, BOOKS, CUSTOMERS, ORDER_ITEMS, ORDERS, Entity
+from bindery.plans.entities import AUTHORS, BOOKS, CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, Entity
 from bindery.plans.metadata import LoadCounts, record_run
-from bindery.sources.tables import read_table, schema_of
-from bindery.sources.warehouse import Table, Warehouse
+from bindery.sources.scratch import Written
+from bindery.sources.table import Table
+from bindery.sources.inputs import Shop, read_table
+from bindery.sources.warehouse import Warehouse
 
 # With source_lsn, these name the bronze event behind a row and give its place in the log.
 _EVENT_COLUMNS = {
@@ -30,95 +33,122 @@ _EVENT_COLUMNS = {
 }
 
 
+@dataclass(frozen=True)
+class SilverLoad:
+    """What a load did. Each ``written`` row has its required columns as they were in ``_before``."""
+
+    counts: LoadCounts
+    written: dict[Entity, DataFrame]
+
+
+def changed_after(load: int) -> Column:
+    """True for the silver rows that a later load than the given one has changed."""
+    return F.col("changed_in_load") > load
+
+
+def moved_after(load: int) -> Column:
+    """True for the silver rows that a later load added, deleted, revived or gave another parent."""
+    return F.col("moved_in_load") > load
+
+
 class Silver:
-    """Keeps the silver tables of ``entities``, which start as copies of their ``snapshot``.
+    """Keeps the tables ``<layer>_<entity>``, which start as copies of those in ``snapshot``.
 
     Each row remembers the log position of the change that made it, and gives way only to a later
-    one. So events may come repeatedly, late and in any batches. ``load_number`` tells which load
-    last changed a row, so that later layers can pick up just the changes. The tables are named
-    ``<layer>_<entity>``.
+    one. So events may come repeatedly, late and in any batches. Loads are numbered, so that later
+    layers can pick up just what is new to them.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        entities: Sequence[Entity],
-        snapshot: Callable[[Entity], DataFrame],
+        snapshot: Shop,
+        entities: Sequence[Entity] = ENTITIES,
         layer: str = "silver",
         check_parents: bool = True,
     ):
         self.warehouse = warehouse
-        self.entities = entities
         self.errors = ChangeErrors(warehouse, layer)
+        self._entities = entities
+        self._parents = parents_of(entities) if check_parents else []
         self._layer = layer
         self._snapshot = snapshot
-        self._check_parents = check_parents
-
-    @classmethod
-    def over_files(
-        cls, warehouse: Warehouse, entities: Sequence[Entity], data_dir: str, **options: Any
-    ) -> Silver:
-        """Silver tables that start from the tables stored in ``data_dir``."""
-
-        def snapshot(entity: Entity) -> DataFrame:
-            return read_table(warehouse.spark, data_dir, entity.table)
-
-        return cls(warehouse, entities, snapshot, **options)
 
     @property
     def last_load(self) -> int:
         """The number of the latest load; 0 stands for the snapshot."""
         return self.warehouse.marks.get(f"{self._layer}.last_load", 0)
 
-    def table(self, entity: Entity) -> Table:
-        """The silver table of an entity."""
-        return self.warehouse.table(f"{self._layer}_{entity.name}", [entity.key])
+    def read(self, entity: Entity) -> DataFrame:
+        """The current rows of a table: those of the snapshot until its first load."""
+        table = self._table(entity)
+        return table.read() if table.exists() else entity.rows_in(self._snapshot)
+
+    def shop(self) -> Shop:
+        """The current rows of all five tables."""
+        return Shop(**{entity.name: self.read(entity) for entity in ENTITIES})
+
+    def apply_log(self, log: DataFrame) -> SilverLoad:
+        """Like :meth:`apply`, for rows of the change log."""
+        return self.apply(table_events(log, dict.fromkeys([*self._entities, *self._parents])))
 
-    def apply(self, events: DataFrame) -> LoadCounts:
-        """Merge the valid changes and log the rejected ones, all in one transaction."""
-        known_rows = None
-        if self._check_parents:
-            known_rows = {parent: self._known(parent) for parent in parents_of(self.entities)}.get
-            if self.errors.table.exists():
-                waiting = self.errors.awaiting_parent(self.entities)
-                events = upsert(events.select(waiting.columns), waiting, EVENT_KEY)
+    def apply(self, events: DataFrame) -> SilverLoad:
+        """Merge the valid changes and log the rejected ones, all in one transaction.
 
-        unseeded = [entity for entity in self.entities if not self.table(entity).exists()]
+        Changes that earlier loads rejected for want of a parent are tried again.
+        """
+        known = {parent: self._known_keys(parent) for parent in self._parents}
+        if known and self.errors.table.exists():
+            waiting = self.errors.awaiting_parent(self._entities)
+            events = upsert(events.select(waiting.columns), waiting, EVENT_KEY)
+
+        unseeded = [entity for entity in self._entities if not self._table(entity).exists()]
         with self.warehouse.transaction():
             checked, *_ = self.warehouse.together(
-                partial(check_changes, events, self.entities, known_rows),
+                partial(check_changes, events, self._entities, known),
                 *(partial(self._seed, entity) for entity in unseeded),
             )
             self.warehouse.marks[f"{self._layer}.last_load"] = self.last_load + 1
-            (read, failed), _, *written = self.warehouse.together(
-                checked.selectExpr("count(*)", "count(error_type)").first,
-                partial(self.errors.record, checked),
-                *(partial(self._merge, entity, checked) for entity in self.entities),
+            _, *merged = self.warehouse.together(
+                partial(self.errors.record, checked.rows),
+                *(partial(self._merge, entity, checked) for entity in self._entities),
             )
-        return LoadCounts(read, sum(written), failed)
+        counts = LoadCounts(checked.count, sum(m.count for m in merged), checked.rejected_count)
+        return SilverLoad(counts, {e: m.rows for e, m in zip(self._entities, merged)})
 
-    def _known(self, parent: Entity) -> DataFrame:
-        table = self.table(parent)
-        keys = (table.read() if table.exists() else self._snapshot(parent)).select(parent.key)
+    def _table(self, entity: Entity) -> Table:
+        return self.warehouse.table(f"{self._layer}_{entity.name}", [entity.key])
+
+    def _known_keys(self, parent: Entity) -> DataFrame:
+        keys = self.read(parent).select(parent.key)
         return keys.union(self.errors.keys_seen(parent)) if self.errors.table.exists() else keys
 
     def _seed(self, entity: Entity) -> None:
         no_event = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _EVENT_COLUMNS.items())
-        rows = self._snapshot(entity).selectExpr("*", *no_event, "0L AS load_number")
-        self.table(entity).overwrite(rows)
+        no_load = ("0L AS changed_in_load", "0L AS moved_in_load")
+        self._table(entity).overwrite(self.read(entity).selectExpr("*", *no_event, *no_load))
 
-    def _merge(self, entity: Entity, checked: DataFrame) -> int:
-        rows = valid_changes(checked, entity).selectExpr(
+    def _merge(self, entity: Entity, checked: CheckedEvents) -> Written:
+        table = self._table(entity)
+        changes = checked.valid_changes(entity).selectExpr(
             *entity.logged_columns,
             "source_lsn",
             "current_timestamp() AS loaded_at",
-            "is_deleted",
-            "if(is_deleted, ingested_at, NULL) AS deleted_at",
+            "operation = 'DELETE' AS is_deleted",
+            "if(operation = 'DELETE', ingested_at, NULL) AS deleted_at",
             *_EVENT_COLUMNS,
-            f"{self.last_load}L AS load_number",
+            f"{self.last_load}L AS changed_in_load",
         )
-        unlogged = [name for name in schema_of(entity.table).names if name not in rows.columns]
-        return self.table(entity).advance(rows, LOG_ORDER, keep=unlogged).count
+        # A delete that is delivered twice dates from its first arrival, whichever comes first here.
+        winners = table.newer(changes, [*LOG_ORDER, lowest_last(F.unix_micros("deleted_at"))])
+
+        before = F.col(BEFORE)
+        placement = ("is_deleted", *(parent.key for parent in entity.parents))
+        moved = any_of(differs(name, before[name]) for name in placement)
+        carried = {name: before[name] for name in table.schema.names if name not in changes.columns}
+        carried["moved_in_load"] = F.when(moved, self.last_load).otherwise(before["moved_in_load"])
+        carried[BEFORE] = F.struct(*(before[c].alias(c) for c in (*entity.required, "is_deleted")))
+        return table.upsert(winners.withColumns(carried).select(*table.schema.names, BEFORE))
 
 
 def _merge_log(
@@ -126,14 +156,13 @@ def _merge_log(
 ) -> DataFrame:
     """Apply the whole log to the entities' tables, and return the current state of the last."""
     warehouse = Warehouse(spark, target)
-    silver = Silver.over_files(warehouse, entities, data_dir)
+    silver = Silver(warehouse, Shop.read(spark, data_dir), entities)
     log = read_table(spark, data_dir, "wal_changes")
-    events = table_events(log, dict.fromkeys([*entities, *parents_of(entities)]))
     shown = entities[-1]
-    record_run(warehouse, f"silver_{shown.name}", partial(silver.apply, events))
+    record_run(warehouse, f"silver_{shown.name}", lambda: silver.apply_log(log).counts)
 
-    own = [c for c in schema_of(shown.table).names if c in (*shown.required, *shown.optional)]
-    rows = silver.table(shown).read()
+    rows = silver.read(shown)
+    own = [name for name in rows.columns if name in (*shown.required, *shown.optional)]
     return rows.select(*own, "updated_at", "source_lsn", "is_deleted", "deleted_at")
 
 
@@ -146,7 +175,9 @@ def silver_customers_merge(
 
 
 @job
-def silver_authors_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def silver_authors_merge(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Apply the log's complete author changes; mentors, which it does not carry, are kept."""
     return _merge_log(spark, data_dir, target, AUTHORS)
 

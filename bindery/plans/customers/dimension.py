@@ -21,8 +21,9 @@ from bindery.plans.customers.extracts import (
 )
 from bindery.plans.metadata import log_errors, rule_errors
 from bindery.sources.scratch import materialize
-from bindery.sources.tables import active, read_table
-from bindery.sources.warehouse import Table, Warehouse
+from bindery.sources.inputs import active, read_table
+from bindery.sources.table import Table
+from bindery.sources.warehouse import Warehouse
 
 VERSIONING = Versioning("customer_id", ATTRIBUTES, ignore_case=("email",))
 
@@ -68,7 +69,7 @@ class CustomerDimension:
             written, _ = self.warehouse.together(
                 partial(self.table.upsert, updates), partial(log_errors, self.warehouse, rejected)
             )
-            VERSIONING.require_single_current(self.table.read())
+            VERSIONING.require_single_current(self.table.matching(changes, ["customer_id"]))
         return written.count
 
 

@@ -12,10 +12,10 @@ from bindery.operators.merge import latest
 from bindery.operators.ordered import Final, Lag
 from bindery.operators.scd import VALIDITY, Versioning
 from bindery.plans.customers.extracts import ATTRIBUTES, customer_states
-from bindery.plans.entities import SOLD_STATUSES
+from bindery.plans.entities import is_sold
 from bindery.sources.feeds import split_by_arrival
 from bindery.sources.scratch import materialize, stage
-from bindery.sources.tables import active, read_table
+from bindery.sources.inputs import active, read_table
 from bindery.sources.warehouse import Warehouse
 
 HISTORY_LOADS = 2
@@ -55,8 +55,9 @@ class CustomerHistory:
         """Fit raw extract rows in, rebuilding the versions of just the customers they affect."""
         with self.warehouse.transaction():
             states = self._states.advance(customer_states(raw), ["raw_event_id"])
-            affected = states.rows.select("customer_id").distinct()
+            affected = None
             if self.table.exists():
+                affected = materialize(states.rows.select("customer_id").distinct())
                 states = stage(self._states.matching(affected, ["customer_id"]))
             versions = materialize(type6_versions(states.rows, states.count))
             self.warehouse.together(
@@ -67,22 +68,24 @@ class CustomerHistory:
 
 def orders_with_segments(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Add to each order who the customer was when it was placed, and their segment now."""
-    then = versions.selectExpr(
+    known = versions.selectExpr(
         "customer_id",
         "valid_from",
         "full_name",
         "segment AS segment_at_time_of_order",
+        "current_segment",
         "previous_segment",
     )
-    now = versions.where("is_current").select("customer_id", "current_segment")
-    placed = join_as_of(orders, then, ["customer_id"], at="placed_at", since="valid_from")
-    return placed.drop("valid_from").join(now, "customer_id", "left")
+    # Of the time before a customer's first version, only the present segment is known.
+    earlier = versions.where("is_current").select("customer_id", "current_segment")
+    periods = known.unionByName(earlier, allowMissingColumns=True)
+    return join_as_of(orders, periods, ["customer_id"], at="placed_at", since="valid_from")
 
 
 def _lines_with_segments(spark: SparkSession, data_dir: str, orders: DataFrame) -> DataFrame:
     raw = read_table(spark, data_dir, "customers_raw")
-    states = latest(customer_states(raw), _STATE_KEY, ["raw_event_id"])
-    versions = materialize(type6_versions(states))
+    states = stage(latest(customer_states(raw), _STATE_KEY, ["raw_event_id"]))
+    versions = materialize(type6_versions(states.rows, states.count))
     placed = orders_with_segments(orders.select("order_id", "customer_id", "placed_at"), versions)
     items = active(read_table(spark, data_dir, "order_items"))
     return items.withColumn("line_total", line_total()).join(placed, "order_id")
@@ -124,7 +127,7 @@ def segment_migration_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows how much revenue moves between segments when history is restated to today's.
     """
     orders = active(read_table(spark, data_dir, "shop_orders"))
-    sold = orders.where(F.col("order_status").isin(*SOLD_STATUSES))
+    sold = orders.where(is_sold())
     return (
         _lines_with_segments(spark, data_dir, sold)
         .groupBy("segment_at_time_of_order", "current_segment")

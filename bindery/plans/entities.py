@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from bindery.operators.quality import ErrorType, Rule
-from bindery.sources.tables import Shop
+from bindery.sources.inputs import Shop
 
 SEGMENTS = ("RETAIL", "PREMIUM", "BUSINESS")
 ORDER_STATUSES = ("NEW", "PAID", "SHIPPED", "CANCELLED", "REFUNDED")
@@ -15,6 +16,11 @@ ORDER_STATUSES = ("NEW", "PAID", "SHIPPED", "CANCELLED", "REFUNDED")
 SOLD_STATUSES = ("PAID", "SHIPPED")
 
 
+def is_sold() -> Column:
+    """True if the row's ``order_status`` counts as revenue."""
+    return F.col("order_status").isin(*SOLD_STATUSES)
+
+
 @dataclass(frozen=True)
 class Entity:
     """A table, called ``name`` in the change log and ``table`` where it is stored.

@@ -11,7 +11,7 @@ from bindery.functions.parsing import parse_amount, parse_day, repair_amount
 from bindery.jobs import job
 from bindery.operators.quality import DataQualityError
 from bindery.plans.exports.reading import read_exports
-from bindery.sources.tables import active, read_table
+from bindery.sources.inputs import active, read_table
 from bindery.sources.warehouse import Warehouse
 
 HIGH_AMOUNT = 200

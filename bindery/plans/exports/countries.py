@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.functions.columns import sum_or_zero, translate_values
@@ -13,16 +13,10 @@ from bindery.jobs import job
 from bindery.operators.quality import DataQualityError
 from bindery.operators.ranking import top_per_group
 from bindery.operators.reshape import paged_lists, to_long, to_wide
-from bindery.plans.exports.reading import (
-    export_as_csv,
-    is_paid,
-    read_exports,
-    read_order_files,
-    with_measures,
-)
+from bindery.plans.exports.reading import is_paid, read_exports, read_order_files, with_measures
 from bindery.sources.csv_files import publish_csv
 from bindery.sources.scratch import materialize, stage
-from bindery.sources.tables import with_row_tag
+from bindery.sources.inputs import with_row_tag
 from bindery.sources.warehouse import Warehouse
 
 # The shop's markets, by English name, with the code that reports show for each.
@@ -139,25 +133,22 @@ def unit_totals(orders: DataFrame) -> DataFrame:
             sum_or_zero("revenue").alias("revenue"),
         )
     )
-    all_countries = F.sum("paid_quantity").over(Window.partitionBy())
-    report = countries.withColumn("all_paid_quantity", all_countries)
+    totals = stage(countries, paid=sum_or_zero("paid_quantity"))
+    all_countries = F.lit(totals.metrics["paid"]).cast("bigint")
+    report = totals.rows.withColumn("all_paid_quantity", all_countries)
     return report.orderBy(F.desc("paid_quantity"), "country")
 
 
-def _from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_order_files(spark, export_as_csv(spark, data_dir))
-
-
 @job
 def csv_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the orders as CSV, read them back, and report paid revenue per country code."""
-    return paid_revenue_by_code(_from_csv(spark, data_dir))
+    return paid_revenue_by_code(read_order_files(spark, data_dir))
 
 
 @job
 def country_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report paid revenue and orders for every country and month, from CSV order files."""
-    return paid_revenue_by_month(_from_csv(spark, data_dir)).orderBy("country", "month")
+    return paid_revenue_by_month(read_order_files(spark, data_dir)).orderBy("country", "month")
 
 
 @job
@@ -165,7 +156,7 @@ def best_month_per_country(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Find each country's best month by paid revenue, and export the result as CSV."""
-    best = materialize(best_months(paid_revenue_by_month(_from_csv(spark, data_dir))))
+    best = materialize(best_months(paid_revenue_by_month(read_order_files(spark, data_dir))))
     publish_csv(Warehouse(spark, target), "best_month_per_country", best)
     return best
 
@@ -173,7 +164,7 @@ def best_month_per_country(
 @job
 def country_unit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total units, paid units and revenue for every country in the CSV order files."""
-    return unit_totals(_from_csv(spark, data_dir))
+    return unit_totals(read_order_files(spark, data_dir))
 
 
 @job

@@ -10,7 +10,7 @@ from bindery.jobs import job
 from bindery.operators.merge import latest, lowest_last, missing_from
 from bindery.operators.ordered import Lag, OrderedRows, RemainingSum, RowNumber, RunningSum
 from bindery.plans.exports.reading import is_paid, read_exports, with_measures
-from bindery.sources.tables import active, read_table, with_row_tag
+from bindery.sources.inputs import active, read_table, with_row_tag
 from bindery.sources.warehouse import Warehouse
 
 
@@ -32,18 +32,14 @@ def order_sequence(orders: DataFrame) -> DataFrame:
             "row_tag",
         )
     )
-    # Added up as decimals, a long history does not drift away from whole cents.
-    exact = F.expr("CAST(revenue AS decimal(26,2))")
+    # Whole numbers add up exactly, so a long history does not drift away from whole cents.
+    cents = F.expr("rint(revenue * 100)")
     order = ["order_date", "order_id", "unpriced", "revenue", "row_tag"]
-    sequence = (
-        OrderedRows.of(rows, ["customer_id"], order, row_count=orders.count())
-        .compute(
-            seq=RowNumber(),
-            prev_amt=Lag("revenue"),
-            prev_date=Lag("order_date"),
-            so_far=RunningSum(exact),
-        )
-        .compute(among=["order_date"], later_that_day=RemainingSum(exact))
+    sequence = OrderedRows.of(rows, ["customer_id"], order, orders.count()).compute(
+        seq=RowNumber(),
+        previous=Lag(F.struct("revenue", "order_date")),
+        so_far=RunningSum(cents),
+        later_that_day=RemainingSum(cents, among=("order_date",)),
     )
     return sequence.rows.selectExpr(
         "customer_id",
@@ -51,11 +47,11 @@ def order_sequence(orders: DataFrame) -> DataFrame:
         "order_id",
         "order_date",
         "revenue",
-        "prev_amt",
-        "prev_date",
-        "datediff(order_date, prev_date) AS days_since_prev",
-        "double(so_far) AS running_revenue",
-        "double(so_far + later_that_day) AS running_revenue_by_day",
+        "previous.revenue AS prev_amt",
+        "previous.order_date AS prev_date",
+        "datediff(order_date, previous.order_date) AS days_since_prev",
+        "so_far / 100 AS running_revenue",
+        "(so_far + later_that_day) / 100 AS running_revenue_by_day",
     )
 
 

@@ -87,6 +87,8 @@ FROM flat WHERE status = 'paid' GROUP BY 1
 
 COUNTRY_MONTH_REVENUE_SQL = f"WITH {_ROWS} SELECT * FROM monthly"
 
+COUNTRY_MONTH_REVENUE_PANDAS_SQL = COUNTRY_MONTH_REVENUE_SQL
+
 BEST_MONTH_PER_COUNTRY_SQL = f"""
 WITH {_ROWS}
 SELECT * FROM monthly

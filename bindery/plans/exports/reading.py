@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,15 @@ from bindery.functions.numbers import finite
 from bindery.functions.parsing import parse_day
 from bindery.jobs import job
 from bindery.sources.csv_files import read_csv, write_csv
+from bindery.sources.files import Folder
+from bindery.sources.inputs import SCHEMAS, read_table
 from bindery.sources.scratch import scratch_path
-from bindery.sources.tables import SCHEMAS, read_table
+from bindery.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 20
+ORDER_FILES = "order_exports.csv"
+# The columns by which jobs group or join the orders.
+SHUFFLE_KEYS = ("order_id", "customer_id", "book_id", "country")
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,16 +27,18 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_exports")
 
 
-def export_as_csv(spark: SparkSession, data_dir: str) -> str:
-    """Write all order rows to a new folder of CSV files, and return its path."""
+def order_files(spark: SparkSession, data_dir: str) -> str:
+    """The path of the orders as CSV: ``order_exports.csv``, or else a fresh export of the table."""
+    if Folder(spark, data_dir).has(ORDER_FILES):
+        return f"{data_dir}/{ORDER_FILES}"
     path = scratch_path(spark)
     write_csv(read_exports(spark, data_dir), path)
     return path
 
 
-def read_order_files(spark: SparkSession, path: str) -> DataFrame:
-    """Order rows from a folder of CSV files, with the declared schema."""
-    return read_csv(spark, path, SCHEMAS["order_exports"])
+def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order rows from their CSV files, with the declared schema."""
+    return read_csv(spark, order_files(spark, data_dir), SCHEMAS["order_exports"])
 
 
 def with_measures(orders: DataFrame) -> DataFrame:
@@ -43,29 +52,34 @@ def is_paid() -> Column:
     return F.col("status") == "paid"
 
 
-def partition_profile(rows: DataFrame) -> DataFrame:
-    """Rows per non-empty partition, with its share of all rows and its size against the mean."""
-    counts = rows.groupBy(F.spark_partition_id().alias("partition_id")).count()
-    size, all_partitions = F.col("count"), Window.partitionBy()
-    return counts.select(
-        "partition_id",
-        size.alias("row_count"),
-        (size / F.sum(size).over(all_partitions)).alias("share"),
-        (size / F.avg(size).over(all_partitions)).alias("times_mean"),
-    ).orderBy("partition_id")
+def partition_profile(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows per non-empty partition, as they lie now and as a shuffle by each key would put them.
+
+    Each comes with its share of all rows and its size against the mean. The partitions of a
+    shuffle are worked out from the keys' hashes, so no row is moved.
+    """
+    partitions = F.lit(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shuffled = (F.pmod(F.hash(key), partitions).alias(f"by_{key}") for key in keys)
+    places = rows.select(F.spark_partition_id().alias("as_read"), *shuffled)
+    counts = places.unpivot([], None, "layout", "partition_id").groupBy("layout", "partition_id")
+    size, layout = F.col("row_count"), Window.partitionBy("layout")
+    shares = {"share": size / F.sum(size).over(layout), "times_mean": size / F.avg(size).over(layout)}
+    profile = counts.agg(F.expr("count(*) AS row_count")).withColumns(shares)
+    return profile.orderBy("layout", "partition_id")
 
 
 @job
-def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load order files without a declared schema, and preview the first rows by order id.
+def csv_inferred_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load all order files into a table without declaring a schema, and preview its first rows.
 
     The types are inferred from all rows, so one unreadable amount keeps that column as text.
     """
-    orders = read_csv(spark, export_as_csv(spark, data_dir))
+    table = Warehouse(spark, target).table("orders_inferred")
+    orders = table.overwrite(read_csv(spark, order_files(spark, data_dir))).rows
     return orders.orderBy(orders.columns).limit(PREVIEW_ROWS)
 
 
 @job
 def partition_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the rows of an order load are spread over its partitions, to spot skew."""
-    return partition_profile(read_exports(spark, data_dir))
+    """Show how an order load is spread over partitions, and which keys would skew a shuffle."""
+    return partition_profile(read_exports(spark, data_dir), SHUFFLE_KEYS)

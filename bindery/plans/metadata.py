@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.operators.quality import Rule, failures
-from bindery.sources.warehouse import Table, Warehouse
+from bindery.sources.table import Table
+from bindery.sources.warehouse import Warehouse
 
 _ERROR_KEY = ("source_table", "row_id", "column_name", "error_type")
 ERROR_COLUMNS = (*_ERROR_KEY, "error_message", "raw_payload")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from bindery.functions.dates import date_key, utc_date
 from bindery.functions.numbers import LINE_AMOUNT, TOTAL, line_total, money_total
 from bindery.jobs import job
-from bindery.plans.entities import SOLD_STATUSES
+from bindery.plans.entities import is_sold
 from bindery.plans.star.dimensions import (
     NO_PROMOTION_KEY,
     NO_PROMOTION_NAME,
     load_promotions,
     promotion_names,
 )
-from bindery.sources.tables import active, read_orders_and_items
+from bindery.sources.inputs import active, read_orders_and_items
 from bindery.sources.warehouse import Warehouse
 
 
@@ -94,7 +94,7 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def promotion_results(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Uses, orders, discount and revenue of each promotion among paid and shipped orders."""
-    sold = active(orders).where(F.col("order_status").isin(*SOLD_STATUSES))
+    sold = active(orders).where(is_sold())
     per_order = (
         active(items)
         .groupBy("order_id", "promotion_id")

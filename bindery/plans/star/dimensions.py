@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from bindery.functions import dates
 from bindery.jobs import job
 from bindery.sources.generators import days_between
-from bindery.sources.tables import active, read_table
-from bindery.sources.warehouse import Table, Warehouse
+from bindery.sources.inputs import active, read_table
+from bindery.sources.table import Table
+from bindery.sources.warehouse import Warehouse
 
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2035, 12, 31)

@@ -103,6 +103,12 @@ REVENUE_BY_MONTH_SQL = f"""
 WITH {LINES} SELECT year, month, {_REVENUE}, {_ORDERS} FROM sold GROUP BY ALL
 """
 
+REVENUE_BY_YEAR_SQL = f"""
+WITH {LINES}, years AS (SELECT year, {_REVENUE}, {_ORDERS} FROM sold GROUP BY ALL)
+SELECT this.*, this.revenue - earlier.revenue AS revenue_change
+FROM years this LEFT JOIN years earlier ON earlier.year = this.year - 1
+"""
+
 REVENUE_BY_AUTHOR_SQL = f"""
 WITH {LINES} SELECT author_name, author_country, {_REVENUE}, {_UNITS} FROM sold GROUP BY ALL
 """

@@ -9,19 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.jobs import job
-from bindery.operators.merge import ADDED, REMOVED, reconcile, union_all
-from bindery.plans.changelog.changes import shop_after
-from bindery.plans.changelog.events import table_events
+from bindery.operators.merge import BEFORE, REMOVED, reconcile, union_all, update_where
+from bindery.plans.changelog.silver import Silver, changed_after, moved_after
 from bindery.plans.customers.dimension import CustomerDimension, last_change_time
 from bindery.plans.star.dimensions import books_with_authors, dim_book, load_dates
 from bindery.plans.star.model import Star, order_lines
+from bindery.sources.inputs import Shop, active, read_table
 from bindery.sources.scratch import materialize
-from bindery.sources.tables import Shop, active, read_table
 from bindery.sources.warehouse import Warehouse
 
 
 class Gold:
-    """The star's tables in a warehouse. Dimensions are always written before the fact."""
+    """The star's tables in a warehouse. Dimensions are always written before the fact.
+
+    They keep their deleted members, so every key that a fact row was ever given still resolves.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -33,94 +35,109 @@ class Gold:
         """The stored tables, ready for reports."""
         return Star(self.lines.read(), self.customers.current(), self.books.read())
 
-    def add_members(self, shop: Shop) -> None:
-        """Give every day, active customer and active book a dimension row if it has none."""
-        self.warehouse.together(
-            partial(load_dates, self.warehouse),
-            lambda: self.customers.add_new(active(shop.customers), last_change_time()),
-            lambda: self.books.insert_missing(books_with_authors(shop.books, shop.authors)),
-        )
-
-    def fact_rows(self, shop: Shop, members_are_active: bool = False) -> DataFrame:
-        """The shop's order lines with the keys of their stored dimension rows.
-
-        Dimensions keep their deleted members, so those are filtered out here, unless the
-        dimensions are known to hold nothing but the active members of this very ``shop``.
-        """
-        customers = self.customers.current().select("customer_id", "customer_key")
-        books = self.books.read().select("book_id", "book_key")
-        if not members_are_active:
-            in_print = books_with_authors(shop.books, shop.authors)
-            customers = customers.join(active(shop.customers), "customer_id", "left_semi")
-            books = books.join(in_print, "book_id", "left_semi")
-        # Customers are attached to the orders, which are several times fewer than their lines.
-        return order_lines(
-            shop.orders.join(customers, "customer_id"),
-            shop.order_items.join(books, "book_id"),
-            keys=("customer_key", "book_key"),
-        )
-
     def load(self, shop: Shop) -> int:
         """Insert the members and order lines that are not loaded yet; return how many lines."""
         first_load = not (self.books.exists() or self.customers.table.exists())
+        unloaded = replace(shop, order_items=self.lines.missing(shop.order_items))
         with self.warehouse.transaction():
-            self.add_members(shop)
-            return self.lines.insert_missing(self.fact_rows(shop, first_load)).count
-
-    def refresh(self, shop: Shop, changed: Column) -> int:
-        """Bring the star in line with ``shop``, given which of its rows have ``changed``.
+            self.warehouse.together(
+                lambda: load_dates(self.warehouse),
+                lambda: self.customers.add_new(active(shop.customers), last_change_time()),
+                lambda: self.books.insert_missing(books_with_authors(shop.books, shop.authors)),
+            )
+            return self.lines.append(self._fact_rows(unloaded, all_active=first_load)).count
 
-        Only lines whose item, order, customer, book or author changed are computed again, and
-        only those that turn out different are written. Returns their number.
-        """
+    def refresh(self, shop: Shop, after_load: int) -> int:
+        """Carry over what changed in the silver ``shop``; return the number of lines written."""
         if not self.lines.exists():
             return self.load(shop)
-        customers = shop.customers.where(changed)
+        with self.warehouse.transaction():
+            self.refresh_members(shop, after_load)
+            return self.lines.upsert(self.line_changes(shop, after_load).drop(BEFORE)).count
+
+    def refresh_members(self, shop: Shop, after_load: int) -> None:
+        """Give changed customers a new version, and overwrite changed books in place."""
+        changed = changed_after(after_load)
+        states = active(shop.customers).where(changed).withColumn("changed_at", last_change_time())
         book_ids = _affected(shop.books, "book_id", changed, author_id=shop.authors.where(changed))
-        book_ids = materialize(book_ids)
-        order_ids = _affected(shop.orders, "order_id", changed, customer_id=customers)
+        books = books_with_authors(_among(shop.books, book_ids), shop.authors)
+        self.warehouse.together(
+            partial(self.customers.merge, states, "shop_customers", "customer_id"),
+            partial(self.books.sync, books, scope=books.select("book_id")),
+        )
+
+    def line_changes(self, shop: Shop, after_load: int) -> DataFrame:
+        """The upsert that brings the fact in line with the silver ``shop``, with ``_before``.
+
+        A line is computed again only if its item or order changed, or if its customer, book or
+        author came or went. So a new price for a bestseller leaves all its lines alone.
+        """
+        changed, moved = changed_after(after_load), moved_after(after_load)
+        books = _affected(shop.books, "book_id", moved, author_id=shop.authors.where(moved))
+        orders = _affected(shop.orders, "order_id", changed, customer_id=shop.customers.where(moved))
         item_ids = materialize(
-            _affected(shop.order_items, "order_item_id", changed, order_id=order_ids, book_id=book_ids)
+            _affected(shop.order_items, "order_item_id", changed, order_id=orders, book_id=books)
         )
+        items = materialize(_among(shop.order_items, item_ids))
+        their_orders = _among(shop.orders, items.select("order_id").distinct())
 
-        states = active(customers).withColumn("changed_at", last_change_time())
-        books = books_with_authors(shop.books.join(book_ids, "book_id", "left_semi"), shop.authors)
-        items = shop.order_items.join(item_ids, "order_item_id", "left_semi")
-        with self.warehouse.transaction():
-            self.warehouse.together(
-                partial(self.customers.merge, states, "shop_customers", "customer_id"),
-                partial(self.books.sync, books, scope=books.select("book_id")),
-            )
-            return self.lines.sync(self.fact_rows(replace(shop, order_items=items)), item_ids).count
+        fresh = self._fact_rows(replace(shop, orders=their_orders, order_items=items))
+        changes = reconcile(self.lines.matching(item_ids), fresh, self.lines.key)
+        # A line stays with the version of its customer under which it was first loaded.
+        same_customer = F.col("customer_id") == F.col(f"{BEFORE}.customer_id")
+        return update_where(changes, same_customer, customer_key=F.col(f"{BEFORE}.customer_key"))
+
+    def _fact_rows(self, shop: Shop, all_active: bool = False) -> DataFrame:
+        """The shop's order lines with the keys of their stored dimension rows.
+
+        Deleted members are filtered out, unless the dimensions are known to be ``all_active``.
+        """
+        customers = self.customers.current().select("customer_id", "customer_key")
+        books = self.books.read().select("book_id", "book_key")
+        if not all_active:
+            customers = _among(customers, active(shop.customers).select("customer_id"))
+            books = _among(books, books_with_authors(shop.books, shop.authors).select("book_id"))
+        # Customers are attached to the orders, which are several times fewer than their lines.
+        orders = shop.orders.join(customers, "customer_id")
+        return order_lines(orders, shop.order_items.join(books, "book_id"))
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, keys.columns, "left_semi")
 
 
 def _affected(rows: DataFrame, key: str, changed: Column, **parents: DataFrame) -> DataFrame:
     """Keys of the rows that changed themselves, or point by a named column to a given parent."""
-    inherited = (rows.join(parent, column, "left_semi") for column, parent in parents.items())
+    inherited = (_among(rows, parent.select(column)) for column, parent in parents.items())
     return union_all(part.select(key) for part in (rows.where(changed), *inherited)).distinct()
 
 
-def compare_refreshes(kept: DataFrame, upserted: DataFrame, differences: DataFrame) -> DataFrame:
-    """Each line as an insert-only and as an upserting refresh left it, and what happened to it."""
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        status, total = f"order_status AS {name}_status", f"line_total AS {name}_total"
-        return rows.selectExpr("order_item_id", status, total)
-
-    both = side(kept, "kept").join(side(upserted, "upserted"), "order_item_id")
-    flags = differences.select("order_item_id", ADDED, REMOVED)
-    return both.join(flags, "order_item_id", "left").selectExpr(
+def compare_refreshes(kept: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each line as an insert-only refresh ``kept`` it, beside what the upsert ``changes`` made."""
+    upserts = changes.selectExpr(
+        "order_item_id",
+        f"{BEFORE} IS NULL AS is_new",
+        f"{REMOVED} AS is_gone",
+        "order_status AS new_status",
+        "line_total AS new_total",
+    )
+    return kept.join(upserts, "order_item_id", "left").selectExpr(
         "order_item_id",
-        f"""CASE WHEN {ADDED} THEN 'INSERTED'
-                 WHEN {REMOVED} THEN 'GONE'
-                 WHEN kept_status <> upserted_status OR kept_total <> upserted_total THEN 'UPDATED'
-                 ELSE 'UNCHANGED' END AS outcome""",
-        *both.columns[1:],
+        """CASE WHEN is_new THEN 'INSERTED'
+                WHEN is_gone THEN 'GONE'
+                WHEN new_status <> order_status OR new_total <> line_total THEN 'UPDATED'
+                ELSE 'UNCHANGED' END AS outcome""",
+        "order_status AS kept_status",
+        "line_total AS kept_total",
+        "coalesce(new_status, order_status) AS upserted_status",
+        "coalesce(new_total, line_total) AS upserted_total",
     )
 
 
 @job
-def fact_order_line_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def fact_order_line_load(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the star: one fact row per order item, tied to its customer, book and date."""
     gold = Gold(Warehouse(spark, target))
     gold.load(Shop.read(spark, data_dir))
@@ -131,24 +148,23 @@ def fact_order_line_load(spark: SparkSession, data_dir: str, target: str | None
 def fact_order_line_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Refresh the fact after the log's changes, insert-only and by upsert, and compare the two.
+    """Refresh two copies of the fact after the log's changes, insert-only and by upsert.
 
-    It shows what an insert-only load costs: lines that keep a status or total no longer true.
+    The result shows what an insert-only load costs: lines whose status or total is no longer true.
     """
-    warehouse = Warehouse(spark, target)
-    gold = Gold(warehouse)
-    before = Shop.read(spark, data_dir)
-    events = table_events(read_table(spark, data_dir, "wal_changes"))
-    _, after = warehouse.together(partial(gold.load, before), partial(shop_after, before, events))
+    warehouse, snapshot = Warehouse(spark, target), Shop.read(spark, data_dir)
+    gold, silver = Gold(warehouse), Silver(warehouse, snapshot)
+    log = read_table(spark, data_dir, "wal_changes")
+    warehouse.together(partial(gold.load, snapshot), partial(silver.apply_log, log))
 
     with warehouse.transaction():
-        gold.add_members(after)
-        key = gold.lines.key
-        differences = materialize(reconcile(gold.lines.read(), gold.fact_rows(after), key))
-        arrivals = differences.where(~F.col(REMOVED))
+        updated = silver.shop()
+        gold.refresh_members(updated, after_load=0)
+        changes = materialize(gold.line_changes(updated, after_load=0))
+        second_load = changes.where(~F.col(REMOVED)).drop(BEFORE, REMOVED)
         kept = gold.lines.clone("fact_order_line_insert_only")
         upserted = gold.lines.clone("fact_order_line_upserted")
         warehouse.together(
-            partial(kept.insert_missing, arrivals), partial(upserted.upsert, arrivals)
+            partial(kept.insert_missing, second_load), partial(upserted.upsert, second_load)
         )
-    return compare_refreshes(kept.read(), upserted.read(), differences)
+    return compare_refreshes(kept.read(), changes)

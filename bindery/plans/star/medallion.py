@@ -5,17 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bindery.jobs import job
 from bindery.plans.changelog.consumer import LogConsumer
 from bindery.plans.changelog.events import table_events
 from bindery.plans.changelog.silver import Silver
-from bindery.plans.entities import ENTITIES
 from bindery.plans.metadata import LoadCounts, record_run
 from bindery.plans.star.gold import Gold
 from bindery.plans.star.reports import monthly_genre_revenue
-from bindery.sources.tables import Shop, read_table
+from bindery.sources.inputs import Shop, read_table
 from bindery.sources.warehouse import Warehouse
 
 _SILVER_MARK = "medallion.last_event_in_silver"
@@ -33,7 +31,7 @@ class Medallion:
     def __init__(self, warehouse: Warehouse, snapshot: Shop):
         self.warehouse = warehouse
         self.consumer = LogConsumer(warehouse)
-        self.silver = Silver(warehouse, ENTITIES, lambda entity: entity.rows_in(snapshot))
+        self.silver = Silver(warehouse, snapshot)
         self.gold = Gold(warehouse)
 
     def run(self, log: DataFrame) -> None:
@@ -51,15 +49,14 @@ class Medallion:
         bronze, marks = self.consumer.bronze, self.warehouse.marks
         events = bronze.read(after_id=marks.get(_SILVER_MARK, 0)).drop("raw_event_id")
         marks[_SILVER_MARK] = bronze.last_event_id
-        return self.silver.apply(events.unionByName(table_events(log).where("operation IS NULL")))
+        not_in_bronze = table_events(log).where("operation IS NULL")
+        return self.silver.apply(events.unionByName(not_in_bronze)).counts
 
     def load_gold(self) -> LoadCounts:
         """Carry the silver rows changed since the last time into the star."""
-        marks = self.warehouse.marks
-        shop = Shop(**{entity.name: self.silver.table(entity).read() for entity in ENTITIES})
-        changed = F.col("load_number") > marks.get(_GOLD_MARK, 0)
+        marks, shop = self.warehouse.marks, self.silver.shop()
+        refresh = partial(self.gold.refresh, shop, marks.get(_GOLD_MARK, 0))
         marks[_GOLD_MARK] = self.silver.last_load
-        refresh = partial(self.gold.refresh, shop, changed)
         return LoadCounts(*self.warehouse.together(shop.order_items.count, refresh))
 
 

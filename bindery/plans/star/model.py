@@ -10,21 +10,31 @@ from pyspark.sql import functions as F
 
 from bindery.functions.dates import date_key, utc_date
 from bindery.functions.numbers import line_total
-from bindery.plans.entities import SOLD_STATUSES
+from bindery.plans.entities import is_sold
 from bindery.plans.star.dimensions import books_with_authors, in_calendar
-from bindery.sources.tables import Shop, active
+from bindery.sources.inputs import Shop, active
 
+_ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "placed_at")
 
-def order_lines(orders: DataFrame, items: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The active items of active orders within the calendar, with any dimension ``keys``."""
-    headers = active(orders).where(in_calendar("placed_at")).withColumnRenamed("source_lsn", "lsn")
+
+def _dated_orders(orders: DataFrame) -> DataFrame:
+    return active(orders).where(in_calendar("placed_at"))
+
+
+def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The fact's rows: the active items of active orders within the calendar.
+
+    The orders come with their ``customer_key`` and the items with their ``book_key``.
+    """
+    headers = _dated_orders(orders).withColumnRenamed("source_lsn", "source_order_lsn")
     return (
         active(items)
         .join(headers, "order_id")
         .select(
             "order_item_id",
             "order_id",
-            *keys,
+            "customer_key",
+            "book_key",
             "customer_id",
             "book_id",
             date_key(utc_date("placed_at")).alias("date_key"),
@@ -33,7 +43,7 @@ def order_lines(orders: DataFrame, items: DataFrame, keys: Sequence[str] = ()) -
             "price_each",
             line_total().alias("line_total"),
             "placed_at",
-            F.expr("lsn AS source_order_lsn"),
+            "source_order_lsn",
             F.expr("source_lsn AS source_order_item_lsn"),
         )
     )
@@ -48,50 +58,70 @@ def _line_measures() -> list[Column]:
 class Star:
     """Order lines with their current customers and books. A line counts only if it has both.
 
+    Stored ``lines`` carry their order's columns; otherwise those come from ``orders``.
+
     The ``per_`` methods yield ``revenue``, ``sold_units`` and ``order_lines``. They add up
-    before they attach a dimension's columns, so names and titles are never shuffled with the
-    lines, and the busiest book or customer is one row by the time it is joined.
+    before they attach their subject's columns, so names and titles are never shuffled with the
+    lines, and the busiest book, order or customer is one row by the time it is joined.
     """
 
     lines: DataFrame
     customers: DataFrame
     books: DataFrame
+    orders: DataFrame | None = None
+    only_sold: bool = False
 
     @classmethod
     def over(cls, shop: Shop) -> Star:
         """The star that a load of ``shop`` would store."""
-        lines = order_lines(shop.orders, shop.order_items)
-        return cls(lines, active(shop.customers), books_with_authors(shop.books, shop.authors))
+        items = active(shop.order_items).select(
+            "order_id", "book_id", "quantity", line_total().alias("line_total")
+        )
+        orders = _dated_orders(shop.orders).select(*_ORDER_COLUMNS)
+        books = books_with_authors(shop.books, shop.authors)
+        return cls(items, active(shop.customers), books, orders)
 
     def sold(self) -> Star:
         """Only the lines of paid or shipped orders."""
-        return replace(self, lines=self.lines.where(F.col("order_status").isin(*SOLD_STATUSES)))
-
-    def _of_known_customers(self, lines: DataFrame) -> DataFrame:
-        return lines.join(self.customers, "customer_id", "left_semi")
+        return replace(self, only_sold=True)
 
     def lines_with(self, *book_columns: str) -> DataFrame:
-        """The lines that count, with some columns of their book."""
-        books = self.books.select("book_id", *book_columns)
-        how = "inner" if book_columns else "left_semi"
-        return self._of_known_customers(self.lines).join(books, "book_id", how)
+        """The lines that count, with their order's columns and some of their book's."""
+        lines = self._of_known_customers(self._with_orders(self.lines))
+        return self._with_books(lines, book_columns)
 
     def per_book(self) -> DataFrame:
         """Measures per book that has lines, with the book's columns."""
-        totals = self._of_known_customers(self.lines).groupBy("book_id").agg(*_line_measures())
-        return totals.join(self.books, "book_id")
-
-    def per_customer(self) -> DataFrame:
-        """Measures per customer who has lines, with the customer's columns."""
-        lines = self.lines.join(self.books, "book_id", "left_semi")
-        totals = lines.groupBy("customer_id").agg(*_line_measures())
-        return totals.join(self.customers, "customer_id")
+        lines = self._of_known_customers(self._with_orders(self.lines))
+        return lines.groupBy("book_id").agg(*_line_measures()).join(self.books, "book_id")
 
     def per_order(self, *book_columns: str) -> DataFrame:
         """Measures per order, or per order and book attributes, with the order's ``full_date``.
 
         Counting these rows counts distinct orders.
         """
-        day = utc_date("placed_at").alias("full_date")
-        orders = self.lines_with(*book_columns).groupBy("order_id", day, *book_columns)
-        return orders.agg(*_line_measures())
+        orders = self._of_known_customers(self._order_totals(book_columns))
+        return orders.withColumn("full_date", utc_date("placed_at"))
+
+    def per_customer(self) -> DataFrame:
+        """Measures per customer who has lines, with the customer's columns."""
+        sums = (F.sum(name).alias(name) for name in ("revenue", "sold_units", "order_lines"))
+        totals = self._order_totals().groupBy("customer_id").agg(*sums)
+        return totals.join(self.customers, "customer_id")
+
+    def _order_totals(self, book_columns: Sequence[str] = ()) -> DataFrame:
+        lines = self._with_books(self.lines, book_columns)
+        order = [name for name in _ORDER_COLUMNS if name in lines.columns]
+        return self._with_orders(lines.groupBy(*order, *book_columns).agg(*_line_measures()))
+
+    def _with_orders(self, rows: DataFrame) -> DataFrame:
+        if self.orders is not None:
+            rows = rows.join(self.orders, "order_id")
+        return rows.where(is_sold()) if self.only_sold else rows
+
+    def _with_books(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        books = self.books.select("book_id", *columns)
+        return rows.join(books, "book_id", "inner" if columns else "left_semi")
+
+    def _of_known_customers(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.customers, "customer_id", "left_semi")

@@ -13,7 +13,7 @@ from bindery.operators.merge import missing_from
 from bindery.plans.analytics.orders import order_amounts
 from bindery.sources.catalog import CatalogTable
 from bindery.sources.scratch import scratch_path
-from bindery.sources.tables import read_orders_and_items, read_table
+from bindery.sources.inputs import read_orders_and_items, read_table
 
 SALES_SCHEMA = "sales"
 

@@ -5,6 +5,7 @@ Revenue is quantity times unit price, before discount and tax, of paid and shipp
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from bindery.plans.star.dimensions import load_snowflake
 from bindery.plans.star.model import Star
 from bindery.session import in_parallel
 from bindery.sources.scratch import materialize
-from bindery.sources.tables import Shop
+from bindery.sources.inputs import Shop
 from bindery.sources.warehouse import Warehouse
 
 # A sketch of 2^14 hashes is exact up to that many values; beyond, its standard error is 0.8 %.
@@ -83,17 +84,30 @@ def monthly_genre_revenue(star: Star) -> DataFrame:
 
 def quarterly_revenue(star: Star) -> DataFrame:
     """Revenue per quarter, split into weekends and weekdays, beside that of the year."""
-    lines = star.sold().lines_with().withColumn("day", dates.utc_date("placed_at"))
-    weekend = dates.is_weekend("day")
-    quarters = lines.groupBy(F.year("day").alias("year"), F.quarter("day").alias("quarter")).agg(
-        money_total("line_total").alias("revenue"),
-        money_total("line_total", weekend).alias("weekend_revenue"),
-        money_total("line_total", ~weekend).alias("weekday_revenue"),
+    year, quarter = F.year("full_date").alias("year"), F.quarter("full_date").alias("quarter")
+    weekend = dates.is_weekend("full_date")
+    quarters = (
+        star.sold()
+        .per_order()
+        .groupBy(year, quarter)
+        .agg(
+            _revenue(),
+            money_total("revenue", weekend).alias("weekend_revenue"),
+            money_total("revenue", ~weekend).alias("weekday_revenue"),
+        )
     )
     whole_year = F.sum("revenue").over(Window.partitionBy("year"))
     return quarters.withColumn("year_revenue", whole_year)
 
 
+def yearly_trend(star: Star) -> DataFrame:
+    """Revenue and orders per year with sales, and the change against the calendar year before."""
+    by_year = star.sold().per_order().groupBy(F.year("full_date").alias("year"))
+    years = by_year.agg(_revenue(), _count("orders_count"))
+    year_before = F.sum("revenue").over(Window.orderBy("year").rangeBetween(-1, -1))
+    return years.withColumn("revenue_change", (F.col("revenue") - year_before).cast(TOTAL))
+
+
 def book_revenue(star: Star) -> DataFrame:
     """Units and revenue per book, beside the totals of its publisher and of its genre."""
     columns = ("book_id", "title", "genre", "publisher", "sold_units")
@@ -190,6 +204,12 @@ def revenue_by_quarter_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarterly_revenue(_star(spark, data_dir))
 
 
+@job
+def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report revenue and distinct orders per year, with the change against the year before."""
+    return yearly_trend(_star(spark, data_dir))
+
+
 @job
 def book_and_publisher_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report units and revenue per book, beside the totals of its publisher and genre."""
@@ -210,7 +230,7 @@ def category_month_snowflake(
     """Split categories into a dimension of their own, and report ordered value through it."""
     star = _star(spark, data_dir)
     categories, books = load_snowflake(Warehouse(spark, target), star.books)
-    by_key = category_month_revenue(Star(star.lines, star.customers, books.read()), "category_key")
+    by_key = category_month_revenue(replace(star, books=books.read()), "category_key")
     named = by_key.join(categories.read(), "category_key")
     return named.select("year", "month", "month_name", "category_key", "category_name", "revenue")
 

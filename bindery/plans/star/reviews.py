@@ -14,7 +14,7 @@ from bindery.operators.quality import ErrorType, Rule, passing
 from bindery.plans.metadata import log_errors, rule_errors
 from bindery.plans.star.model import Star
 from bindery.sources.scratch import materialize
-from bindery.sources.tables import Shop, active, read_table
+from bindery.sources.inputs import Shop, active, read_table
 from bindery.sources.warehouse import Warehouse
 
 _GRAIN = ("customer_id", "book_id")

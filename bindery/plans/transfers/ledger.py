@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.numbers import TOTAL, money_total
 from bindery.jobs import job
-from bindery.operators.merge import lowest_last, missing_from
+from bindery.operators.merge import BEFORE, lowest_last, missing_from
 from bindery.operators.quality import Rule, passing
 from bindery.plans.metadata import log_errors, rule_errors
 from bindery.plans.transfers.events import (
@@ -22,7 +22,8 @@ from bindery.plans.transfers.events import (
     is_event,
     with_payload,
 )
-from bindery.sources.tables import read_table
+from bindery.sources.inputs import read_table
+from bindery.sources.scratch import materialize
 from bindery.sources.warehouse import Warehouse
 
 # Each kind of movement, with the event that causes it and the payload field naming the account.
@@ -73,12 +74,13 @@ class Ledger:
 
     def post(self, events: DataFrame) -> None:
         """Book the events, each step once, and log those that lack their account or amount."""
-        displaced = F.col("account_id").alias("_displaced_account")
+        entries = self.entries.newer(_entries(events), [lowest_last("event_id")])
+        entries = entries.withColumn("_displaced_account", F.col(f"{BEFORE}.account_id"))
         with self.warehouse.transaction():
-            booked = self.entries.advance(_entries(events), [lowest_last("event_id")], [displaced])
-            incomplete = rule_errors(booked.rows, "outbox_events", "event_id", _MOVES_MONEY)
+            booked = self.entries.upsert(entries.drop(BEFORE)).rows
+            incomplete = rule_errors(booked, "outbox_events", "event_id", _MOVES_MONEY)
             self.warehouse.together(
-                partial(self._update_balances, booked.rows),
+                partial(self._update_balances, booked),
                 partial(log_errors, self.warehouse, incomplete),
             )
 
@@ -87,14 +89,16 @@ class Ledger:
         if not self.balances.exists():
             self.balances.append(_added_up(parts))
             return
-        parts = parts.unionByName(self.balances.matching(parts).drop("balance"))
+        moved = parts.select("account_id").distinct()
+        parts = parts.unionByName(self.balances.matching(moved).drop("balance"))
         displaced = booked.selectExpr("_displaced_account AS account_id").dropna()
         if displaced.isEmpty():
             self.balances.upsert(_added_up(parts))
             return
+        displaced = materialize(displaced.distinct())
         recounted = _movements(self.entries.matching(displaced, ["account_id"]))
-        fresh = missing_from(parts, displaced.distinct(), ["account_id"]).unionByName(recounted)
-        self.balances.sync(_added_up(fresh), scope=displaced.union(parts.select("account_id")))
+        fresh = missing_from(parts, displaced, ["account_id"]).unionByName(recounted)
+        self.balances.sync(_added_up(fresh), scope=displaced.union(moved))
 
 
 def _added_up(parts: DataFrame) -> DataFrame:
@@ -103,7 +107,8 @@ def _added_up(parts: DataFrame) -> DataFrame:
         F.expr("sum(movements) AS movements"),
         F.expr("max(last_movement_at) AS last_movement_at"),
     )
-    return accounts.withColumn("balance", F.expr("deposited - debited + credited + refunded").cast(TOTAL))
+    balance = F.expr("deposited - debited + credited + refunded")
+    return accounts.withColumn("balance", balance.cast(TOTAL))
 
 
 @job

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.jobs import job
-from bindery.sources.tables import read_table
+from bindery.sources.inputs import read_table
 from bindery.sources.warehouse import Warehouse
 
 _WAITING = "status = 'NEW'"

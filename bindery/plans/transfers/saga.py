@@ -27,7 +27,7 @@ from bindery.plans.transfers.ledger import Ledger
 from bindery.plans.transfers.outbox import Outbox
 from bindery.plans.transfers.status import Transfers
 from bindery.sources.scratch import materialize
-from bindery.sources.tables import read_table
+from bindery.sources.inputs import read_table
 from bindery.sources.warehouse import Warehouse
 
 

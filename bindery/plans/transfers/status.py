@@ -16,7 +16,7 @@ from bindery.plans.transfers.events import (
     is_event,
     with_payload,
 )
-from bindery.sources.tables import read_table
+from bindery.sources.inputs import read_table
 from bindery.sources.warehouse import Warehouse
 
 
@@ -38,7 +38,8 @@ class Transfers:
             *(f"if(event_type = '{name}', {step}, NULL) AS {name}" for name in STATUS_AFTER),
         )
         if self.table.exists():
-            steps = steps.unionByName(self.table.matching(steps).select(steps.columns))
+            stored = self.table.matching(steps.select("transfer_id").distinct())
+            steps = steps.unionByName(stored.select(steps.columns))
         firsts = (F.expr(f"min({name}) AS {name}") for name in STATUS_AFTER)
         self.table.upsert(_described(steps.groupBy("transfer_id").agg(*firsts)))
 

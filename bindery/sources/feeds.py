@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindery.sources.tables import SCHEMAS
+from bindery.sources.inputs import SCHEMAS
 
 _SPLIT_ACCURACY = 100
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,9 +50,22 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def make_temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Create a new, empty subfolder that is removed again when the application ends."""
-        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child)
+        child = self._new_child(prefix)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Create a new, empty subfolder that is removed again at the end of the block."""
+        child = self._new_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
+    def _new_child(self, prefix: str):
+        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        return child

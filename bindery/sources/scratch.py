@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -19,6 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,14 +36,32 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path inside a subfolder that this application creates, and removes on exit."""
+def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _application_folders_lock:
         if owner not in _application_folders:
-            _application_folders[owner] = Folder(spark, shared).make_temporary_child("bindery")
-    return f"{_application_folders[owner]}/{uuid.uuid4().hex}"
+            _application_folders[owner] = Folder(spark, shared).child_until_exit("bindery")
+    return _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts until the application, or the :func:`scratch_scope`, ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, so that they cannot pile up.
+
+    No DataFrame that reads one of them may be used afterwards.
+    """
+    with Folder(spark, _application_folder(spark)).temporary_child("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,9 @@
-"""Parquet tables that change atomically.
+"""A folder of Parquet tables whose loads become visible all at once.
 
-Plain Parquet has no ``MERGE`` and no transactions. Here a write only ever adds a new folder, and
-a small JSON file says which folders make up each table. Publishing the next such file is the
-commit: readers see all of a load or none of it, and a failed load leaves the tables as they
-were. A warehouse has one writer at a time.
+Plain Parquet cannot publish two tables together, or replace one without a gap. So every load
+writes new folders, and then one small JSON file that lists the folders of each table. Readers
+go by the newest such file: they see all of a load or none of it, and a failed load leaves the
+tables as they were. A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,22 +13,16 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
-from bindery.functions.columns import ColumnLike
-from bindery.operators import merge
-from bindery.operators.keys import with_surrogate_key
-from bindery.operators.merge import REMOVED
 from bindery.session import in_parallel
 from bindery.sources.files import Folder
 from bindery.sources.scratch import Written, scratch_path, write_parquet
-
-MAX_PATCHES = 8
-REWRITE_SHARE = 0.25
+from bindery.sources.table import Table, TableFiles
 
 
 def _version_file(version: int) -> str:
@@ -36,7 +30,7 @@ def _version_file(version: int) -> str:
 
 
 class Warehouse:
-    """The tables and progress marks kept under one folder, as of the moment it is opened.
+    """The tables under ``root`` as of the moment it is opened, and their progress ``marks``.
 
     Without ``root`` it is a scratch warehouse that lasts as long as the application.
     """
@@ -47,22 +41,11 @@ class Warehouse:
         self.root = self._folder.path
         self.version = self._newest_version()
         self._in_transaction = False
-        self._load()
-
-    def _newest_version(self) -> int:
-        def unused(version: int) -> bool:
-            return not self._folder.has(_version_file(version))
-
-        limit = 1
-        while not unused(limit):
-            limit *= 2
-        return bisect.bisect_left(range(1, limit), True, key=unused)
+        self._restore(self._folder.read_text(_version_file(self.version)) if self.version else "{}")
 
-    def _load(self) -> None:
-        text = self._folder.read_text(_version_file(self.version)) if self.version else "{}"
-        stored = json.loads(text)
-        self.contents: dict[str, dict[str, Any]] = stored.get("tables", {})
-        self.marks: dict[str, Any] = stored.get("marks", {})
+    def table(self, name: str, key: Sequence[str] = (), surrogate: str | None = None) -> Table:
+        """A handle on a table, which the first write creates. See :class:`Table`."""
+        return Table(self, name, key, surrogate)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -70,14 +53,14 @@ class Warehouse:
         if self._in_transaction:
             yield
             return
-        self._in_transaction = True
+        self._in_transaction, published = True, self._as_json()
         try:
             yield
-            text = json.dumps({"tables": self.contents, "marks": self.marks})
-            self._folder.publish_text(_version_file(self.version + 1), text)
-            self.version += 1
+            if (text := self._as_json()) != published:
+                self._folder.publish_text(_version_file(self.version + 1), text)
+                self.version += 1
         except BaseException:
-            self._load()
+            self._restore(published)
             raise
         finally:
             self._in_transaction = False
@@ -87,14 +70,6 @@ class Warehouse:
         with self.transaction():
             return in_parallel(self.spark, *writes)
 
-    def table(self, name: str, key: Sequence[str] = (), surrogate: str | None = None) -> Table:
-        """A handle on a table, which the first write creates. See :class:`Table`."""
-        return Table(self, name, key, surrogate)
-
-    def new_path(self, name: str) -> str:
-        """An unused folder for data that belongs to ``name``."""
-        return f"{self.root}/{name}/{uuid.uuid4().hex}"
-
     def append_split(
         self, rows: DataFrame, by: str, tables: Mapping[str, Table], **metrics: Column
     ) -> Written:
@@ -108,6 +83,10 @@ class Warehouse:
                 table.attach(Written(self.spark, f"{path}/part={value}", rows.schema, size))
         return written
 
+    def new_path(self, name: str) -> str:
+        """An unused folder for data that belongs to ``name``."""
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+
     def unused_folders(self) -> list[str]:
         """Data folders that the current version no longer needs.
 
@@ -116,213 +95,27 @@ class Warehouse:
         """
         in_use = {
             "/".join(folder.split("/")[:2])
-            for content in self.contents.values()
-            for folder in (*content["folders"], *content["patches"])
+            for files in self.files.values()
+            for folder in (*files.folders, *files.patches)
         }
         found = self._folder.find("[^_]*/*")
         return [f"{self.root}/{folder}" for folder in found if folder not in in_use]
 
+    def _newest_version(self) -> int:
+        """Found by bisection, because a stream leaves too many versions to list them."""
 
-class Table:
-    """A table of a :class:`Warehouse`.
-
-    ``key`` names the non-null columns that identify a row, and ``surrogate`` a column that the
-    table fills with numbers it has not used before. Columns whose names start with an
-    underscore are passed through a write without becoming part of the table.
-
-    An upsert writes only the changed rows, as a patch that :meth:`read` lays over the older
-    ones, so its cost follows the size of the change and not that of the table.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str], surrogate: str | None):
-        self.warehouse = warehouse
-        self.name = name
-        self.key = list(key or (self._content["key"] if self.exists() else ()))
-        self.surrogate = surrogate
-
-    @property
-    def _content(self) -> dict[str, Any]:
-        if not self.exists():
-            raise LookupError(f"{self.warehouse.root} has no table {self.name}")
-        return self.warehouse.contents[self.name]
-
-    @property
-    def schema(self) -> StructType:
-        """The table's columns."""
-        return StructType.fromJson(self._content["schema"])
-
-    def exists(self) -> bool:
-        """True once the table has been written, even without rows."""
-        return self.name in self.warehouse.contents
-
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        rows = self._scan(self._content["folders"], self.schema)
-        if not self._content["patches"]:
-            return rows
-        patched_keys = self._scan(self._content["patches"], self.schema)
-        replacements = merge.delete_where(self._net_patch(), F.col(REMOVED)).drop(REMOVED)
-        kept = merge.missing_from(rows, patched_keys, self.key)
-        return kept.unionByName(replacements).select(rows.columns)
-
-    def matching(self, keys: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that agree with a row of ``keys`` in ``on`` (default: the key)."""
-        on = list(on or self.key)
-        return self.read().join(keys.select(on).distinct(), on, "left_semi")
-
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is not stored."""
-        return merge.missing_from(rows, self.read(), self.key) if self.exists() else rows
-
-    def overwrite(self, rows: DataFrame) -> Written:
-        """Make ``rows`` the whole content of the table."""
-        return self._replace_content(self._write(self._numbered(rows)))
-
-    def append(self, rows: DataFrame) -> Written:
-        """Add rows. In a table with a key, their keys must be new."""
-        return self.attach(self._write(self._numbered(rows)))
-
-    def insert_missing(self, rows: DataFrame) -> Written:
-        """Add those of the rows, one per key, whose key is not stored yet."""
-        return self.append(self.missing(rows))
-
-    def upsert(self, rows: DataFrame) -> Written:
-        """Add or replace rows, one per key; a row flagged ``_removed`` deletes its key."""
-        if not self.key:
-            raise ValueError(f"table {self.name} has no key to upsert by")
-        if not self.exists() and REMOVED not in rows.columns:
-            return self.append(rows)
-        return self.attach(self._write(self._numbered(rows)), as_patch=True)
-
-    def advance(
-        self, rows: DataFrame, order_by: Sequence[ColumnLike], keep: Sequence[ColumnLike] = ()
-    ) -> Written:
-        """Hold for each key the row that is last in ``order_by``, whether stored or in ``rows``.
-
-        This makes a load indifferent to repeats and to the order of arrival. The rows that win
-        are written, with the ``keep`` columns of the stored rows that they replace.
-        """
-        winners = merge.latest(rows, self.key, order_by)
-        if self.exists():
-            winners = merge.newer_than(winners, self.matching(rows), self.key, order_by, keep)
-        return self.upsert(winners)
-
-    def sync(self, rows: DataFrame, scope: DataFrame | None = None) -> Written:
-        """Make the table equal to ``rows``, writing only the differences; surrogate keys stay.
-
-        With ``scope``, only the stored rows that match one of its rows are concerned.
-        """
-        if not self.exists():
-            return self.append(rows)
-        stored = self.read() if scope is None else self.matching(scope, scope.columns)
-        keep = [self.surrogate] if self.surrogate else []
-        return self.upsert(merge.reconcile(stored, rows, self.key, keep))
-
-    def update_where(self, condition: Column, **values: Column) -> Written:
-        """Set columns on the rows that meet the condition."""
-        return self.upsert(self.read().where(condition).withColumns(values))
-
-    def delete_where(self, condition: Column) -> int:
-        """Delete the matching rows by rewriting the folders that hold any; return how many."""
-        with self.warehouse.transaction():
-            if self._content["patches"]:
-                self.compact()
-            folders = self._content["folders"]
-            parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-            hits = self.read().where(condition).groupBy(parent).count().collect()
-            touched = [name for name in folders if any(path.endswith(name) for path, _ in hits)]
-            if touched:
-                kept = merge.delete_where(self._scan(touched, self.schema), condition)
-                self.attach(self._write(kept))
-                for name in touched:
-                    del folders[name]
-        return sum(count for _, count in hits)
-
-    def add_column(self, name: str, data_type: DataType) -> None:
-        """Add a column, unless it is there. Stored rows read as null in it; none is rewritten."""
-        if name not in self.schema.names:
-            with self.warehouse.transaction():
-                self._content["schema"] = self.schema.add(name, data_type).jsonValue()
-
-    def clone(self, name: str) -> Table:
-        """A table that starts with this one's rows, sharing their files, unless it exists."""
-        with self.warehouse.transaction():
-            self.warehouse.contents.setdefault(name, json.loads(json.dumps(self._content)))
-        return self.warehouse.table(name, self.key, self.surrogate)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder without patches."""
-        self._replace_content(self._write(self.read()))
-
-    def attach(self, written: Written, as_patch: bool = False) -> Written:
-        """Make a folder written inside the warehouse part of the table."""
-        schema = StructType([field for field in written.schema if not field.name.startswith("_")])
-        empty = {"schema": schema.jsonValue(), "key": self.key, "folders": {}, "patches": {}}
-        with self.warehouse.transaction():
-            content = self.warehouse.contents.setdefault(self.name, empty)
-            if _column_types(schema) != _column_types(self.schema):
-                wanted, given = self.schema.simpleString(), schema.simpleString()
-                raise ValueError(f"table {self.name} holds {wanted}, not {given}")
-            if written.count:
-                # Once there are patches, a new key may be one that a patch has removed.
-                layer = "patches" if as_patch or content["patches"] else "folders"
-                content[layer][written.path.removeprefix(f"{self.warehouse.root}/")] = written.count
-            if written.metrics.get("highest") is not None:
-                self.warehouse.marks[self._key_mark] = max(
-                    written.metrics["highest"], self._highest_key
-                )
-            if len(content["patches"]) > MAX_PATCHES:
-                self._fold_patches()
-        return written
-
-    @property
-    def _key_mark(self) -> str:
-        return f"{self.name}.highest_key"
-
-    @property
-    def _highest_key(self) -> int:
-        return self.warehouse.marks.get(self._key_mark, 0)
-
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        if self.surrogate is None:
-            return rows
-        return with_surrogate_key(rows, self.surrogate, self.key, above=self._highest_key)
-
-    def _write(self, rows: DataFrame) -> Written:
-        metrics = {"highest": F.max(self.surrogate)} if self.surrogate else {}
-        return write_parquet(rows, self.warehouse.new_path(self.name), **metrics)
-
-    def _replace_content(self, written: Written) -> Written:
-        with self.warehouse.transaction():
-            self.warehouse.contents.pop(self.name, None)
-            return self.attach(written)
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.warehouse.root}/{folder}" for folder in folders]
-        reader = self.warehouse.spark.read.schema(schema)
-        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
-
-    def _net_patch(self) -> DataFrame:
-        """The patches' last word on each key."""
-        schema = self.schema.add(REMOVED, "boolean")
-        patches = [self._scan([folder], schema) for folder in self._content["patches"]]
-        if len(patches) == 1:
-            return patches[0]
-        stacked = merge.union_all(
-            patch.withColumn("_patch", F.lit(age)) for age, patch in enumerate(patches)
-        )
-        return merge.latest(stacked, self.key, ["_patch"]).drop("_patch")
+        def unused(version: int) -> bool:
+            return not self._folder.has(_version_file(version))
 
-    def _fold_patches(self) -> None:
-        """Keep reads cheap: merge the patches into one, or into the table once they are large."""
-        content = self._content
-        if sum(content["patches"].values()) > REWRITE_SHARE * sum(content["folders"].values()):
-            self.compact()
-        else:
-            folded = self._write(self._net_patch())
-            content["patches"] = {}
-            self.attach(folded, as_patch=True)
+        limit = 1
+        while not unused(limit):
+            limit *= 2
+        return bisect.bisect_left(range(1, limit), True, key=unused)
 
+    def _as_json(self) -> str:
+        return json.dumps({"tables": self.files, "marks": self.marks}, default=asdict)
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+    def _restore(self, text: str) -> None:
+        stored = json.loads(text)
+        self.files = {name: TableFiles(**files) for name, files in stored.get("tables", {}).items()}
+        self.marks: dict[str, Any] = stored.get("marks", {})

@@ -1,6 +1,7 @@
 """The continuous jobs, on Structured Streaming.
 
 Changes can be repeated or arrive weeks late, and none may be dropped, so no watermark applies.
-State therefore lives in warehouse tables and not in the state store, where it could never be
-evicted. Every micro-batch is one transaction, and merging it twice is the same as merging it once.
+Spark's state store therefore holds only what is bounded by the number of keys. What grows with
+the number of messages lives in warehouse tables. Every micro-batch is one transaction, and
+merging it twice is the same as merging it once.
 """

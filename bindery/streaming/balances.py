@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bindery.jobs import job
 from bindery.plans.transfers.ledger import Ledger
 from bindery.sources.warehouse import Warehouse
-from bindery.streaming.runner import replay
+from bindery.streaming.runner import Feed, replay
 
 
 @job
@@ -17,5 +17,6 @@ def stream_account_balances(
     """Keep account balances current, applying each step once, even if its retry comes first."""
     warehouse = Warehouse(spark, target)
     ledger = Ledger(warehouse)
-    replay(warehouse, "ledger", ledger.post, data_dir, "outbox_events", arrived_at="created_at")
+    outbox = Feed(data_dir, "outbox_events", arrived_at="created_at")
+    replay(outbox, warehouse, "ledger", ledger.post)
     return ledger.balances.read().select("account_id", "balance", "movements", "last_movement_at")

@@ -1,73 +1,22 @@
-"""Bronze, silver and a gold aggregate, kept up to date from the streamed change log."""
+"""The warehouse layers, kept up to date from the streamed change log."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bindery.functions.dates import utc_date
-from bindery.functions.numbers import money_total
 from bindery.jobs import job
-from bindery.operators.merge import union_all
-from bindery.plans.analytics.orders import priced_orders
 from bindery.plans.changelog.consumer import LogConsumer
-from bindery.plans.changelog.events import EVENT_KEY, table_events
+from bindery.plans.changelog.events import EVENT_KEY
 from bindery.plans.changelog.silver import Silver
-from bindery.plans.entities import ORDER_ITEMS, ORDERS, SOLD_STATUSES
-from bindery.sources.scratch import materialize
+from bindery.plans.entities import ORDERS
+from bindery.sources.inputs import Shop
 from bindery.sources.warehouse import Warehouse
-from bindery.streaming.runner import replay
+from bindery.streaming.runner import Feed, replay
 
 
-def _sales(orders: DataFrame, items: DataFrame, sign: int = 1) -> DataFrame:
-    """What each sold order adds to its day, or takes from it."""
-    sold = orders.where(F.col("order_status").isin(*SOLD_STATUSES))
-    return priced_orders(sold, items).select(
-        utc_date("placed_at").alias("order_date"),
-        F.expr("amount" if sign > 0 else "-amount").alias("revenue"),
-        F.lit(sign).alias("orders_count"),
-    )
-
-
-class DailyRevenue:
-    """The table ``daily_revenue``, on top of silver orders and order items of its own.
-
-    After the first batch only the orders that a batch touches are looked at: what they gave
-    before is taken back, and what they give now is added.
-    """
-
-    def __init__(self, silver: Silver):
-        self.silver = silver
-        self.table = silver.warehouse.table("daily_revenue", ["order_date"])
-
-    def apply(self, log: DataFrame) -> None:
-        """Merge log rows into silver and correct the days that they affect."""
-        with self.silver.warehouse.transaction():
-            before = self._state() if self.table.exists() else None
-            self.silver.apply(table_events(log, self.silver.entities))
-            parts = self._corrections(*before) if before else _sales(*self._state())
-            days = parts.groupBy("order_date").agg(
-                money_total("revenue").alias("revenue"), F.expr("sum(orders_count) AS orders_count")
-            )
-            self.table.overwrite(days.where("orders_count > 0"))
-
-    def _state(self) -> tuple[DataFrame, DataFrame]:
-        return self.silver.table(ORDERS).read(), self.silver.table(ORDER_ITEMS).read()
-
-    def _corrections(self, old_orders: DataFrame, old_items: DataFrame) -> DataFrame:
-        orders, items = self._state()
-        just_changed = F.col("load_number") == self.silver.last_load
-        changed_items = items.where(just_changed)
-        # An item can move to another order, which changes the order it left as well.
-        replaced_items = old_items.join(changed_items, "order_item_id", "left_semi")
-        changes = (orders.where(just_changed), changed_items, replaced_items)
-        touched = materialize(union_all(rows.select("order_id") for rows in changes).distinct())
-
-        def of_touched(*tables: DataFrame) -> list[DataFrame]:
-            return [rows.join(touched, "order_id", "left_semi") for rows in tables]
-
-        taken_back = _sales(*of_touched(old_orders, old_items), sign=-1)
-        return union_all([self.table.read(), taken_back, _sales(*of_touched(orders, items))])
+def change_log(data_dir: str) -> Feed:
+    """The archived change log."""
+    return Feed(data_dir, "wal_changes", arrived_at="received_at")
 
 
 @job
@@ -75,7 +24,7 @@ def stream_wal_bronze(spark: SparkSession, data_dir: str, target: str | None = N
     """Land the streamed change log in bronze, each event exactly once, with an offset per slot."""
     warehouse = Warehouse(spark, target)
     consumer = LogConsumer(warehouse)
-    replay(warehouse, "bronze", consumer.consume, data_dir, "wal_changes")
+    replay(change_log(data_dir), warehouse, "bronze", consumer.consume)
     return consumer.bronze.read().select(*EVENT_KEY, "source_table", "operation")
 
 
@@ -88,23 +37,6 @@ def stream_wal_silver_orders(
     Customers are not checked, because they come by another feed and may be behind.
     """
     warehouse = Warehouse(spark, target)
-    silver = Silver.over_files(warehouse, [ORDERS], data_dir, layer="live", check_parents=False)
-
-    def apply(log: DataFrame) -> None:
-        silver.apply(table_events(log, [ORDERS]))
-
-    replay(warehouse, "live_orders", apply, data_dir, "wal_changes")
-    return silver.table(ORDERS).read().select(*ORDERS.required, "source_lsn", "is_deleted")
-
-
-@job
-def stream_gold_daily_revenue(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """Keep daily revenue fresh from the streamed log, correcting earlier days as orders change."""
-    warehouse = Warehouse(spark, target)
-    entities = [ORDERS, ORDER_ITEMS]
-    silver = Silver.over_files(warehouse, entities, data_dir, layer="revenue", check_parents=False)
-    revenue = DailyRevenue(silver)
-    replay(warehouse, revenue.table.name, revenue.apply, data_dir, "wal_changes")
-    return revenue.table.read()
+    silver = Silver(warehouse, Shop.read(spark, data_dir), [ORDERS], "live", check_parents=False)
+    replay(change_log(data_dir), warehouse, "live_orders", silver.apply_log)
+    return silver.read(ORDERS).select(*ORDERS.required, "source_lsn", "is_deleted")

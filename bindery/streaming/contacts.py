@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from bindery.functions.dates import utc_hour
 from bindery.jobs import job
-from bindery.operators.merge import reconcile
+from bindery.operators.merge import BEFORE, latest, reconcile
 from bindery.operators.scd import VALIDITY, Versioning
 from bindery.sources.scratch import materialize, stage
+from bindery.sources.table import Table
 from bindery.sources.warehouse import Warehouse
 from bindery.streaming.messages import (
     CHANGE_KEY,
@@ -19,11 +20,21 @@ from bindery.streaming.messages import (
     first_message_last,
     usable_changes,
 )
-from bindery.streaming.runner import replay
+from bindery.streaming.runner import Feed, replay
 
 LAG_TARGET_MS = 5 * 60 * 1000
 
 
+def _unseen(messages: DataFrame, *stored_in: Table) -> DataFrame:
+    """Each message once, unless one of the tables has it."""
+    unseen = messages.dropDuplicates(list(MESSAGE_KEY))
+    # Offsets only rise, so the files of earlier batches need not be read.
+    recent = F.col("topic_offset") >= messages.agg(F.min("topic_offset")).scalar()
+    for table in stored_in:
+        unseen = table.missing(unseen, within=recent)
+    return unseen
+
+
 class DecodedMessages:
     """Every message once: the usable ones in ``table``, the others in ``rejected``."""
 
@@ -34,10 +45,10 @@ class DecodedMessages:
 
     def apply(self, messages: DataFrame) -> None:
         """Append the messages that are not stored yet."""
-        new = self.rejected.missing(self.table.missing(messages)).dropDuplicates(list(MESSAGE_KEY))
+        decoded = decode(_unseen(messages, self.table, self.rejected))
         outcome = F.expr("if(error_type IS NULL, 'usable', 'rejected')")
         tables = {"usable": self.table, "rejected": self.rejected}
-        self.warehouse.append_split(decode(new).withColumn("outcome", outcome), "outcome", tables)
+        self.warehouse.append_split(decoded.withColumn("outcome", outcome), "outcome", tables)
 
     def read(self) -> DataFrame:
         """The decoded rows."""
@@ -45,22 +56,15 @@ class DecodedMessages:
         return self.table.read().drop(*bookkeeping)
 
 
-class CurrentContacts:
-    """Each contact as of its change with the highest log position; a delete is a soft one."""
-
-    def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("contacts", ["id"])
+def current_contacts(messages: DataFrame) -> DataFrame:
+    """Each contact as of its change with the highest log position; a delete is a soft one.
 
-    def apply(self, messages: DataFrame) -> None:
-        """Merge the changes that are newer than what is stored."""
-        changes = materialize(usable_changes(messages))
-        self.table.advance(changes, ["source_lsn", *first_message_last()])
-
-    def read(self) -> DataFrame:
-        """The contacts."""
-        deleted_at = "if(is_deleted, source_time, NULL) AS deleted_at"
-        columns = ("id", *CONTACT_ATTRIBUTES, "source_lsn", "is_deleted", deleted_at)
-        return self.table.read().selectExpr(*columns)
+    On a stream this keeps one row per contact in the state store and emits those that a batch
+    touches, so the stored table is never read.
+    """
+    last = latest(usable_changes(messages), ["id"], ["source_lsn", *first_message_last()])
+    deleted_at = "if(is_deleted, source_time, NULL) AS deleted_at"
+    return last.selectExpr("id", *CONTACT_ATTRIBUTES, "source_lsn", "is_deleted", deleted_at)
 
 
 class ContactHistory:
@@ -83,14 +87,12 @@ class ContactHistory:
             changes = materialize(usable_changes(messages))
             new = self._changes.advance(changes, first_message_last())
             if self.table.exists():
-                self._rebuild_from(self._restart_points(new.rows))
+                points = self._restart_points(new.rows)
+                self._rebuild_from(points)
+                rebuilt = self.table.matching(points, ["id"])
             else:
-                self.table.append(self._versions(new.rows, new.count))
-            self._VERSIONING.require_single_current(self.table.read())
-
-    def read(self) -> DataFrame:
-        """All versions."""
-        return self.table.read()
+                rebuilt = self.table.append(self._versions(new.rows, new.count)).rows
+            self._VERSIONING.require_single_current(rebuilt)
 
     def _versions(self, changes: DataFrame, count: int) -> DataFrame:
         versions = self._VERSIONING.history(changes, ["source_lsn"], "source_time", count)
@@ -114,7 +116,7 @@ class ContactHistory:
 
         changes = stage(tail(self._changes.read()))
         versions = self._versions(changes.rows, changes.count)
-        self.table.upsert(reconcile(tail(self.table.read()), versions, CHANGE_KEY))
+        self.table.upsert(reconcile(tail(self.table.read()), versions, CHANGE_KEY).drop(BEFORE))
 
 
 class FeedLag:
@@ -132,7 +134,7 @@ class FeedLag:
 
     def apply(self, messages: DataFrame) -> None:
         """Count the messages that have not been seen before."""
-        unseen = self._messages.missing(messages).dropDuplicates(list(MESSAGE_KEY))
+        unseen = _unseen(messages, self._messages)
         with self.warehouse.transaction():
             new = self._messages.append(usable_changes(unseen).drop(*CONTACT_ATTRIBUTES)).rows
             parts = new.selectExpr(
@@ -154,10 +156,6 @@ class FeedLag:
             hours = parts.select(utc_hour("first.source_time").alias("hour_start")).distinct()
             self._recount(materialize(hours))
 
-    def read(self) -> DataFrame:
-        """The hours that have a change."""
-        return self.table.read()
-
     def _recount(self, hours: DataFrame) -> None:
         changes = self._changes.read().select(
             utc_hour("first.source_time").alias("hour_start"),
@@ -177,17 +175,16 @@ class FeedLag:
         self.table.sync(counted, scope=hours)
 
 
-def _replay_topic(spark: SparkSession, data_dir: str, target: str | None, kind: type) -> DataFrame:
-    warehouse = Warehouse(spark, target)
-    kept = kind(warehouse)
-    replay(warehouse, kept.table.name, kept.apply, data_dir, "customer_topic")
-    return kept.read()
+def _topic(data_dir: str) -> Feed:
+    return Feed(data_dir, "customer_topic", arrived_at="received_at")
 
 
 @job
 def stream_topic_decode(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Decode the change messages into typed rows, skipping tombstones, setting bad ones aside."""
-    return _replay_topic(spark, data_dir, target, DecodedMessages)
+    messages = DecodedMessages(Warehouse(spark, target))
+    replay(_topic(data_dir), messages.warehouse, messages.table.name, messages.apply)
+    return messages.read()
 
 
 @job
@@ -195,7 +192,10 @@ def stream_topic_current_state(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep the current contact table up to date from the topic, with soft deletes."""
-    return _replay_topic(spark, data_dir, target, CurrentContacts)
+    warehouse = Warehouse(spark, target)
+    contacts = warehouse.table("contacts", ["id"])
+    replay(_topic(data_dir), warehouse, contacts.name, contacts.upsert, transform=current_contacts)
+    return contacts.read()
 
 
 @job
@@ -203,7 +203,9 @@ def stream_topic_scd2_history(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep type 2 contact history from the topic, closing on deletes, fitting late changes in."""
-    return _replay_topic(spark, data_dir, target, ContactHistory)
+    history = ContactHistory(Warehouse(spark, target))
+    replay(_topic(data_dir), history.warehouse, history.table.name, history.apply)
+    return history.table.read()
 
 
 @job
@@ -211,4 +213,6 @@ def stream_cdc_lag_monitor(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Monitor the topic per hour: changes, resends, and delays beyond the five-minute target."""
-    return _replay_topic(spark, data_dir, target, FeedLag)
+    lag = FeedLag(Warehouse(spark, target))
+    replay(_topic(data_dir), lag.warehouse, lag.table.name, lag.apply)
+    return lag.table.read()

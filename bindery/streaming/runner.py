@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bindery.sources.feeds import split_by_arrival, stream_files
-from bindery.sources.tables import read_table
+from bindery.sources.inputs import read_table
+from bindery.sources.scratch import scratch_scope
 from bindery.sources.warehouse import Warehouse
 
 REPLAY_DELIVERIES = 3
@@ -17,6 +19,15 @@ REPLAY_DELIVERIES = 3
 ApplyBatch = Callable[[DataFrame], Any]
 
 
+@dataclass(frozen=True)
+class Feed:
+    """The archive of a feed: an input table, and the column that says when each row arrived."""
+
+    data_dir: str
+    table: str
+    arrived_at: str
+
+
 def start_stream(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -32,31 +43,29 @@ def start_stream(
     """
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
-        with warehouse.transaction():
+        with scratch_scope(warehouse.spark), warehouse.transaction():
             apply_batch(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-    return writer.foreachBatch(commit).trigger(**trigger).start()
+    return writer.foreachBatch(commit).outputMode("update").trigger(**trigger).start()
 
 
 def replay(
+    feed: Feed,
     warehouse: Warehouse,
     name: str,
     apply_batch: ApplyBatch,
-    data_dir: str,
-    table: str,
-    arrived_at: str = "received_at",
+    transform: Callable[[DataFrame], DataFrame] = lambda stream: stream,
 ) -> None:
-    """Backfill a stream from the archive of its feed.
+    """Backfill a stream, optionally with a streaming ``transform``, from the archive of its feed.
 
     The archive lands as files in several deliveries, in order of arrival. After each one the
     stream is started, catches up from its checkpoint and stops, as a scheduled run would.
     """
-    spark = warehouse.spark
     landing = f"{warehouse.root}/_landing/{name}"
-    archive = read_table(spark, data_dir, table)
-    for delivery in split_by_arrival(archive, arrived_at, REPLAY_DELIVERIES):
+    archive = read_table(warehouse.spark, feed.data_dir, feed.table)
+    for delivery in split_by_arrival(archive, feed.arrived_at, REPLAY_DELIVERIES):
         delivery.write.mode("append").parquet(landing)
-        stream = stream_files(spark, landing, table)
+        stream = transform(stream_files(warehouse.spark, landing, feed.table))
         start_stream(stream, warehouse, name, apply_batch).awaitTermination()

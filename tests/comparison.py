@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bindery.sources.tables import SCHEMAS
+from bindery.sources.inputs import SCHEMAS
 
 
 def expected_sql(job: Callable) -> str | None:
