@@ -8,6 +8,7 @@ write to. Without it they work in a scratch warehouse that lasts as long as the
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 from typing import TypeVar
@@ -26,6 +27,11 @@ def job(function: Job) -> Job:
     return function
 
 
+def writes_tables(function: Callable[..., DataFrame]) -> bool:
+    """True if the job maintains tables, and so takes a ``target``."""
+    return "target" in inspect.signature(function).parameters
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job of the library, by name."""
     for name in _JOB_PACKAGES:

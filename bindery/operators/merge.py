@@ -35,6 +35,11 @@ def lowest_last(integer: ColumnLike) -> Column:
     return F.bitwise_not(integer)
 
 
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns."""
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def missing_from(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``target``."""
     return rows.join(target, list(key), "left_anti")

@@ -11,8 +11,8 @@ from bindery.jobs import job
 from bindery.operators import series
 from bindery.operators.merge import union_all
 from bindery.operators.ordered import OrderedRows, RemainingSum, RunningSum
-from bindery.sources.scratch import stage
 from bindery.sources.inputs import active, read_orders_and_items, read_table
+from bindery.sources.scratch import stage
 
 NEWEST_COUNT = 100
 RECENT_DAYS = 30
@@ -71,8 +71,8 @@ def status_counts(orders: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS orders"))
     )
     same_month = Window.partitionBy("order_status", F.month("month_start"))
-    with_total = months.withColumn("total", F.sum("orders").over(Window.partitionBy("order_status")))
-    return with_total.select(
+    total = F.sum("orders").over(Window.partitionBy("order_status"))
+    return months.withColumn("total", total).select(
         *months.columns,
         F.sum("orders").over(same_month).alias("orders_same_month_all_years"),
         F.expr("total AS status_total"),
@@ -98,7 +98,7 @@ def newest_order_lists(
     lists = {
         "all": overall,
         "paid": newest(active(orders).where("order_status = 'PAID'")),
-        "recent": overall.withColumn("age", age).where(F.col("age") <= recent_days * MICROS_PER_DAY),
+        "recent": overall.withColumn("recent", age <= recent_days * MICROS_PER_DAY).where("recent"),
     }
     return union_all(
         rows.select(F.lit(name).alias("list_name"), "list_rank", *_ORDER_COLUMNS)

@@ -49,7 +49,8 @@ FOREIGN_KEY_AUDIT_SQL = " UNION ALL ".join(
 )
 
 DUPLICATE_BUSINESS_KEYS_SQL = """
-SELECT * EXCLUDE (is_deleted), count(*) OVER (PARTITION BY source_table, business_key) AS occurrences
+SELECT * EXCLUDE (is_deleted),
+       count(*) OVER (PARTITION BY source_table, business_key) AS occurrences
 FROM (SELECT 'shop_customers' AS source_table, customer_id AS row_id,
              lower(email) AS business_key, is_deleted FROM shop_customers
       UNION ALL SELECT 'books', book_id, isbn, is_deleted FROM books

@@ -13,8 +13,8 @@ from bindery.operators.quality import ErrorType, Rule, duplicates, row_as_json
 from bindery.plans.entities import AUTHORS, BOOKS, CUSTOMERS, ENTITIES, ORDER_ITEMS, Entity
 from bindery.plans.metadata import log_errors, rule_errors
 from bindery.session import in_parallel
-from bindery.sources.scratch import materialize
 from bindery.sources.inputs import Shop, active
+from bindery.sources.scratch import materialize
 from bindery.sources.warehouse import Warehouse
 
 _SOFT_DELETE = Rule(
@@ -50,26 +50,19 @@ def broken_links(shop: Shop) -> DataFrame:
     def check(child: Entity, column: str, parent: Entity) -> DataFrame:
         rows = active(child.rows_in(shop)).where(F.isnotnull(column))
         parents = parent.rows_in(shop).selectExpr(f"{parent.key} AS {column}", "is_deleted AS gone")
-        # Judging the distinct ids keeps the wide rows out of the shuffle; few ids fail.
-        bad_ids = (
-            rows.select(column)
-            .distinct()
-            .join(parents, column, "left")
-            .where("gone IS NOT FALSE")
-            .selectExpr(column, "if(gone, 'DELETED', 'MISSING') AS parent_state")
-        )
-        return rows.join(materialize(bad_ids), column).select(
+        broken = rows.join(parents, column, "left").where("gone IS NOT FALSE")
+        return broken.select(
             F.lit(child.table).alias("source_table"),
             F.col(child.key).alias("row_id"),
             F.lit(column).alias("column_name"),
             F.col(column).alias("parent_id"),
-            "parent_state",
+            F.expr("if(gone, 'DELETED', 'MISSING') AS parent_state"),
             F.lit(ErrorType.FK_NOT_FOUND.value).alias("error_type"),
             F.concat(F.lit(f"{parent.table} has no active row "), column).alias("error_message"),
-            row_as_json(*rows.columns).alias("raw_payload"),
+            row_as_json(child.key, column).alias("raw_payload"),
         )
 
-    return union_all(in_parallel(shop.books.sparkSession, *(partial(check, *x) for x in _LINKS)))
+    return union_all(check(*link) for link in _LINKS)
 
 
 def shared_business_keys(shop: Shop) -> DataFrame:
@@ -86,7 +79,7 @@ def shared_business_keys(shop: Shop) -> DataFrame:
             "occurrences",
             F.lit(ErrorType.DUPLICATE_BUSINESS_KEY.value).alias("error_type"),
             F.expr("concat(occurrences, ' active rows share this key') AS error_message"),
-            row_as_json(*rows.columns).alias("raw_payload"),
+            row_as_json(*entity.required).alias("raw_payload"),
         )
 
     checks = (partial(check, entity, parts) for entity, parts in _BUSINESS_KEYS.items())

@@ -17,8 +17,8 @@ from bindery.operators.merge import missing_from, union_all
 from bindery.operators.quality import ErrorType, Rule, first_failure
 from bindery.plans.changelog.events import EVENT_KEY, of_tables
 from bindery.plans.entities import Entity
-from bindery.sources.scratch import stage
 from bindery.sources.inputs import schema_of
+from bindery.sources.scratch import materialize, stage
 
 _LINE_RULES = (
     Rule("operation", "operation IS NOT NULL", ErrorType.UNKNOWN_OPERATION, "not a row change"),
@@ -28,19 +28,16 @@ _LINE_RULES = (
 
 @dataclass(frozen=True)
 class CheckedEvents:
-    """Events with typed columns, ``row_key`` and, on the ``rejected_count``, an ``error_type``.
+    """Events with their typed columns and ``row_key``, parsed already and so cheap to reuse.
 
-    The parsing behind ``rows`` has been done already, so they are cheap to use many times.
+    The ``rejected`` ones have an ``error_type`` and an ``error_message``.
     """
 
-    rows: DataFrame
+    valid: DataFrame
+    rejected: DataFrame
     count: int
     rejected_count: int
 
-    def valid_changes(self, entity: Entity) -> DataFrame:
-        """One table's valid changes."""
-        return of_tables(self.rows, [entity]).where("error_type IS NULL")
-
 
 def parents_of(entities: Sequence[Entity]) -> list[Entity]:
     """The tables that any of the given ones point to."""
@@ -89,17 +86,16 @@ def check_changes(
         own=F.count_if(is_own),
         rejected=F.count_if(is_own & F.isnotnull("error_type")),
     )
-    rows, rejected = judged.rows.where(is_own), judged.metrics["rejected"]
+    own = judged.rows.where(is_own)
+    valid, rejected = own.where("error_type IS NULL"), own.where("error_type IS NOT NULL")
+    rejected_count = judged.metrics["rejected"]
     if known:
         orphans = stage(_orphans(judged.rows, entities, known))
-        not_found = F.when(F.isnotnull("orphan_message"), ErrorType.FK_NOT_FOUND.value)
-        verdict = {
-            "error_type": F.coalesce("error_type", not_found),
-            "error_message": F.coalesce("error_message", "orphan_message"),
-        }
-        rows = rows.join(orphans.rows, list(EVENT_KEY), "left").withColumns(verdict)
-        rejected += orphans.count
-    return CheckedEvents(rows.drop("orphan_message"), judged.metrics["own"], rejected)
+        verdict = {"error_type": F.lit(ErrorType.FK_NOT_FOUND.value), "error_message": F.col("why")}
+        orphaned = valid.join(orphans.rows, list(EVENT_KEY)).withColumns(verdict).drop("why")
+        valid = missing_from(valid, orphans.rows, EVENT_KEY)
+        rejected, rejected_count = rejected.unionByName(orphaned), rejected_count + orphans.count
+    return CheckedEvents(valid, rejected, judged.metrics["own"], rejected_count)
 
 
 def _required_times(entity: Entity) -> list[str]:
@@ -158,15 +154,22 @@ def _orphans(
 ) -> DataFrame:
     """The otherwise valid changes that point to an unknown parent."""
 
-    def lacking(parent: Entity) -> DataFrame:
-        children = [entity for entity in entities if parent in entity.parents]
-        links = of_tables(judged, children).where("error_type IS NULL")
-        in_log = of_tables(judged, [parent]).select(F.col("row_key").alias(parent.key))
-        # Only the stored keys that are asked for go on, so a large parent table is not shuffled.
-        stored = known[parent].join(links.select(parent.key).distinct(), parent.key, "left_semi")
-        found = in_log.distinct().union(stored.select(parent.key))
-        message = f"concat('{parent.name} has no row ', {parent.key}) AS message"
-        return missing_from(links, found, [parent.key]).selectExpr(*EVENT_KEY, message)
-
-    orphans = union_all(map(lacking, known))
-    return orphans.groupBy(*EVENT_KEY).agg(F.expr("min(message) AS orphan_message"))
+    def links_to(parent: Entity) -> DataFrame:
+        children = of_tables(judged, [entity for entity in entities if parent in entity.parents])
+        link = (f"'{parent.name}' AS parent", f"{parent.key} AS id")
+        return children.where("error_type IS NULL").selectExpr(*EVENT_KEY, *link)
+
+    def unknown_ids(parent: Entity) -> DataFrame:
+        wanted = links_to(parent).select("id").distinct()
+        in_log = of_tables(judged, [parent]).selectExpr("row_key AS id").distinct()
+        # Only the stored keys that are wanted go on, so a large parent table is not shuffled.
+        stored = known[parent].selectExpr(f"{parent.key} AS id").join(wanted, "id", "left_semi")
+        unknown = missing_from(wanted, in_log.union(stored), ["id"])
+        return unknown.withColumn("parent", F.lit(parent.name))
+
+    return (
+        union_all(map(links_to, known))
+        .join(materialize(union_all(map(unknown_ids, known))), ["parent", "id"])
+        .groupBy(*EVENT_KEY)
+        .agg(F.expr("min(concat(parent, ' has no row ', id)) AS why"))
+    )

@@ -34,10 +34,12 @@ events AS (
     SELECT slot_name AS source_slot, lsn AS source_lsn, xid AS source_xid, data,
            md5(data) AS change_hash, min(received_at) AS arrival,
            nullif(regexp_extract(data,
-               '^table oltp\.(customers|authors|books|orders|order_items): ', 1), '') AS source_table,
+               '^table oltp\.(customers|authors|books|orders|order_items): ', 1), '')
+               AS source_table,
            regexp_replace(data, '^table oltp\.\w+: ', '') AS body,
            CASE WHEN source_table IS NOT NULL
-                THEN nullif(regexp_extract(body, '^(INSERT|UPDATE|DELETE):', 1), '') END AS operation,
+                THEN nullif(regexp_extract(body, '^(INSERT|UPDATE|DELETE):', 1), '')
+           END AS operation,
            CASE WHEN regexp_full_match(lsn, '[0-9A-Fa-f]{{1,8}}/[0-9A-Fa-f]{{1,8}}')
                 THEN try_cast('0x' || split_part(lsn, '/', 1) AS UBIGINT) * 4294967296
                    + try_cast('0x' || split_part(lsn, '/', 2) AS UBIGINT) ELSE 0 END AS place

@@ -22,9 +22,9 @@ class ChangeErrors:
     def __init__(self, warehouse: Warehouse, layer: str):
         self.table = warehouse.table(f"{layer}_change_errors", EVENT_KEY)
 
-    def record(self, checked: DataFrame) -> None:
+    def record(self, checked: CheckedEvents) -> None:
         """Log the rejected events once each, and clear those that have now been accepted."""
-        rejected = checked.where("error_type IS NOT NULL").selectExpr(
+        rejected = checked.rejected.selectExpr(
             *EVENT_KEY,
             "source_table",
             "string(row_key) AS business_key",
@@ -33,7 +33,8 @@ class ChangeErrors:
             "raw_change AS raw_payload",
             "ingested_at",
         )
-        self.table.sync(rejected, scope=checked.select(*EVENT_KEY))
+        judged = checked.valid.select(*EVENT_KEY).union(rejected.select(*EVENT_KEY))
+        self.table.sync(rejected, scope=judged)
 
     def awaiting_parent(self, entities: Sequence[Entity]) -> DataFrame:
         """The events that were rejected only because a parent had not been seen yet."""
@@ -60,5 +61,5 @@ def check_whole_log(spark: SparkSession, data_dir: str) -> CheckedEvents:
 def wal_quality_errors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Log every rejected change event with the first reason that applies and its raw text."""
     errors = ChangeErrors(Warehouse(spark, target), "audit")
-    errors.record(check_whole_log(spark, data_dir).rows)
+    errors.record(check_whole_log(spark, data_dir))
     return errors.table.read().drop("change_hash", "ingested_at")

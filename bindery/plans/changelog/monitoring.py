@@ -10,34 +10,32 @@ from bindery.functions.columns import differs
 from bindery.functions.dates import MICROS_PER_MINUTE, utc_date
 from bindery.jobs import job
 from bindery.operators.merge import union_all
-from bindery.plans.changelog.changes import field_text, with_fields
+from bindery.plans.changelog.changes import CheckedEvents, field_text, with_fields
 from bindery.plans.changelog.errors import check_whole_log
 from bindery.plans.changelog.events import EVENT_KEY, is_about, row_event_arrivals, table_events
 from bindery.plans.entities import ENTITIES
 from bindery.plans.metadata import run_status
-from bindery.sources.scratch import materialize
 from bindery.sources.inputs import Shop, read_table
+from bindery.sources.scratch import materialize
 from bindery.sources.warehouse import Warehouse
 
 FRESHNESS_LIMIT_MINUTES = 60
 
 
-def daily_runs(log: DataFrame, checked: DataFrame) -> DataFrame:
+def daily_runs(log: DataFrame, checked: CheckedEvents) -> DataFrame:
     """What became of each slot's rows on each day. An event counts on the day it first came."""
     other_events = (
         log.where(~is_about(ENTITIES))
         .groupBy("slot_name", "lsn", "xid", "data")
         .agg(F.min("received_at").alias("received_at"))
     )
+    first_delivery = ("source_slot AS slot_name", "ingested_at AS received_at")
     tallies = union_all(
         [
             log.selectExpr("slot_name", "received_at", "'read' AS tally"),
             other_events.selectExpr("slot_name", "received_at", "'skipped' AS tally"),
-            checked.selectExpr(
-                "source_slot AS slot_name",
-                "ingested_at AS received_at",
-                "if(error_type IS NULL, 'written', 'failed') AS tally",
-            ),
+            checked.valid.selectExpr(*first_delivery, "'written' AS tally"),
+            checked.rejected.selectExpr(*first_delivery, "'failed' AS tally"),
         ]
     )
     kinds = ("read", "written", "failed", "skipped")
@@ -111,7 +109,7 @@ def wal_run_log(spark: SparkSession, data_dir: str, target: str | None = None) -
     """Record rows read, written, failed, skipped and repeated for each slot's daily load."""
     run_log = Warehouse(spark, target).table("daily_loads", ["slot_name", "run_date"])
     log = read_table(spark, data_dir, "wal_changes")
-    run_log.upsert(daily_runs(log, check_whole_log(spark, data_dir).rows))
+    run_log.upsert(daily_runs(log, check_whole_log(spark, data_dir)))
     return run_log.read()
 
 

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from bindery.functions.columns import any_of, differs
 from bindery.functions.wal import POSITION
 from bindery.jobs import job
-from bindery.operators.merge import BEFORE, lowest_last, upsert
+from bindery.operators.merge import BEFORE, among, latest, lowest_last, newer_than, upsert
 from bindery.plans.changelog.changes import CheckedEvents, check_changes, parents_of
 from bindery.plans.changelog.errors import ChangeErrors
-from bindery.plans.changelog.events import EVENT_KEY, LOG_ORDER, table_events
+from bindery.plans.changelog.events import EVENT_KEY, LOG_ORDER, of_tables, table_events
 from bindery.plans.entities import AUTHORS, BOOKS, CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, Entity
 from bindery.plans.metadata import LoadCounts, record_run
-from bindery.sources.scratch import Written
-from bindery.sources.table import Table
 from bindery.sources.inputs import Shop, read_table
+from bindery.sources.scratch import Written
+from bindery.sources.table import Restriction, Table, everything
 from bindery.sources.warehouse import Warehouse
 
 # With source_lsn, these name the bronze event behind a row and give its place in the log.
@@ -35,7 +35,7 @@ _EVENT_COLUMNS = {
 
 @dataclass(frozen=True)
 class SilverLoad:
-    """What a load did. Each ``written`` row has its required columns as they were in ``_before``."""
+    """What a load did. A ``written`` row has its former required columns in ``_before``."""
 
     counts: LoadCounts
     written: dict[Entity, DataFrame]
@@ -57,6 +57,9 @@ class Silver:
     Each row remembers the log position of the change that made it, and gives way only to a later
     one. So events may come repeatedly, late and in any batches. Loads are numbered, so that later
     layers can pick up just what is new to them.
+
+    A job that needs silver only on its way can do without ``copy_snapshot``. The tables then hold
+    just the changed rows, and the snapshot must stay as it is.
     """
 
     def __init__(
@@ -66,6 +69,7 @@ class Silver:
         entities: Sequence[Entity] = ENTITIES,
         layer: str = "silver",
         check_parents: bool = True,
+        copy_snapshot: bool = True,
     ):
         self.warehouse = warehouse
         self.errors = ChangeErrors(warehouse, layer)
@@ -73,16 +77,22 @@ class Silver:
         self._parents = parents_of(entities) if check_parents else []
         self._layer = layer
         self._snapshot = snapshot
+        self._copy_snapshot = copy_snapshot
 
     @property
     def last_load(self) -> int:
         """The number of the latest load; 0 stands for the snapshot."""
         return self.warehouse.marks.get(f"{self._layer}.last_load", 0)
 
-    def read(self, entity: Entity) -> DataFrame:
-        """The current rows of a table: those of the snapshot until its first load."""
+    def read(self, entity: Entity, restrict: Restriction = everything) -> DataFrame:
+        """The current rows of a table, or those of them that ``restrict`` picks."""
         table = self._table(entity)
-        return table.read() if table.exists() else entity.rows_in(self._snapshot)
+        if table.exists() and self._copy_snapshot:
+            return table.read(restrict)
+        no_event = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _EVENT_COLUMNS.items())
+        no_load = ("0L AS changed_in_load", "0L AS moved_in_load")
+        rows = restrict(entity.rows_in(self._snapshot)).selectExpr("*", *no_event, *no_load)
+        return upsert(rows, table.read(restrict), table.key) if table.exists() else rows
 
     def shop(self) -> Shop:
         """The current rows of all five tables."""
@@ -106,11 +116,11 @@ class Silver:
         with self.warehouse.transaction():
             checked, *_ = self.warehouse.together(
                 partial(check_changes, events, self._entities, known),
-                *(partial(self._seed, entity) for entity in unseeded),
+                *(partial(self._seed, entity) for entity in unseeded if self._copy_snapshot),
             )
             self.warehouse.marks[f"{self._layer}.last_load"] = self.last_load + 1
             _, *merged = self.warehouse.together(
-                partial(self.errors.record, checked.rows),
+                partial(self.errors.record, checked),
                 *(partial(self._merge, entity, checked) for entity in self._entities),
             )
         counts = LoadCounts(checked.count, sum(m.count for m in merged), checked.rejected_count)
@@ -124,13 +134,10 @@ class Silver:
         return keys.union(self.errors.keys_seen(parent)) if self.errors.table.exists() else keys
 
     def _seed(self, entity: Entity) -> None:
-        no_event = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _EVENT_COLUMNS.items())
-        no_load = ("0L AS changed_in_load", "0L AS moved_in_load")
-        self._table(entity).overwrite(self.read(entity).selectExpr("*", *no_event, *no_load))
+        self._table(entity).overwrite(self.read(entity))
 
     def _merge(self, entity: Entity, checked: CheckedEvents) -> Written:
-        table = self._table(entity)
-        changes = checked.valid_changes(entity).selectExpr(
+        changes = of_tables(checked.valid, [entity]).selectExpr(
             *entity.logged_columns,
             "source_lsn",
             "current_timestamp() AS loaded_at",
@@ -139,16 +146,19 @@ class Silver:
             *_EVENT_COLUMNS,
             f"{self.last_load}L AS changed_in_load",
         )
-        # A delete that is delivered twice dates from its first arrival, whichever comes first here.
-        winners = table.newer(changes, [*LOG_ORDER, lowest_last(F.unix_micros("deleted_at"))])
+        stored = self.read(entity, partial(among, keys=changes.select(entity.key).distinct()))
+        # A delete that is delivered twice dates from its first arrival, whichever is seen first.
+        order = [*LOG_ORDER, lowest_last(F.unix_micros("deleted_at"))]
+        winners = newer_than(latest(changes, [entity.key], order), stored, [entity.key], order)
 
         before = F.col(BEFORE)
         placement = ("is_deleted", *(parent.key for parent in entity.parents))
         moved = any_of(differs(name, before[name]) for name in placement)
-        carried = {name: before[name] for name in table.schema.names if name not in changes.columns}
+        carried = {name: before[name] for name in stored.columns if name not in changes.columns}
         carried["moved_in_load"] = F.when(moved, self.last_load).otherwise(before["moved_in_load"])
         carried[BEFORE] = F.struct(*(before[c].alias(c) for c in (*entity.required, "is_deleted")))
-        return table.upsert(winners.withColumns(carried).select(*table.schema.names, BEFORE))
+        rows = winners.withColumns(carried).select(*stored.columns, BEFORE)
+        return self._table(entity).upsert(rows)
 
 
 def _merge_log(

@@ -58,7 +58,8 @@ SELECT customer_id, {_ATTRIBUTES}, changed_at, NULL, true FROM accepted
 
 _VERSIONS = f"""{_EXTRACTS},
 states AS (
-    FROM clean QUALIFY raw_event_id = max(raw_event_id) OVER (PARTITION BY customer_id, changed_at)),
+    FROM clean
+    QUALIFY raw_event_id = max(raw_event_id) OVER (PARTITION BY customer_id, changed_at)),
 starts AS (
     FROM states QUALIFY [{_ATTRIBUTES}] IS DISTINCT FROM
         lag([{_ATTRIBUTES}]) OVER (PARTITION BY customer_id ORDER BY changed_at)),

@@ -1,4 +1,4 @@
-"""The type 6 customer dimension: full history, plus current and previous segment on each version."""
+"""The type 6 customer dimension: every version, each with the current and the previous segment."""
 
 from __future__ import annotations
 
@@ -14,8 +14,8 @@ from bindery.operators.scd import VALIDITY, Versioning
 from bindery.plans.customers.extracts import ATTRIBUTES, customer_states
 from bindery.plans.entities import is_sold
 from bindery.sources.feeds import split_by_arrival
-from bindery.sources.scratch import materialize, stage
 from bindery.sources.inputs import active, read_table
+from bindery.sources.scratch import materialize, stage
 from bindery.sources.warehouse import Warehouse
 
 HISTORY_LOADS = 2

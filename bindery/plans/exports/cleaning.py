@@ -122,7 +122,9 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def orders_clean_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def orders_clean_quality(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the orders standardised and typed, with every bad row kept and marked."""
     table = Warehouse(spark, target).table("orders_clean")
     table.overwrite(clean_orders(read_exports(spark, data_dir)))
@@ -142,7 +144,9 @@ def orders_amount_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def paid_orders_enriched(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def paid_orders_enriched(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the paid orders with their amount band and customer, flagging unknown customers."""
     paid = paid_orders(clean_orders(read_exports(spark, data_dir)))
     customers = read_table(spark, data_dir, "shop_customers")

@@ -92,7 +92,9 @@ def customer_best_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def segment_paid_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def segment_paid_revenue(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Report paid revenue per customer segment, and store the orders that have no customer."""
     orders = read_exports(spark, data_dir)
     customers = active(read_table(spark, data_dir, "shop_customers"))

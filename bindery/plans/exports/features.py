@@ -154,7 +154,8 @@ def _regress(training: DataFrame, countries: int) -> tuple[float, list[float]]:
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     )
-    model = regression.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(training))
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    model = regression.fit(assembler.transform(training))
     return model.intercept, model.coefficients.toArray().tolist()
 
 

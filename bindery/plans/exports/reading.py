@@ -63,7 +63,10 @@ def partition_profile(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     places = rows.select(F.spark_partition_id().alias("as_read"), *shuffled)
     counts = places.unpivot([], None, "layout", "partition_id").groupBy("layout", "partition_id")
     size, layout = F.col("row_count"), Window.partitionBy("layout")
-    shares = {"share": size / F.sum(size).over(layout), "times_mean": size / F.avg(size).over(layout)}
+    shares = {
+        "share": size / F.sum(size).over(layout),
+        "times_mean": size / F.avg(size).over(layout),
+    }
     profile = counts.agg(F.expr("count(*) AS row_count")).withColumns(shares)
     return profile.orderBy("layout", "partition_id")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from bindery.operators.quality import Rule, failures
 from bindery.sources.table import Table
 from bindery.sources.warehouse import Warehouse
 
+RUN_LOG_RETENTION = timedelta(days=180)
 _ERROR_KEY = ("source_table", "row_id", "column_name", "error_type")
 ERROR_COLUMNS = (*_ERROR_KEY, "error_message", "raw_payload")
 
@@ -68,12 +69,36 @@ def record_run(warehouse: Warehouse, pipeline: str, load: Callable[[], LoadCount
     return counts
 
 
+def pipeline_health(warehouse: Warehouse) -> DataFrame:
+    """Per pipeline: how often it ran and failed, when it last got through, and its latest run."""
+    runs = pipeline_runs(warehouse).read()
+    pipelines = runs.groupBy("pipeline_name").agg(
+        F.expr("count(*) AS runs"),
+        F.expr("count_if(status = 'FAILED') AS failed_runs"),
+        F.expr("max(if(status = 'FAILED', NULL, finished_at)) AS fresh_as_of"),
+        F.max_by(F.struct("*"), "started_at").alias("last"),
+    )
+    return pipelines.selectExpr(
+        "* EXCEPT (last)",
+        "last.status",
+        "(unix_millis(last.finished_at) - unix_millis(last.started_at)) / 1000 AS seconds",
+        *(f"last.{count}" for count in LoadCounts._fields),
+    ).orderBy("pipeline_name")
+
+
+def purge_runs(warehouse: Warehouse, now: datetime) -> int:
+    """Delete the runs that are past the log's retention, and return their number."""
+    return pipeline_runs(warehouse).delete_where(F.col("finished_at") < now - RUN_LOG_RETENTION)
+
+
 def quality_errors(warehouse: Warehouse) -> Table:
     """The log of stored or extracted rows that broke a rule."""
     return warehouse.table("quality_errors", _ERROR_KEY)
 
 
-def rule_errors(rows: DataFrame, source_table: str, row_id: str, rules: Sequence[Rule]) -> DataFrame:
+def rule_errors(
+    rows: DataFrame, source_table: str, row_id: str, rules: Sequence[Rule]
+) -> DataFrame:
     """The failures of ``rules`` in the shape of the error log."""
     source = {"source_table": F.lit(source_table), "row_id": F.col(row_id)}
     return failures(rows, rules).withColumns(source).select(*ERROR_COLUMNS)

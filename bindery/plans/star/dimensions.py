@@ -22,7 +22,8 @@ NO_PROMOTION_NAME = "No Promotion"
 
 def in_calendar(instant: str) -> Column:
     """True if the timestamp falls on a day of the date dimension."""
-    first, last = datetime.combine(FIRST_DAY, time.min, UTC), datetime.combine(LAST_DAY, time.max, UTC)
+    first = datetime.combine(FIRST_DAY, time.min, UTC)
+    last = datetime.combine(LAST_DAY, time.max, UTC)
     return F.col(instant).between(first, last)
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.jobs import job
-from bindery.operators.merge import BEFORE, REMOVED, reconcile, union_all, update_where
+from bindery.operators.merge import BEFORE, REMOVED, among, reconcile, update_where
 from bindery.plans.changelog.silver import Silver, changed_after, moved_after
 from bindery.plans.customers.dimension import CustomerDimension, last_change_time
+from bindery.plans.entities import ORDER_ITEMS
 from bindery.plans.star.dimensions import books_with_authors, dim_book, load_dates
 from bindery.plans.star.model import Star, order_lines
 from bindery.sources.inputs import Shop, active, read_table
-from bindery.sources.scratch import materialize
+from bindery.sources.scratch import materialize, materialize_all
 from bindery.sources.warehouse import Warehouse
 
 
@@ -59,8 +60,8 @@ class Gold:
         """Give changed customers a new version, and overwrite changed books in place."""
         changed = changed_after(after_load)
         states = active(shop.customers).where(changed).withColumn("changed_at", last_change_time())
-        book_ids = _affected(shop.books, "book_id", changed, author_id=shop.authors.where(changed))
-        books = books_with_authors(_among(shop.books, book_ids), shop.authors)
+        touched = _affected(shop.books, changed, author_id=shop.authors.where(changed))
+        books = books_with_authors(touched, shop.authors)
         self.warehouse.together(
             partial(self.customers.merge, states, "shop_customers", "customer_id"),
             partial(self.books.sync, books, scope=books.select("book_id")),
@@ -73,16 +74,17 @@ class Gold:
         author came or went. So a new price for a bestseller leaves all its lines alone.
         """
         changed, moved = changed_after(after_load), moved_after(after_load)
-        books = _affected(shop.books, "book_id", moved, author_id=shop.authors.where(moved))
-        orders = _affected(shop.orders, "order_id", changed, customer_id=shop.customers.where(moved))
-        item_ids = materialize(
-            _affected(shop.order_items, "order_item_id", changed, order_id=orders, book_id=books)
+        customers, authors = shop.customers.where(moved), shop.authors.where(moved)
+        orders, books = materialize_all(
+            _affected(shop.orders, changed, customer_id=customers).select("order_id"),
+            _affected(shop.books, moved, author_id=authors).select("book_id"),
         )
-        items = materialize(_among(shop.order_items, item_ids))
-        their_orders = _among(shop.orders, items.select("order_id").distinct())
+        items = _affected(shop.order_items, changed, order_id=orders, book_id=books)
+        items = materialize(items.select(*ORDER_ITEMS.required, "source_lsn", "is_deleted"))
+        their_orders = among(shop.orders, items.select("order_id").distinct())
 
         fresh = self._fact_rows(replace(shop, orders=their_orders, order_items=items))
-        changes = reconcile(self.lines.matching(item_ids), fresh, self.lines.key)
+        changes = reconcile(self.lines.matching(items), fresh, self.lines.key)
         # A line stays with the version of its customer under which it was first loaded.
         same_customer = F.col("customer_id") == F.col(f"{BEFORE}.customer_id")
         return update_where(changes, same_customer, customer_key=F.col(f"{BEFORE}.customer_key"))
@@ -95,21 +97,23 @@ class Gold:
         customers = self.customers.current().select("customer_id", "customer_key")
         books = self.books.read().select("book_id", "book_key")
         if not all_active:
-            customers = _among(customers, active(shop.customers).select("customer_id"))
-            books = _among(books, books_with_authors(shop.books, shop.authors).select("book_id"))
+            in_print = books_with_authors(shop.books, shop.authors)
+            customers, books = materialize_all(
+                among(customers, active(shop.customers).select("customer_id")),
+                among(books, in_print.select("book_id")),
+            )
         # Customers are attached to the orders, which are several times fewer than their lines.
         orders = shop.orders.join(customers, "customer_id")
         return order_lines(orders, shop.order_items.join(books, "book_id"))
 
 
-def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows.join(keys, keys.columns, "left_semi")
-
-
-def _affected(rows: DataFrame, key: str, changed: Column, **parents: DataFrame) -> DataFrame:
-    """Keys of the rows that changed themselves, or point by a named column to a given parent."""
-    inherited = (_among(rows, parent.select(column)) for column, parent in parents.items())
-    return union_all(part.select(key) for part in (rows.where(changed), *inherited)).distinct()
+def _affected(rows: DataFrame, changed: Column, **parents: DataFrame) -> DataFrame:
+    """The rows that changed themselves, or point by a named column to one of the given parents."""
+    marked = rows.withColumn("_affected", changed)
+    for column, parent in parents.items():
+        marked = marked.join(parent.selectExpr(column, "true AS _parent"), column, "left")
+        marked = marked.withColumn("_affected", F.expr("_affected OR _parent")).drop("_parent")
+    return marked.where("_affected").drop("_affected")
 
 
 def compare_refreshes(kept: DataFrame, changes: DataFrame) -> DataFrame:
@@ -153,7 +157,8 @@ def fact_order_line_refresh(
     The result shows what an insert-only load costs: lines whose status or total is no longer true.
     """
     warehouse, snapshot = Warehouse(spark, target), Shop.read(spark, data_dir)
-    gold, silver = Gold(warehouse), Silver(warehouse, snapshot)
+    gold = Gold(warehouse)
+    silver = Silver(warehouse, snapshot, layer="refresh", copy_snapshot=False)
     log = read_table(spark, data_dir, "wal_changes")
     warehouse.together(partial(gold.load, snapshot), partial(silver.apply_log, log))
 

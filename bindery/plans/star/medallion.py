@@ -61,7 +61,9 @@ class Medallion:
 
 
 @job
-def medallion_end_to_end(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def medallion_end_to_end(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Run bronze, silver and gold in order, and report revenue per month and genre."""
     medallion = Medallion(Warehouse(spark, target), Shop.read(spark, data_dir))
     medallion.run(read_table(spark, data_dir, "wal_changes"))

@@ -12,8 +12,8 @@ from bindery.jobs import job
 from bindery.operators.merge import missing_from
 from bindery.plans.analytics.orders import order_amounts
 from bindery.sources.catalog import CatalogTable
-from bindery.sources.scratch import scratch_path
 from bindery.sources.inputs import read_orders_and_items, read_table
+from bindery.sources.scratch import scratch_path
 
 SALES_SCHEMA = "sales"
 
@@ -34,7 +34,9 @@ def maintain_order_amounts(
 
 
 @job
-def managed_orders_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def managed_orders_table(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Maintain the catalogue table ``sales.orders`` by append, update and delete.
 
     A run without ``target`` uses a schema of its own, so it never touches the real one.

@@ -6,7 +6,6 @@ Revenue is quantity times unit price, before discount and tax, of paid and shipp
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,9 +15,8 @@ from bindery.functions.numbers import TOTAL, money_total
 from bindery.jobs import job
 from bindery.plans.star.dimensions import load_snowflake
 from bindery.plans.star.model import Star
-from bindery.session import in_parallel
-from bindery.sources.scratch import materialize
 from bindery.sources.inputs import Shop
+from bindery.sources.scratch import materialize, materialize_all
 from bindery.sources.warehouse import Warehouse
 
 # A sketch of 2^14 hashes is exact up to that many values; beyond, its standard error is 0.8 %.
@@ -79,7 +77,8 @@ def monthly_revenue(star: Star) -> DataFrame:
 def monthly_genre_revenue(star: Star) -> DataFrame:
     """Revenue, units, lines and orders per month and genre."""
     groups = star.sold().per_order("genre").groupBy(*_year_and_month(), "genre")
-    return groups.agg(_revenue(), *map(_total, ("sold_units", "order_lines")), _count("orders_count"))
+    totals = (_total("sold_units"), _total("order_lines"))
+    return groups.agg(_revenue(), *totals, _count("orders_count"))
 
 
 def quarterly_revenue(star: Star) -> DataFrame:
@@ -115,11 +114,9 @@ def book_revenue(star: Star) -> DataFrame:
 
     def totals(by: str) -> DataFrame:
         units, revenue = F.sum("sold_units"), money_total("revenue")
-        groups = books.groupBy(by)
-        return materialize(groups.agg(units.alias(f"{by}_units"), revenue.alias(f"{by}_revenue")))
+        return books.groupBy(by).agg(units.alias(f"{by}_units"), revenue.alias(f"{by}_revenue"))
 
-    spark = books.sparkSession
-    publishers, genres = in_parallel(spark, partial(totals, "publisher"), partial(totals, "genre"))
+    publishers, genres = materialize_all(totals("publisher"), totals("genre"))
     beside = books.join(publishers, "publisher").join(genres, "genre")
     return beside.select(*books.columns, *publishers.columns[1:], *genres.columns[1:])
 

@@ -13,8 +13,8 @@ from bindery.operators.merge import latest
 from bindery.operators.quality import ErrorType, Rule, passing
 from bindery.plans.metadata import log_errors, rule_errors
 from bindery.plans.star.model import Star
-from bindery.sources.scratch import materialize
 from bindery.sources.inputs import Shop, active, read_table
+from bindery.sources.scratch import materialize
 from bindery.sources.warehouse import Warehouse
 
 _GRAIN = ("customer_id", "book_id")
@@ -80,7 +80,9 @@ def sales_beside_ratings(books: DataFrame, star: Star, reviews: DataFrame) -> Da
 
 
 @job
-def fact_reviews_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def fact_reviews_ratings(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the review fact, and report ratings per book beside those of its genre."""
     reviews = load_reviews(Warehouse(spark, target), read_table(spark, data_dir, "book_reviews"))
     return book_ratings(reviews, read_table(spark, data_dir, "books"))

@@ -27,7 +27,8 @@ movements AS (
           UNION ALL
           SELECT payee, 'credited', amount, created_at FROM steps WHERE event_type = 'MoneyCredited'
           UNION ALL
-          SELECT payer, 'refunded', amount, created_at FROM steps WHERE event_type = 'MoneyRefunded')
+          SELECT payer, 'refunded', amount, created_at FROM steps
+          WHERE event_type = 'MoneyRefunded')
     WHERE account_id IS NOT NULL AND amount IS NOT NULL)"""
 
 TRANSFER_STATUS_REPLAY_SQL = f"""

@@ -52,11 +52,11 @@ def _entries(events: DataFrame) -> DataFrame:
 
 def _movements(entries: DataFrame) -> DataFrame:
     """Each complete entry, shaped like the balance row of an account that has only this one."""
+    amounts = (
+        f"if(event_type = '{event}', amount, 0) AS {kind}" for kind, (event, _) in _KINDS.items()
+    )
     return passing(entries, _MOVES_MONEY).selectExpr(
-        "account_id",
-        *(f"if(event_type = '{event}', amount, 0) AS {kind}" for kind, (event, _) in _KINDS.items()),
-        "1L AS movements",
-        "created_at AS last_movement_at",
+        "account_id", *amounts, "1L AS movements", "created_at AS last_movement_at"
     )
 
 

@@ -51,7 +51,8 @@ def outbox_relay(spark: SparkSession, data_dir: str, target: str | None = None)
     outbox = Outbox(Warehouse(spark, target))
     outbox.take_in(read_table(spark, data_dir, "outbox_events"))
     sent = outbox.relay(published_at=outbox.events.read().agg(F.max("created_at")).scalar())
-    flagged = outbox.events.read().join(sent.selectExpr("event_id", "1 AS sent"), "event_id", "left")
+    sent_ids = sent.selectExpr("event_id", "true AS sent")
+    flagged = outbox.events.read().join(sent_ids, "event_id", "left")
     return flagged.selectExpr(
         "event_id",
         "aggregate_id",

@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 
 def publish_csv(warehouse: Warehouse, name: str, rows: DataFrame) -> str:
-    """Export ``rows``, replacing the previous export of that name once complete; return the path."""
+    """Export ``rows``, replacing the last export of that name once complete; return the path."""
     path = warehouse.new_path(f"_exports/{name}")
     write_csv(rows, path)
     with warehouse.transaction():

@@ -5,20 +5,23 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bindery.session import in_parallel
 from bindery.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Dictionaries take long to build, and make a table look smaller than it would be if broadcast.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = threading.Lock()
@@ -85,25 +88,35 @@ class Written:
 
 
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: str | None = None, **metrics: Column
+    rows: DataFrame,
+    path: str,
+    metrics: Mapping[str, Column],
+    partition_by: str | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> Written:
     """Write a new Parquet folder, computing the row count and ``metrics`` in the same pass."""
     observation = Observation()
     aggregates = {"count": F.count(F.lit(1)), **metrics}
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    observed.write.parquet(path, partitionBy=partition_by)
+    observed.write.options(**options or {}).parquet(path, partitionBy=partition_by)
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Written:
     """Compute ``rows`` once into a scratch table, measuring ``metrics`` in the same pass."""
-    return write_parquet(rows, scratch_path(rows.sparkSession), **metrics)
+    return write_parquet(rows, scratch_path(rows.sparkSession), metrics, options=_SCRATCH_OPTIONS)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
-    Later steps read only the columns they need, and Spark knows the true size of the result,
-    so it broadcasts it in a join exactly when it is small enough.
+    Later steps read only the columns they need. As the side of a join, the result is broadcast
+    exactly when its true size allows it. Otherwise Spark can split the other side's hot keys,
+    which it cannot do against an aggregate or join that is already partitioned by the key.
     """
     return stage(rows).rows
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several independent frames side by side."""
+    return in_parallel(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

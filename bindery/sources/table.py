@@ -5,6 +5,7 @@ from __future__ import annotations
 import copy
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,13 @@ if TYPE_CHECKING:
 MAX_PATCHES = 8
 REWRITE_SHARE = 0.25
 
+Restriction = Callable[[DataFrame], DataFrame]
+
+
+def everything(rows: DataFrame) -> DataFrame:
+    """The restriction that lets all rows through."""
+    return rows
+
 
 @dataclass
 class TableFiles:
@@ -61,17 +69,24 @@ class Table:
         """True once the table has been written, even without rows."""
         return self.name in self.warehouse.files
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        return self._current(lambda rows: rows)
+    def read(self, restrict: Restriction = everything) -> DataFrame:
+        """The rows as they are now. Later writes do not change the returned DataFrame.
+
+        ``restrict`` picks some of the rows, and does so before any of them is shuffled.
+        """
+        rows = restrict(self._scan(self._files.folders))
+        if self._files.patches:
+            kept = merge.missing_from(rows, self._scan(self._files.patches), self.key)
+            replacements = merge.delete_where(self._net_patch(), F.col(REMOVED)).drop(REMOVED)
+            rows = kept.unionByName(restrict(replacements))
+        return rows.select(self.schema.names)
 
     def matching(self, keys: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that agree with a row of ``keys`` in ``on`` (default: the key).
 
         While Spark can see that ``keys`` is small, the table is scanned but not shuffled.
         """
-        on = list(on or self.key)
-        return self._current(lambda rows: rows.join(keys.select(on), on, "left_semi"))
+        return self.read(partial(merge.among, keys=keys.select(*on or self.key)))
 
     def missing(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
         """The rows whose key is not stored.
@@ -91,7 +106,8 @@ class Table:
         last = merge.latest(rows, self.key, order_by)
         if not self.exists():
             return last.withColumn(BEFORE, F.lit(None).cast(last.schema))
-        return merge.newer_than(last, self.matching(last), self.key, order_by)
+        stored = self.matching(rows.select(self.key).distinct())
+        return merge.newer_than(last, stored, self.key, order_by)
 
     def overwrite(self, rows: DataFrame) -> Written:
         """Make ``rows`` the whole content of the table."""
@@ -195,15 +211,6 @@ class Table:
         reader = self.warehouse.spark.read.schema(schema or self.schema)
         return reader.parquet(*paths) if paths else reader.parquet().limit(0)
 
-    def _current(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that ``restrict`` lets through, which is applied before any shuffle."""
-        rows = restrict(self._scan(self._files.folders))
-        if self._files.patches:
-            kept = merge.missing_from(rows, self._scan(self._files.patches), self.key)
-            replacements = merge.delete_where(self._net_patch(), F.col(REMOVED)).drop(REMOVED)
-            rows = kept.unionByName(restrict(replacements))
-        return rows.select(self.schema.names)
-
     def _net_patch(self) -> DataFrame:
         """The patches' last word on each key."""
         schema = self.schema.add(REMOVED, "boolean")
@@ -223,7 +230,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> Written:
         metrics = {"highest_surrogate": F.max(self.surrogate)} if self.surrogate else {}
-        return write_parquet(rows, self.warehouse.new_path(self.name), **metrics)
+        return write_parquet(rows, self.warehouse.new_path(self.name), metrics)
 
     def _replace_content(self, written: Written) -> Written:
         with self.warehouse.transaction():

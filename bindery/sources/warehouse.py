@@ -76,7 +76,7 @@ class Warehouse:
         """Append each row to the table that its value of ``by`` selects, in a single pass."""
         metrics |= {f"rows_{value}": F.count_if(F.col(by) == value) for value in tables}
         path = self.new_path(f"by_{by}")
-        written = write_parquet(rows.withColumn("part", F.col(by)), path, "part", **metrics)
+        written = write_parquet(rows.withColumn("part", F.col(by)), path, metrics, "part")
         with self.transaction():
             for value, table in tables.items():
                 size = {"count": written.metrics[f"rows_{value}"]}

@@ -13,7 +13,8 @@ envelopes AS (
            json_extract(doc, if(op = 'd', '$.before', '$.after')) AS image
     FROM (SELECT DISTINCT *, {json_object_sql("message_value")} AS doc FROM customer_topic)),
 usable AS (
-    SELECT topic_partition, topic_offset, op, {json_integer_sql("doc", "$.source.lsn")} AS source_lsn,
+    SELECT topic_partition, topic_offset, op,
+           {json_integer_sql("doc", "$.source.lsn")} AS source_lsn,
            {json_integer_sql("doc", "$.source.ts_ms")} AS ts_ms,
            epoch_ms(ts_ms) AT TIME ZONE 'UTC' AS source_time,
            {json_integer_sql("image", "$.id")} AS id,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ _ENTITIES = (ORDERS, ORDER_ITEMS)
 
 
 class DailyRevenue:
-    """The table ``daily_revenue``, on top of narrow silver orders and items of its own.
+    """The table ``daily_revenue``, on top of silver orders and items of its own.
 
     Between them lies ``order_sales``, with each order's day of sale, amount and number of lines.
     A changed item moves its order's amount by the difference, and a changed order takes back from
@@ -30,13 +28,11 @@ class DailyRevenue:
     """
 
     def __init__(self, warehouse: Warehouse, snapshot: Shop):
-        lineage = ("source_lsn", "is_deleted", "deleted_at")
-        narrow = {e.name: e.rows_in(snapshot).select(*e.required, *lineage) for e in _ENTITIES}
         self.warehouse = warehouse
         self.table = warehouse.table("daily_revenue", ["order_date"])
         self._sales = warehouse.table("order_sales", ["order_id"])
         self._silver = Silver(
-            warehouse, replace(snapshot, **narrow), _ENTITIES, "revenue", check_parents=False
+            warehouse, snapshot, _ENTITIES, "revenue", check_parents=False, copy_snapshot=False
         )
 
     def apply(self, log: DataFrame) -> None:
@@ -59,9 +55,10 @@ class DailyRevenue:
         """The sales rows of the orders that changed rows touch, with what they were before."""
         # An item can move to another order, which changes the order it left as well.
         differences = _order_parts(items, 1).unionByName(_order_parts(_before(items), -1))
-        moves = _per_order(orders, differences)
-        stored = self._sales.matching(moves).select("order_id", F.struct("*").alias(BEFORE))
-        return moves.join(stored, "order_id", "left").selectExpr(
+        touched = orders.select("order_id").union(differences.select("order_id")).distinct()
+        stored = self._sales.matching(touched).select("order_id", F.struct("*").alias(BEFORE))
+        moves = _per_order(orders, differences).join(stored, "order_id", "left")
+        return moves.selectExpr(
             "order_id",
             f"if(header IS NULL, {BEFORE}.sold_on, header.sold_on) AS sold_on",
             f"CAST(amount + coalesce({BEFORE}.amount, 0) AS {TOTAL}) AS amount",

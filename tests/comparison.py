@@ -51,7 +51,9 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable
+) -> None:
     """Both have the same rows, as often, in any order; doubles may differ in their last digits."""
     if isinstance(expected, (DataFrame, pa.Table)):
         expected = rows_of(expected)

@@ -82,7 +82,8 @@ class OddTables:
         return self._mostly(self.pick([1, *self._random.sample(range(count + 4), 2)]), *EXTREME_IDS)
 
     def _instant(self) -> datetime:
-        return self._mostly(at("2024-11-01") + self.pick(range(60)) * timedelta(7.3), *EDGE_INSTANTS)
+        usual = at("2024-11-01") + self.pick(range(60)) * timedelta(7.3)
+        return self._mostly(usual, *EDGE_INSTANTS)
 
     def _arrival(self) -> datetime:
         return at("2026-01-01") + timedelta(self.pick(range(0, 150, 10)), 0, self.pick([0, 1, 999]))
@@ -208,7 +209,8 @@ class OddTables:
     def _json_text(self, document: dict) -> str:
         fields = self._random.sample(list(document.items()), len(document))
         text = json.dumps(dict(field for field in fields if not self._chance(0.02)))
-        return self._mostly(text, f" {text}\n", text[:-1], f"{text}x", text * 2, f"[{text}]", "", "7")
+        broken = (text[:-1], f"{text}x", text * 2, f"[{text}]", "", "7")
+        return self._mostly(text, f" {text}\n", *broken)
 
     def _message(self, number: int) -> dict:
         key, sent = self._link(12), self._arrival()
@@ -282,6 +284,7 @@ class OddTables:
     def _outbox_event(self, key: int) -> dict:
         steps = [*STATUS_AFTER, *["TransferRequested"] * 5, *["MoneyDebited"] * 2]
         is_deposit = self._chance(0.2)
+        event_type = "AccountBalanceChanged" if is_deposit else self.pick(steps)
         amount = self.pick([400, 12.5, -30] if is_deposit else [0.01, 12.5, 40, 99.99, 700, 0, -1])
         accounts = ("accountId",) if is_deposit else ("fromAccountId", "toAccountId")
         payload = {name: self._json_integer(self._link(5)) for name in accounts}
@@ -290,7 +293,7 @@ class OddTables:
             "event_id": 10**6 if key == 2**63 - 1 else key,
             "aggregate_type": self._mostly("ACCOUNT" if is_deposit else "TRANSFER", "ACCOUNT", ""),
             "aggregate_id": self._link(400),
-            "event_type": self._mostly("AccountBalanceChanged" if is_deposit else self.pick(steps), ""),
+            "event_type": self._mostly(event_type, ""),
             "payload": self._json_text(payload),
             "status": self.pick(["NEW", "PUBLISHED", "FAILED", "new"]),
             "created_at": self._arrival(),
