@@ -36,8 +36,10 @@ class LogConsumer:
 
     def advance_offsets(self) -> None:
         """Account for all events stored since the last time, also by a run that then stopped."""
-        uncounted = self.bronze.read(after_id=self.warehouse.marks.get(_COUNTED_MARK, 0))
-        progress = uncounted.select(
+        counted = self.warehouse.marks.get(_COUNTED_MARK)
+        if counted == self.bronze.last_event_id:
+            return
+        progress = self.bronze.read(after_id=counted or 0).select(
             F.col("source_slot").alias("slot_name"),
             F.struct(*LOG_ORDER).alias("last_event"),
             F.lit(1).alias("events_stored"),

@@ -12,7 +12,6 @@ from bindery.sources.warehouse import Warehouse
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
@@ -24,7 +23,7 @@ ROWS_PER_FILE = 500_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to a new folder of CSV files."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
