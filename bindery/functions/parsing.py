@@ -10,13 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bindery.functions.columns import ColumnLike, as_column
+from bindery.functions.columns import ColumnLike, as_column, let
 from bindery.functions.numbers import AMOUNT
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::\d\d)?)"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "doubtful",
+}
 
 
 def matches(text: ColumnLike, pattern: str) -> Column:
@@ -74,14 +78,20 @@ def parse_as(text: ColumnLike, data_type: T.DataType) -> Column:
 def parse_json_object(text: ColumnLike, fields: str) -> Column:
     """Exactly one complete JSON object as a struct with the given DDL ``fields``.
 
-    A field that is absent or of another JSON type is null. ``from_json`` alone would accept
-    cut-off text and ignore whatever follows the object, so the text is read as the first
-    element of an array whose second element must be an end marker.
+    A field that is absent or of another JSON type is null. ``from_json`` alone would ignore
+    whatever follows the object, so the text is read in front of an end marker. It also reads on
+    after any error, so a text that it complains about must pass a strict parser as well.
     """
-    wrapped = F.concat(F.lit("["), as_column(text), F.lit(',{"_end":true}]'))
-    items = F.from_json(wrapped, f"array<struct<{fields}, _end boolean>>", _STRICT_JSON)
-    complete = F.filter(F.array(items), lambda read: (F.size(read) == 2) & F.get(read, 1)["_end"])
-    return F.get(F.get(complete, 0), 0)
+    wrapped = F.concat(F.lit('{"items":['), as_column(text), F.lit(',{"_end":true}]}'))
+    schema = f"items array<struct<{fields}, _end boolean>>, doubtful string"
+
+    def only_object(read: Column) -> Column:
+        items, doubtful = read["items"], read["doubtful"]
+        complete = (F.size(items) == 2) & F.get(items, 1)["_end"]
+        well_formed = F.isnull(doubtful) | F.isnotnull(F.try_parse_json(doubtful))
+        return F.when(complete & well_formed, F.get(items, 0))
+
+    return let(F.from_json(wrapped, schema, _STRICT_JSON), only_object)
 
 
 def json_amount(value: ColumnLike) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -22,6 +22,7 @@ from bindery.sources.warehouse import Warehouse
 
 RETENTION_DAYS = 90
 _LAST_ID_MARK = "bronze.last_event_id"
+_LAST_ARRIVAL_MARK = "bronze.last_arrival_micros"
 
 
 class Bronze:
@@ -38,6 +39,11 @@ class Bronze:
         """No stored event has a higher id, and every later one will."""
         return self.warehouse.marks.get(_LAST_ID_MARK, 0)
 
+    def last_arrival(self, minus_days: int = 0) -> Column:
+        """When the newest stored event arrived, or a time so many days before that."""
+        micros = self.warehouse.marks.get(_LAST_ARRIVAL_MARK, 0) - minus_days * MICROS_PER_DAY
+        return F.timestamp_micros(F.lit(micros))
+
     def read(self, after_id: int = 0) -> DataFrame:
         """The events of all five tables, optionally only those stored after a given one."""
         events = union_all(table.read() for table in self.tables.values())
@@ -52,11 +58,13 @@ class Bronze:
             nearby = self.read().where(F.col("log_position") >= lowest)
             events = missing_from(events, nearby, EVENT_KEY)
         numbered = with_surrogate_key(events, "raw_event_id", EVENT_KEY, above=self.last_event_id)
+        highest = {"id": F.max("raw_event_id"), "arrival": F.max(F.unix_micros("ingested_at"))}
         with self.warehouse.transaction():
-            written = self.warehouse.append_split(
-                numbered, "source_table", self.tables, last_id=F.max("raw_event_id")
-            )
-            self.warehouse.marks[_LAST_ID_MARK] = written.metrics["last_id"] or self.last_event_id
+            written = self.warehouse.append_split(numbered, "source_table", self.tables, **highest)
+            if written.count:
+                marks, arrival = self.warehouse.marks, written.metrics["arrival"]
+                marks[_LAST_ID_MARK] = written.metrics["id"]
+                marks[_LAST_ARRIVAL_MARK] = max(arrival, marks.get(_LAST_ARRIVAL_MARK, arrival))
         return written.count
 
     def purge(self, retention_days: int = RETENTION_DAYS) -> dict[str, int]:
@@ -64,9 +72,7 @@ class Bronze:
 
         Returns how many each table lost.
         """
-        newest = self.read().agg(F.unix_micros(F.max("ingested_at"))).first()[0] or 0
-        cutoff = F.timestamp_micros(F.lit(newest - retention_days * MICROS_PER_DAY))
-        expired = F.col("ingested_at") < cutoff
+        expired = F.col("ingested_at") < self.last_arrival(minus_days=retention_days)
         deletes = (partial(table.delete_where, expired) for table in self.tables.values())
         return dict(zip(self.tables, self.warehouse.together(*deletes)))
 

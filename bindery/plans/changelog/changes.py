@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, DateType, TimestampType
 from bindery.functions import wal
 from bindery.functions.columns import let
 from bindery.functions.parsing import parse_as
-from bindery.operators.merge import missing_from, union_all
+from bindery.operators.merge import among, missing_from, union_all
 from bindery.operators.quality import ErrorType, Rule, first_failure
 from bindery.plans.changelog.events import EVENT_KEY, of_tables
 from bindery.plans.entities import Entity
@@ -90,7 +90,7 @@ def check_changes(
     valid, rejected = own.where("error_type IS NULL"), own.where("error_type IS NOT NULL")
     rejected_count = judged.metrics["rejected"]
     if known:
-        orphans = stage(_orphans(judged.rows, entities, known))
+        orphans = stage(_orphans(judged.rows, known))
         verdict = {"error_type": F.lit(ErrorType.FK_NOT_FOUND.value), "error_message": F.col("why")}
         orphaned = valid.join(orphans.rows, list(EVENT_KEY)).withColumns(verdict).drop("why")
         valid = missing_from(valid, orphans.rows, EVENT_KEY)
@@ -149,27 +149,22 @@ def _judged(events: DataFrame, entities: Sequence[Entity], parents: Sequence[Ent
     )
 
 
-def _orphans(
-    judged: DataFrame, entities: Sequence[Entity], known: Mapping[Entity, DataFrame]
-) -> DataFrame:
-    """The otherwise valid changes that point to an unknown parent."""
-
-    def links_to(parent: Entity) -> DataFrame:
-        children = of_tables(judged, [entity for entity in entities if parent in entity.parents])
-        link = (f"'{parent.name}' AS parent", f"{parent.key} AS id")
-        return children.where("error_type IS NULL").selectExpr(*EVENT_KEY, *link)
-
-    def unknown_ids(parent: Entity) -> DataFrame:
-        wanted = links_to(parent).select("id").distinct()
-        in_log = of_tables(judged, [parent]).selectExpr("row_key AS id").distinct()
-        # Only the stored keys that are wanted go on, so a large parent table is not shuffled.
-        stored = known[parent].selectExpr(f"{parent.key} AS id").join(wanted, "id", "left_semi")
-        unknown = missing_from(wanted, in_log.union(stored), ["id"])
-        return unknown.withColumn("parent", F.lit(parent.name))
-
-    return (
-        union_all(map(links_to, known))
-        .join(materialize(union_all(map(unknown_ids, known))), ["parent", "id"])
-        .groupBy(*EVENT_KEY)
-        .agg(F.expr("min(concat(parent, ' has no row ', id)) AS why"))
+def _orphans(judged: DataFrame, known: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The otherwise valid changes that point to an unknown parent, and ``why`` they fail."""
+    ids = ", ".join(f"'{parent.name}', {parent.key}" for parent in known)
+    mentions = judged.selectExpr("*", f"stack({len(known)}, {ids}) AS (parent, id)")
+    mentions = mentions.where("id IS NOT NULL")
+    not_in_log = (
+        mentions.groupBy("parent", "id")
+        .agg(F.expr("bool_or(source_table = parent) AS in_log"))
+        .where("NOT in_log")
+        .drop("in_log")
+    )
+    stored = union_all(
+        rows.selectExpr(f"'{parent.name}' AS parent", f"{parent.key} AS id")
+        for parent, rows in known.items()
     )
+    # Only the stored keys that are asked for go on, so a large parent table is not shuffled.
+    unknown = missing_from(not_in_log, among(stored, not_in_log), ["parent", "id"])
+    orphans = among(mentions.where("error_type IS NULL"), materialize(unknown))
+    return orphans.groupBy(*EVENT_KEY).agg(F.expr("min(concat(parent, ' has no row ', id)) AS why"))

@@ -34,6 +34,12 @@ class LogConsumer:
         self.advance_offsets()
         return stored
 
+    def resume(self, archive: DataFrame) -> int:
+        """Like :meth:`consume`, but skip what arrived before the newest stored event."""
+        if self.bronze.last_event_id:
+            archive = archive.where(F.col("received_at") >= self.bronze.last_arrival())
+        return self.consume(archive)
+
     def advance_offsets(self) -> None:
         """Account for all events stored since the last time, also by a run that then stopped."""
         counted = self.warehouse.marks.get(_COUNTED_MARK)
@@ -69,5 +75,5 @@ def wal_consumer_resume(spark: SparkSession, data_dir: str, target: str | None =
     root = Warehouse(spark, target).root
     log = read_table(spark, data_dir, "wal_changes")
     for delivery in split_by_arrival(log, "received_at", CONSUMER_RUNS):
-        LogConsumer(Warehouse(spark, root)).consume(delivery)
+        LogConsumer(Warehouse(spark, root)).resume(delivery)
     return LogConsumer(Warehouse(spark, root)).offsets()

@@ -38,7 +38,7 @@ class SilverLoad:
     """What a load did. A ``written`` row has its former required columns in ``_before``."""
 
     counts: LoadCounts
-    written: dict[Entity, DataFrame]
+    written: dict[Entity, Written]
 
 
 def changed_after(load: int) -> Column:
@@ -81,7 +81,7 @@ class Silver:
 
     @property
     def last_load(self) -> int:
-        """The number of the latest load; 0 stands for the snapshot."""
+        """The number of the latest load that changed a row; 0 stands for the snapshot."""
         return self.warehouse.marks.get(f"{self._layer}.last_load", 0)
 
     def read(self, entity: Entity, restrict: Restriction = everything) -> DataFrame:
@@ -105,7 +105,8 @@ class Silver:
     def apply(self, events: DataFrame) -> SilverLoad:
         """Merge the valid changes and log the rejected ones, all in one transaction.
 
-        Changes that earlier loads rejected for want of a parent are tried again.
+        Changes that earlier loads rejected for want of a parent are tried again. Of a parent table
+        that is not kept here, only the keys in the snapshot and in ``events`` are known.
         """
         known = {parent: self._known_keys(parent) for parent in self._parents}
         if known and self.errors.table.exists():
@@ -118,13 +119,14 @@ class Silver:
                 partial(check_changes, events, self._entities, known),
                 *(partial(self._seed, entity) for entity in unseeded if self._copy_snapshot),
             )
-            self.warehouse.marks[f"{self._layer}.last_load"] = self.last_load + 1
             _, *merged = self.warehouse.together(
                 partial(self.errors.record, checked),
                 *(partial(self._merge, entity, checked) for entity in self._entities),
             )
-        counts = LoadCounts(checked.count, sum(m.count for m in merged), checked.rejected_count)
-        return SilverLoad(counts, {e: m.rows for e, m in zip(self._entities, merged)})
+            if written := sum(patch.count for patch in merged):
+                self.warehouse.marks[f"{self._layer}.last_load"] = self.last_load + 1
+        counts = LoadCounts(checked.count, written, checked.rejected_count)
+        return SilverLoad(counts, dict(zip(self._entities, merged)))
 
     def _table(self, entity: Entity) -> Table:
         return self.warehouse.table(f"{self._layer}_{entity.name}", [entity.key])
@@ -137,6 +139,7 @@ class Silver:
         self._table(entity).overwrite(self.read(entity))
 
     def _merge(self, entity: Entity, checked: CheckedEvents) -> Written:
+        load = self.last_load + 1
         changes = of_tables(checked.valid, [entity]).selectExpr(
             *entity.logged_columns,
             "source_lsn",
@@ -144,7 +147,7 @@ class Silver:
             "operation = 'DELETE' AS is_deleted",
             "if(operation = 'DELETE', ingested_at, NULL) AS deleted_at",
             *_EVENT_COLUMNS,
-            f"{self.last_load}L AS changed_in_load",
+            f"{load}L AS changed_in_load",
         )
         stored = self.read(entity, partial(among, keys=changes.select(entity.key).distinct()))
         # A delete that is delivered twice dates from its first arrival, whichever is seen first.
@@ -155,7 +158,7 @@ class Silver:
         placement = ("is_deleted", *(parent.key for parent in entity.parents))
         moved = any_of(differs(name, before[name]) for name in placement)
         carried = {name: before[name] for name in stored.columns if name not in changes.columns}
-        carried["moved_in_load"] = F.when(moved, self.last_load).otherwise(before["moved_in_load"])
+        carried["moved_in_load"] = F.when(moved, load).otherwise(before["moved_in_load"])
         carried[BEFORE] = F.struct(*(before[c].alias(c) for c in (*entity.required, "is_deleted")))
         rows = winners.withColumns(carried).select(*stored.columns, BEFORE)
         return self._table(entity).upsert(rows)

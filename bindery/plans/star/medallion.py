@@ -54,7 +54,10 @@ class Medallion:
 
     def load_gold(self) -> LoadCounts:
         """Carry the silver rows changed since the last time into the star."""
-        marks, shop = self.warehouse.marks, self.silver.shop()
+        marks = self.warehouse.marks
+        if marks.get(_GOLD_MARK) == self.silver.last_load:
+            return LoadCounts()
+        shop = self.silver.shop()
         refresh = partial(self.gold.refresh, shop, marks.get(_GOLD_MARK, 0))
         marks[_GOLD_MARK] = self.silver.last_load
         return LoadCounts(*self.warehouse.together(shop.order_items.count, refresh))

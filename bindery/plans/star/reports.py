@@ -19,7 +19,7 @@ from bindery.sources.inputs import Shop
 from bindery.sources.scratch import materialize, materialize_all
 from bindery.sources.warehouse import Warehouse
 
-# A sketch of 2^14 hashes is exact up to that many values; beyond, its standard error is 0.8 %.
+# A HyperLogLog sketch of 2^14 bytes has a standard error of 0.8 %, and less for small counts.
 SKETCH_SIZE_LOG2 = 14
 
 
@@ -135,11 +135,13 @@ def category_month_revenue(star: Star, *category_columns: str) -> DataFrame:
 def monthly_reach(star: Star) -> DataFrame:
     """Lines, and estimates of distinct orders and buyers, per month and genre.
 
-    The sketches are merged before the shuffle, which therefore does not grow with the data.
+    Each task sends one small sketch per month and genre, instead of every id it has seen.
     """
 
     def distinct(column: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(column, SKETCH_SIZE_LOG2))
+        sketch = F.hll_sketch_agg(column, SKETCH_SIZE_LOG2)
+        # A union forgets in which order the values came, so every run gives the same estimate.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     lines = star.sold().lines_with("genre")
     return lines.groupBy(dates.utc_month("placed_at").alias("month_start"), "genre").agg(

@@ -40,7 +40,8 @@ class DailyRevenue:
         with self.warehouse.transaction():
             written = self._silver.apply_log(log).written
             if self.table.exists():
-                sales = self._sales.upsert(self._moved(written[ORDERS], written[ORDER_ITEMS])).rows
+                moved = self._moved(written[ORDERS].rows, written[ORDER_ITEMS].rows)
+                sales = self._sales.upsert(moved).rows
                 parts = [self.table.read(), _day_parts(sales, 1), _day_parts(_before(sales), -1)]
             else:
                 orders, items = map(self._silver.read, _ENTITIES)

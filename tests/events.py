@@ -45,8 +45,11 @@ USUAL_ROWS = {
 def shop_of(spark: SparkSession, **tables: list[dict]) -> Shop:
     """A shop whose rows differ from the usual one as given; other tables have just that row."""
     stored = {"source_lsn": "0/0", "loaded_at": SNAPSHOT_TIME, "is_deleted": False}
-    rows = {e: [USUAL_ROWS[e.name] | stored | r for r in tables.get(e.name, [{}])] for e in ENTITIES}
-    return Shop(**{entity.name: frame(spark, entity.table, rows[entity]) for entity in ENTITIES})
+
+    def rows(name: str) -> list[dict]:
+        return [USUAL_ROWS[name] | stored | row for row in tables.get(name, [{}])]
+
+    return Shop(**{each.name: frame(spark, each.table, rows(each.name)) for each in ENTITIES})
 
 
 def log_line(position: int, data: str, day: str = "2026-01-01", slot: str = "main") -> dict:

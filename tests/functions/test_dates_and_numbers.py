@@ -21,7 +21,8 @@ def test_days_months_and_hours_are_cut_in_utc(spark):
 
 def test_months_apart_ignores_the_day(spark):
     cases = {date(2024, 12, 1): 0, date(2025, 1, 1): 1, date(2026, 12, 31): 24}
-    assert_maps(spark, lambda day: dates.months_apart(F.lit(date(2024, 12, 31)), day), cases, "date")
+    start = F.lit(date(2024, 12, 31))
+    assert_maps(spark, lambda day: dates.months_apart(start, day), cases, "date")
 
 
 def test_milliseconds_beyond_any_timestamp_are_null(spark):

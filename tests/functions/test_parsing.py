@@ -86,6 +86,14 @@ def test_json_must_be_exactly_one_object(spark):
     assert {text: fields and (fields.id, fields.name) for text, fields in read.collect()} == cases
 
 
+def test_broken_syntax_inside_a_nested_object_spoils_the_whole_text(spark):
+    def id_of(text):
+        return parsing.parse_json_object(text, "inner struct<name string>, id bigint")["id"]
+
+    cases = {'{"inner": 5, "id": 1}': 1, '{"inner": {"name": "unclosed\t}, "id": 1}': None}
+    assert_maps(spark, id_of, cases)
+
+
 def test_a_json_amount_must_be_a_number_of_whole_cents(spark):
     cases = {
         "12.500": Decimal("12.50"),

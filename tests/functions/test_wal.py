@@ -70,9 +70,11 @@ IMAGES = st.lists(
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(updates=st.lists(st.tuples(IMAGES, IMAGES), min_size=15, max_size=30))
 def test_any_text_survives_being_written_into_a_line_and_read_back(spark, updates):
+    def token(text):
+        return "null" if text is None else "'" + text.replace("'", "''") + "'"
+
     def written(image):
-        tokens = ("null" if text is None else "'" + text.replace("'", "''") + "'" for _, text in image)
-        return " ".join(f"{name}[some type]:{token}" for (name, _), token in zip(image, tokens))
+        return " ".join(f"{name}[some type]:{token(text)}" for name, text in image)
 
     def both_images(line):
         return F.array(fields_of(wal.old_image(line)), fields_of(wal.new_image(line)))

@@ -33,7 +33,8 @@ def test_categories_are_placed_by_code_point(spark, any_slicing):
 
 def scatter(points, labels):
     """The sum of squared distances from each point to the mean of its cluster."""
-    return sum(points[labels == label].var(axis=0).sum() * sum(labels == label) for label in set(labels))
+    clusters = (points[labels == label] for label in set(labels))
+    return sum(cluster.var(axis=0).sum() * len(cluster) for cluster in clusters)
 
 
 def test_clusters_of_a_few_points_are_the_best_of_all_possible_ones(spark):

@@ -18,8 +18,9 @@ from tests.tables import at
 def rows(spark):
     """Two hot groups, one of them null, among many small ones; many ties and null values."""
     pick = Random(1).choice
+    days = [None, 1, 1, 2, 9]
     values = [
-        (pick(["hot", "hot", None, f"g{n % 40}"]), pick([None, 1, 1, 2, 9]), n, pick([None, None, n]))
+        (pick(["hot", "hot", None, f"g{n % 40}"]), pick(days), n, pick([None, None, n]))
         for n in range(400)
     ]
     return materialize(spark.createDataFrame(values, "owner string, day int, id int, value int"))
@@ -92,7 +93,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_and_the_others_stay_whole(spar
     sliced = Slicing.of(rows, ["owner"], ["id"]).assign(rows, "slice")
     parts = sliced.groupBy("owner", "slice").count()
     assert parts.agg(F.max("count")).first()[0] < 20_000
-    assert [row.owner for row in parts.groupBy("owner").count().where("count > 1").collect()] == [500]
+    assert_same_rows(parts.groupBy("owner").count().where("count > 1").select("owner"), [(500,)])
 
 
 def test_ties_must_lead_the_order(rows):

@@ -22,8 +22,8 @@ def test_quantiles_interpolate_like_numpy(spark, any_slicing, count):
 @pytest.mark.parametrize("count", [0, 3, 58])
 def test_ntile_equals_the_window_function(spark, any_slicing, count):
     rows = spark.range(count).selectExpr("nullif(id * 7 % 4, 0) AS value", "id")
-    expected = F.ntile(5).over(Window.orderBy("value", "id"))
-    assert_same_rows(rows.select("id", ntile(rows, 5, ["value", "id"])), rows.select("id", expected))
+    expected = rows.select("id", F.ntile(5).over(Window.orderBy("value", "id")))
+    assert_same_rows(rows.select("id", ntile(rows, 5, ["value", "id"])), expected)
 
 
 def test_top_rows_are_numbered_within_their_group(spark):

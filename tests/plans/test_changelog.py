@@ -61,6 +61,14 @@ def test_a_consumer_stopped_before_its_offset_resumes_without_loss_or_repeats(
     assert_same_rows(consumer.offsets(), [("main", "0/10", "16", 3)])
 
 
+def test_a_resumed_consumer_reads_on_from_the_newest_arrival(spark, warehouse):
+    consumer = LogConsumer(warehouse)
+    archive = [change(5, "orders", day="2026-01-01"), change(6, "orders", day="2026-02-01")]
+    assert consumer.resume(log_of(spark, *archive)) == 2
+    archive += [change(1, "orders", day="2026-02-01"), change(5, "orders", day="2026-03-01")]
+    assert consumer.resume(log_of(spark, *archive)) == 1
+
+
 def test_silver_follows_the_log_order_and_not_the_order_of_arrival(spark, warehouse):
     silver = Silver(warehouse, shop_of(spark), [CUSTOMERS])
 

@@ -67,7 +67,8 @@ def test_orders_multiplied_by_a_repeated_customer_are_not_published(spark, wareh
 
 def test_reports_from_order_files_come_in_order(spark, csv_dir):
     korea = "Korea, Republic of"
-    assert rows_of(countries.csv_country_revenue(spark, csv_dir)) == [("PL", 240, 3), (korea, 181.5, 1)]
+    by_code = rows_of(countries.csv_country_revenue(spark, csv_dir))
+    assert by_code == [("PL", 240, 3), (korea, 181.5, 1)]
     months = [row[:2] for row in rows_of(countries.country_month_revenue(spark, csv_dir))]
     assert months == sorted(months) and len(months) == 4
     units = rows_of(countries.country_unit_totals(spark, csv_dir))
@@ -83,8 +84,8 @@ def test_the_best_months_are_exported_and_a_tie_goes_to_the_earlier(spark, csv_d
 
 def test_column_types_are_inferred_from_all_rows(spark, csv_dir):
     preview = reading.csv_inferred_load(spark, csv_dir)
-    types = [dict(preview.dtypes)[name] for name in ("order_id", "placed_at", "price_each", "amount")]
-    assert types == ["int", "date", "double", "string"]
+    expected = {"order_id": "int", "placed_at": "date", "price_each": "double", "amount": "string"}
+    assert expected.items() <= set(preview.dtypes)
     assert [row.order_id for row in preview.collect()] == [1, 2, 3, 4, 5]
 
 

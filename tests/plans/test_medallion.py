@@ -46,9 +46,9 @@ def test_stops_in_every_layer_are_logged_and_made_up_for(spark, warehouse, monke
     assert_same_rows(monthly_genre_revenue(done.gold.star()), [(2025, 6, "Poetry", 30, 3, 1, 1)])
     assert_same_rows(done.silver.errors.table.read().select("error_type"), [("INVALID_PRICE",)])
     assert_same_rows(done.consumer.offsets(), [("main", "0/2", "2", 2)])
-    health = pipeline_health(done.warehouse).select("pipeline_name", "runs", "failed_runs", "status")
+    health = pipeline_health(done.warehouse)
     expected = [("bronze", 4, 1, "SUCCESS"), ("silver", 3, 1, "SUCCESS"), ("gold", 2, 1, "SUCCESS")]
-    assert_same_rows(health, expected)
+    assert_same_rows(health.select("pipeline_name", "runs", "failed_runs", "status"), expected)
     assert purge_runs(done.warehouse, datetime.now(UTC)) == 0
     assert purge_runs(done.warehouse, datetime.now(UTC) + RUN_LOG_RETENTION) == 9
 

@@ -117,11 +117,12 @@ def test_unusable_reviews_are_logged(spark, warehouse, odd_dir):
 def test_the_audits_share_one_error_log(spark, odd_dir, tmp_path):
     target = str(tmp_path)
     rules = stored_tables.silver_rule_audit(spark, odd_dir, target)
-    links = stored_tables.foreign_key_audit(spark, odd_dir, target).where("parent_state = 'MISSING'")
+    links = stored_tables.foreign_key_audit(spark, odd_dir, target)
+    missing = links.where("parent_state = 'MISSING'")
     twins = stored_tables.duplicate_business_keys(spark, odd_dir, target)
     expected = (
         rules.select("source_table", "business_key", "error_type")
-        .union(links.select("source_table", "business_key", F.lit("FK_NOT_FOUND")))
+        .union(missing.select("source_table", "business_key", F.lit("FK_NOT_FOUND")))
         .union(twins.select("source_table", "row_id", F.lit("DUPLICATE_BUSINESS_KEY")))
     )
     log = Warehouse(spark, target).table("quality_errors").read()

@@ -30,8 +30,8 @@ def test_an_event_displaces_the_retry_that_came_before_it(spark, warehouse):
 
     ledger.post(outbox_of(spark, step(2, 1, "MoneyDebited", 20), step(3, 2, "MoneyDebited", None)))
     ledger.post(outbox_of(spark, *retries))
-    account = ledger.balances.read().select("account_id", "balance", "movements", "last_movement_at")
-    assert_same_rows(account, [(1, 80, 2, at("2026-01-01 00:02"))])
+    columns = ("account_id", "balance", "movements", "last_movement_at")
+    assert_same_rows(ledger.balances.read().select(*columns), [(1, 80, 2, at("2026-01-01 00:02"))])
     errors = warehouse.table("quality_errors").read()
     assert_same_rows(errors.select("row_id", "column_name"), [(3, "amount")])
 

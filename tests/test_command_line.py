@@ -37,7 +37,8 @@ def test_a_result_is_saved_whole(bindery, spark, sample_dir, tmp_path):
 def test_a_load_shows_up_in_the_status_of_its_warehouse(bindery, sample_dir, tmp_path):
     with pytest.raises(SystemExit, match="has no table pipeline_runs"):
         bindery("status", tmp_path)
-    assert "author_name" in bindery("run", "silver_authors_merge", sample_dir, "--warehouse", tmp_path)
+    preview = bindery("run", "silver_authors_merge", sample_dir, "--warehouse", tmp_path)
+    assert "author_name" in preview
     assert "silver_authors" in bindery("status", tmp_path)
 
 

@@ -95,5 +95,5 @@ def test_running_a_load_again_changes_no_table(name, data, runs):
     assert first.warehouse.files.keys() == second.warehouse.files.keys()
     for table, files in first.warehouse.files.items():
         if table != "pipeline_runs" and files != second.warehouse.files[table]:
-            rows = (run.warehouse.table(table).read().drop("processed_at") for run in (second, first))
-            assert_same_rows(*rows)
+            rewritten = (run.warehouse.table(table).read() for run in (second, first))
+            assert_same_rows(*(rows.drop("processed_at") for rows in rewritten))
