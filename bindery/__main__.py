@@ -1,4 +1,4 @@
-"""The command line: ``python -m bindery list``, ``run`` and ``status``."""
+"""The command line: ``python -m bindery list``, ``run``, ``sql`` and ``status``."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from bindery.jobs import all_jobs, writes_tables
 from bindery.plans.metadata import pipeline_health
 from bindery.session import build_session
 from bindery.sources.csv_files import write_csv
+from bindery.sources.inputs import create_input_views
 from bindery.sources.warehouse import Warehouse
 
 
@@ -18,14 +21,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run a job, and show or save its result")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new folder for the whole result (default: a preview)")
+    output.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
+    run = commands.add_parser("run", parents=[output], help="run a job")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--warehouse", help="where to keep the job's tables (default: nowhere)")
-    run.add_argument("--output", help="a new folder for the whole result (default: show a preview)")
-    run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.set_defaults(command=_run)
 
+    sql = commands.add_parser("sql", parents=[output], help="query the tables with Spark SQL")
+    sql.add_argument("query")
+    sql.add_argument("--data-dir", help="a folder of input tables to query")
+    sql.add_argument("--warehouse", help="a warehouse folder to query")
+    sql.set_defaults(command=_sql)
+
     status = commands.add_parser("status", help="show how a warehouse's pipelines have been doing")
     status.add_argument("warehouse", help="the warehouse folder")
     status.set_defaults(command=_status)
@@ -42,7 +53,19 @@ def _run(options: argparse.Namespace) -> None:
     if options.warehouse and not writes_tables(job):
         raise SystemExit(f"{options.job} keeps no tables; use --output to save its result")
     target = {"target": options.warehouse} if options.warehouse else {}
-    result = job(build_session(f"bindery {options.job}"), options.data_dir, **target)
+    _deliver(job(build_session(f"bindery {options.job}"), options.data_dir, **target), options)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    spark = build_session("bindery sql")
+    if options.data_dir:
+        create_input_views(spark, options.data_dir)
+    if options.warehouse:
+        Warehouse(spark, options.warehouse).create_views()
+    _deliver(spark.sql(options.query), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if not options.output:
         result.show()
     elif options.format == "csv":

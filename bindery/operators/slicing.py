@@ -48,14 +48,8 @@ class Slicing:
             return cls(columns)
 
         points = rows.select(*columns)
-        wanted = slices * SAMPLES_PER_SLICE
-        sample = (
-            points.sample(min(1.0, wanted / row_count), seed=0)
-            .orderBy(*columns)
-            .select(_as_json(group), _as_json(columns))
-            .take(2 * wanted)
-        )
-        candidates = [sample[len(sample) * cut // slices] for cut in range(1, slices) if sample]
+        sample = points.sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
+        candidates = _evenly_spaced(sample, group, slices)
         cuts_in = Counter(key for key, _ in candidates)
         chosen = {point for key, point in candidates if cuts_in[key] > 1 or not group}
         text = F.lit(f"[{','.join(sorted(chosen))}]")
@@ -87,5 +81,13 @@ def _slice_count(spark: SparkSession, row_count: int) -> int:
     return min(row_count // min_rows, SLICES_PER_SHUFFLE_PARTITION * partitions, MAX_SLICES)
 
 
-def _as_json(columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*columns), _LOSSLESS_JSON)
+def _evenly_spaced(sample: DataFrame, group: Sequence[str], slices: int) -> list[tuple[str, str]]:
+    """The group and the whole of each row that cuts the sorted sample evenly, both as JSON."""
+    texts = {
+        "_group": F.to_json(F.struct(*group), _LOSSLESS_JSON),
+        "_point": F.to_json(F.struct(*sample.columns), _LOSSLESS_JSON),
+    }
+    ascending = [(name, "ascending") for name in sample.columns]
+    rows = sample.withColumns(texts).toArrow().sort_by(ascending, null_placement="at_start")
+    places = (len(rows) * cut // slices for cut in range(1, slices) if len(rows))
+    return [(rows["_group"][place].as_py(), rows["_point"][place].as_py()) for place in places]

@@ -20,7 +20,7 @@ from bindery.plans.entities import AUTHORS, BOOKS, CUSTOMERS, ENTITIES, ORDER_IT
 from bindery.plans.metadata import LoadCounts, record_run
 from bindery.sources.inputs import Shop, read_table
 from bindery.sources.scratch import Written
-from bindery.sources.table import Restriction, Table, everything
+from bindery.sources.table import Table
 from bindery.sources.warehouse import Warehouse
 
 # With source_lsn, these name the bronze event behind a row and give its place in the log.
@@ -84,15 +84,15 @@ class Silver:
         """The number of the latest load that changed a row; 0 stands for the snapshot."""
         return self.warehouse.marks.get(f"{self._layer}.last_load", 0)
 
-    def read(self, entity: Entity, restrict: Restriction = everything) -> DataFrame:
-        """The current rows of a table, or those of them that ``restrict`` picks."""
+    def read(self, entity: Entity, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or just those that have one of the ``keys``."""
         table = self._table(entity)
-        if table.exists() and self._copy_snapshot:
-            return table.read(restrict)
-        no_event = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _EVENT_COLUMNS.items())
-        no_load = ("0L AS changed_in_load", "0L AS moved_in_load")
-        rows = restrict(entity.rows_in(self._snapshot)).selectExpr("*", *no_event, *no_load)
-        return upsert(rows, table.read(restrict), table.key) if table.exists() else rows
+        if not table.exists():
+            return self._snapshot_rows(entity, keys)
+        stored = table.read() if keys is None else table.matching(keys)
+        if self._copy_snapshot:
+            return stored
+        return upsert(self._snapshot_rows(entity, keys), stored, table.key)
 
     def shop(self) -> Shop:
         """The current rows of all five tables."""
@@ -135,6 +135,12 @@ class Silver:
         keys = self.read(parent).select(parent.key)
         return keys.union(self.errors.keys_seen(parent)) if self.errors.table.exists() else keys
 
+    def _snapshot_rows(self, entity: Entity, keys: DataFrame | None) -> DataFrame:
+        no_event = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _EVENT_COLUMNS.items())
+        no_load = ("0L AS changed_in_load", "0L AS moved_in_load")
+        rows = entity.rows_in(self._snapshot).selectExpr("*", *no_event, *no_load)
+        return rows if keys is None else among(rows, keys)
+
     def _seed(self, entity: Entity) -> None:
         self._table(entity).overwrite(self.read(entity))
 
@@ -149,7 +155,7 @@ class Silver:
             *_EVENT_COLUMNS,
             f"{load}L AS changed_in_load",
         )
-        stored = self.read(entity, partial(among, keys=changes.select(entity.key).distinct()))
+        stored = self.read(entity, changes.select(entity.key).distinct())
         # A delete that is delivered twice dates from its first arrival, whichever is seen first.
         order = [*LOG_ORDER, lowest_last(F.unix_micros("deleted_at"))]
         winners = newer_than(latest(changes, [entity.key], order), stored, [entity.key], order)

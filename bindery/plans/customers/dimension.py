@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.columns import differs
 from bindery.jobs import job
-from bindery.operators.merge import missing_from
+from bindery.operators.merge import among, missing_from
 from bindery.operators.quality import ErrorType, Rule
 from bindery.operators.scd import VALIDITY, Versioning, as_current
 from bindery.plans.customers.extracts import (
@@ -69,7 +69,7 @@ class CustomerDimension:
             written, _ = self.warehouse.together(
                 partial(self.table.upsert, updates), partial(log_errors, self.warehouse, rejected)
             )
-            VERSIONING.require_single_current(self.table.matching(changes, ["customer_id"]))
+            VERSIONING.require_single_current(among(self.current(), changes.select("customer_id")))
         return written.count
 
 

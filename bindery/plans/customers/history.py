@@ -58,7 +58,7 @@ class CustomerHistory:
             affected = None
             if self.table.exists():
                 affected = materialize(states.rows.select("customer_id").distinct())
-                states = stage(self._states.matching(affected, ["customer_id"]))
+                states = stage(self._states.matching(affected))
             versions = materialize(type6_versions(states.rows, states.count))
             self.warehouse.together(
                 lambda: self.table.sync(versions, scope=affected),

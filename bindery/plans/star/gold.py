@@ -61,7 +61,7 @@ class Gold:
         changed = changed_after(after_load)
         states = active(shop.customers).where(changed).withColumn("changed_at", last_change_time())
         touched = _affected(shop.books, changed, author_id=shop.authors.where(changed))
-        books = books_with_authors(touched, shop.authors)
+        books = books_with_authors(materialize(touched), shop.authors)
         self.warehouse.together(
             partial(self.customers.merge, states, "shop_customers", "customer_id"),
             partial(self.books.sync, books, scope=books.select("book_id")),
@@ -84,7 +84,8 @@ class Gold:
         their_orders = among(shop.orders, items.select("order_id").distinct())
 
         fresh = self._fact_rows(replace(shop, orders=their_orders, order_items=items))
-        changes = reconcile(self.lines.matching(items), fresh, self.lines.key)
+        stored = self.lines.matching(items.select(self.lines.key))
+        changes = reconcile(stored, fresh, self.lines.key)
         # A line stays with the version of its customer under which it was first loaded.
         same_customer = F.col("customer_id") == F.col(f"{BEFORE}.customer_id")
         return update_where(changes, same_customer, customer_key=F.col(f"{BEFORE}.customer_key"))

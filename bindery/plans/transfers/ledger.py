@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.numbers import TOTAL, money_total
 from bindery.jobs import job
-from bindery.operators.merge import BEFORE, lowest_last, missing_from
+from bindery.operators.merge import BEFORE, among, lowest_last, missing_from
 from bindery.operators.quality import Rule, passing
 from bindery.plans.metadata import log_errors, rule_errors
 from bindery.plans.transfers.events import (
@@ -96,7 +96,7 @@ class Ledger:
             self.balances.upsert(_added_up(parts))
             return
         displaced = materialize(displaced.distinct())
-        recounted = _movements(self.entries.matching(displaced, ["account_id"]))
+        recounted = _movements(among(self.entries.read(), displaced))
         fresh = missing_from(parts, displaced, ["account_id"]).unionByName(recounted)
         self.balances.sync(_added_up(fresh), scope=displaced.union(moved))
 

@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Spark 4.1 plans on a union keeping the partitioning of its inputs, but loses it if one of them
+# reuses a shuffle. A join above such a union then fails, and an aggregate returns keys twice.
+REQUIRED_SETTINGS = {"spark.sql.unionOutputPartitioning": "false"}
+
 # Results do not depend on these settings; speed and the handling of hot join keys do.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,7 +44,14 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {}), **REQUIRED_SETTINGS}
+    return builder.config(map=chosen).getOrCreate()
+
+
+def apply_required_settings(spark: SparkSession) -> None:
+    """Make a session that was built elsewhere safe to use."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bindery.sources.files import Folder
+
 _LINEAGE = """
     created_at timestamp, updated_at timestamp, source_lsn string, loaded_at timestamp,
     is_deleted boolean, deleted_at timestamp"""
@@ -65,6 +67,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def create_input_views(spark: SparkSession, data_dir: str) -> None:
+    """Offer those input tables that ``data_dir`` has to the session's SQL under their names."""
+    folder = Folder(spark, data_dir)
+    for table in SCHEMAS:
+        if folder.has(f"{table}.parquet"):
+            read_table(spark, data_dir, table).createOrReplaceTempView(table)
+
+
 def read_orders_and_items(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The shop's orders and their items."""
     return read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "order_items")

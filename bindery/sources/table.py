@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +23,6 @@ if TYPE_CHECKING:
 MAX_PATCHES = 8
 REWRITE_SHARE = 0.25
 
-Restriction = Callable[[DataFrame], DataFrame]
-
-
-def everything(rows: DataFrame) -> DataFrame:
-    """The restriction that lets all rows through."""
-    return rows
-
 
 @dataclass
 class TableFiles:
@@ -69,24 +61,23 @@ class Table:
         """True once the table has been written, even without rows."""
         return self.name in self.warehouse.files
 
-    def read(self, restrict: Restriction = everything) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame.
-
-        ``restrict`` picks some of the rows, and does so before any of them is shuffled.
-        """
-        rows = restrict(self._scan(self._files.folders))
-        if self._files.patches:
-            kept = merge.missing_from(rows, self._scan(self._files.patches), self.key)
-            replacements = merge.delete_where(self._net_patch(), F.col(REMOVED)).drop(REMOVED)
-            rows = kept.unionByName(restrict(replacements))
-        return rows.select(self.schema.names)
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not change the returned DataFrame."""
+        rows = self._scan(self._files.folders)
+        if not self._files.patches:
+            return rows
+        kept = merge.missing_from(rows, self._scan(self._files.patches), self.key)
+        return self._present(self._last_word(self._patches())).unionByName(kept)
 
-    def matching(self, keys: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that agree with a row of ``keys`` in ``on`` (default: the key).
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``keys``, which has some or all key columns.
 
         While Spark can see that ``keys`` is small, the table is scanned but not shuffled.
         """
-        return self.read(partial(merge.among, keys=keys.select(*on or self.key)))
+        if not set(keys.columns) <= set(self.key):
+            raise ValueError(f"{keys.columns} is not part of the key of table {self.name}")
+        layers = [self._scan(self._files.folders, with_removed=True), *self._patches()]
+        return self._present(self._last_word([merge.among(rows, keys) for rows in layers]))
 
     def missing(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
         """The rows whose key is not stored.
@@ -140,7 +131,7 @@ class Table:
         """
         if not self.exists():
             return self.append(rows)
-        stored = self.read() if scope is None else self.matching(scope, scope.columns)
+        stored = self.read() if scope is None else self.matching(scope)
         keep = [self.surrogate] if self.surrogate else []
         return self.upsert(merge.reconcile(stored, rows, self.key, keep).drop(BEFORE))
 
@@ -206,21 +197,24 @@ class Table:
             raise LookupError(f"{self.warehouse.root} has no table {self.name}")
         return self.warehouse.files[self.name]
 
-    def _scan(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
+    def _scan(self, folders: Iterable[str], with_removed: bool = False) -> DataFrame:
         paths = [f"{self.warehouse.root}/{folder}" for folder in folders]
-        reader = self.warehouse.spark.read.schema(schema or self.schema)
+        schema = self.schema.add(REMOVED, "boolean") if with_removed else self.schema
+        reader = self.warehouse.spark.read.schema(schema)
         return reader.parquet(*paths) if paths else reader.parquet().limit(0)
 
-    def _net_patch(self) -> DataFrame:
-        """The patches' last word on each key."""
-        schema = self.schema.add(REMOVED, "boolean")
-        patches = [self._scan([folder], schema) for folder in self._files.patches]
-        if len(patches) == 1:
-            return patches[0]
-        stacked = merge.union_all(
-            patch.withColumn("_patch", F.lit(age)) for age, patch in enumerate(patches)
-        )
-        return merge.latest(stacked, self.key, ["_patch"]).drop("_patch")
+    def _patches(self) -> list[DataFrame]:
+        return [self._scan([folder], with_removed=True) for folder in self._files.patches]
+
+    def _last_word(self, layers: Sequence[DataFrame]) -> DataFrame:
+        """For each key, its row in the last of the layers that has one."""
+        if len(layers) == 1:
+            return layers[0]
+        numbered = (rows.withColumn("_layer", F.lit(place)) for place, rows in enumerate(layers))
+        return merge.latest(merge.union_all(numbered), self.key, ["_layer"]).drop("_layer")
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return merge.delete_where(rows, F.col(REMOVED)).select(self.schema.names)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         if self.surrogate is None:
@@ -246,7 +240,7 @@ class Table:
         if sum(files.patches.values()) > REWRITE_SHARE * sum(files.folders.values()):
             self.compact()
         else:
-            folded = self._write(self._net_patch())
+            folded = self._write(self._last_word(self._patches()))
             files.patches = {}
             self.attach(folded, as_patch=True)
 

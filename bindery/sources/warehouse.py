@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindery.session import in_parallel
+from bindery.session import apply_required_settings, in_parallel
 from bindery.sources.files import Folder
 from bindery.sources.scratch import Written, scratch_path, write_parquet
 from bindery.sources.table import Table, TableFiles
@@ -36,6 +36,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        apply_required_settings(spark)
         self.spark = spark
         self._folder = Folder(spark, root or scratch_path(spark))
         self.root = self._folder.path
@@ -47,6 +48,11 @@ class Warehouse:
         """A handle on a table, which the first write creates. See :class:`Table`."""
         return Table(self, name, key, surrogate)
 
+    def create_views(self) -> None:
+        """Offer every table, as it is now, to the session's SQL under its name."""
+        for name in self.files:
+            self.table(name).read().createOrReplaceTempView(name)
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes to tables and ``marks`` made inside together, or none of them."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.dates import utc_hour
 from bindery.jobs import job
-from bindery.operators.merge import BEFORE, latest, reconcile
+from bindery.operators.merge import BEFORE, among, latest, reconcile
 from bindery.operators.scd import VALIDITY, Versioning
 from bindery.sources.scratch import materialize, stage
 from bindery.sources.table import Table
@@ -89,7 +89,7 @@ class ContactHistory:
             if self.table.exists():
                 points = self._restart_points(new.rows)
                 self._rebuild_from(points)
-                rebuilt = self.table.matching(points, ["id"])
+                rebuilt = among(self.table.read().where("is_current"), points.select("id"))
             else:
                 rebuilt = self.table.append(self._versions(new.rows, new.count)).rows
             self._VERSIONING.require_single_current(rebuilt)
@@ -100,15 +100,10 @@ class ContactHistory:
 
     def _restart_points(self, new: DataFrame) -> DataFrame:
         earliest = materialize(new.groupBy("id").agg(F.expr("min(source_lsn) AS earliest")))
-        began_before = (
-            self.table.read()
-            .join(earliest, "id")
-            .where("source_lsn < earliest")
-            .groupBy("id")
-            .agg(F.expr("max(source_lsn) AS began"))
-        )
-        points = earliest.join(began_before, "id", "left")
-        return materialize(points.selectExpr("id", "coalesce(began, earliest) AS restart"))
+        older = self.table.read().join(earliest, "id").where("source_lsn < earliest")
+        starts = older.select("id", "source_lsn").unionByName(earliest, allowMissingColumns=True)
+        restart = F.expr("coalesce(max(source_lsn), max(earliest)) AS restart")
+        return materialize(starts.groupBy("id").agg(restart))
 
     def _rebuild_from(self, points: DataFrame) -> None:
         def tail(rows: DataFrame) -> DataFrame:
@@ -144,7 +139,8 @@ class FeedLag:
                 "1L AS messages",
             )
             if self._changes.exists():
-                parts = parts.unionByName(self._changes.matching(new))
+                touched = new.select(*CHANGE_KEY).distinct()
+                parts = parts.unionByName(self._changes.matching(touched))
             self._changes.upsert(
                 parts.groupBy(*CHANGE_KEY).agg(
                     F.expr("min(first) AS first"),
@@ -162,17 +158,13 @@ class FeedLag:
             F.expr("unix_millis(received_at) - unix_millis(first.source_time) AS lag_ms"),
             "messages",
         )
-        counted = (
-            changes.join(hours, "hour_start", "left_semi")
-            .groupBy("hour_start")
-            .agg(
-                F.expr("count(*) AS changes"),
-                F.expr(f"count_if(lag_ms > {LAG_TARGET_MS}) AS late_changes"),
-                F.expr("max(lag_ms) AS max_lag_ms"),
-                F.expr("sum(messages - 1) AS resent_messages"),
-            )
+        counted = changes.groupBy("hour_start").agg(
+            F.expr("count(*) AS changes"),
+            F.expr(f"count_if(lag_ms > {LAG_TARGET_MS}) AS late_changes"),
+            F.expr("max(lag_ms) AS max_lag_ms"),
+            F.expr("sum(messages - 1) AS resent_messages"),
         )
-        self.table.sync(counted, scope=hours)
+        self.table.sync(among(counted, hours), scope=hours)
 
 
 def _topic(data_dir: str) -> Feed:

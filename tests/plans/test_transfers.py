@@ -1,11 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from bindery.plans.transfers.duckdb_sql import ACCOUNT_LEDGER_REPLAY_SQL
 from bindery.plans.transfers.ledger import Ledger
 from bindery.plans.transfers.outbox import Outbox
 from bindery.plans.transfers.saga import TransferSaga
+from bindery.sources.inputs import read_table
 from bindery.sources.warehouse import Warehouse
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.events import Stopped, deposit, step, stop
 from tests.tables import at, frame
 
@@ -36,6 +38,20 @@ def test_an_event_displaces_the_retry_that_came_before_it(spark, warehouse):
     assert_same_rows(errors.select("row_id", "column_name"), [(3, "amount")])
 
 
+def test_balances_are_right_in_a_session_that_trusts_the_partitioning_of_unions(
+    spark, tmp_path, odd_dir
+):
+    foreign = spark.newSession()
+    foreign.conf.set("spark.sql.unionOutputPartitioning", True)
+    foreign.conf.set("spark.sql.adaptive.enabled", False)
+    foreign.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    events = read_table(foreign, odd_dir, "outbox_events")
+    ledger = Ledger(Warehouse(foreign, str(tmp_path)))
+    for first_id in (400, 200, -(2**63)):
+        ledger.post(events.where(F.col("event_id") >= first_id))
+    assert_matches_sql(ledger.balances.read(), odd_dir, ACCOUNT_LEDGER_REPLAY_SQL)
+
+
 def test_transfers_go_from_request_to_credit_or_refund_and_no_money_is_lost(spark, warehouse):
     failing = (step(2, 1, "MoneyDebited", 10), step(3, 1, "MoneyCreditFailed", 10))
     saga = TransferSaga(warehouse).start_from(outbox_of(spark, deposit(1, 1, 110), *failing))

@@ -76,6 +76,8 @@ def test_any_series_of_writes_equals_the_same_changes_to_a_dictionary(warehouse,
             table.upsert(pairs(warehouse, *rows.items()))
             expected |= rows
     assert_same_rows(table.read(), expected.items())
+    near_zero = [(id, value) for id, value in expected.items() if -2 <= id < 7]
+    assert_same_rows(table.matching(warehouse.spark.range(-2, 7)), near_zero)
     assert len(warehouse.files["values"].patches) <= MAX_PATCHES
 
 
@@ -85,7 +87,9 @@ def test_an_upsert_writes_only_the_changed_rows(warehouse):
     files = set(table.read().inputFiles())
     assert table.advance(pairs(warehouse, (1, 4), (2, 6), (2, 7)), ["value"]).count == 1
     assert files < set(table.read().inputFiles())
-    assert_same_rows(table.matching(pairs(warehouse, (0, 5)), ["value"]), [(1, 5), (3, 5)])
+    assert_same_rows(table.read(), [(1, 5), (2, 7), (3, 5)])
+    with pytest.raises(ValueError, match="not part of the key"):
+        table.matching(pairs(warehouse, (2, 5)))
 
 
 def test_surrogate_keys_last_and_are_never_handed_out_again(warehouse):

@@ -42,6 +42,12 @@ def test_a_load_shows_up_in_the_status_of_its_warehouse(bindery, sample_dir, tmp
     assert "silver_authors" in bindery("status", tmp_path)
 
 
+def test_sql_sees_input_and_warehouse_tables(bindery, sample_dir, tmp_path):
+    bindery("run", "dim_book_load", sample_dir, "--warehouse", tmp_path)
+    query = "SELECT bool_and(list_price = price) AS same FROM dim_book JOIN books USING (book_id)"
+    assert "|true|" in bindery("sql", query, "--data-dir", sample_dir, "--warehouse", tmp_path)
+
+
 def test_a_report_takes_no_warehouse(bindery, sample_dir, tmp_path):
     with pytest.raises(SystemExit, match="keeps no tables"):
         bindery("run", "revenue_by_genre", sample_dir, "--warehouse", tmp_path)

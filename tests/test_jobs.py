@@ -18,6 +18,13 @@ from tests.comparison import assert_matches_sql, assert_same_rows, expected_sql
 
 JOBS = all_jobs()
 LOADS = [name for name, job in JOBS.items() if writes_tables(job)]
+DATA = ("sample_dir", "odd_dir", "empty_dir")
+# The odd tables take the paths that very large ones would.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    MIN_SLICE_ROWS_SETTING: 10,
+    QUEUE_ROWS_SETTING: 5,
+}
 # These are checked by their properties in tests/plans.
 WITHOUT_SQL = {
     "approx_monthly_buyers",
@@ -55,10 +62,9 @@ def runs(request, spark, tmp_path_factory) -> Iterator[dict[tuple[str, str], Fut
     """The runs that the selected tests need, started together since each keeps few cores busy."""
     selected = (item for item in request.session.items if "runs" in item.fixturenames)
     cases = dict.fromkeys((i.callspec.params["name"], i.callspec.params["data"]) for i in selected)
-    sessions = {data: spark.newSession() for data in {data for _, data in cases}}
-    if "odd_dir" in sessions:
-        sessions["odd_dir"].conf.set(MIN_SLICE_ROWS_SETTING, 10)
-        sessions["odd_dir"].conf.set(QUEUE_ROWS_SETTING, 5)
+    sessions = {data: spark.newSession() for data in DATA}
+    for setting, value in AS_IF_LARGE.items():
+        sessions["odd_dir"].conf.set(setting, value)
 
     def start(name: str, data: str) -> Future[list[Run]]:
         arguments = (sessions[data], name, request.getfixturevalue(data))
@@ -71,7 +77,7 @@ def runs(request, spark, tmp_path_factory) -> Iterator[dict[tuple[str, str], Fut
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
 def test_job_returns_what_its_sql_states(name, data, runs, request):
     first = runs[name, data].result()[0]
