@@ -60,7 +60,9 @@ class Bronze:
         numbered = with_surrogate_key(events, "raw_event_id", EVENT_KEY, above=self.last_event_id)
         highest = {"id": F.max("raw_event_id"), "arrival": F.max(F.unix_micros("ingested_at"))}
         with self.warehouse.transaction():
-            written = self.warehouse.append_split(numbered, "source_table", self.tables, **highest)
+            written = self.warehouse.append_split(
+                "bronze", numbered, "source_table", self.tables, **highest
+            )
             if written.count:
                 marks, arrival = self.warehouse.marks, written.metrics["arrival"]
                 marks[_LAST_ID_MARK] = written.metrics["id"]
@@ -133,7 +135,7 @@ def bronze_orders_typed(spark: SparkSession, data_dir: str, target: str | None =
     events = table_events(read_table(spark, data_dir, "wal_changes"), [ORDERS])
     for table in tables.values():
         events = table.missing(events)
-    warehouse.append_split(typed_order_events(events), "outcome", tables)
+    warehouse.append_split("bronze_orders_typed", typed_order_events(events), "outcome", tables)
     return tables["parsed"].read().drop("raw_change", "ingested_at", "outcome")
 
 

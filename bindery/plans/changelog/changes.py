@@ -75,7 +75,7 @@ def typed_field(image: str, name: str, data_type: DataType) -> Column:
 def check_changes(
     events: DataFrame, entities: Sequence[Entity], known: Mapping[Entity, DataFrame]
 ) -> CheckedEvents:
-    """Parse and judge the events of ``entities``.
+    """Parse and check the events of ``entities``.
 
     ``known`` has, for each parent table that is to be checked, rows with its keys so far. A key
     is also known if any change among ``events`` has it as its own, earlier or later, valid or not.
@@ -117,9 +117,16 @@ def _change_rules(entity: Entity) -> Iterator[Rule]:
 
 
 def _by_table(values: Mapping[Entity, Column]) -> Column:
-    """The value given for the event's table; null for other tables."""
-    table = F.col("source_table")
-    return F.coalesce(*(F.when(table == entity.name, value) for entity, value in values.items()))
+    """The value given for the event's table; null for other tables.
+
+    Outside a lambda, the rules of all tables would become one method too large for the JVM to
+    optimise.
+    """
+
+    def choose(table: Column) -> Column:
+        return F.coalesce(*(F.when(table == each.name, value) for each, value in values.items()))
+
+    return let(F.col("source_table"), choose)
 
 
 def _judged(events: DataFrame, entities: Sequence[Entity], parents: Sequence[Entity]) -> DataFrame:

@@ -54,7 +54,7 @@ def check_whole_log(spark: SparkSession, data_dir: str) -> CheckedEvents:
     """Every table event of the log, judged against the stored tables and the log itself."""
     events = table_events(read_table(spark, data_dir, "wal_changes"))
     stored = {parent: read_table(spark, data_dir, parent.table) for parent in parents_of(ENTITIES)}
-    return check_changes(events, ENTITIES, stored)
+    return check_changes(events, [entity.required_only() for entity in ENTITIES], stored)
 
 
 @job

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ class Entity:
     optional: tuple[str, ...] = ()
     rules: tuple[Rule, ...] = ()
     parents: tuple[Entity, ...] = ()
+    timestamps: tuple[str, ...] = ("created_at", "updated_at")
 
     @property
     def key(self) -> str:
@@ -44,7 +45,11 @@ class Entity:
     @property
     def logged_columns(self) -> tuple[str, ...]:
         """The columns whose values the change log carries."""
-        return (*self.required, *self.optional, "created_at", "updated_at")
+        return (*self.required, *self.optional, *self.timestamps)
+
+    def required_only(self) -> Entity:
+        """The table without the columns that play no part in judging a change."""
+        return replace(self, optional=(), timestamps=())
 
     def rows_in(self, shop: Shop) -> DataFrame:
         """This table of the shop."""

@@ -77,11 +77,14 @@ class Warehouse:
             return in_parallel(self.spark, *writes)
 
     def append_split(
-        self, rows: DataFrame, by: str, tables: Mapping[str, Table], **metrics: Column
+        self, name: str, rows: DataFrame, by: str, tables: Mapping[str, Table], **metrics: Column
     ) -> Written:
-        """Append each row to the table that its value of ``by`` selects, in a single pass."""
+        """Append each row to the table that its value of ``by`` selects, in a single pass.
+
+        The tables' new files lie side by side in a folder under ``name``.
+        """
         metrics |= {f"rows_{value}": F.count_if(F.col(by) == value) for value in tables}
-        path = self.new_path(f"by_{by}")
+        path = self.new_path(name)
         written = write_parquet(rows.withColumn("part", F.col(by)), path, metrics, "part")
         with self.transaction():
             for value, table in tables.items():

@@ -45,10 +45,10 @@ class DecodedMessages:
 
     def apply(self, messages: DataFrame) -> None:
         """Append the messages that are not stored yet."""
-        decoded = decode(_unseen(messages, self.table, self.rejected))
-        outcome = F.expr("if(error_type IS NULL, 'usable', 'rejected')")
         tables = {"usable": self.table, "rejected": self.rejected}
-        self.warehouse.append_split(decoded.withColumn("outcome", outcome), "outcome", tables)
+        outcome = F.expr("if(error_type IS NULL, 'usable', 'rejected')")
+        decoded = decode(_unseen(messages, *tables.values())).withColumn("outcome", outcome)
+        self.warehouse.append_split(self.table.name, decoded, "outcome", tables)
 
     def read(self) -> DataFrame:
         """The decoded rows."""

@@ -18,6 +18,7 @@ from tests.tables import write_tables
 
 _TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "2",
     # No result may depend on the session's zone, so the tests use an awkward one.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.ui.showConsoleProgress": "false",
