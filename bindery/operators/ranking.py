@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.columns import ColumnLike
 from bindery.operators.ordered import OrderedRows, RowNumber, RunningSum
+from bindery.operators.slicing import point_text, sorted_points
 from bindery.sources.scratch import stage
 
 
@@ -61,11 +62,10 @@ def ntile(
     count = rows.count() if row_count is None else row_count
     size, larger = divmod(count, buckets)
     openings = [before * size + min(before, larger) + 1 for before in range(1, buckets)]
-    ordered = OrderedRows.of(rows.select(*order_by), [], order_by, count)
-    numbered = ordered.compute(_place=RowNumber()).rows
-
-    bucket = F.lit(1)
-    for first in numbered.where(F.col("_place").isin(openings)).collect():
-        edge = (F.lit(first[c]).cast(rows.schema[c].dataType).alias(c) for c in order_by)
-        bucket += (F.struct(*order_by) >= F.struct(*edge)).cast("int")
-    return bucket
+    points = rows.select(*order_by)
+    numbered = OrderedRows.of(points, [], order_by, count).compute(_place=RowNumber()).rows
+    firsts = numbered.where(F.col("_place").isin(openings)).select(point_text(order_by)).collect()
+
+    edges = sorted_points((text for (text,) in firsts), points.schema)
+    passed = ((edges[index] <= F.struct(*order_by)).cast("int") for index in range(len(firsts)))
+    return sum(passed, F.lit(1))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 MIN_SLICE_ROWS_SETTING = "spark.bindery.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 2_000
@@ -52,9 +52,7 @@ class Slicing:
         candidates = _evenly_spaced(sample, group, slices)
         cuts_in = Counter(key for key, _ in candidates)
         chosen = {point for key, point in candidates if cuts_in[key] > 1 or not group}
-        text = F.lit(f"[{','.join(sorted(chosen))}]")
-        cuts = F.sort_array(F.from_json(text, ArrayType(points.schema), _LOSSLESS_JSON))
-        return cls(columns, len(chosen), cuts)
+        return cls(columns, len(chosen), sorted_points(chosen, points.schema))
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice as ``name``: the number of cut points at or before the row.
@@ -74,6 +72,17 @@ class Slicing:
         return spark.range(0, 1, numPartitions=1).select(F.inline(self.cuts))
 
 
+def point_text(columns: Sequence[str]) -> Column:
+    """The columns' values as JSON, in which they pass through Python without any change."""
+    return F.to_json(F.struct(*columns), _LOSSLESS_JSON)
+
+
+def sorted_points(texts: Iterable[str], schema: StructType) -> Column:
+    """Values of :func:`point_text` as a constant, ascending array of structs."""
+    listed = F.lit(f"[{','.join(sorted(texts))}]")
+    return F.sort_array(F.from_json(listed, ArrayType(schema), _LOSSLESS_JSON))
+
+
 def _slice_count(spark: SparkSession, row_count: int) -> int:
     """Enough slices to occupy every shuffle partition, unless they would become tiny."""
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -83,10 +92,7 @@ def _slice_count(spark: SparkSession, row_count: int) -> int:
 
 def _evenly_spaced(sample: DataFrame, group: Sequence[str], slices: int) -> list[tuple[str, str]]:
     """The group and the whole of each row that cuts the sorted sample evenly, both as JSON."""
-    texts = {
-        "_group": F.to_json(F.struct(*group), _LOSSLESS_JSON),
-        "_point": F.to_json(F.struct(*sample.columns), _LOSSLESS_JSON),
-    }
+    texts = {"_group": point_text(group), "_point": point_text(sample.columns)}
     ascending = [(name, "ascending") for name in sample.columns]
     rows = sample.withColumns(texts).toArrow().sort_by(ascending, null_placement="at_start")
     places = (len(rows) * cut // slices for cut in range(1, slices) if len(rows))

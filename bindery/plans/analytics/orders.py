@@ -93,16 +93,14 @@ def newest_order_lists(
         top = rows.select(*_ORDER_COLUMNS).orderBy(*newest_first).limit(count)
         return top.withColumn("list_rank", F.row_number().over(in_list))
 
-    overall = newest(active(orders))
+    # The newest recent orders are among the newest of all, so that list needs no scan of its own.
     age = F.unix_micros(F.first("placed_at").over(in_list)) - F.unix_micros("placed_at")
-    lists = {
-        "all": overall,
-        "paid": newest(active(orders).where("order_status = 'PAID'")),
-        "recent": overall.withColumn("recent", age <= recent_days * MICROS_PER_DAY).where("recent"),
-    }
+    names = F.expr("explode(if(is_recent, array('all', 'recent'), array('all')))")
+    overall = newest(active(orders)).withColumn("is_recent", age <= recent_days * MICROS_PER_DAY)
+    paid = newest(active(orders).where("order_status = 'PAID'"))
     return union_all(
-        rows.select(F.lit(name).alias("list_name"), "list_rank", *_ORDER_COLUMNS)
-        for name, rows in lists.items()
+        rows.select(name.alias("list_name"), "list_rank", *_ORDER_COLUMNS)
+        for rows, name in ((overall, names), (paid, F.lit("paid")))
     )
 
 

@@ -28,6 +28,8 @@ from bindery.sources.warehouse import Warehouse
 LOST_STATUSES = ("cancelled", "refunded")
 # The model minimises mean log loss plus this much times the sum of its squared weights.
 WEIGHT_PENALTY = 0.00005
+# Every iteration is a Spark job, so its tasks should not be tiny.
+_CASES_PER_TASK = 100_000
 _MAX_ITERATIONS = 500
 _TOLERANCE = 1e-10
 _MODEL_MARK = "order_loss_model"
@@ -97,7 +99,8 @@ class LossModel:
                 F.expr("double(is_lost) AS label"),
                 "count",
             )
-            intercept, weights = _regress(training, countries.count)
+            tasks = math.ceil(cases.count / _CASES_PER_TASK)
+            intercept, weights = _regress(training.coalesce(tasks), countries.count)
         else:
             intercept = math.inf if cases.metrics["lost"] else -math.inf
             weights = [0.0] * (2 + countries.count)

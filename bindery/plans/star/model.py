@@ -50,8 +50,8 @@ def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _line_measures() -> list[Column]:
-    sums = ("sum(line_total) AS revenue", "sum(quantity) AS sold_units", "count(*) AS order_lines")
-    return [F.expr(measure) for measure in sums]
+    counts = ("sum(quantity) AS sold_units", "count(*) AS order_lines")
+    return [F.sum(line_total()).alias("revenue"), *map(F.expr, counts)]
 
 
 @dataclass(frozen=True)
@@ -74,9 +74,7 @@ class Star:
     @classmethod
     def over(cls, shop: Shop) -> Star:
         """The star that a load of ``shop`` would store."""
-        items = active(shop.order_items).select(
-            "order_id", "book_id", "quantity", line_total().alias("line_total")
-        )
+        items = active(shop.order_items).select("order_id", "book_id", "quantity", "price_each")
         orders = _dated_orders(shop.orders).select(*_ORDER_COLUMNS)
         books = books_with_authors(shop.books, shop.authors)
         return cls(items, active(shop.customers), books, orders)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bindery.functions import dates
-from bindery.functions.numbers import TOTAL, money_total
+from bindery.functions.numbers import TOTAL, line_total, money_total
 from bindery.jobs import job
 from bindery.plans.star.dimensions import load_snowflake
 from bindery.plans.star.model import Star
@@ -126,7 +126,7 @@ def category_month_revenue(star: Star, *category_columns: str) -> DataFrame:
     months = (
         star.lines_with(*category_columns)
         .groupBy(dates.utc_month("placed_at").alias("start"), *category_columns)
-        .agg(money_total("line_total").alias("revenue"))
+        .agg(money_total(line_total()).alias("revenue"))
     )
     month_name = dates.month_name("start").alias("month_name")
     return months.select(*_year_and_month("start"), month_name, *category_columns, "revenue")

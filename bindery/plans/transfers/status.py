@@ -24,7 +24,8 @@ class Transfers:
     """The table ``transfers``: status and consistency of each, and one struct column per step.
 
     A step is the event of its type with the lowest id, so retries change nothing, and neither do
-    the order and the batches in which events are posted.
+    the order and the batches in which events are posted. Accounts and amount are read only for
+    the request and the debit, the two steps that later ones go by.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -33,7 +34,9 @@ class Transfers:
     def post(self, events: DataFrame) -> None:
         """Update the transfers that the events belong to."""
         step = "struct(event_id, created_at, from_account_id, to_account_id, amount)"
-        steps = with_payload(events.where(is_event(TRANSFER, *STATUS_AFTER))).selectExpr(
+        needed = F.when(F.col("event_type").isin(REQUESTED, DEBITED), F.col("payload"))
+        own = events.where(is_event(TRANSFER, *STATUS_AFTER)).withColumn("payload", needed)
+        steps = with_payload(own).selectExpr(
             "aggregate_id AS transfer_id",
             *(f"if(event_type = '{name}', {step}, NULL) AS {name}" for name in STATUS_AFTER),
         )

@@ -76,9 +76,11 @@ def test_lines_without_a_promotion_point_to_the_default_row(spark, odd_dir, tmp_
     assert_resolves(fact, promotions, "promotion_key", "promotion_id", "promotion_name")
 
 
-def test_estimated_orders_and_buyers_are_close_to_the_exact_ones(spark, sample_dir):
-    exact = sorted(rows_of(run_sql(sample_dir, EXACT_MONTHLY_BUYERS_SQL)))
-    estimated = sorted(rows_of(reports.approx_monthly_buyers(spark, sample_dir)))
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_estimated_orders_and_buyers_are_close_to_the_exact_ones(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    exact = sorted(rows_of(run_sql(data_dir, EXACT_MONTHLY_BUYERS_SQL)))
+    estimated = sorted(rows_of(reports.approx_monthly_buyers(spark, data_dir)))
     for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05)
@@ -100,9 +102,9 @@ def test_estimates_of_large_groups_are_close_and_repeatable(spark):
 
 
 def test_the_order_table_is_found_by_name(spark, odd_dir):
-    tables_before = {row.namespace for row in spark.sql("SHOW SCHEMAS").collect()}
+    schemas_before = {row.namespace for row in spark.sql("SHOW SCHEMAS").collect()}
     result = published.managed_orders_table(spark, odd_dir)
-    [schema] = {row.namespace for row in spark.sql("SHOW SCHEMAS").collect()} - tables_before
+    [schema] = {row.namespace for row in spark.sql("SHOW SCHEMAS").collect()} - schemas_before
     assert_same_rows(spark.sql(f"SELECT * FROM {schema}.orders"), result)
 
 

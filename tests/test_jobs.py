@@ -33,6 +33,13 @@ WITHOUT_SQL = {
     "order_loss_model",
     "partition_row_profile",
 }
+GENERATED_KEYS = {
+    "dim_book_load": "book_key",
+    "dim_customer_initial_load": "customer_key",
+    "scd2_customer_merge": "customer_key",
+    "scd6_customer_history": "customer_key",
+    "wal_bronze_ingest": "raw_event_id",
+}
 # These show what the run itself did, which is nothing the second time.
 REPORTS_OF_THE_RUN = {
     "bronze_retention_purge",
@@ -85,6 +92,19 @@ def test_job_returns_what_its_sql_states(name, data, runs, request):
     assert first.result.num_rows or data == "empty_dir", "these tables do not exercise the job"
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize(("name", "key"), GENERATED_KEYS.items())
+def test_every_row_has_a_generated_key_of_its_own(name, key, data, runs):
+    keys = runs[name, data].result()[0].result[key].to_pylist()
+    assert None not in keys and len(set(keys)) == len(keys)
+
+
+@pytest.mark.parametrize("data", ["odd_dir"])
+@pytest.mark.parametrize("name", ["silver_rule_audit", "wal_quality_errors"])
+def test_every_error_is_explained(name, data, runs):
+    assert all(runs[name, data].result()[0].result["error_message"].to_pylist())
+
+
 @pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
 def test_job_without_sql_returns_nothing_for_nothing(name, data, runs):

@@ -37,7 +37,7 @@ def test_a_star_report_reads_only_what_it_needs_and_forces_no_broadcast(plan_of)
 def test_items_are_added_up_per_order_before_they_are_shuffled_to_it(plan_of):
     lines = plan_of("revenue_by_month").splitlines()
     shuffled = [below for line, below in zip(lines, lines[1:]) if "partitioning(order_id" in line]
-    assert any("partial_sum(line_total" in operator for operator in shuffled)
+    assert any("partial_sum(" in operator and "price_each" in operator for operator in shuffled)
 
 
 def test_top_rows_are_picked_before_the_shuffle(plan_of):
