@@ -14,7 +14,12 @@ from bindery.functions.dates import MICROS_PER_DAY
 from bindery.jobs import job
 from bindery.operators.keys import with_surrogate_key
 from bindery.operators.merge import missing_from, union_all
-from bindery.plans.changelog.changes import field_text, logged_types, typed_field, with_fields
+from bindery.plans.changelog.changes import (
+    field_text,
+    logged_types,
+    with_fields,
+    with_typed_columns,
+)
 from bindery.plans.changelog.events import EVENT_KEY, row_events, table_events
 from bindery.plans.entities import ENTITIES, ORDERS
 from bindery.sources.inputs import read_table
@@ -85,10 +90,9 @@ def typed_order_events(events: DataFrame) -> DataFrame:
     ``outcome`` is ``parsed``, or ``unparsed`` for a line that is no well-formed change.
     """
     types = {**logged_types([ORDERS]), "gift_note": StringType()}
-    typed = {name: typed_field("image", name, data_type) for name, data_type in types.items()}
     fields = with_fields(events, "image", wal.new_image("raw_change"))
     fields = with_fields(fields, "old", wal.old_image("raw_change"))
-    return fields.withColumns(typed).select(
+    return with_typed_columns(fields, types, partial(field_text, "image")).select(
         *EVENT_KEY,
         "operation",
         "order_id",

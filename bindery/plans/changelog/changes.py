@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampType
 
 from bindery.functions import wal
-from bindery.functions.columns import let
 from bindery.functions.parsing import parse_as
 from bindery.operators.merge import among, missing_from, union_all
 from bindery.operators.quality import ErrorType, Rule, first_failure
@@ -67,9 +65,12 @@ def field_text(image: str, name: Column | str) -> Column:
     return wal.field_value(f"{image}_names", f"{image}_values", name)
 
 
-def typed_field(image: str, name: str, data_type: DataType) -> Column:
-    """A column of an image that :func:`with_fields` has split; null if it is unreadable."""
-    return let(field_text(image, name), partial(parse_as, data_type=data_type))
+def with_typed_columns(
+    events: DataFrame, types: Mapping[str, DataType], text: Callable[[str], Column]
+) -> DataFrame:
+    """Add each column's ``text`` as ``<column>_text``, and its typed value; null if unreadable."""
+    typed = {name: parse_as(f"{name}_text", data_type) for name, data_type in types.items()}
+    return events.withColumns({f"{name}_text": text(name) for name in types}).withColumns(typed)
 
 
 def check_changes(
@@ -98,35 +99,24 @@ def check_changes(
     return CheckedEvents(valid, rejected, judged.metrics["own"], rejected_count)
 
 
-def _required_times(entity: Entity) -> list[str]:
-    types = logged_types([entity])
-    return [name for name in entity.required if isinstance(types[name], (DateType, TimestampType))]
-
-
 def _change_rules(entity: Entity) -> Iterator[Rule]:
     """What a change to the table must meet, the more basic conditions first."""
     yield from _LINE_RULES
     for name in entity.required:
         holds = f"array_contains(image_names, '{name}')"
         yield Rule(name, holds, ErrorType.SCHEMA_MISMATCH, f"{name} is absent")
-    for name in _required_times(entity):
-        holds = f"{name} IS NOT NULL OR {name}_text IS NULL"
-        yield Rule(name, holds, ErrorType.INVALID_DATE, f"{name} is unreadable")
+    for name, data_type in logged_types([entity.required_only()]).items():
+        if isinstance(data_type, (DateType, TimestampType)):
+            holds = f"{name} IS NOT NULL OR {name}_text IS NULL"
+            yield Rule(name, holds, ErrorType.INVALID_DATE, f"{name} is unreadable")
     yield from map(Rule.required, entity.required)
     yield from entity.rules
 
 
 def _by_table(values: Mapping[Entity, Column]) -> Column:
-    """The value given for the event's table; null for other tables.
-
-    Outside a lambda, the rules of all tables would become one method too large for the JVM to
-    optimise.
-    """
-
-    def choose(table: Column) -> Column:
-        return F.coalesce(*(F.when(table == each.name, value) for each, value in values.items()))
-
-    return let(F.col("source_table"), choose)
+    """The value given for the event's table; null for other tables."""
+    table = F.col("source_table")
+    return F.coalesce(*(F.when(table == entity.name, value) for entity, value in values.items()))
 
 
 def _judged(events: DataFrame, entities: Sequence[Entity], parents: Sequence[Entity]) -> DataFrame:
@@ -135,24 +125,22 @@ def _judged(events: DataFrame, entities: Sequence[Entity], parents: Sequence[Ent
     Of a table that is only a parent, just the key is read.
     """
 
-    def column(name: str, data_type: DataType) -> Column:
+    def text(name: str) -> Column:
         tables = [entity.name for entity in entities if name in entity.logged_columns]
         tables += [parent.name for parent in parents if name == parent.key]
-        return F.when(F.col("source_table").isin(tables), typed_field("image", name, data_type))
+        return F.when(F.col("source_table").isin(tables), field_text("image", name))
 
-    typed = {name: column(name, data_type) for name, data_type in logged_types(entities).items()}
-    times = (name for entity in entities for name in _required_times(entity))
-    texts = {f"{name}_text": field_text("image", name) for name in times}
     verdict = {
         "row_key": _by_table({entity: F.col(entity.key) for entity in (*entities, *parents)}),
         "failure": _by_table({entity: first_failure(_change_rules(entity)) for entity in entities}),
     }
+    types = logged_types(entities)
     relevant = of_tables(events, [*entities, *parents])
+    fields = with_fields(relevant, "image", wal.new_image("raw_change"))
     return (
-        with_fields(relevant, "image", wal.new_image("raw_change"))
-        .withColumns(typed | texts)
+        with_typed_columns(fields, types, text)
         .withColumns(verdict)
-        .select(*events.columns, *typed, "row_key", "failure.error_type", "failure.error_message")
+        .select(*events.columns, *types, "row_key", "failure.error_type", "failure.error_message")
     )
 
 

@@ -142,7 +142,11 @@ class Silver:
         return rows if keys is None else among(rows, keys)
 
     def _seed(self, entity: Entity) -> None:
-        self._table(entity).overwrite(self.read(entity))
+        """Copy the snapshot. Its rows have no event, so those columns are only declared."""
+        table, rows = self._table(entity), self.read(entity)
+        table.overwrite(rows.drop(*_EVENT_COLUMNS))
+        for name in _EVENT_COLUMNS:
+            table.add_column(name, rows.schema[name].dataType)
 
     def _merge(self, entity: Entity, checked: CheckedEvents) -> Written:
         load = self.last_load + 1

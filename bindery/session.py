@@ -28,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never optimises a larger method, which parsing all tables' changes at once would be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Together these let a stream reuse its compiled code from one micro-batch and run to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

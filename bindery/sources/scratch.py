@@ -20,8 +20,8 @@ from bindery.session import in_parallel
 from bindery.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Dictionaries take long to build, and make a table look smaller than it would be if broadcast.
-_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+_DICTIONARY_OPTION = "parquet.enable.dictionary"
+_RARELY_REPEATED_TYPES = ("bigint", "timestamp")
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = threading.Lock()
@@ -92,19 +92,28 @@ def write_parquet(
     path: str,
     metrics: Mapping[str, Column],
     partition_by: str | None = None,
-    options: Mapping[str, str] | None = None,
+    dictionaries: bool = True,
 ) -> Written:
-    """Write a new Parquet folder, computing the row count and ``metrics`` in the same pass."""
+    """Write a new Parquet folder, computing the row count and ``metrics`` in the same pass.
+
+    Ids and times never get a dictionary, which would take a third of the time and save little.
+    """
+    plain = (name for name, kind in rows.dtypes if kind in _RARELY_REPEATED_TYPES)
+    options = {_DICTIONARY_OPTION: dictionaries}
+    options |= {f"{_DICTIONARY_OPTION}#{name}": False for name in plain}
     observation = Observation()
     aggregates = {"count": F.count(F.lit(1)), **metrics}
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    observed.write.options(**options or {}).parquet(path, partitionBy=partition_by)
+    observed.write.options(**options).parquet(path, partitionBy=partition_by)
     return Written(rows.sparkSession, path, rows.schema, observation.get)
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Written:
-    """Compute ``rows`` once into a scratch table, measuring ``metrics`` in the same pass."""
-    return write_parquet(rows, scratch_path(rows.sparkSession), metrics, options=_SCRATCH_OPTIONS)
+    """Compute ``rows`` once into a scratch table, measuring ``metrics`` in the same pass.
+
+    It has no dictionaries, which would make it look smaller than it is once broadcast.
+    """
+    return write_parquet(rows, scratch_path(rows.sparkSession), metrics, dictionaries=False)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
