@@ -266,11 +266,7 @@ class OrderedRows:
         self, group: Sequence[str], order_by: Sequence[str], functions: dict[str, OrderedFunction]
     ) -> DataFrame:
         """One struct per slice of each divided group, with what the slice takes over."""
-        divided = self.sliced
-        if group:
-            cuts = self.slicing.cut_points(divided.sparkSession)
-            cut_groups = F.broadcast(cuts.select(F.struct(*group).alias("_cut")))
-            divided = divided.join(cut_groups, same_values(group, "_cut"), "left_semi")
+        divided = self.slicing.divided(self.sliced, group)
         place = F.struct(*order_by)
         summaries = divided.groupBy(*group, _SLICE).agg(
             *(each.summary(place).alias(name) for name, each in functions.items())

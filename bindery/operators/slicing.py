@@ -67,9 +67,18 @@ class Slicing:
             rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
         return rows
 
-    def cut_points(self, spark: SparkSession) -> DataFrame:
-        """The cut points as rows."""
-        return spark.range(0, 1, numPartitions=1).select(F.inline(self.cuts))
+    def divided(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The rows of the groups, by leading columns, in which a cut falls.
+
+        They are picked by a hash of the group, since Spark applies such a filter in the scan,
+        whereas a join would come after everything else that is computed for the rows.
+        """
+        if not group:
+            return rows
+        digest = f"xxhash64({', '.join(f'`{name}`' for name in group)})"
+        cuts = rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(self.cuts))
+        wanted = sorted({value for (value,) in cuts.selectExpr(digest).collect()})
+        return rows.where(f"{digest} IN ({', '.join(map(str, wanted))})")
 
 
 def point_text(columns: Sequence[str]) -> Column:
