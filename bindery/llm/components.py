@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.sources.scratch import materialize, stage
@@ -26,13 +26,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = steps.pop() if steps else remaining.rows.toDF("node", "label")
     for leaders in reversed(steps):
         later = labels.toDF("label", "final")
-        labels = leaders.join(later, "label", "left").selectExpr("node", "coalesce(final, label) AS label")
+        labels = leaders.join(later, "label", "left")
+        labels = labels.selectExpr("node", "coalesce(final, label) AS label")
     return labels
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    offer = F.least(ranked("a"), ranked("b")).alias("offer")
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), offer)
     return offers.groupBy("node").agg(F.min_by("offer.node", "offer.rank").alias("label"))
 
 

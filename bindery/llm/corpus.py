@@ -29,7 +29,7 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def document_key(*more: str) -> Column:
-    """``doc_id`` with a hash of the text and ``more``: a key that survives null and repeated ids."""
+    """``doc_id`` with a hash of the text and ``more``: a key despite null and repeated ids."""
     return F.struct("doc_id", F.xxhash64("text", *more).alias("digest")).alias("document")
 
 

@@ -53,7 +53,9 @@ class BenchmarkIndex:
     partitions: tuple[SizePartition, ...]
 
     @classmethod
-    def of(cls, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> BenchmarkIndex:
+    def of(
+        cls, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    ) -> BenchmarkIndex:
         """Index ``item_id`` and ``text`` for a containment of ``threshold`` or more."""
         if not 0 < threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
@@ -93,10 +95,11 @@ class BenchmarkIndex:
         return self._leaks(docs).select("document.doc_id", "item_id", "containment")
 
     def flag(self, docs: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, whether it is ``contaminated``, by how many items, and how far."""
+        """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, and how far."""
         found = self._leaks(docs).groupBy("document")
         found = stage(found.agg(F.count("*").alias("n_items"), F.max("containment").alias("best")))
-        return docs.select(document_key()).join(broadcast_if_small(found), "document", "left").select(
+        rows = docs.select(document_key()).join(broadcast_if_small(found), "document", "left")
+        return rows.select(
             "document.doc_id",
             F.isnotnull("n_items").alias("contaminated"),
             F.zeroifnull("n_items").alias("n_items"),
@@ -109,10 +112,11 @@ class BenchmarkIndex:
         return boxed(docs, document_key()).join(found, "document", "left_anti").select("row.*")
 
     def candidates(self, docs: DataFrame) -> DataFrame:
-        """The pairs of ``document`` and ``item`` whose sketches agree as a contained item's must."""
+        """Each ``document`` and ``item`` whose sketches agree as a contained item's must."""
 
         def sketch(hashes: Column) -> Column:
-            fitting = (F.when(F.size(hashes) >= each.min_shared, each.max_hash) for each in self.partitions)
+            size = F.size(hashes)
+            fitting = (F.when(size >= each.min_shared, each.max_hash) for each in self.partitions)
             ceiling = F.array_max(F.array(*fitting).cast("array<bigint>"))
             return let(ceiling, lambda top: F.filter(hashes, lambda value: value <= top))
 
@@ -132,24 +136,31 @@ class BenchmarkIndex:
         """Verify the candidates. A text is shingled once, however many items it may contain."""
         pairs = stage(self.candidates(docs))
         items = broadcast_if_small(self.items, self.items.metrics["shingles"])
-        suspects = docs.select(document_key(), "text").join(broadcast_if_small(pairs), "document", "left_semi")
         shared = (
-            suspects.select("document", F.explode(_shingles(self.shingle_words, _spelled)).alias("shingle"))
+            docs.select(document_key(), "text")
+            .join(broadcast_if_small(pairs), "document", "left_semi")
+            .select("document", F.explode(_shingles(self.shingle_words, _spelled)).alias("shingle"))
             .join(items.select("item", F.posexplode("shingles").alias("nth", "shingle")), "shingle")
             .groupBy("document", "item")
             .agg(F.size(F.collect_set("nth")).alias("shared"))
         )
-        verified = pairs.rows.join(shared, ["document", "item"]).join(items, "item")
-        return verified.where("shared >= min_shared").selectExpr("document", "item_id", "shared / size AS containment")
+        return (
+            pairs.rows.join(shared, ["document", "item"])
+            .join(items, "item")
+            .where("shared >= min_shared")
+            .selectExpr("document", "item_id", "shared / size AS containment")
+        )
 
 
 def _shingles(width: int, combine: Callable[..., Column]) -> Column:
     """``combine`` applied to the words of each shingle of ``text``."""
 
     def of_words(words: Column) -> Column:
+        def shingle(start: Column) -> Column:
+            return combine(*(F.get(words, start + place) for place in range(width)))
+
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-        each = F.transform(starts, lambda at: combine(*(F.get(words, at + n) for n in range(width))))
-        return F.when(F.size(words) > 0, each).otherwise(F.array())
+        return F.when(F.size(words) > 0, F.transform(starts, shingle)).otherwise(F.array())
 
     return let(matches(F.lower("text"), _LETTERS_AND_DIGITS), of_words)
 

@@ -47,7 +47,7 @@ def close_links(
     blocks = materialize(_sorted_blocks(fingerprints, count, limit, block_size))
     pairs = _close_block_pairs(blocks.drop("members"), -(-count // block_size), limit)
     for side in ("a", "b"):
-        members = blocks.select("tree", F.col("node").alias(side), F.col("members").alias(f"in_{side}"))
+        members = blocks.selectExpr("tree", f"node AS {side}", f"members AS in_{side}")
         pairs = pairs.join(members, ["tree", side])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +93,8 @@ def _sorted_blocks(fingerprints: DataFrame, count: int, limit: _Limit, size: int
     codes = fingerprints.withColumn("tree", F.explode(F.lit(list(range(trees))))).select(
         "tree", _rotated("fingerprint", f"tree * {limit.part_bits}").alias("pattern")
     )
-    ordered = OrderedRows.of(with_gray_rank(codes, "pattern"), ["tree"], ["gray_rank"], trees * count)
+    ranked = with_gray_rank(codes, "pattern")
+    ordered = OrderedRows.of(ranked, ["tree"], ["gray_rank"], trees * count)
     leaves = ordered.compute(place=RowNumber()).rows.selectExpr(
         "tree", "place - 1 AS node", "-1L AS mask", "pattern"
     )
@@ -123,9 +124,12 @@ def _close_block_pairs(nodes: DataFrame, width: int, limit: _Limit) -> DataFrame
         )
         pairs = pairs.join(children, ["tree", side])
     differing = F.expr("(below_a.pattern ^ below_b.pattern) & below_a.mask & below_b.mask")
-    close = (F.bit_count(differing) <= limit.max_distance) & (differing.bitwiseAND(limit.leading_mask) == 0)
-    pairs = pairs.where(close).selectExpr("tree", "below_a.node AS a", "below_b.node AS b")
-    return pairs.where("a <= b")
+    return (
+        pairs.where(F.bit_count(differing) <= limit.max_distance)
+        .where(differing.bitwiseAND(limit.leading_mask) == 0)
+        .selectExpr("tree", "below_a.node AS a", "below_b.node AS b")
+        .where("a <= b")
+    )
 
 
 def _lower_levels(block: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:

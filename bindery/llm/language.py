@@ -11,6 +11,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,8 @@ class LanguageSettings:
 
     ``sample_rows`` bounds the distinct texts used per language; every fourth is kept back for
     calibration. If all models together have more than ``max_grams`` n-grams, the rarest give their
-    probability to the lower orders, which bounds what tasks hold. The rejection limit is set so that
-    ``false_rejection`` of the calibration texts exceed it, but to ``min_margin`` bits at least.
+    probability to the lower orders, which bounds what tasks hold. The rejection limit is that which
+    ``false_rejection`` of the calibration texts exceed, but ``min_margin`` bits at least.
     """
 
     order: int = 4
@@ -112,7 +113,7 @@ class LanguageIdentifier:
         return cls(settings.order, models)._calibrated(sample, settings)
 
     def predict(self, text: ColumnLike) -> Column:
-        """A struct of ``lang_pred``, ``score``, ``rejected``, ``bits`` per character and ``length``.
+        """``lang_pred``, ``score``, ``rejected``, ``bits`` per character and ``length``, together.
 
         The score, from 0 to 1, weighs the language against the others and against rejection. Ties
         go to the first language in code point order. A null text or one without a letter, and any
@@ -130,7 +131,8 @@ class LanguageIdentifier:
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the fields of :meth:`predict`, for each row of ``docs``."""
-        return docs.select("doc_id", self.predict("text").alias("found")).select("doc_id", "found.*")
+        predicted = docs.select("doc_id", self.predict("text").alias("found"))
+        return predicted.select("doc_id", "found.*")
 
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The rows, unaltered, whose text is in one of the learned languages."""
@@ -142,19 +144,20 @@ class LanguageIdentifier:
         found = self.predict("text").alias("found")
         kept_back = (F.col("place") % _CALIBRATE_EVERY == 0).alias("kept_back")
         scored = sample.where(kept_back | (F.col("place") == 1)).select("lang", kept_back, found)
-        scored = scored.select("lang", "kept_back", "found.bits", "found.length").toArrow().to_pandas()
-        scored = scored[scored.kept_back == scored.groupby("lang").kept_back.transform("max")].dropna()
+        scored = scored.select("lang", "kept_back", "found.bits", "found.length").toArrow()
+        scored = scored.to_pandas().dropna()
+        scored = scored[scored.kept_back == scored.groupby("lang").kept_back.transform("max")]
         if scored.empty:
             return self
+
         typical = scored.groupby("lang").bits.median()
         excess = _excess(scored.bits, scored.lang.map(typical), scored.length)
-        return replace(
-            self,
-            models=tuple(
-                replace(model, typical_bits=typical.get(model.lang, typical.max())) for model in self.models
-            ),
-            max_excess=max(settings.min_margin, excess.quantile(1 - settings.false_rejection)),
+        limit = max(settings.min_margin, excess.quantile(1 - settings.false_rejection))
+        models = (
+            replace(model, typical_bits=typical.get(model.lang, typical.max()))
+            for model in self.models
         )
+        return replace(self, models=tuple(models), max_excess=limit)
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
@@ -164,9 +167,7 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
     """
     labelled = docs.select("lang", "text").where(F.isnotnull("lang"))
     chance = dict(labelled.groupBy("lang").agg(2 * size / F.count("*")).collect())
-    by_language = F.map_from_arrays(
-        F.lit(list(chance)).cast("array<string>"), F.lit(list(chance.values())).cast("array<double>")
-    )
+    by_language = F.create_map(*map(F.lit, chain(*chance.items()))).cast("map<string, double>")
     lot = F.xxhash64("text") / 2.0**64 + 0.5
     drawn = labelled.where(lot <= by_language[F.col("lang")]).where(F.col("text").rlike(r"\p{L}"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "text"))
@@ -182,10 +183,11 @@ def _train(sample: DataFrame, settings: LanguageSettings) -> tuple[CharacterMode
     def model(lang: str) -> CharacterModel:
         own = table.filter(pc.field("lang") == lang)
         given = own.group_by("context", use_threads=False).aggregate([("share", "sum")])
+        leftovers = 1 - given["share_sum"].to_numpy()
         return CharacterModel(
             lang,
             _SortedHashes.of(own["gram"].to_pylist(), own["share"].to_numpy(), order),
-            _SortedHashes.of(given["context"].to_pylist(), 1 - given["share_sum"].to_numpy(), order),
+            _SortedHashes.of(given["context"].to_pylist(), leftovers, order),
         )
 
     return tuple(map(model, sorted(table["lang"].unique().to_pylist())))

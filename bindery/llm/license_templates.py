@@ -49,6 +49,13 @@ _COMMONS_ELEMENTS = {
     "sa": "SA|ShareAlike|Share Alike",
 }
 
+
+def _commons(elements: str) -> str:
+    return " ".join(
+        f"<<var;name={each};match={_COMMONS_ELEMENTS[each]}>>" for each in elements.split("-")
+    )
+
+
 # The names by which a notice refers to each license, by its SPDX identifier in lower case.
 _NAMES = {
     "agpl-3.0": f"GNU Affero General Public {_LICENSE} {_version(3)}",
@@ -61,9 +68,7 @@ _NAMES = {
     "mit": f"MIT {_LICENSE}",
     "mpl-2.0": f"Mozilla Public {_LICENSE} {_version(2)}",
 } | {
-    f"cc-{elements}-{major}.0": " ".join(
-        [*(f"<<var;name={each};match={_COMMONS_ELEMENTS[each]}>>" for each in elements.split("-")), _version(major)]
-    )
+    f"cc-{elements}-{major}.0": f"{_commons(elements)} {_version(major)}"
     for elements in ("by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa")
     for major in (3, 4)
 }

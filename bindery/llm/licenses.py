@@ -33,11 +33,13 @@ def scan_licenses(docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLA
     meanings = [(template.label, template.evidence) for template in templates]
     result_type = to_arrow_type(DataType.fromDDL(_MATCHES))
 
+    def licenses_in(words: pa.ListScalar) -> list[tuple]:
+        found = automaton.find(words.as_py() or [])
+        return [(*meanings[template], start, end) for start, template, end in found]
+
     @F.arrow_udf(_MATCHES)
     def find(texts: pa.Array) -> pa.Array:
-        found = (automaton.find(words.values.to_pylist() if words.is_valid else []) for words in texts)
-        rows = [[(*meanings[number], start, end) for start, number, end in each] for each in found]
-        return pa.array(rows, result_type)
+        return pa.array(map(licenses_in, texts), result_type)
 
     split = docs.select("doc_id", matches(ascii_lower("text"), LICENSE_WORD).alias("words"))
     anchors = F.lit(sorted(automaton.anchors)).cast("array<string>")

@@ -32,7 +32,7 @@ _SHUFFLE_STEPS = 24
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``total_share`` of the corpus's words, and no source over ``max_epochs`` times."""
+    """A mix has ``total_share`` of the corpus's words, and no source over ``max_epochs`` times."""
 
     total_share: float = 1.0
     max_epochs: int = 1
@@ -55,11 +55,11 @@ class Mix:
     def plan(cls, docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
         """Plan the mix of ``text`` by ``source``. The same rows and seed give the same mix.
 
-        ``weights`` are given by source, where a missing one weighs 0, or as a sequence that is dealt
-        to the sources in code point order, repeating. The null source is one like any other, and
-        comes last. A target stops at ``max_epochs`` times its source, and the excess is shared
+        ``weights`` are given by source, where a missing one weighs 0, or as a sequence that is
+        dealt to the sources in code point order, repeating. The null source is one like any other,
+        and comes last. A target stops at ``max_epochs`` times its source, and the excess is shared
         by weight among the rest. Null and empty texts have no words, so nothing of them is taken.
-        Repeated rows count as separate documents.
+        Repeated rows count as separate documents, and a table without rows gives an empty mix.
         """
         size = count_matches("text").alias("size")
         sized = stage(docs.select(document_key("source"), "source", size))
@@ -74,10 +74,9 @@ class Mix:
         A source's last slot is cut short, so its taken words are its target, rounded.
         """
         taken = self._pieces().groupBy("row").agg(F.sum("n_words").alias("taken"))
-        rows = self.placed.join(taken, "row", "left").join(broadcast_if_small(self.targets), "stream")
-        return rows.select(
-            "document.doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
-        )
+        rows = self.placed.join(taken, "row", "left").fillna({"taken": 0})
+        rows = rows.join(broadcast_if_small(self.targets), "stream")
+        return rows.select("document.doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
         """The mix itself: ``shard``, ``slot``, ``source``, and the block's ``words``.
@@ -91,22 +90,23 @@ class Mix:
             lambda words: F.transform("pieces", lambda p: p.withField("words", _part(words, p))),
         )
         parts = self._rows().join(wanted, "document").select("row.source", F.inline(filled))
-        in_order = F.sort_array(F.collect_list(F.struct("offset", "words")))
-        return parts.groupBy("shard", "slot", "source").agg(F.flatten(in_order["words"]).alias("words"))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "words")))["words"]
+        return parts.groupBy("shard", "slot", "source").agg(F.flatten(in_order).alias("words"))
 
     def documents(self) -> DataFrame:
         """The mix as rows of ``docs``: a row once for each epoch that takes words of it.
 
         Where an epoch takes only some of a document's blocks, ``text`` is cut to those words.
         """
+
+        def cut(words: Column) -> Column:
+            return F.array_join(F.flatten(F.transform("spans", lambda s: _part(words, s))), "")
+
         spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
         uses = self._pieces().groupBy("row", "epoch", "document", "size")
         uses = uses.agg(spans, (F.sum("n_words") == F.col("size")).alias("whole")).drop("row")
-        cut = let(
-            matches("row.text", f"{WORD}[{BLANKS}]*"),
-            lambda words: F.array_join(F.flatten(F.transform("spans", lambda s: _part(words, s))), ""),
-        )
-        text = F.when(F.col("whole"), F.col("row.text")).otherwise(cut)
+        spaced_words = matches("row.text", f"{WORD}[{BLANKS}]*")
+        text = F.when(F.col("whole"), F.col("row.text")).otherwise(let(spaced_words, cut))
         rows = self._rows().join(uses, "document")
         return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -114,7 +114,7 @@ class Mix:
         return one_per_document(boxed(self.docs, document_key("source")))
 
     def _pieces(self) -> DataFrame:
-        """The part of each document that each slot holds. A block has one slot per epoch at most."""
+        """The part of each document that each slot holds. A block has up to one slot per epoch."""
         length = self.settings.block_words
         touched = f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length})) AS block"
         first = f"greatest(start, block * {length})"
@@ -147,6 +147,11 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.lit(list(range(_SHUFFLE_STEPS))), index.cast("bigint"), step)
 
 
+def _stream() -> Column:
+    """A source as a short join key that is never null."""
+    return F.xxhash64("source").alias("stream")
+
+
 def _part(words: Column, piece: Column) -> Column:
     return F.slice(words, piece["first_word"].cast("int") + 1, piece["n_words"].cast("int"))
 
@@ -158,7 +163,8 @@ def _weighted(sources: Written, weights: Weights) -> DataFrame:
         rows = sources.rows.join(given, F.equal_null("source", "named"), "left")
         return materialize(rows.drop("named").fillna({"weight": 0.0}))
     rows = sources.rows.withColumn("unnamed", F.isnull("source"))
-    rows = OrderedRows.of(rows, [], ["unnamed", "source"], sources.count).compute(place=RowNumber()).rows
+    by_name = OrderedRows.of(rows, [], ["unnamed", "source"], sources.count)
+    rows = by_name.compute(place=RowNumber()).rows
     turn = ((F.col("place") - 1) % len(weights)).cast("int")
     weight = F.get(F.lit([float(weight) for weight in weights]), turn)
     return materialize(rows.select("source", "source_size", weight.alias("weight")))
@@ -185,7 +191,7 @@ def _targets(sources: DataFrame, settings: MixSettings) -> Written:
 
     slots = f"quota DIV source_size * ({blocks('source_size')}) + {blocks('quota % source_size')}"
     rows = (
-        sources.withColumns({"stream": F.xxhash64("source"), "target": F.least(most, weight * per_weight)})
+        sources.select("*", _stream(), F.least(most, weight * per_weight).alias("target"))
         .withColumn("quota", F.round("target").cast("bigint"))
         .withColumn("n_blocks", F.expr(blocks("source_size")))
         .withColumn("n_slots", F.expr(f"if(quota > 0, {slots}, 0)"))
@@ -195,11 +201,12 @@ def _targets(sources: DataFrame, settings: MixSettings) -> Written:
 
 def _end_to_end(sized: Written, seed: int) -> DataFrame:
     """Where each row's words ``start`` in its source. A large source is summed slice by slice."""
-    rows = sized.rows.select(
-        "document", "size", F.xxhash64("source").alias("stream"), F.xxhash64(F.lit(seed), "document").alias("lot")
+    lot = F.xxhash64(F.lit(seed), "document").alias("lot")
+    rows = sized.rows.select("document", "size", _stream(), lot)
+    rows = OrderedRows.of(rows, ["stream"], ["lot"], sized.count).compute(end=RunningSum("size"))
+    return rows.rows.selectExpr(
+        "monotonically_increasing_id() AS row", "document", "size", "stream", "end - size AS start"
     )
-    rows = OrderedRows.of(rows, ["stream"], ["lot"], sized.count).compute(end=RunningSum("size")).rows
-    return rows.selectExpr("monotonically_increasing_id() AS row", "document", "size", "stream", "end - size AS start")
 
 
 def _shard_draws(targets: Written, settings: MixSettings) -> DataFrame:
@@ -259,7 +266,7 @@ def multinomial_within(random: np.random.Generator, size: int, left: np.ndarray)
 
 
 def _slots(draws: DataFrame, targets: Written, settings: MixSettings) -> DataFrame:
-    """Each slot's block, and how many of its words are ``filled``. A short block ends each epoch."""
+    """Each slot's block, and how many words are ``filled``. The short block ends each epoch."""
     length, seed = settings.block_words, F.lit(settings.seed)
     numbered = (
         draws.join(broadcast_if_small(targets), "stream")
@@ -269,9 +276,10 @@ def _slots(draws: DataFrame, targets: Written, settings: MixSettings) -> DataFra
     )
     turn, full_blocks = F.col("turn"), F.expr(f"source_size DIV {length}")
     shuffled = permuted(turn, full_blocks, F.xxhash64(seed, "stream", "epoch"))
+    slot = permuted(F.expr("before + nth"), F.col("shard_size"), F.xxhash64(seed, "shard"))
     return numbered.select(
         "shard",
-        permuted(F.expr("before + nth"), F.col("shard_size"), F.xxhash64(seed, "shard")).alias("slot"),
+        slot.alias("slot"),
         "stream",
         "epoch",
         F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),

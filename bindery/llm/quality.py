@@ -86,7 +86,8 @@ class VoteModel:
         possible = np.array([[True, True, bool(rule.in_favour)] for rule in rules])
         if possible.sum(axis=1).prod(dtype=float) > _MAX_VOTE_PATTERNS:
             raise ValueError("these rules can vote in too many patterns")
-        patterns = sorted(measures.groupBy(F.array(*(rule.vote for rule in rules))).count().collect())
+        by_pattern = measures.groupBy(F.array(*(rule.vote for rule in rules)))
+        patterns = sorted(by_pattern.count().collect())
         votes = np.array([pattern for pattern, _ in patterns], int).reshape(-1, len(rules))
         counts = np.array([count for _, count in patterns], float)
 
@@ -126,7 +127,8 @@ class VoteModel:
     @property
     def posterior(self) -> Column:
         """The probability that a row of :func:`text_measures` is good."""
-        weighed = (F.get(F.lit(each), rule.vote) for rule, each in zip(self.rules, self.evidence.tolist()))
+        by_rule = zip(self.rules, self.evidence.tolist())
+        weighed = (F.get(F.lit(evidence), rule.vote) for rule, evidence in by_rule)
         return 1 / (1 + F.exp(-sum(weighed, F.lit(self.prior_log_odds))))
 
 
@@ -200,15 +202,17 @@ def _repeated_words(words: Column) -> Column:
     def spelled(at: Column) -> Column:
         return F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string"))
 
-    def covered(window: Column) -> Column:
-        return let(F.substring_index(window, " ", -1).cast("int"), lambda at: F.sequence(at, at + 2))
-
     def count(windows: Column) -> Column:
-        def same_as_next(n: Column) -> Column:
-            return F.substring_index(windows[n], " ", 3) == F.substring_index(windows[n + 1], " ", 3)
+        def wording(nth: Column) -> Column:
+            return F.substring_index(windows[nth], " ", 3)
+
+        def covered(nth: Column) -> Column:
+            start = F.substring_index(windows[nth], " ", -1).cast("int")
+            return let(start, lambda at: F.sequence(at, at + 2))
 
-        repeats = F.filter(F.sequence(F.lit(0), F.size(windows) - 2), same_as_next)
-        places = F.transform(repeats, lambda n: F.concat(covered(windows[n]), covered(windows[n + 1])))
+        all_but_last = F.sequence(F.lit(0), F.size(windows) - 2)
+        repeats = F.filter(all_but_last, lambda nth: wording(nth) == wording(nth + 1))
+        places = F.transform(repeats, lambda nth: F.concat(covered(nth), covered(nth + 1)))
         return F.size(F.array_distinct(F.flatten(places)))
 
     return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), spelled)), count)

@@ -85,7 +85,7 @@ def _first_of_each_group(fingerprints: DataFrame, max_distance: int) -> DataFram
     linked = materialize(distinct.rows.join(labels, "fingerprint"))
     best = materialize(linked.groupBy("label").agg(F.min("own").alias("best")))
     rows = distinct.rows.join(linked.drop("own").join(best, "label"), "fingerprint", "left")
-    first = F.coalesce("best", "own")
+    first = "coalesce(best, own)"
     return materialize(
-        rows.select("fingerprint", first["document"].alias("first"), (first == F.col("own")).alias("is_own"))
+        rows.selectExpr("fingerprint", f"{first}.document AS first", f"{first} = own AS is_own")
     )

@@ -82,6 +82,10 @@ class _Level:
     listed: np.ndarray
     unlisted: np.ndarray
 
+    @classmethod
+    def of_natural_logs(cls, listed: np.ndarray, unlisted: np.ndarray) -> _Level:
+        return cls(*(np.append(logs / math.log(10), 0) for logs in (listed, unlisted)))
+
 
 @dataclass(frozen=True)
 class SuffixTree:
@@ -120,11 +124,12 @@ class SuffixTree:
         """
         walked = _walk_texts(docs, self.sequences, self.levels)
         walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
+        rare_logs = _exact_sum(F.log10(F.col("count") + 1)).alias("rare_logs")
         rare = (
             walked.select("row", F.explode("rare_words").alias("key"))
             .join(self.vocabulary, "key")
             .groupBy("row")
-            .agg(F.count("*").alias("rare_known"), _exact_sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+            .agg(F.count("*").alias("rare_known"), rare_logs)
         )
         total = math.log10(self.train_tokens + self.distinct_tokens + 1)
         base = F.col("frequent_logs") + F.zeroifnull("rare_logs") - F.col("n_tokens") * total
@@ -146,7 +151,7 @@ def _exact_sum(logs: Column) -> Column:
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens of the texts, and each text's bounds among them."""
     hashes = [
-        np.fromiter(map(xxh64_intdigest, [*words, _END], repeat(HASH_SEED)), np.uint64, len(words) + 1)
+        np.fromiter(map(xxh64_intdigest, [*words, _END], repeat(HASH_SEED)), np.uint64)
         for words in lowered_words(texts)
     ]
     return np.concatenate(hashes).view(np.int64), offsets_of([len(each) for each in hashes])
@@ -219,7 +224,7 @@ def _retained_levels(
     for length in reversed(range(1, len(levels))):
         retained[length - 1][suffixes[length - 1][retained[length]]] = True
     return tuple(
-        _Level(*(np.append(logs / math.log(10), 0) for logs in (listed * kept[context], unlisted * kept)))
+        _Level.of_natural_logs(listed * kept[context], unlisted * kept)
         for (context, listed, unlisted), kept in zip(levels, retained)
     )
 

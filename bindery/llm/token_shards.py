@@ -113,7 +113,8 @@ class TokenShards:
         """Every document: its first position, and its ids as little-endian 32-bit integers."""
 
         def read(shard: _Shard) -> Iterator[dict]:
-            buffers = [None, *map(pa.py_buffer, (4 * shard.bounds, shard.matrix.tokens().astype("<u4")))]
+            tokens = shard.matrix.tokens().astype("<u4")
+            buffers = [None, pa.py_buffer(tokens.itemsize * shard.bounds), pa.py_buffer(tokens)]
             ids = pa.Array.from_buffers(pa.large_binary(), len(shard.doc_ids), buffers)
             yield {
                 "doc_id": shard.doc_ids,
@@ -122,7 +123,8 @@ class TokenShards:
                 "ids": ids.cast(pa.binary()),
             }
 
-        return _each_shard(self._shards(), read, "doc_id long, start long, n_tokens long, ids binary")
+        schema = "doc_id long, start long, n_tokens long, ids binary"
+        return _each_shard(self._shards(), read, schema)
 
     def count(self, tokens: Sequence[int]) -> DataFrame:
         """How often each of ``tokens`` occurs in each document that has it, found by rank."""
@@ -160,13 +162,13 @@ class TokenShards:
             wanted = shard.record["wanted"].values.to_numpy()
             yield {"position": wanted, "token": shard.matrix.access(wanted - shard.start)}
 
-        last = "start + n_tokens - 1"
-        stretches = f"sequence(start DIV {_POSITIONS_PER_STRETCH}, ({last}) DIV {_POSITIONS_PER_STRETCH})"
+        last, width = "start + n_tokens - 1", _POSITIONS_PER_STRETCH
+        stretches = f"sequence(start DIV {width}, ({last}) DIV {width})"
         covering = self._starts.rows.selectExpr("*", f"explode({stretches}) AS stretch")
         wanted = (
             positions.select(F.col("position").cast("bigint"))
             .distinct()
-            .withColumn("stretch", F.expr(f"position DIV {_POSITIONS_PER_STRETCH}"))
+            .withColumn("stretch", F.expr(f"position DIV {width}"))
             .join(covering, "stretch")
             .where(f"position BETWEEN start AND {last}")
             .groupBy("shard", "start")
@@ -182,7 +184,8 @@ class TokenShards:
     def _starts(self) -> Written:
         """Each shard's first position, from the files' token counts alone."""
         sizes = stage(self._files.select("shard", "n_tokens"))
-        ends = OrderedRows.of(sizes.rows, [], ["shard"], sizes.count).compute(end=RunningSum("n_tokens"))
+        in_order = OrderedRows.of(sizes.rows, [], ["shard"], sizes.count)
+        ends = in_order.compute(end=RunningSum("n_tokens"))
         return stage(ends.rows.selectExpr("shard", "n_tokens", "end - n_tokens AS start"))
 
     def _shards(self) -> DataFrame:

@@ -64,7 +64,7 @@ def filter_urls(
     rules: Sequence[UrlRule] = (),
     settings: TemplateSettings = TemplateSettings(),
 ) -> DataFrame:
-    """For each row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
+    """Each page's ``host``, ``path``, ``rule``, ``verdict``, ``template`` and its ``purity``.
 
     The longest fitting rule decides, the first listed among equals. Without one the page's template
     does. A page is labelled by its rule, or else by ``is_bad``, which is null where nothing is
@@ -72,11 +72,13 @@ def filter_urls(
     empty host and path. Repeated rows each count and get their verdict.
     """
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
-    parsed = pages.select(
-        "page_id", ascii_lower(host).alias("host"), path.alias("path"), as_column(is_bad).alias("is_bad")
+    ruled = materialize(
+        pages.select("page_id", "url", as_column(is_bad).alias("is_bad"))
+        .withColumns({"host": ascii_lower(host), "path": path})
+        .withColumns({"rule": _longest_rule(rules), "shape": _shape("path", settings.max_depth)})
+        .withColumn("is_bad", F.coalesce(F.col("rule.verdict") == BLOCK, "is_bad"))
+        .drop("url")
     )
-    ruled = parsed.withColumns({"rule": _longest_rule(rules), "shape": _shape("path", settings.max_depth)})
-    ruled = materialize(ruled.withColumn("is_bad", F.coalesce(F.col("rule.verdict") == BLOCK, "is_bad")))
 
     learned = F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW)
     templates = broadcast_if_small(stage(path_templates(ruled, settings)))
@@ -102,7 +104,9 @@ def path_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
     Nodes are only ever aggregated and joined, so one host may have any number of paths.
     """
     counted = pages.groupBy("host", "shape").agg(
-        F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
+        F.count("*").alias("pages"),
+        F.count("is_bad").alias("labelled"),
+        F.count_if("is_bad").alias("bad"),
     )
     roots = stage(counted.withColumn("template", F.lit("")), depth=F.max(F.size("shape")))
     shapes = roots.rows
@@ -139,7 +143,8 @@ def _grown(shapes: DataFrame, depth: int, settings: TemplateSettings) -> DataFra
     shapes = shapes.withColumn("segment", F.get("shape", depth))
     branches = shapes.where(segment.isNotNull()).groupBy(*node, "segment")
     branches = materialize(branches.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
-    parents = stage(branches.groupBy(*node).agg(*(F.sum(name).alias(f"all_{name}") for name in _COUNTS)))
+    totals = (F.sum(name).alias(f"all_{name}") for name in _COUNTS)
+    parents = stage(branches.groupBy(*node).agg(*totals))
 
     only_child = F.col("pages") == F.col("all_pages")
     named = stage(
