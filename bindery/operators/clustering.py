@@ -1,105 +1,112 @@
 """k-means for a few standardised features, with the same result however the data is partitioned.
 
-One random start often ends in a poor local optimum, and many starts over all rows are too
-expensive. So Spark first counts the rows on a grid of bounded size, many starts are tried on
-that summary, and the best of them is refined by Lloyd's algorithm over all rows.
+One random start often ends in a poor local optimum. So many k-means++ starts are made side by
+side: each pass over the rows serves all of them, and only their centres are collected.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STARTS = 20
-MAX_PASSES = 30
+MAX_PASSES = 200
 SETTLED_SHARE = 0.01
-# Up to this many rows, every distinct point gets a cell of its own.
-EXACT_ROWS = 2_000
-# Otherwise each feature has at most 2 * GRID_REACH + 1 cells, which widen away from the mean.
-GRID_REACH = 24
-CELLS_PER_DEVIATION = 5
 # Sums of doubles differ in their last digits with the order of addition; these digits do not.
 STABLE_DIGITS = 9
 
+Centres = list[list[float]]
 
-def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
+
+class NotConverged(ArithmeticError):
+    """A fit used up its iterations before it met its error bound."""
+
+
+def nearest_centre(features: Sequence[str], centres: Centres) -> Column:
     """The index of the centre closest to the row; the lowest one on a tie."""
-    distances = ", ".join(
-        " + ".join(f"pow({name} - {float(at)!r}D, 2)" for name, at in zip(features, centre))
-        for centre in centres
-    )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
+    return _nearest(_distances(features, F.lit(centres), len(centres)))
 
 
-def fit_centres(
-    rows: DataFrame, features: Sequence[str], clusters: int, row_count: int | None = None
-) -> np.ndarray:
-    """Cluster centres, one per row in ascending order; fewer if there are fewer distinct points."""
-    row_count = rows.count() if row_count is None else row_count
-    weights, points = _grid_summary(rows, features, exact=row_count <= EXACT_ROWS)
-    if not len(points):
-        return np.zeros((1, len(features)))
-    centres = _best_start(points, weights, clusters)
+def fit_centres(rows: DataFrame, key: str, features: Sequence[str], clusters: int) -> Centres:
+    """Cluster centres in ascending order; fewer if there are fewer distinct points.
 
-    previous = None
+    Each start takes Lloyd's steps until no more than ``SETTLED_SHARE`` of the rows change cluster.
+    The starts are drawn by hashes of ``key``, which must tell the rows apart.
+    """
+    seeds = _seeds(rows, key, features, clusters)
+    moving = {start: (centres, None) for start, centres in seeds.items()}
+    settled = []
     for _ in range(MAX_PASSES):
-        cluster = nearest_centre(features, centres)
-        moved = F.lit(True) if previous is None else cluster != nearest_centre(features, previous)
-        groups = rows.groupBy(cluster).agg(F.count_if(moved), _mean_point(features)).collect()
-        previous, centres = centres, centres.copy()
-        for index, _, mean in groups:
-            centres[index] = mean
-        if sum(moves for _, moves, _ in groups) <= SETTLED_SHARE * row_count:
-            break
-    return np.unique(centres, axis=0)
-
-
-def _mean_point(features: Sequence[str]) -> Column:
-    return F.array(*(F.round(F.avg(name), STABLE_DIGITS) for name in features))
-
-
-def _grid_summary(
-    rows: DataFrame, features: Sequence[str], exact: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row count and mean point of every occupied grid cell."""
-
-    def cell(name: str) -> Column:
-        stretched = F.rint(F.asinh(name) * CELLS_PER_DEVIATION)
-        return F.greatest(F.lit(-GRID_REACH), F.least(F.lit(GRID_REACH), stretched))
-
-    cells = features if exact else map(cell, features)
-    summary = rows.groupBy(*cells).agg(F.count(F.lit(1)), _mean_point(features)).collect()
-    summary.sort(key=lambda row: row[-1])
-    return np.array([row[-2] for row in summary], float), np.array([row[-1] for row in summary])
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on the summary."""
-    random = np.random.default_rng(0)
-
-    def one_run() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < clusters and odds.sum() > 0:
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * _squared_distances(points, centres).min(axis=1)
-        for _ in range(MAX_PASSES):
-            before = centres.copy()
-            nearest = _squared_distances(points, centres).argmin(axis=1)
-            for index in np.unique(nearest):
-                members = nearest == index
-                centres[index] = np.average(points[members], axis=0, weights=weights[members])
-            if np.array_equal(before, centres):
-                break
-        return centres
-
-    def cost(centres: np.ndarray) -> float:
-        return weights @ _squared_distances(points, centres).min(axis=1)
-
-    return min((one_run() for _ in range(STARTS)), key=cost)
+        for start, (cost, moved_share, means) in _step(rows, features, clusters, moving).items():
+            moving[start] = (means, moving[start][0])
+            if moved_share <= SETTLED_SHARE:
+                settled.append((cost, sorted(moving.pop(start)[0])))
+        if not moving:
+            return min(settled)[1] if settled else [[0.0] * len(features)]
+    raise NotConverged(f"k-means did not settle in {MAX_PASSES} passes")
+
+
+def _distances(features: Sequence[str], centres: Column, count: int) -> Column:
+    """The row's squared distances to the first ``count`` centres; null where there is none."""
+
+    def distance(centre: Column) -> Column:
+        gaps = [F.col(name) - centre[place] for place, name in enumerate(features)]
+        return sum(gap * gap for gap in gaps)
+
+    return F.array(*(distance(F.get(centres, index)) for index in range(count)))
+
+
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _with_starts(rows: DataFrame, starts: dict[int, tuple[Centres, Centres | None]]) -> DataFrame:
+    """Each row once for every start, with that start's present and previous centres."""
+    listed = [{"start": n, "centres": now, "previous": old} for n, (now, old) in starts.items()]
+    schema = "array<struct<start int, centres array<array<double>>, previous array<array<double>>>>"
+    return rows.select("*", F.inline(F.from_json(F.lit(json.dumps(listed)), schema)))
+
+
+def _seeds(rows: DataFrame, key: str, features: Sequence[str], clusters: int) -> dict[int, Centres]:
+    """Draw each next centre in proportion to the squared distance from those drawn before.
+
+    The point with the least exponential variate over its weight wins; the variate is a hash.
+    """
+    seeds = {start: [] for start in range(STARTS)}
+    for turn in range(clusters):
+        distance = F.array_min(_distances(features, F.col("centres"), clusters))
+        weight = F.nullif(F.coalesce(distance, F.lit(1.0)), F.lit(0.0))
+        variate = -F.log(F.xxhash64(key, "start", F.lit(turn)) / 2.0**64 + 0.5)
+        each = _with_starts(rows, {start: (centres, None) for start, centres in seeds.items()})
+        drawn = F.min_by(F.array(*features), variate / weight).alias("point")
+        for start, point in each.groupBy("start").agg(drawn).dropna().collect():
+            seeds[start].append(point)
+    return {start: centres for start, centres in seeds.items() if centres}
+
+
+def _step(
+    rows: DataFrame,
+    features: Sequence[str],
+    clusters: int,
+    starts: dict[int, tuple[Centres, Centres | None]],
+) -> dict[int, tuple[float, float, Centres]]:
+    """For each start: its mean squared distance, the share of rows that moved, and the means."""
+    now, before = F.col("centres"), F.col("previous")
+    measured = _with_starts(rows.select(*features), starts).withColumns(
+        {name: _distances(features, F.col(name), clusters) for name in ("centres", "previous")}
+    )
+    groups = measured.groupBy("start", _nearest(now).alias("cluster")).agg(
+        F.count("*").alias("size"),
+        F.count_if(~_nearest(now).eqNullSafe(_nearest(before))).alias("moved"),
+        F.sum(F.array_min(now)).alias("cost"),
+        F.array(*(F.round(F.avg(name), STABLE_DIGITS) for name in features)).alias("mean"),
+    )
+    groups, outcomes = sorted(groups.collect()), {}
+    for start in starts:
+        own = [group for group in groups if group.start == start]
+        size, moved, cost = (sum(each[name] for each in own) for name in ("size", "moved", "cost"))
+        outcomes[start] = (round(cost / size, STABLE_DIGITS), moved / size, [g.mean for g in own])
+    return outcomes

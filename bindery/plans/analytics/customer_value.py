@@ -87,15 +87,15 @@ def with_rfm_scores(measures: DataFrame, levels: int = SCORE_LEVELS) -> DataFram
 
 def with_rfm_cluster(measures: DataFrame, clusters: int = CUSTOMER_GROUPS) -> DataFrame:
     """Group customers by k-means on the standardised logarithms of the three measures."""
-    customers = stage(measures.select("customer_id", *_RFM))
+    customers = stage(measures.select("customer_id", *_RFM)).rows
     logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in _RFM]
-    spreads = measure_spreads(customers.rows, *logarithms)
+    spreads = measure_spreads(customers, *logarithms)
     features = {
         f"{name}_z": spread.standardised(logarithm)
         for name, spread, logarithm in zip(_RFM, spreads, logarithms)
     }
-    points = customers.rows.withColumns(features)
-    centres = fit_centres(points, list(features), clusters, customers.count)
+    points = customers.withColumns(features)
+    centres = fit_centres(points, "customer_id", list(features), clusters)
     return points.withColumn("cluster", nearest_centre(list(features), centres)).drop(*features)
 
 

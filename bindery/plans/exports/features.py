@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.numbers import is_finite
 from bindery.jobs import job
+from bindery.operators.clustering import NotConverged
 from bindery.operators.features import (
     Spread,
     category_places,
@@ -159,6 +160,8 @@ def _regress(training: DataFrame, countries: int) -> tuple[float, list[float]]:
     )
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     model = regression.fit(assembler.transform(training))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise NotConverged(f"the regression did not converge in {_MAX_ITERATIONS} iterations")
     return model.intercept, model.coefficients.toArray().tolist()
 
 

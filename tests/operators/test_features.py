@@ -6,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from bindery.operators import features
-from bindery.operators.clustering import fit_centres, nearest_centre
+from bindery.operators.clustering import NotConverged, fit_centres, nearest_centre
 from tests.comparison import assert_same_rows
 
 
@@ -40,7 +40,7 @@ def scatter(points, labels):
 def test_clusters_of_a_few_points_are_the_best_of_all_possible_ones(spark):
     points = np.random.default_rng(6).normal(size=(8, 2))
     rows = spark.createDataFrame(points.tolist(), "x double, y double")
-    cluster = nearest_centre(["x", "y"], fit_centres(rows, ["x", "y"], 3))
+    cluster = nearest_centre(["x", "y"], fit_centres(rows, "x", ["x", "y"], 3))
     labels = np.array([label for (label,) in rows.select(cluster).collect()])
     best = min(scatter(points, np.array(each)) for each in itertools.product(range(3), repeat=8))
     assert scatter(points, labels) == pytest.approx(best)
@@ -49,6 +49,12 @@ def test_clusters_of_a_few_points_are_the_best_of_all_possible_ones(spark):
 def test_small_distant_groups_are_found_among_many_rows(spark):
     centre = "CASE WHEN id < 100 THEN 9 WHEN id < 200 THEN -9 ELSE 0 END"
     rows = spark.range(30_000).selectExpr(f"{centre} + randn(1) / 9 AS x", "randn(2) / 9 AS y")
-    centres = fit_centres(rows, ["x", "y"], 3)
-    assert centres == pytest.approx(np.array([[-9, 0], [0, 0], [9, 0]]), abs=0.05)
-    assert np.array_equal(centres, fit_centres(rows.repartition(3), ["x", "y"], 3))
+    centres = fit_centres(rows, "x", ["x", "y"], 3)
+    assert np.array(centres) == pytest.approx(np.array([[-9, 0], [0, 0], [9, 0]]), abs=0.05)
+    assert np.array_equal(centres, fit_centres(rows.repartition(3), "x", ["x", "y"], 3))
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr("bindery.operators.clustering.MAX_PASSES", 1)
+    with pytest.raises(NotConverged):
+        fit_centres(spark.range(9).selectExpr("id", "double(id) AS x"), "id", ["x"], 2)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from bindery.operators.clustering import NotConverged
 from bindery.plans.analytics.customer_value import rfm_clusters
 from bindery.plans.exports.features import WEIGHT_PENALTY, LossModel, order_loss_model
 from bindery.plans.exports.prices import approx_price_quartiles
@@ -70,6 +71,13 @@ def test_with_nothing_to_tell_orders_apart_the_saved_model_gives_their_share(
     assert scored.loss_probability == pytest.approx(probability)
 
 
+def test_a_model_that_has_not_converged_is_not_saved(spark, odd_dir, warehouse, monkeypatch):
+    monkeypatch.setattr("bindery.plans.exports.features._MAX_ITERATIONS", 1)
+    with pytest.raises(NotConverged):
+        order_loss_model(spark, odd_dir, warehouse.root)
+    assert not Warehouse(spark, warehouse.root).files
+
+
 def distances_to_means(points, labels):
     means = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
     return ((points[:, None] - means) ** 2).sum(axis=2)
