@@ -146,25 +146,36 @@ def csv_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def country_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_month_revenue(
+    spark: SparkSession, data_dir: str, csv_path: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Report paid revenue and orders for every country and month, from CSV order files."""
-    return paid_revenue_by_month(read_order_files(spark, data_dir)).orderBy("country", "month")
+    orders = read_order_files(spark, data_dir, csv_path, multi_line)
+    return paid_revenue_by_month(orders).orderBy("country", "month")
 
 
 @job
 def best_month_per_country(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    csv_path: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Find each country's best month by paid revenue, and export the result as CSV."""
-    best = materialize(best_months(paid_revenue_by_month(read_order_files(spark, data_dir))))
+    orders = read_order_files(spark, data_dir, csv_path, multi_line)
+    best = materialize(best_months(paid_revenue_by_month(orders)))
     publish_csv(Warehouse(spark, target), "best_month_per_country", best)
     return best
 
 
 @job
-def country_unit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_unit_totals(
+    spark: SparkSession, data_dir: str, csv_path: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Total units, paid units and revenue for every country in the CSV order files."""
-    return unit_totals(read_order_files(spark, data_dir))
+    orders = read_order_files(spark, data_dir, csv_path, multi_line)
+    return unit_totals(orders)
 
 
 @job

@@ -11,13 +11,11 @@ from bindery.functions.numbers import finite
 from bindery.functions.parsing import parse_day
 from bindery.jobs import job
 from bindery.sources.csv_files import read_csv, write_csv
-from bindery.sources.files import Folder
 from bindery.sources.inputs import SCHEMAS, read_table
 from bindery.sources.scratch import scratch_path
 from bindery.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 20
-ORDER_FILES = "order_exports.csv"
 # The columns by which jobs group or join the orders.
 SHUFFLE_KEYS = ("order_id", "customer_id", "book_id", "country")
 
@@ -27,18 +25,21 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_exports")
 
 
-def order_files(spark: SparkSession, data_dir: str) -> str:
-    """The path of the orders as CSV: ``order_exports.csv``, or else a fresh export of the table."""
-    if Folder(spark, data_dir).has(ORDER_FILES):
-        return f"{data_dir}/{ORDER_FILES}"
-    path = scratch_path(spark)
-    write_csv(read_exports(spark, data_dir), path)
-    return path
+def read_order_files(
+    spark: SparkSession,
+    data_dir: str,
+    csv_path: str | None = None,
+    multi_line: bool = False,
+    schema: str | None = SCHEMAS["order_exports"],
+) -> DataFrame:
+    """The order rows of the CSV files at ``csv_path``, or else of a fresh export of the table.
 
-
-def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order rows from their CSV files, with the declared schema."""
-    return read_csv(spark, order_files(spark, data_dir), SCHEMAS["order_exports"])
+    Given files are split among tasks unless they are ``multi_line``: see :func:`read_csv`.
+    """
+    if csv_path is None:
+        csv_path, multi_line = scratch_path(spark), True
+        write_csv(read_exports(spark, data_dir), csv_path)
+    return read_csv(spark, csv_path, schema, multi_line)
 
 
 def with_measures(orders: DataFrame) -> DataFrame:
@@ -72,13 +73,20 @@ def partition_profile(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 @job
-def csv_inferred_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def csv_inferred_load(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    csv_path: str | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
     """Load all order files into a table without declaring a schema, and preview its first rows.
 
     The types are inferred from all rows, so one unreadable amount keeps that column as text.
     """
     table = Warehouse(spark, target).table("orders_inferred")
-    orders = table.overwrite(read_csv(spark, order_files(spark, data_dir))).rows
+    inferred = read_order_files(spark, data_dir, csv_path, multi_line, schema=None)
+    orders = table.overwrite(inferred).rows
     return orders.orderBy(orders.columns).limit(PREVIEW_ROWS)
 
 

@@ -26,10 +26,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read CSV files with the given DDL schema, or infer the types in an extra pass."""
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read CSV files with the given DDL schema, or infer the types in an extra pass.
+
+    Set ``multi_line`` if values can hold line breaks. Each file is then read by a single task.
+    """
     # By default the null marker is empty text, which would turn "" into null as well.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=uuid.uuid4().hex)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=schema)

@@ -11,7 +11,7 @@ from bindery.sources.csv_files import published_csv, read_csv
 from bindery.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.events import shop_of
-from tests.tables import frame
+from tests.tables import frame, write_tables
 
 ORDER_FILE = """\
 order_id,customer_id,book_id,placed_at,status,channel,quantity,price_each,amount,country
@@ -24,9 +24,10 @@ order_id,customer_id,book_id,placed_at,status,channel,quantity,price_each,amount
 
 
 @pytest.fixture
-def csv_dir(tmp_path):
-    (tmp_path / reading.ORDER_FILES).write_text(ORDER_FILE)
-    return str(tmp_path)
+def order_file(tmp_path):
+    """A job's arguments for reading the file and no table."""
+    (tmp_path / "orders.csv").write_text(ORDER_FILE)
+    return {"data_dir": str(tmp_path), "csv_path": str(tmp_path / "orders.csv")}
 
 
 @pytest.fixture
@@ -65,25 +66,32 @@ def test_orders_multiplied_by_a_repeated_customer_are_not_published(spark, wareh
     assert not warehouse.files
 
 
-def test_reports_from_order_files_come_in_order(spark, csv_dir):
+def test_reports_from_order_files_come_in_order(spark, order_file):
     korea = "Korea, Republic of"
-    by_code = rows_of(countries.csv_country_revenue(spark, csv_dir))
+    by_code = rows_of(countries.paid_revenue_by_code(reading.read_order_files(spark, **order_file)))
     assert by_code == [("PL", 240, 3), (korea, 181.5, 1)]
-    months = [row[:2] for row in rows_of(countries.country_month_revenue(spark, csv_dir))]
+    months = [row[:2] for row in rows_of(countries.country_month_revenue(spark, **order_file))]
     assert months == sorted(months) and len(months) == 4
-    units = rows_of(countries.country_unit_totals(spark, csv_dir))
+    units = rows_of(countries.country_unit_totals(spark, **order_file))
     assert units == [("Poland", 15, 6, 425, 10), (korea, 3, 3, 181.5, 10), ("PL", 1, 1, 40, 10)]
 
 
-def test_the_best_months_are_exported_and_a_tie_goes_to_the_earlier(spark, csv_dir, warehouse):
-    best = countries.best_month_per_country(spark, csv_dir, warehouse.root)
+def test_a_stray_file_beside_the_table_changes_no_report(spark, tmp_path):
+    row = {"order_id": 1, "status": "paid", "quantity": 1, "price_each": 5.0, "country": "Poland"}
+    data_dir = write_tables(tmp_path, order_exports=[row])
+    (tmp_path / "order_exports.csv").write_text(ORDER_FILE)
+    assert rows_of(countries.csv_country_revenue(spark, data_dir)) == [("PL", 5, 1)]
+
+
+def test_the_best_months_are_exported_and_a_tie_goes_to_the_earlier(spark, order_file, warehouse):
+    best = countries.best_month_per_country(spark, target=warehouse.root, **order_file)
     assert ("Poland", "2025-01", 100, 1) in rows_of(best)
     path = published_csv(Warehouse(spark, warehouse.root), "best_month_per_country")
     assert_same_rows(read_csv(spark, path, best.schema.toDDL()), best)
 
 
-def test_column_types_are_inferred_from_all_rows(spark, csv_dir):
-    preview = reading.csv_inferred_load(spark, csv_dir)
+def test_column_types_are_inferred_from_all_rows(spark, order_file):
+    preview = reading.csv_inferred_load(spark, **order_file)
     expected = {"order_id": "int", "placed_at": "date", "price_each": "double", "amount": "string"}
     assert expected.items() <= set(preview.dtypes)
     assert [row.order_id for row in preview.collect()] == [1, 2, 3, 4, 5]

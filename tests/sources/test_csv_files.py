@@ -1,5 +1,7 @@
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from bindery.sources.csv_files import publish_csv, published_csv, read_csv, write_csv
 from tests.comparison import assert_same_rows
 from tests.odd_tables import TEXTS
@@ -13,7 +15,7 @@ def test_every_value_survives_the_round_trip(spark, tmp_path):
     rows = [(text, numbers[n % 6], when, amount, text) for n, text in enumerate(texts)]
     schema = "first string, number double, at timestamp, amount decimal(9,2), last string"
     write_csv(spark.createDataFrame(rows, schema), str(tmp_path / "out"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "out"), schema), rows)
+    assert_same_rows(read_csv(spark, str(tmp_path / "out"), schema, multi_line=True), rows)
 
 
 def test_a_file_with_windows_line_ends_is_read(spark, tmp_path):
@@ -21,6 +23,14 @@ def test_a_file_with_windows_line_ends_is_read(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), "id int, name string"), [(1, "a,b"), (2, "c")])
 
 
+def test_a_large_file_with_one_line_per_row_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    (tmp_path / "in.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(9_000)))
+    rows = read_csv(spark, str(tmp_path), "id int")
+    assert rows.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(rows, [(n,) for n in range(9_000)])
+
+
 def test_an_export_replaces_the_one_before(spark, warehouse):
     for count in (5, 2):
         publish_csv(warehouse, "report", spark.range(count))
