@@ -11,7 +11,8 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
-_MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+# The first and the last millisecond of the years 1 to 9999.
+EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def utc_date(instant: ColumnLike) -> Column:
@@ -61,7 +62,7 @@ def months_apart(earlier: ColumnLike, later: ColumnLike) -> Column:
 
 
 def from_epoch_millis(millis: ColumnLike) -> Column:
-    """Epoch milliseconds as a timestamp; null if no timestamp can hold them."""
+    """Epoch milliseconds as a timestamp; null outside the UTC years 1 to 9999."""
     millis = as_column(millis)
-    in_range = millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS)
+    in_range = millis.between(*EPOCH_MILLIS_RANGE)
     return F.when(in_range, F.timestamp_millis(millis))

@@ -6,6 +6,8 @@ checks the form first.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,8 @@ from bindery.functions.numbers import AMOUNT
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::\d\d)?)"
+# Drawn anew for each run, so that no text can bring the marker along.
+_END_MARKER = secrets.token_hex(8)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -82,12 +86,13 @@ def parse_json_object(text: ColumnLike, fields: str) -> Column:
     whatever follows the object, so the text is read in front of an end marker. It also reads on
     after any error, so a text that it complains about must pass a strict parser as well.
     """
-    wrapped = F.concat(F.lit('{"items":['), as_column(text), F.lit(',{"_end":true}]}'))
-    schema = f"items array<struct<{fields}, _end boolean>>, doubtful string"
+    ending = F.lit(f',{{"_end":"{_END_MARKER}"}}]}}')
+    wrapped = F.concat(F.lit('{"items":['), as_column(text), ending)
+    schema = f"items array<struct<{fields}, _end string>>, doubtful string"
 
     def only_object(read: Column) -> Column:
         items, doubtful = read["items"], read["doubtful"]
-        complete = (F.size(items) == 2) & F.get(items, 1)["_end"]
+        complete = (F.size(items) == 2) & (F.get(items, 1)["_end"] == _END_MARKER)
         well_formed = F.isnull(doubtful) | F.isnotnull(F.try_parse_json(doubtful))
         return F.when(complete & well_formed, F.get(items, 0))
 

@@ -25,8 +25,10 @@ def test_months_apart_ignores_the_day(spark):
     assert_maps(spark, lambda day: dates.months_apart(start, day), cases, "date")
 
 
-def test_milliseconds_beyond_any_timestamp_are_null(spark):
+def test_milliseconds_beyond_the_calendar_are_null(spark):
     cases = {-1: at("1969-12-31 23:59:59.999"), 2**63 - 1: None}
+    first, last = dates.EPOCH_MILLIS_RANGE
+    cases |= {first - 1: None, last: at("9999-12-31 23:59:59.999"), last + 1: None}
     assert_maps(spark, dates.from_epoch_millis, cases, "bigint")
 
 

@@ -80,6 +80,8 @@ def test_json_must_be_exactly_one_object(spark):
         "{}": (None, None),
         **dict.fromkeys(['{"id": 1', '{"id": 1} x', '{"id": 1},{"id": 2}', '[{"id": 1}]']),
         **dict.fromkeys(["{'id': 1}", "null", "7", "", None]),
+        # Made up to imitate the reader's own end marker.
+        '{"id": 1},{"_end":true}]} junk': None,
     }
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
     read = texts.select("text", parsing.parse_json_object("text", "id bigint, name string"))
