@@ -7,12 +7,10 @@ passes, each of which at least halves its balance, so there are at most log2(bal
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
 
 from bindery.functions.numbers import TOTAL
 from bindery.operators.merge import union_all
@@ -81,23 +79,39 @@ def _decide_until_halved(requests: DataFrame, payer: str, order_by: Sequence[str
 
 
 def _walk_queues(requests: DataFrame, payer: str, order_by: Sequence[str]) -> DataFrame:
-    """Decide whole queues, streaming through each one with nothing but its balance in memory."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_payer, left = object(), None
-        for batch in batches:
-            balances, granted = [], []
-            columns = (batch[name].to_pylist() for name in (payer, "amount", "balance"))
-            for who, amount, opening in zip(*columns):
-                if who != current_payer:
-                    current_payer, left = who, opening
-                granted.append(amount <= left)
-                if granted[-1]:
-                    left -= amount
-                balances.append(left)
-            index = batch.schema.get_field_index("balance")
-            batch = batch.set_column(index, "balance", pa.array(balances, batch[index].type))
-            yield batch.append_column("granted", pa.array(granted, pa.bool_()))
-
-    queues = requests.repartition(payer).sortWithinPartitions(payer, *order_by)
-    return queues.mapInArrow(walk, StructType([*requests.schema]).add("granted", BooleanType()))
+    """Decide whole queues, each in one fold over its sorted requests.
+
+    A list of all decisions would be copied at every step. So the fold notes only the exceptions to
+    the assumption of :func:`_decide_until_halved`, of which there is one for each halving.
+    """
+
+    def step(walk: Column, request: Column) -> Column:
+        amount, turn, exceptions = request["row"]["amount"], walk["turn"], walk["exceptions"]
+        fits = amount <= walk["left"]
+        left = F.when(fits, (walk["left"] - amount).cast(TOTAL)).otherwise(walk["left"])
+        assumed = amount * 2 <= exceptions[0]["left"]
+        one_more = F.concat(only(turn, left), exceptions)
+        return state(turn + 1, left, F.when(fits == assumed, exceptions).otherwise(one_more))
+
+    def only(turn: Column, left: Column) -> Column:
+        return F.array(F.struct(turn.alias("turn"), left.alias("left")))
+
+    def state(turn: Column, left: Column, exceptions: Column) -> Column:
+        return F.struct(turn.alias("turn"), left.alias("left"), exceptions.alias("exceptions"))
+
+    queue = F.sort_array(F.collect_list(F.struct(*order_by, F.struct("*").alias("row"))))
+    opening = F.col("_queue")[0]["row"]["balance"]
+    walked = F.aggregate("_queue", state(F.lit(0), opening, only(F.lit(-1), opening)), step)
+    turns = (
+        requests.groupBy(payer)
+        .agg(queue.alias("_queue"))
+        .withColumn("_exceptions", walked["exceptions"])
+        .select(payer, "_exceptions", F.posexplode("_queue.row").alias("_turn", "_row"))
+    )
+    turn, amount = F.col("_turn"), F.col("_row.amount")
+    assumed = amount * 2 <= F.filter("_exceptions", lambda each: each["turn"] < turn)[0]["left"]
+    decided = turns.withColumn("granted", assumed != F.array_contains("_exceptions.turn", turn))
+    spent = F.sum(F.when(F.col("granted"), amount)).over(Window.partitionBy(payer).orderBy(turn))
+    left = (F.col("_row.balance") - F.zeroifnull(spent)).cast(TOTAL)
+    rows = decided.select("_row.*", "granted", left.alias("_left"))
+    return rows.withColumn("balance", F.col("_left")).drop("_left")
