@@ -30,6 +30,9 @@ STATUS_AFTER = {
     REFUNDED: "COMPENSATED",
 }
 
+# The ids of the events that the saga emits, far from any that the application's sequence reaches.
+SAGA_EVENT_IDS = range(7 * 10**18, 8 * 10**18)
+
 _PAYLOAD = "fromAccountId bigint, toAccountId bigint, accountId bigint, amount variant"
 
 
@@ -38,6 +41,11 @@ def is_event(aggregate_type: str, *event_types: str) -> Column:
     return (F.col("aggregate_type") == aggregate_type) & F.col("event_type").isin(*event_types)
 
 
+def is_saga_id(event_id: str) -> Column:
+    """True for an id in the range that is set aside for the saga's own events."""
+    return F.col(event_id).between(SAGA_EVENT_IDS[0], SAGA_EVENT_IDS[-1])
+
+
 def with_payload(events: DataFrame) -> DataFrame:
     """Add the payload's accounts and amount; each is null if it is absent or not exact."""
     fields = {

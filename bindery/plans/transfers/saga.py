@@ -19,7 +19,9 @@ from bindery.plans.transfers.events import (
     FAILED,
     REFUNDED,
     REQUESTED,
+    SAGA_EVENT_IDS,
     STATUS_AFTER,
+    is_saga_id,
     transfer_events,
     with_payload,
 )
@@ -48,11 +50,10 @@ class TransferSaga:
         self.transfers = Transfers(warehouse)
         self.ledger = Ledger(warehouse)
 
-    def start_from(self, events: DataFrame) -> TransferSaga:
-        """Take over the events so far. Does nothing once the saga has emitted its own."""
-        if not self.warehouse.marks.get("saga.owns_outbox"):
-            loads = (self.outbox.take_in, self.transfers.post, self.ledger.post)
-            self.warehouse.together(*(partial(load, events) for load in loads))
+    def take_in(self, events: DataFrame) -> TransferSaga:
+        """Store those of the application's events that are new, and post them."""
+        with self.warehouse.transaction():
+            self._post(self.outbox.take_in(events))
         return self
 
     def request(self, transfers: DataFrame) -> DataFrame:
@@ -91,20 +92,23 @@ class TransferSaga:
         return self._emit(due)
 
     def _emit(self, steps: DataFrame) -> DataFrame:
-        last_id = self.outbox.events.read().agg(F.max("event_id")).first()[0] or 0
+        own = self.outbox.events.read().where(is_saga_id("event_id"))
+        last_id = own.agg(F.max("event_id")).first()[0] or SAGA_EVENT_IDS.start
         events = with_surrogate_key(transfer_events(steps), "event_id", ["aggregate_id"], last_id)
         with self.warehouse.transaction():
-            self.warehouse.marks["saga.owns_outbox"] = True
             stored = self.outbox.events.append(events).rows
-            self.warehouse.together(
-                partial(self.transfers.post, stored), partial(self.ledger.post, stored)
-            )
+            self._post(stored)
         return stored
 
+    def _post(self, events: DataFrame) -> None:
+        self.warehouse.together(
+            partial(self.transfers.post, events), partial(self.ledger.post, events)
+        )
+
 
 def _saga(spark: SparkSession, data_dir: str, target: str | None) -> TransferSaga:
     events = read_table(spark, data_dir, "outbox_events")
-    return TransferSaga(Warehouse(spark, target)).start_from(events)
+    return TransferSaga(Warehouse(spark, target)).take_in(events)
 
 
 @job

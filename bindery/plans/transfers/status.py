@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.jobs import job
 from bindery.plans.transfers.events import (
+    CREDIT_FAILED,
     CREDITED,
     DEBITED,
     REFUNDED,
@@ -14,11 +15,15 @@ from bindery.plans.transfers.events import (
     STATUS_AFTER,
     TRANSFER,
     is_event,
+    is_saga_id,
     with_payload,
 )
 from bindery.sources.inputs import read_table
 from bindery.sources.warehouse import Warehouse
 
+# The steps that lead up to a transfer's end, in their order.
+_OPEN_STEPS = (REQUESTED, DEBITED, CREDIT_FAILED)
+
 
 class Transfers:
     """The table ``transfers``: status and consistency of each, and one struct column per step.
@@ -47,18 +52,28 @@ class Transfers:
         self.table.upsert(_described(steps.groupBy("transfer_id").agg(*firsts)))
 
 
+def _outcome(step: str) -> Column:
+    """The step's time and status, behind its place among the transfer's steps.
+
+    The application's events go by id. One of the saga's comes right after those that led up to it,
+    so a later event of the application still has the last word. A missing step sorts first.
+    """
+    own = f"{step}.event_id"
+    earlier = _OPEN_STEPS[: _OPEN_STEPS.index(step)] if step in _OPEN_STEPS else _OPEN_STEPS
+    ids = (f"{name}.event_id" for name in (*earlier, step))
+    causes = (F.when(~is_saga_id(each), F.col(each)) for each in ids)
+    place = F.when(is_saga_id(own), F.array_max(F.array(*causes))).otherwise(F.col(own))
+    at, status = F.col(f"{step}.created_at"), F.lit(STATUS_AFTER[step])
+    return F.struct(place.alias("place"), own, at.alias("at"), status.alias("status"))
+
+
 def _described(steps: DataFrame) -> DataFrame:
-    # A missing step has a null id, which sorts first.
-    outcomes = ", ".join(
-        f"struct({name}.event_id AS id, {name}.created_at AS at, '{status}' AS status)"
-        for name, status in STATUS_AFTER.items()
-    )
     credited, refunded = f"{CREDITED} IS NOT NULL", f"{REFUNDED} IS NOT NULL"
     impossible = f"""
         {DEBITED} IS NULL AND ({credited} OR {refunded})
         OR {credited} AND {refunded}
         OR {REQUESTED}.from_account_id = {REQUESTED}.to_account_id"""
-    return steps.withColumn("last", F.expr(f"greatest({outcomes})")).selectExpr(
+    return steps.withColumn("last", F.greatest(*map(_outcome, STATUS_AFTER))).selectExpr(
         "transfer_id",
         f"{REQUESTED}.from_account_id",
         f"{REQUESTED}.to_account_id",

@@ -4,12 +4,12 @@ from pyspark.sql import functions as F
 from bindery.plans.transfers.duckdb_sql import ACCOUNT_LEDGER_REPLAY_SQL
 from bindery.plans.transfers.ledger import Ledger
 from bindery.plans.transfers.outbox import Outbox
-from bindery.plans.transfers.saga import TransferSaga
+from bindery.plans.transfers.saga import TransferSaga, saga_debit_pending, saga_settle_debited
 from bindery.sources.inputs import read_table
 from bindery.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.events import Stopped, deposit, step, stop
-from tests.tables import at, frame
+from tests.tables import at, frame, write_tables
 
 
 def outbox_of(spark, *events):
@@ -54,7 +54,7 @@ def test_balances_are_right_in_a_session_that_trusts_the_partitioning_of_unions(
 
 def test_transfers_go_from_request_to_credit_or_refund_and_no_money_is_lost(spark, warehouse):
     failing = (step(2, 1, "MoneyDebited", 10), step(3, 1, "MoneyCreditFailed", 10))
-    saga = TransferSaga(warehouse).start_from(outbox_of(spark, deposit(1, 1, 110), *failing))
+    saga = TransferSaga(warehouse).take_in(outbox_of(spark, deposit(1, 1, 110), *failing))
     requests = """
         VALUES (2L, 1L, 2L, 70.00), (3L, 1L, 2L, 500.00)
         AS t(transfer_id, from_account_id, to_account_id, amount)"""
@@ -71,9 +71,29 @@ def test_transfers_go_from_request_to_credit_or_refund_and_no_money_is_lost(spar
     assert events.count() == events.select("event_id").distinct().count() == 8
 
 
+def test_later_runs_take_up_the_events_that_the_application_has_added(spark, tmp_path):
+    events, target = [], str(tmp_path / "warehouse")
+
+    def run(job, *more):
+        events.extend(more)
+        data_dir = write_tables(tmp_path / str(len(events)), outbox_events=events)
+        return job(spark, data_dir, target)
+
+    first = run(saga_debit_pending, deposit(1, 1, 100), step(2, 1, "TransferRequested", 40))
+    assert_same_rows(first, [(1, 1, 40, "DEBITED", 60)])
+    second = run(saga_debit_pending, step(3, 2, "TransferRequested", 25))
+    assert_same_rows(second, [(2, 1, 25, "DEBITED", 35)])
+    late = (step(4, 3, "MoneyDebited", 5), step(5, 1, "TransferFailed", 40))
+    assert_same_rows(run(saga_settle_debited, *late).select("aggregate_id"), [(2,), (3,)])
+
+    saga = TransferSaga(Warehouse(spark, target))
+    assert statuses(saga) == {1: "FAILED", 2: "COMPLETED", 3: "COMPLETED"}
+    assert saga.outbox.events.read().where("event_id <= 5").count() == 5
+
+
 def test_a_debit_that_stops_midway_publishes_nothing(spark, warehouse, monkeypatch):
     events = outbox_of(spark, deposit(1, 1, 100), step(2, 1, "TransferRequested", 40))
-    saga = TransferSaga(warehouse).start_from(events)
+    saga = TransferSaga(warehouse).take_in(events)
     monkeypatch.setattr(saga.ledger, "post", stop)
     with pytest.raises(Stopped):
         saga.debit_pending()
