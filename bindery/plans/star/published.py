@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from bindery.jobs import job
 from bindery.operators.merge import missing_from
 from bindery.plans.analytics.orders import order_amounts
 from bindery.sources.catalog import CatalogTable
+from bindery.sources.files import Folder
 from bindery.sources.inputs import read_orders_and_items, read_table
 from bindery.sources.scratch import scratch_path
 
@@ -35,17 +36,22 @@ def maintain_order_amounts(
 
 @job
 def managed_orders_table(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, schema: str | None = None
 ) -> DataFrame:
-    """Maintain the catalogue table ``sales.orders`` by append, update and delete.
+    """Maintain the catalogue table ``orders`` by append, update and delete.
 
-    A run without ``target`` uses a schema of its own, so it never touches the real one.
+    Unless ``schema`` names one, each target has a schema of its own, ``sales_`` and a hash of its
+    path. A run without ``target`` takes its entries out of the catalogue again.
     """
-    if target:
-        table = CatalogTable(spark, SALES_SCHEMA, "orders", f"{target}/_catalog/{SALES_SCHEMA}")
-    else:
-        trial_schema = f"{SALES_SCHEMA}_{uuid.uuid4().hex}"
-        table = CatalogTable(spark, trial_schema, "orders", scratch_path(spark))
+    location = Folder(spark, f"{target}/_catalog" if target else scratch_path(spark)).path
+    if not (target and schema):
+        schema = f"{SALES_SCHEMA}_{sha256(location.encode()).hexdigest()[:16]}"
+    table = CatalogTable(spark, schema, "orders", f"{location}/{schema}")
     customers = read_table(spark, data_dir, "shop_customers")
-    maintain_order_amounts(table, *read_orders_and_items(spark, data_dir), customers)
-    return table.read()
+    try:
+        maintain_order_amounts(table, *read_orders_and_items(spark, data_dir), customers)
+        return table.read()
+    finally:
+        if not target:
+            spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+            spark.sql(f"DROP SCHEMA IF EXISTS {schema}")

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from bindery.functions.columns import sql_text
 from bindery.operators import merge
+from bindery.sources.files import Folder
+
+_HOME_PROPERTY = "'bindery.home'"
 
 
 def _quoted(identifier: str) -> str:
@@ -24,21 +27,27 @@ class CatalogTable:
     def __init__(self, spark: SparkSession, schema: str, table: str, location: str):
         self._spark = spark
         self._schema = _quoted(schema)
-        self._location = location
-        self._folder = f"{location}/{table}"
+        self._location = Folder(spark, location).path
+        self._folder = f"{self._location}/{table}"
         self.name = f"{self._schema}.{_quoted(table)}"
 
     def _new_folder(self) -> str:
         return f"{self._folder}/{uuid.uuid4().hex}"
 
     def create_if_missing(self, columns: str) -> None:
-        """Create the schema and an empty table with the given DDL columns, unless they exist."""
-        sql = self._spark.sql
-        sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {sql_text(self._location)}")
+        """Create the schema and an empty table with the given DDL columns, unless they exist.
+
+        A table of that name that belongs to another location is refused.
+        """
+        sql, home = self._spark.sql, sql_text(self._folder)
+        schema_folder = sql_text(f"{self._location}/_schema")
+        sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {schema_folder}")
         sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) "
-            f"USING parquet LOCATION {sql_text(self._new_folder())}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+            f"LOCATION {sql_text(self._new_folder())} TBLPROPERTIES ({_HOME_PROPERTY} = {home})"
         )
+        if sql(f"SHOW TBLPROPERTIES {self.name} ({_HOME_PROPERTY})").first().value != self._folder:
+            raise ValueError(f"{self.name} exists already, and not under {self._location}")
 
     def read(self) -> DataFrame:
         """The table's rows, looked up by name."""

@@ -101,11 +101,19 @@ def test_estimates_of_large_groups_are_close_and_repeatable(spark):
     assert (row.approx_orders, row.approx_buyers) == pytest.approx((300_000, 5_000), rel=0.03)
 
 
-def test_the_order_table_is_found_by_name(spark, odd_dir):
-    schemas_before = {row.namespace for row in spark.sql("SHOW SCHEMAS").collect()}
-    result = published.managed_orders_table(spark, odd_dir)
-    [schema] = {row.namespace for row in spark.sql("SHOW SCHEMAS").collect()} - schemas_before
-    assert_same_rows(spark.sql(f"SELECT * FROM {schema}.orders"), result)
+def test_the_order_table_is_found_by_name_and_belongs_to_one_target(spark, odd_dir, tmp_path):
+    result = published.managed_orders_table(spark, odd_dir, str(tmp_path / "one"), schema="shop")
+    assert_same_rows(spark.sql("SELECT * FROM shop.orders"), result)
+    with pytest.raises(ValueError, match="exists already"):
+        published.managed_orders_table(spark, odd_dir, str(tmp_path / "two"), schema="shop")
+
+
+def test_each_target_has_its_own_order_table(spark, odd_dir, empty_dir, tmp_path):
+    assert not published.managed_orders_table(spark, odd_dir, str(tmp_path / "one")).isEmpty()
+    assert published.managed_orders_table(spark, empty_dir, str(tmp_path / "two")).isEmpty()
+    schemas = spark.sql("SHOW SCHEMAS").collect()
+    published.managed_orders_table(spark, empty_dir)
+    assert spark.sql("SHOW SCHEMAS").collect() == schemas
 
 
 def test_unusable_reviews_are_logged(spark, warehouse, odd_dir):
