@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from bindery.jobs import all_jobs, writes_tables
-from bindery.plans.metadata import pipeline_health
+from bindery.plans.metadata import pipeline_runs
+from bindery.plans.operations.health import pipeline_health
 from bindery.session import build_session
 from bindery.sources.csv_files import write_csv
 from bindery.sources.inputs import create_input_views
@@ -28,7 +30,10 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[output], help="run a job")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="the folder that holds the input tables")
-    run.add_argument("--warehouse", help="where to keep the job's tables (default: nowhere)")
+    run.add_argument("--warehouse", help="where a load keeps its tables, or a report finds them")
+    run.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the job"
+    )
     run.set_defaults(command=_run)
 
     sql = commands.add_parser("sql", parents=[output], help="query the tables with Spark SQL")
@@ -50,10 +55,26 @@ def _list(_options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    if options.warehouse and not writes_tables(job):
-        raise SystemExit(f"{options.job} keeps no tables; use --output to save its result")
-    target = {"target": options.warehouse} if options.warehouse else {}
-    _deliver(job(build_session(f"bindery {options.job}"), options.data_dir, **target), options)
+    arguments = dict(_job_argument(job, setting) for setting in options.set)
+    if options.warehouse:
+        name = "target" if writes_tables(job) else "stored_in"
+        if name not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} keeps no tables; use --output to save its result")
+        arguments[name] = options.warehouse
+    _deliver(job(build_session(f"bindery {options.job}"), options.data_dir, **arguments), options)
+
+
+def _job_argument(job: Callable[..., DataFrame], setting: str) -> tuple[str, object]:
+    """``NAME=VALUE`` as a keyword argument. Values other than text are written as in JSON."""
+    name, _, text = setting.partition("=")
+    _, _, *optional = inspect.signature(job).parameters.values()
+    kinds = {parameter.name: parameter.annotation for parameter in optional}
+    if name not in kinds:
+        raise SystemExit(f"{job.__name__} takes {', '.join(kinds) or 'no arguments'}, not {name}")
+    try:
+        return name, text if kinds[name].startswith("str") else json.loads(text)
+    except ValueError:
+        raise SystemExit(f"{name} must be of type {kinds[name]}") from None
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -77,9 +98,10 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 def _status(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session("bindery status"), options.warehouse)
     try:
-        pipeline_health(warehouse).show(truncate=False)
+        health = pipeline_health(pipeline_runs(warehouse).read())
     except LookupError as no_run_log:
         raise SystemExit(no_run_log) from None
+    health.dropna(subset="pipeline_name").orderBy("layer", "pipeline_name").show(truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

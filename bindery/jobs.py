@@ -3,6 +3,8 @@
 A job is a function ``(spark, data_dir) -> DataFrame``, where ``data_dir`` holds the input
 tables. Jobs that maintain tables take a third argument, ``target``: the warehouse folder to
 write to. Without it they work in a scratch warehouse that lasts as long as the application.
+Reports that can also run on a warehouse's tables take its folder as ``stored_in``. Any further
+arguments have defaults.
 """
 
 from __future__ import annotations

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LANES = 65_536
+_MAX_TASKS = 1 << 24
+_ROWS_PER_TASK = 1 << 33
 
 
 def with_surrogate_key(
@@ -26,3 +28,14 @@ def with_surrogate_key(
     if name in rows.columns:
         return rows.withColumn(name, F.coalesce(name, number))
     return rows.select(number.alias(name), "*")
+
+
+def with_serial_number(rows: DataFrame, name: str, above: int = 0) -> DataFrame:
+    """Give every row a different number greater than ``above``, without moving any row.
+
+    Each task counts in a lane of its own. The numbers depend on the partitioning, so they hold
+    only once the rows are written.
+    """
+    place = F.monotonically_increasing_id() % _ROWS_PER_TASK
+    number = place * _MAX_TASKS + F.spark_partition_id() + (above + 1)
+    return rows.select(number.alias(name), "*")

@@ -110,6 +110,25 @@ class RemainingSum(RunningSum):
         return whole - so_far
 
 
+@dataclass
+class RunningMin(OrderedFunction):
+    """The least non-null value through this row."""
+
+    value: ColumnLike
+
+    def in_slice(self, rows):
+        return F.min(self.value).over(rows.rowsBetween(*_THROUGH_HERE))
+
+    def summary(self, place):
+        return F.min(self.value)
+
+    def carry(self, summary, slices):
+        return F.min(summary).over(slices.rowsBetween(*_BEFORE_HERE))
+
+    def combine(self, in_slice, carry):
+        return F.least(in_slice, carry)
+
+
 @dataclass
 class Lag(OrderedFunction):
     """The value on the row before; null on the group's first row."""

@@ -65,9 +65,11 @@ def authors_without_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def author_influence_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every author influenced by author 1, directly or through a line of mentors."""
-    return influenced_by(read_table(spark, data_dir, "authors"), FOUNDING_AUTHOR)
+def author_influence_tree(
+    spark: SparkSession, data_dir: str, author_id: int = FOUNDING_AUTHOR
+) -> DataFrame:
+    """Find every author influenced by one author, directly or through a line of mentors."""
+    return influenced_by(read_table(spark, data_dir, "authors"), author_id)
 
 
 @job

@@ -12,7 +12,7 @@ from bindery.functions import wal
 from bindery.functions.columns import translate_values
 from bindery.functions.dates import MICROS_PER_DAY
 from bindery.jobs import job
-from bindery.operators.keys import with_surrogate_key
+from bindery.operators.keys import with_serial_number
 from bindery.operators.merge import missing_from, union_all
 from bindery.plans.changelog.changes import (
     field_text,
@@ -23,21 +23,30 @@ from bindery.plans.changelog.changes import (
 from bindery.plans.changelog.events import EVENT_KEY, row_events, table_events
 from bindery.plans.entities import ENTITIES, ORDERS
 from bindery.sources.inputs import read_table
+from bindery.sources.partitioning import BY_LOAD_DAY
+from bindery.sources.table import Table
 from bindery.sources.warehouse import Warehouse
 
 RETENTION_DAYS = 90
+_IDENTITY = (*EVENT_KEY, "log_position")
 _LAST_ID_MARK = "bronze.last_event_id"
 _LAST_ARRIVAL_MARK = "bronze.last_arrival_micros"
 
 
+def _event_table(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(f"bronze_{name}", EVENT_KEY, partitioning=BY_LOAD_DAY)
+
+
 class Bronze:
-    """The five bronze tables. ``raw_event_id`` is unique across them and rises with each load."""
+    """The five bronze tables. ``raw_event_id`` is unique across them and rises with each load.
+
+    The keys of purged events are kept, so that a late repeat does not bring one back.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.tables = {
-            entity.name: warehouse.table(f"bronze_{entity.name}", EVENT_KEY) for entity in ENTITIES
-        }
+        self.tables = {entity.name: _event_table(warehouse, entity.name) for entity in ENTITIES}
+        self._purged = _event_table(warehouse, "purged_events")
 
     @property
     def last_event_id(self) -> int:
@@ -60,9 +69,11 @@ class Bronze:
         if self.last_event_id:
             # A repeat has the position of its original, so older files need not be read.
             lowest = log.agg(F.min(wal.log_position("lsn"))).scalar()
-            nearby = self.read().where(F.col("log_position") >= lowest)
+            seen = (table for table in (*self.tables.values(), self._purged) if table.exists())
+            known = union_all(table.read().select(*_IDENTITY) for table in seen)
+            nearby = known.where(F.col("log_position") >= lowest)
             events = missing_from(events, nearby, EVENT_KEY)
-        numbered = with_surrogate_key(events, "raw_event_id", EVENT_KEY, above=self.last_event_id)
+        numbered = with_serial_number(events, "raw_event_id", above=self.last_event_id)
         highest = {"id": F.max("raw_event_id"), "arrival": F.max(F.unix_micros("ingested_at"))}
         with self.warehouse.transaction():
             written = self.warehouse.append_split(
@@ -81,7 +92,8 @@ class Bronze:
         """
         expired = F.col("ingested_at") < self.last_arrival(minus_days=retention_days)
         deletes = (partial(table.delete_where, expired) for table in self.tables.values())
-        return dict(zip(self.tables, self.warehouse.together(*deletes)))
+        remember = partial(self._purged.append, self.read().where(expired).select(*_IDENTITY))
+        return dict(zip(self.tables, self.warehouse.together(*deletes, remember)))
 
 
 def typed_order_events(events: DataFrame) -> DataFrame:
@@ -133,8 +145,8 @@ def bronze_orders_typed(spark: SparkSession, data_dir: str, target: str | None =
     """Parse the log's order changes into a typed table, and set the unreadable lines aside."""
     warehouse = Warehouse(spark, target)
     tables = {
-        "parsed": warehouse.table("bronze_orders_typed", EVENT_KEY),
-        "unparsed": warehouse.table("bronze_orders_unparsed", EVENT_KEY),
+        "parsed": _event_table(warehouse, "orders_typed"),
+        "unparsed": _event_table(warehouse, "orders_unparsed"),
     }
     events = table_events(read_table(spark, data_dir, "wal_changes"), [ORDERS])
     for table in tables.values():
@@ -149,11 +161,10 @@ def bronze_retention_purge(
 ) -> DataFrame:
     """Delete bronze events past the 90-day retention, and report per table what is left.
 
-    The log is landed first if the warehouse has no bronze events yet.
+    The log's new events are landed first.
     """
     bronze = Bronze(Warehouse(spark, target))
-    if not bronze.last_event_id:
-        bronze.land(read_table(spark, data_dir, "wal_changes"))
+    bronze.land(read_table(spark, data_dir, "wal_changes"))
     deleted = bronze.purge()
 
     tables = spark.range(1).select(F.explode(F.lit(list(deleted))).alias("source_table"))

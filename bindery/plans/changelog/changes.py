@@ -113,7 +113,7 @@ def _change_rules(entity: Entity) -> Iterator[Rule]:
     yield from entity.rules
 
 
-def _by_table(values: Mapping[Entity, Column]) -> Column:
+def by_table(values: Mapping[Entity, Column]) -> Column:
     """The value given for the event's table; null for other tables."""
     table = F.col("source_table")
     return F.coalesce(*(F.when(table == entity.name, value) for entity, value in values.items()))
@@ -131,8 +131,8 @@ def _judged(events: DataFrame, entities: Sequence[Entity], parents: Sequence[Ent
         return F.when(F.col("source_table").isin(tables), field_text("image", name))
 
     verdict = {
-        "row_key": _by_table({entity: F.col(entity.key) for entity in (*entities, *parents)}),
-        "failure": _by_table({entity: first_failure(_change_rules(entity)) for entity in entities}),
+        "row_key": by_table({entity: F.col(entity.key) for entity in (*entities, *parents)}),
+        "failure": by_table({entity: first_failure(_change_rules(entity)) for entity in entities}),
     }
     types = logged_types(entities)
     relevant = of_tables(events, [*entities, *parents])

@@ -13,7 +13,6 @@ from bindery.sources.inputs import read_table
 from bindery.sources.warehouse import Warehouse
 
 CONSUMER_RUNS = 2
-_COUNTED_MARK = "consumer_offsets.last_event_id"
 
 
 class LogConsumer:
@@ -21,12 +20,15 @@ class LogConsumer:
 
     The offsets are derived from bronze, after the events are safely there. They are what may be
     confirmed to the database, and never a filter: a late event below an offset is still stored.
+    Each consumer ``name`` has offsets of its own.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, name: str = "bronze"):
         self.warehouse = warehouse
         self.bronze = Bronze(warehouse)
-        self._offsets = warehouse.table("consumer_offsets", ["slot_name"])
+        self._name = name
+        self._counted_mark = f"consumer_offsets.{name}.last_event_id"
+        self._offsets = warehouse.table("consumer_offsets", ["consumer_name", "slot_name"])
 
     def consume(self, log: DataFrame) -> int:
         """One run over the given log rows; returns the number of new events."""
@@ -34,15 +36,9 @@ class LogConsumer:
         self.advance_offsets()
         return stored
 
-    def resume(self, archive: DataFrame) -> int:
-        """Like :meth:`consume`, but skip what arrived before the newest stored event."""
-        if self.bronze.last_event_id:
-            archive = archive.where(F.col("received_at") >= self.bronze.last_arrival())
-        return self.consume(archive)
-
     def advance_offsets(self) -> None:
         """Account for all events stored since the last time, also by a run that then stopped."""
-        counted = self.warehouse.marks.get(_COUNTED_MARK)
+        counted = self.warehouse.marks.get(self._counted_mark)
         if counted == self.bronze.last_event_id:
             return
         progress = self.bronze.read(after_id=counted or 0).select(
@@ -51,23 +47,31 @@ class LogConsumer:
             F.lit(1).alias("events_stored"),
         )
         if self._offsets.exists():
-            progress = progress.unionByName(self._offsets.read().drop("updated_at"))
+            progress = progress.unionByName(self._own_offsets().select(progress.columns))
         offsets = progress.groupBy("slot_name").agg(
             F.max("last_event").alias("last_event"), F.sum("events_stored").alias("events_stored")
         )
+        stamps = {"consumer_name": F.lit(self._name), "updated_at": F.current_timestamp()}
+        offsets = offsets.withColumns(stamps)
+        if self._offsets.exists():
+            others = self._offsets.read().where(F.col("consumer_name") != self._name)
+            offsets = offsets.unionByName(others)
         with self.warehouse.transaction():
-            self._offsets.overwrite(offsets.withColumn("updated_at", F.current_timestamp()))
-            self.warehouse.marks[_COUNTED_MARK] = self.bronze.last_event_id
+            self._offsets.overwrite(offsets)
+            self.warehouse.marks[self._counted_mark] = self.bronze.last_event_id
 
     def offsets(self) -> DataFrame:
         """Each slot's last event in log order, and how many of its events have been stored."""
-        return self._offsets.read().selectExpr(
+        return self._own_offsets().selectExpr(
             "slot_name",
             "last_event.source_lsn AS last_lsn",
             "last_event.source_xid AS last_xid",
             "events_stored",
         )
 
+    def _own_offsets(self) -> DataFrame:
+        return self._offsets.read().where(F.col("consumer_name") == self._name)
+
 
 @job
 def wal_consumer_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -75,5 +79,5 @@ def wal_consumer_resume(spark: SparkSession, data_dir: str, target: str | None =
     root = Warehouse(spark, target).root
     log = read_table(spark, data_dir, "wal_changes")
     for delivery in split_by_arrival(log, "received_at", CONSUMER_RUNS):
-        LogConsumer(Warehouse(spark, root)).resume(delivery)
+        LogConsumer(Warehouse(spark, root)).consume(delivery)
     return LogConsumer(Warehouse(spark, root)).offsets()

@@ -23,12 +23,19 @@ def _text(name: str, image: str = "image") -> str:
     return f"[f.value FOR f IN {image} IF f.name = '{name}'][1]"
 
 
-def _number(name: str, kind: str = "BIGINT") -> str:
+def _number(name: str, kind: str = "BIGINT", image: str = "image") -> str:
     form = r"-?\d+(\.\d\d?)?" if kind.startswith("DECIMAL") else r"-?\d+"
-    text = _text(name)
+    text = _text(name, image)
     return f"CASE WHEN regexp_full_match({text}, '{form}') THEN try_cast({text} AS {kind}) END"
 
 
+def position_sql(lsn: str) -> str:
+    """A log address as a number; 0 if it is malformed."""
+    return f"""CASE WHEN regexp_full_match({lsn}, '[0-9A-Fa-f]{{1,8}}/[0-9A-Fa-f]{{1,8}}')
+        THEN try_cast('0x' || split_part({lsn}, '/', 1) AS UBIGINT) * 4294967296
+           + try_cast('0x' || split_part({lsn}, '/', 2) AS UBIGINT) ELSE 0 END"""
+
+
 EVENTS = rf"""
 events AS (
     SELECT slot_name AS source_slot, lsn AS source_lsn, xid AS source_xid, data,
@@ -40,9 +47,7 @@ events AS (
            CASE WHEN source_table IS NOT NULL
                 THEN nullif(regexp_extract(body, '^(INSERT|UPDATE|DELETE):', 1), '')
            END AS operation,
-           CASE WHEN regexp_full_match(lsn, '[0-9A-Fa-f]{{1,8}}/[0-9A-Fa-f]{{1,8}}')
-                THEN try_cast('0x' || split_part(lsn, '/', 1) AS UBIGINT) * 4294967296
-                   + try_cast('0x' || split_part(lsn, '/', 2) AS UBIGINT) ELSE 0 END AS place
+           {position_sql("lsn")} AS place
     FROM wal_changes GROUP BY slot_name, lsn, xid, data),
 bronze AS (SELECT * FROM events WHERE operation IS NOT NULL)"""
 
@@ -142,13 +147,12 @@ def merged_sql(stored: str, logged: str, columns: str, judged: str = "checked")
 
 ORDER_COLUMNS = "order_id, customer_id, order_status, placed_at"
 ITEM_COLUMNS = "order_item_id, order_id, book_id, quantity, price_each"
-MERGED_CUSTOMERS = merged_sql(
-    "shop_customers", "customers", "customer_id, full_name, email, country, city, segment"
-)
-MERGED_AUTHORS = merged_sql("authors", "authors", "author_id, author_name, author_country")
-MERGED_BOOKS = merged_sql(
-    "books", "books", "book_id, author_id, title, isbn, genre, publisher, price, published_at"
-)
+CUSTOMER_COLUMNS = "customer_id, full_name, email, country, city, segment"
+AUTHOR_COLUMNS = "author_id, author_name, author_country"
+BOOK_COLUMNS = "book_id, author_id, title, isbn, genre, publisher, price, published_at"
+MERGED_CUSTOMERS = merged_sql("shop_customers", "customers", CUSTOMER_COLUMNS)
+MERGED_AUTHORS = merged_sql("authors", "authors", AUTHOR_COLUMNS)
+MERGED_BOOKS = merged_sql("books", "books", BOOK_COLUMNS)
 MERGED_ORDERS = merged_sql("shop_orders", "orders", ORDER_COLUMNS)
 MERGED_ITEMS = merged_sql("order_items", "order_items", ITEM_COLUMNS)
 
@@ -248,3 +252,51 @@ SELECT source_table, stored_rows, deleted_rows, last_loaded_at,
        coalesce(pending_events = 0 OR lag_minutes <= 60, false) AS is_fresh
 FROM stored LEFT JOIN bronze USING (source_table) GROUP BY 1, 2, 3, 4
 """
+
+
+def _old_value(name: str) -> str:
+    if name.endswith("_at"):
+        return (day_sql if name == "published_at" else instant_sql)(_text(name, "old_image"))
+    if name in _TEXT_COLUMNS:
+        return _text(name, "old_image")
+    kind = "BIGINT" if name in _ID_COLUMNS else "INTEGER" if name == "quantity" else "DECIMAL(9, 2)"
+    return _number(name, kind, "old_image")
+
+
+def _drift(stored: str, logged: str, columns: str) -> str:
+    names = columns.split(", ")
+    differing = ", ".join(
+        f"""CASE WHEN held.{name} IS DISTINCT FROM
+            if(operation = 'UPDATE', {_old_value(name)}, {name}) THEN '{name}' END"""
+        for name in sorted(names)
+    )
+    image, stored_row = (", ".join(f"'{name}': {of}.{name}" for name in names) for of in "cs")
+    return f"""
+    SELECT source_slot, source_lsn, source_xid, data, source_table, row_key, operation,
+           held IS NOT NULL AS is_held, concat_ws(',', {differing}) AS differing
+    FROM (SELECT c.*, CASE
+              WHEN lag(operation) OVER w <> 'DELETE' THEN lag({{{image}}}) OVER w
+              WHEN lag(operation) OVER w IS NULL AND NOT s.is_deleted THEN {{{stored_row}}}
+              END AS held
+          FROM checked c LEFT JOIN {stored} s ON s.{names[0]} = row_key
+          WHERE source_table = '{logged}' AND error_type IS NULL
+          WINDOW w AS (
+              PARTITION BY row_key ORDER BY place, data, source_xid, source_slot, c.source_lsn))"""
+
+
+SILVER_DRIFT_AUDIT_SQL = f"""
+WITH {CHECKED},
+replayed AS (
+    {_drift("shop_customers", "customers", CUSTOMER_COLUMNS)}
+    UNION ALL {_drift("authors", "authors", AUTHOR_COLUMNS)}
+    UNION ALL {_drift("books", "books", BOOK_COLUMNS)}
+    UNION ALL {_drift("shop_orders", "orders", ORDER_COLUMNS)}
+    UNION ALL {_drift("order_items", "order_items", ITEM_COLUMNS)})
+SELECT source_slot, source_lsn, source_xid, data AS raw_change, source_table,
+       row_key AS business_key,
+       CASE WHEN operation = 'INSERT' THEN if(is_held, 'ALREADY_PRESENT', NULL)
+            WHEN NOT is_held THEN 'ROW_MISSING'
+            WHEN differing <> '' THEN 'VALUES_DIFFER' END AS finding,
+       if(finding = 'VALUES_DIFFER', differing, NULL) AS differing_columns
+FROM replayed WHERE finding IS NOT NULL
+"""

@@ -13,14 +13,19 @@ from bindery.plans.changelog.changes import CheckedEvents, check_changes, parent
 from bindery.plans.changelog.events import EVENT_KEY, describe_events, of_tables, table_events
 from bindery.plans.entities import ENTITIES, Entity
 from bindery.sources.inputs import read_table
+from bindery.sources.partitioning import Partitioning
 from bindery.sources.warehouse import Warehouse
 
+# All but the last digit of an address's upper half: 64 GiB of log.
+_BY_STRETCH_OF_LOG = Partitioning("source_lsn", "hash(regexp_extract(source_lsn, '^(.*)./'))")
+
 
 class ChangeErrors:
     """One row per event that a layer rejected, with enough of the event to try it again."""
 
     def __init__(self, warehouse: Warehouse, layer: str):
-        self.table = warehouse.table(f"{layer}_change_errors", EVENT_KEY)
+        name = f"{layer}_change_errors"
+        self.table = warehouse.table(name, EVENT_KEY, partitioning=_BY_STRETCH_OF_LOG)
 
     def record(self, checked: CheckedEvents) -> None:
         """Log the rejected events once each, and clear those that have now been accepted."""

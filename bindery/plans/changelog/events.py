@@ -31,6 +31,16 @@ def is_about(entities: Iterable[Entity]) -> Column:
     return any_of(data.startswith(f"table {SOURCE_SCHEMA}.{entity.name}: ") for entity in entities)
 
 
+def is_row_event() -> Column:
+    """True for a log row that inserts, updates or deletes in one of the tables."""
+    heads = (
+        f"table {SOURCE_SCHEMA}.{entity.name}: {operation}:"
+        for entity in ENTITIES
+        for operation in ("INSERT", "UPDATE", "DELETE")
+    )
+    return any_of(map(F.col("data").startswith, heads))
+
+
 def of_tables(events: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     """The events, or rows derived from them, that belong to one of the tables."""
     return events.where(F.col("source_table").isin([entity.name for entity in entities]))
@@ -72,6 +82,6 @@ def row_events(log: DataFrame, entities: Iterable[Entity] = ENTITIES) -> DataFra
 
 
 def row_event_arrivals(log: DataFrame) -> DataFrame:
-    """The ``source_table`` and ``ingested_at`` of each row event, without shuffling its text."""
+    """The table, position and ``ingested_at`` of each row event, without shuffling its text."""
     deliveries = describe_events(_table_lines(log, ENTITIES)).where("operation IS NOT NULL")
-    return deliveries.groupBy(*EVENT_KEY, "source_table").agg(_first_arrival())
+    return deliveries.groupBy(*EVENT_KEY, "source_table", "log_position").agg(_first_arrival())

@@ -30,6 +30,7 @@ _EVENT_COLUMNS = {
     "change_hash": "string",
     "log_position": POSITION,
     "raw_change": "string",
+    "ingested_at": "timestamp",
 }
 
 
@@ -113,17 +114,13 @@ class Silver:
             waiting = self.errors.awaiting_parent(self._entities)
             events = upsert(events.select(waiting.columns), waiting, EVENT_KEY)
 
-        unseeded = [entity for entity in self._entities if not self._table(entity).exists()]
+        checked = check_changes(events, self._entities, known)
         with self.warehouse.transaction():
-            checked, *_ = self.warehouse.together(
-                partial(check_changes, events, self._entities, known),
-                *(partial(self._seed, entity) for entity in unseeded if self._copy_snapshot),
-            )
             _, *merged = self.warehouse.together(
                 partial(self.errors.record, checked),
                 *(partial(self._merge, entity, checked) for entity in self._entities),
             )
-            if written := sum(patch.count for patch in merged):
+            if written := sum(changed.count for changed in merged):
                 self.warehouse.marks[f"{self._layer}.last_load"] = self.last_load + 1
         counts = LoadCounts(checked.count, written, checked.rejected_count)
         return SilverLoad(counts, dict(zip(self._entities, merged)))
@@ -141,13 +138,6 @@ class Silver:
         rows = entity.rows_in(self._snapshot).selectExpr("*", *no_event, *no_load)
         return rows if keys is None else among(rows, keys)
 
-    def _seed(self, entity: Entity) -> None:
-        """Copy the snapshot. Its rows have no event, so those columns are only declared."""
-        table, rows = self._table(entity), self.read(entity)
-        table.overwrite(rows.drop(*_EVENT_COLUMNS))
-        for name in _EVENT_COLUMNS:
-            table.add_column(name, rows.schema[name].dataType)
-
     def _merge(self, entity: Entity, checked: CheckedEvents) -> Written:
         load = self.last_load + 1
         changes = of_tables(checked.valid, [entity]).selectExpr(
@@ -171,7 +161,8 @@ class Silver:
         carried["moved_in_load"] = F.when(moved, load).otherwise(before["moved_in_load"])
         carried[BEFORE] = F.struct(*(before[c].alias(c) for c in (*entity.required, "is_deleted")))
         rows = winners.withColumns(carried).select(*stored.columns, BEFORE)
-        return self._table(entity).upsert(rows)
+        initial = self._snapshot_rows(entity, None) if self._copy_snapshot else None
+        return self._table(entity).upsert(rows, initial)
 
 
 def _merge_log(
@@ -182,7 +173,7 @@ def _merge_log(
     silver = Silver(warehouse, Shop.read(spark, data_dir), entities)
     log = read_table(spark, data_dir, "wal_changes")
     shown = entities[-1]
-    record_run(warehouse, f"silver_{shown.name}", lambda: silver.apply_log(log).counts)
+    record_run(warehouse, "silver", f"silver_{shown.name}", lambda: silver.apply_log(log).counts)
 
     rows = silver.read(shown)
     own = [name for name in rows.columns if name in (*shown.required, *shown.optional)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.columns import differs
 from bindery.jobs import job
-from bindery.operators.merge import among, missing_from
+from bindery.operators.merge import missing_from
 from bindery.operators.quality import ErrorType, Rule
 from bindery.operators.scd import VALIDITY, Versioning, as_current
 from bindery.plans.customers.extracts import (
@@ -21,11 +21,12 @@ from bindery.plans.customers.extracts import (
 )
 from bindery.plans.metadata import log_errors, rule_errors
 from bindery.sources.inputs import active, read_table
-from bindery.sources.scratch import materialize
+from bindery.sources.scratch import materialize, stage
 from bindery.sources.table import Table
 from bindery.sources.warehouse import Warehouse
 
 VERSIONING = Versioning("customer_id", ATTRIBUTES, ignore_case=("email",))
+_EXACT_VERSIONING = Versioning("customer_id", ATTRIBUTES)
 
 _IN_TIME = Rule(
     "changed_at",
@@ -62,14 +63,32 @@ class CustomerDimension:
         """
         if not self.table.exists():
             return self.add_new(incoming, F.col("changed_at"))
-        changes = materialize(VERSIONING.detect_changes(self.table.read(), incoming))
-        updates = VERSIONING.version_updates(changes, "changed_at", carry=["source_lsn"])
+        changes = materialize(VERSIONING.detect_changes(self.table.near(incoming), incoming))
         rejected = rule_errors(changes, source_table, row_id, [_IN_TIME])
+        written, _ = self.warehouse.together(
+            partial(self._write_versions, changes), partial(log_errors, self.warehouse, rejected)
+        )
+        return written
+
+    def follow(self, customers: DataFrame) -> int:
+        """Make the current versions equal silver's ``customers``; return the versions written.
+
+        The log has put these states in order already, so none is refused for its time. A version
+        starts at its row's own change time. If that is missing or not after the start of the one
+        before, it starts when the change arrived, or else just after the one before.
+        """
+        previous = F.col("stored.valid_from")
+        times = (F.when(at > previous, at) for at in map(F.col, ("updated_at", "ingested_at")))
+        start = F.coalesce(*times, previous + F.expr("INTERVAL 1 MICROSECOND"), last_change_time())
+        changes = _EXACT_VERSIONING.detect_changes(self.table.near(customers), customers)
+        changes = stage(changes.withColumn("changed_at", start))
+        return self._write_versions(changes.rows) if changes.count else 0
+
+    def _write_versions(self, changes: DataFrame) -> int:
+        updates = VERSIONING.version_updates(changes, "changed_at", carry=["source_lsn"])
         with self.warehouse.transaction():
-            written, _ = self.warehouse.together(
-                partial(self.table.upsert, updates), partial(log_errors, self.warehouse, rejected)
-            )
-            VERSIONING.require_single_current(among(self.current(), changes.select("customer_id")))
+            written = self.table.upsert(updates)
+            VERSIONING.require_single_current(self.table.matching(changes.select("customer_id")))
         return written.count
 
 

@@ -80,9 +80,17 @@ def segment_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 @job
-def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each customer's orders, with previous amount, days since, and running revenue."""
-    return order_sequence(with_row_tag(read_exports(spark, data_dir)))
+def customer_order_sequence(
+    spark: SparkSession, data_dir: str, customer_id: int | None = None
+) -> DataFrame:
+    """Number each customer's orders, with previous amount, days since, and running revenue.
+
+    With ``customer_id``, just that customer's history is read.
+    """
+    orders = with_row_tag(read_exports(spark, data_dir))
+    if customer_id is not None:
+        orders = orders.where(F.col("customer_id") == customer_id)
+    return order_sequence(orders)
 
 
 @job

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.operators.quality import Rule, failures
+from bindery.sources.inputs import schema_of
 from bindery.sources.table import Table
 from bindery.sources.warehouse import Warehouse
 
 RUN_LOG_RETENTION = timedelta(days=180)
+_LAST_RUN_MARK = "pipeline_runs.last_run_id"
 _ERROR_KEY = ("source_table", "row_id", "column_name", "error_type")
 ERROR_COLUMNS = (*_ERROR_KEY, "error_message", "raw_payload")
 
 
 class LoadCounts(NamedTuple):
-    """How many rows a load read, wrote and rejected."""
+    """How many rows a load read, wrote, rejected, and turned away as repeats."""
 
     rows_read: int = 0
     rows_written: int = 0
     rows_failed: int = 0
+    duplicate_rows: int = 0
 
 
 def run_status() -> Column:
@@ -36,59 +38,55 @@ def run_status() -> Column:
     )
 
 
+def last_activity() -> Column:
+    """The later of a run's start and end."""
+    return F.greatest("started_at", "finished_at")
+
+
 def pipeline_runs(warehouse: Warehouse) -> Table:
-    """One row for every run of a pipeline."""
-    return warehouse.table("pipeline_runs", ["run_id"])
+    """One row for each run of the warehouse's own pipelines within the log's retention."""
+    return warehouse.table("pipeline_runs")
 
 
-def record_run(warehouse: Warehouse, pipeline: str, load: Callable[[], LoadCounts]) -> LoadCounts:
-    """Run ``load`` and publish its writes together with its row in the run log.
+def record_run(
+    warehouse: Warehouse, layer: str, pipeline: str, load: Callable[[], LoadCounts]
+) -> LoadCounts:
+    """Log a run as RUNNING, run ``load``, and publish its writes together with its outcome.
 
-    If it raises, its writes are discarded, the run is logged as FAILED and the error passed on.
+    If its writes are discarded because it or an enclosing transaction raises, it is logged as
+    FAILED afterwards. A run that is killed stays RUNNING.
     """
-    started_at = datetime.now(UTC)
-
-    def log(counts: LoadCounts, status: Column, error: str | None) -> None:
-        run = warehouse.spark.range(0, 1, numPartitions=1).select(
-            F.lit(uuid.uuid4().hex).alias("run_id"),
-            F.lit(pipeline).alias("pipeline_name"),
-            F.lit(started_at).alias("started_at"),
-            F.lit(datetime.now(UTC)).alias("finished_at"),
-            *(F.expr(f"{count}L AS {name}") for name, count in counts._asdict().items()),
-            F.lit(error).cast("string").alias("error_message"),
-        )
-        pipeline_runs(warehouse).append(run.withColumn("status", status))
-
-    try:
-        with warehouse.transaction():
-            counts = load()
-            log(counts, run_status(), None)
-    except Exception as error:
-        log(LoadCounts(), F.lit("FAILED"), f"{type(error).__name__}: {error}")
-        raise
+    run_id = warehouse.marks.get(_LAST_RUN_MARK, 0) + 1
+    run = {"run_id": run_id, "pipeline_name": pipeline, "layer": layer, "started_at": _now()}
+    run |= LoadCounts()._asdict()
+
+    def log_failure(error: Exception) -> None:
+        outcome = {"finished_at": _now(), "error_message": f"{type(error).__name__}: {error}"}
+        _log_run(warehouse, run | outcome, F.lit("FAILED"))
+
+    _log_run(warehouse, run, F.lit("RUNNING"))
+    with warehouse.transaction():
+        warehouse.after_rollback(log_failure)
+        counts = load()
+        _log_run(warehouse, run | counts._asdict() | {"finished_at": _now()}, run_status())
     return counts
 
 
-def pipeline_health(warehouse: Warehouse) -> DataFrame:
-    """Per pipeline: how often it ran and failed, when it last got through, and its latest run."""
-    runs = pipeline_runs(warehouse).read()
-    pipelines = runs.groupBy("pipeline_name").agg(
-        F.expr("count(*) AS runs"),
-        F.expr("count_if(status = 'FAILED') AS failed_runs"),
-        F.expr("max(if(status = 'FAILED', NULL, finished_at)) AS fresh_as_of"),
-        F.max_by(F.struct("*"), "started_at").alias("last"),
-    )
-    return pipelines.selectExpr(
-        "* EXCEPT (last)",
-        "last.status",
-        "(unix_millis(last.finished_at) - unix_millis(last.started_at)) / 1000 AS seconds",
-        *(f"last.{count}" for count in LoadCounts._fields),
-    ).orderBy("pipeline_name")
+def _now() -> datetime:
+    return datetime.now(UTC)
 
 
-def purge_runs(warehouse: Warehouse, now: datetime) -> int:
-    """Delete the runs that are past the log's retention, and return their number."""
-    return pipeline_runs(warehouse).delete_where(F.col("finished_at") < now - RUN_LOG_RETENTION)
+def _log_run(warehouse: Warehouse, run: dict[str, Any], status: Column) -> None:
+    """Put the run's row into the log. One writer's runs within the retention fit one small file."""
+    log = pipeline_runs(warehouse)
+    values = (F.lit(run.get(c.name)).cast(c.dataType).alias(c.name) for c in schema_of(log.name))
+    rows = warehouse.spark.range(0, 1, numPartitions=1).select(*values).withColumn("status", status)
+    if log.exists():
+        recent = last_activity() >= run["started_at"] - RUN_LOG_RETENTION
+        rows = rows.unionByName(log.read().where(recent & (F.col("run_id") != run["run_id"])))
+    with warehouse.transaction():
+        log.overwrite(rows.coalesce(1))
+        warehouse.marks[_LAST_RUN_MARK] = max(run["run_id"], warehouse.marks.get(_LAST_RUN_MARK, 0))
 
 
 def quality_errors(warehouse: Warehouse) -> Table:

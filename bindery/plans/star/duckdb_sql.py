@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bindery.functions.duckdb_sql import utc_day_sql
+from bindery.functions.duckdb_sql import day_sql, utc_day_sql
 from bindery.plans.changelog import duckdb_sql as log
 
 _DAY = utc_day_sql("o.placed_at")
@@ -221,3 +221,42 @@ SELECT book_id, coalesce(sold_units, 0) AS sold_units, coalesce(revenue, 0) AS r
 FROM books b LEFT JOIN (SELECT book_id, {_UNITS}, {_REVENUE} FROM sold GROUP BY ALL) USING (book_id)
 WHERE NOT is_deleted
 """
+
+GOLD_STAR_REPORTS_SQL = f"""
+WITH {LINES}, {_UPDATED_LINES},
+credited AS (
+    SELECT two.* REPLACE (coalesce(one.full_name, two.full_name) AS full_name,
+                          coalesce(one.segment, two.segment) AS segment)
+    FROM new_lines two LEFT JOIN lines one
+      ON one.order_item_id = two.order_item_id AND one.customer_id = two.customer_id
+    WHERE two.order_status IN ('PAID', 'SHIPPED')),
+labelled AS (
+    SELECT *, unnest([['genre', genre, ''], ['segment', segment, ''],
+        ['customer', full_name, segment], ['author', author_name, author_country],
+        ['day', strftime(full_date, '%Y-%m-%d'), ''], ['month', strftime(full_date, '%Y-%m'), '']])
+        AS labels
+    FROM credited)
+SELECT labels[1] AS report, labels[2] AS label, labels[3] AS detail, {_REVENUE}, {_UNITS},
+       count(*) AS order_lines, {_ORDERS}
+FROM labelled GROUP BY ALL
+"""
+
+RAW_EXTRACTS_TO_STAR_SQL = f"""
+WITH segments AS (
+    SELECT source_customer_id AS customer_id, trim(segment, ' ') AS segment FROM customers_raw
+    QUALIFY row_number() OVER (PARTITION BY source_customer_id
+        ORDER BY coalesce(updated_at, ingested_at) DESC, raw_event_id DESC) = 1),
+typed AS (
+    SELECT DISTINCT order_id, book_id, customer_id, {day_sql("placed_at")} AS order_date,
+           trim(status, ' ') AS status, quantity,
+           try_cast(CAST(price_each AS TEXT) AS DECIMAL(10, 2)) AS price_each
+    FROM order_exports)
+SELECT order_id, book_id, customer_id, CAST(strftime(order_date, '%Y%m%d') AS INTEGER) AS date_key,
+       status, quantity, price_each, {LINE_TOTAL} AS line_total, genre, author_name, segment
+FROM typed i JOIN segments USING (customer_id) JOIN books b USING (book_id)
+JOIN authors a USING (author_id)
+WHERE status IS NOT NULL AND year(order_date) BETWEEN 2020 AND 2035 AND quantity > 0
+  AND price_each >= 0 AND NOT b.is_deleted AND NOT a.is_deleted
+QUALIFY count(DISTINCT (customer_id, order_date, status)) OVER (PARTITION BY order_id) = 1
+    AND count(*) OVER (PARTITION BY order_id, book_id) = 1
+"""

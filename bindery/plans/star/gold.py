@@ -9,16 +9,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.jobs import job
-from bindery.operators.merge import BEFORE, REMOVED, among, reconcile, update_where
+from bindery.operators.merge import (
+    BEFORE,
+    REMOVED,
+    among,
+    apply,
+    missing_from,
+    reconcile,
+    union_all,
+    update_where,
+)
 from bindery.plans.changelog.silver import Silver, changed_after, moved_after
 from bindery.plans.customers.dimension import CustomerDimension, last_change_time
-from bindery.plans.entities import ORDER_ITEMS
-from bindery.plans.star.dimensions import books_with_authors, dim_book, load_dates
+from bindery.plans.entities import ORDER_ITEMS, ORDERS
+from bindery.plans.metadata import LoadCounts
+from bindery.plans.star.dimensions import books_with_authors, dim_book, dim_date, load_dates
 from bindery.plans.star.model import Star, order_lines
+from bindery.session import in_parallel
 from bindery.sources.inputs import Shop, active, read_table
-from bindery.sources.scratch import materialize, materialize_all
+from bindery.sources.scratch import Written, materialize, materialize_all, stage
 from bindery.sources.warehouse import Warehouse
 
+_LINEAGE = ("source_lsn", "is_deleted")
+
 
 class Gold:
     """The star's tables in a warehouse. Dimensions are always written before the fact.
@@ -30,6 +43,7 @@ class Gold:
         self.warehouse = warehouse
         self.customers = CustomerDimension(warehouse)
         self.books = dim_book(warehouse)
+        self.dates = dim_date(warehouse)
         self.lines = warehouse.table("fact_order_line", ["order_item_id"])
 
     def star(self) -> Star:
@@ -48,44 +62,40 @@ class Gold:
             )
             return self.lines.append(self._fact_rows(unloaded, all_active=first_load)).count
 
-    def refresh(self, shop: Shop, after_load: int) -> int:
-        """Carry over what changed in the silver ``shop``; return the number of lines written."""
+    def refresh(self, shop: Shop, after_load: int) -> LoadCounts:
+        """Carry over what changed in the silver ``shop``; count the lines computed and written."""
         if not self.lines.exists():
-            return self.load(shop)
+            loaded = self.load(shop)
+            return LoadCounts(loaded, loaded)
         with self.warehouse.transaction():
-            self.refresh_members(shop, after_load)
-            return self.lines.upsert(self.line_changes(shop, after_load).drop(BEFORE)).count
+            items, _ = self.warehouse.together(
+                partial(affected_items, shop, after_load),
+                partial(self.refresh_members, shop, after_load),
+            )
+            written = self.lines.upsert(self.line_changes(shop, items.rows).drop(BEFORE))
+        return LoadCounts(items.count, written.count)
 
     def refresh_members(self, shop: Shop, after_load: int) -> None:
         """Give changed customers a new version, and overwrite changed books in place."""
         changed = changed_after(after_load)
-        states = active(shop.customers).where(changed).withColumn("changed_at", last_change_time())
-        touched = _affected(shop.books, changed, author_id=shop.authors.where(changed))
-        books = books_with_authors(materialize(touched), shop.authors)
-        self.warehouse.together(
-            partial(self.customers.merge, states, "shop_customers", "customer_id"),
-            partial(self.books.sync, books, scope=books.select("book_id")),
-        )
 
-    def line_changes(self, shop: Shop, after_load: int) -> DataFrame:
-        """The upsert that brings the fact in line with the silver ``shop``, with ``_before``.
+        def refresh_books() -> None:
+            authors = shop.authors.where(changed).select("author_id")
+            touched = materialize(_affected(shop.books, changed, authors))
+            books = books_with_authors(touched, shop.authors)
+            self.books.sync(books, scope=books.select("book_id"))
 
-        A line is computed again only if its item or order changed, or if its customer, book or
-        author came or went. So a new price for a bestseller leaves all its lines alone.
-        """
-        changed, moved = changed_after(after_load), moved_after(after_load)
-        customers, authors = shop.customers.where(moved), shop.authors.where(moved)
-        orders, books = materialize_all(
-            _affected(shop.orders, changed, customer_id=customers).select("order_id"),
-            _affected(shop.books, moved, author_id=authors).select("book_id"),
-        )
-        items = _affected(shop.order_items, changed, order_id=orders, book_id=books)
-        items = materialize(items.select(*ORDER_ITEMS.required, "source_lsn", "is_deleted"))
-        their_orders = among(shop.orders, items.select("order_id").distinct())
+        states = active(shop.customers).where(changed)
+        self.warehouse.together(partial(self.customers.follow, states), refresh_books)
 
+    def line_changes(self, shop: Shop, items: DataFrame) -> DataFrame:
+        """The upsert, with ``_before``, that makes the lines of ``items`` agree with ``shop``."""
+        their_orders = among(shop.orders, items.select("order_id").distinct())
+        their_orders = materialize(their_orders.select(*ORDERS.required, *_LINEAGE))
         fresh = self._fact_rows(replace(shop, orders=their_orders, order_items=items))
         stored = self.lines.matching(items.select(self.lines.key))
-        changes = reconcile(stored, fresh, self.lines.key)
+        changes = reconcile(stored, fresh, self.lines.key, keep=["loaded_at"])
+        changes = changes.withColumn("loaded_at", F.coalesce("loaded_at", F.current_timestamp()))
         # A line stays with the version of its customer under which it was first loaded.
         same_customer = F.col("customer_id") == F.col(f"{BEFORE}.customer_id")
         return update_where(changes, same_customer, customer_key=F.col(f"{BEFORE}.customer_key"))
@@ -93,28 +103,47 @@ class Gold:
     def _fact_rows(self, shop: Shop, all_active: bool = False) -> DataFrame:
         """The shop's order lines with the keys of their stored dimension rows.
 
-        Deleted members are filtered out, unless the dimensions are known to be ``all_active``.
+        Unless the dimensions are known to be ``all_active``, just the members that these orders
+        and items name are looked up, and deleted ones are left out.
         """
         customers = self.customers.current().select("customer_id", "customer_key")
         books = self.books.read().select("book_id", "book_key")
         if not all_active:
-            in_print = books_with_authors(shop.books, shop.authors)
-            customers, books = materialize_all(
-                among(customers, active(shop.customers).select("customer_id")),
-                among(books, in_print.select("book_id")),
-            )
+            buyers = shop.orders.select("customer_id").distinct()
+            bought = shop.order_items.select("book_id").distinct()
+            present = among(active(shop.customers), buyers).select("customer_id")
+            in_print = books_with_authors(among(shop.books, bought), shop.authors).select("book_id")
+            customers, books = materialize_all(among(customers, present), among(books, in_print))
         # Customers are attached to the orders, which are several times fewer than their lines.
         orders = shop.orders.join(customers, "customer_id")
-        return order_lines(orders, shop.order_items.join(books, "book_id"))
+        lines = order_lines(orders, shop.order_items.join(books, "book_id"))
+        return lines.withColumn("loaded_at", F.current_timestamp())
 
 
-def _affected(rows: DataFrame, changed: Column, **parents: DataFrame) -> DataFrame:
-    """The rows that changed themselves, or point by a named column to one of the given parents."""
-    marked = rows.withColumn("_affected", changed)
-    for column, parent in parents.items():
-        marked = marked.join(parent.selectExpr(column, "true AS _parent"), column, "left")
-        marked = marked.withColumn("_affected", F.expr("_affected OR _parent")).drop("_parent")
-    return marked.where("_affected").drop("_affected")
+def affected_items(shop: Shop, after_load: int) -> Written:
+    """The items of the silver ``shop`` whose line must be computed again.
+
+    Those are the ones whose own row or order changed, or whose customer, book or author came or
+    went. So a new price for a bestseller leaves all its lines alone.
+    """
+    changed, moved = changed_after(after_load), moved_after(after_load)
+    orders = _affected(shop.orders, changed, shop.customers.where(moved).select("customer_id"))
+    books = _affected(shop.books, moved, shop.authors.where(moved).select("author_id"))
+    ids = (orders.select("order_id"), books.select("book_id"))
+    parents = in_parallel(orders.sparkSession, *(partial(stage, each) for each in ids))
+    items = _affected(shop.order_items, changed, *(keys.rows for keys in parents if keys.count))
+    return stage(items.select(*ORDER_ITEMS.required, *_LINEAGE))
+
+
+def _affected(rows: DataFrame, changed: Column, *parent_keys: DataFrame) -> DataFrame:
+    """The rows that changed themselves or point to one of the given parents, each once."""
+    parts = [rows.where(changed)]
+    for place, keys in enumerate(parent_keys):
+        children = among(rows.where(~changed), keys)
+        for earlier in parent_keys[:place]:
+            children = missing_from(children, earlier, earlier.columns)
+        parts.append(children)
+    return union_all(parts)
 
 
 def compare_refreshes(kept: DataFrame, changes: DataFrame) -> DataFrame:
@@ -146,7 +175,7 @@ def fact_order_line_load(
     """Load the star: one fact row per order item, tied to its customer, book and date."""
     gold = Gold(Warehouse(spark, target))
     gold.load(Shop.read(spark, data_dir))
-    return gold.lines.read()
+    return gold.lines.read().drop("loaded_at")
 
 
 @job
@@ -166,11 +195,15 @@ def fact_order_line_refresh(
     with warehouse.transaction():
         updated = silver.shop()
         gold.refresh_members(updated, after_load=0)
-        changes = materialize(gold.line_changes(updated, after_load=0))
-        second_load = changes.where(~F.col(REMOVED)).drop(BEFORE, REMOVED)
-        kept = gold.lines.clone("fact_order_line_insert_only")
-        upserted = gold.lines.clone("fact_order_line_upserted")
+        items = affected_items(updated, after_load=0).rows
+        changes = materialize(gold.line_changes(updated, items).drop("loaded_at"))
+        first_load = gold.lines.read().drop("loaded_at")
+        second_load = changes.where(~F.col(REMOVED))
+        added = second_load.where(F.isnull(BEFORE)).select(first_load.columns)
+        kept = warehouse.table("fact_order_line_insert_only", gold.lines.key)
+        upserted = warehouse.table("fact_order_line_upserted", gold.lines.key)
         warehouse.together(
-            partial(kept.insert_missing, second_load), partial(upserted.upsert, second_load)
+            partial(kept.sync, first_load.unionByName(added)),
+            partial(upserted.sync, apply(first_load, second_load, upserted.key)),
         )
     return compare_refreshes(kept.read(), changes)

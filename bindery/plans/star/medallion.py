@@ -2,65 +2,88 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from bindery.jobs import job
 from bindery.plans.changelog.consumer import LogConsumer
-from bindery.plans.changelog.events import table_events
+from bindery.plans.changelog.events import is_about, is_row_event, table_events
 from bindery.plans.changelog.silver import Silver
+from bindery.plans.entities import ENTITIES
 from bindery.plans.metadata import LoadCounts, record_run
 from bindery.plans.star.gold import Gold
-from bindery.plans.star.reports import monthly_genre_revenue
+from bindery.plans.star.model import Star
+from bindery.plans.star.reports import monthly_genre_revenue, sales_summaries
 from bindery.sources.inputs import Shop, read_table
+from bindery.sources.scratch import materialize
 from bindery.sources.warehouse import Warehouse
 
 _SILVER_MARK = "medallion.last_event_in_silver"
 _GOLD_MARK = "medallion.last_load_in_gold"
 
+Report = Callable[[Star], DataFrame]
+
 
 class Medallion:
     """The three layers, starting from a ``snapshot`` of the shop.
 
     Each layer commits its tables, its run record and a mark of how far it has read the layer
     before, all together. So a run takes up only what is new, and after a stop in any layer the
-    next run arrives at the same tables.
+    next run arrives at the same tables. Each of ``reports`` is kept as a table of its name, and is
+    published with the star.
     """
 
-    def __init__(self, warehouse: Warehouse, snapshot: Shop):
+    def __init__(self, warehouse: Warehouse, snapshot: Shop, **reports: Report):
         self.warehouse = warehouse
+        self._reports = reports
         self.consumer = LogConsumer(warehouse)
         self.silver = Silver(warehouse, snapshot)
         self.gold = Gold(warehouse)
 
     def run(self, log: DataFrame) -> None:
         """Take log rows, new or seen before, through all layers."""
-        record_run(self.warehouse, "bronze", partial(self.load_bronze, log))
-        record_run(self.warehouse, "silver", partial(self.load_silver, log))
-        record_run(self.warehouse, "gold", self.load_gold)
+        # One pass counts the log and picks out the table lines that bronze does not take.
+        seen, is_event = Observation(), is_row_event()
+        counts = (F.count("*").alias("rows"), F.count_if(is_event).alias("events"))
+        others = log.observe(seen, *counts).where(is_about(ENTITIES) & ~is_event)
+        other_lines = cache(partial(materialize, others))
+
+        def load_bronze() -> LoadCounts:
+            stored, _ = self.warehouse.together(partial(self.consumer.consume, log), other_lines)
+            return LoadCounts(seen.get["rows"], stored, duplicate_rows=seen.get["events"] - stored)
+
+        self._record("bronze", load_bronze)
+        self._record("silver", lambda: self._load_silver(other_lines()))
+        self.update_gold()
 
-    def load_bronze(self, log: DataFrame) -> LoadCounts:
-        """Store the new events and each slot's position."""
-        return LoadCounts(*self.warehouse.together(log.count, partial(self.consumer.consume, log)))
+    def update_gold(self) -> None:
+        """Bring the star up to silver, which is the snapshot until a change has been applied."""
+        self._record("gold", self._load_gold)
 
-    def load_silver(self, log: DataFrame) -> LoadCounts:
+    def _record(self, layer: str, load: Callable[[], LoadCounts]) -> None:
+        record_run(self.warehouse, layer, layer, load)
+
+    def _load_silver(self, other_lines: DataFrame) -> LoadCounts:
         """Apply the new bronze events. Lines that bronze does not take are logged as errors."""
         bronze, marks = self.consumer.bronze, self.warehouse.marks
         events = bronze.read(after_id=marks.get(_SILVER_MARK, 0)).drop("raw_event_id")
         marks[_SILVER_MARK] = bronze.last_event_id
-        not_in_bronze = table_events(log).where("operation IS NULL")
-        return self.silver.apply(events.unionByName(not_in_bronze)).counts
+        return self.silver.apply(events.unionByName(table_events(other_lines))).counts
 
-    def load_gold(self) -> LoadCounts:
-        """Carry the silver rows changed since the last time into the star."""
-        marks = self.warehouse.marks
-        if marks.get(_GOLD_MARK) == self.silver.last_load:
-            return LoadCounts()
-        shop = self.silver.shop()
-        refresh = partial(self.gold.refresh, shop, marks.get(_GOLD_MARK, 0))
-        marks[_GOLD_MARK] = self.silver.last_load
-        return LoadCounts(*self.warehouse.together(shop.order_items.count, refresh))
+    def _load_gold(self) -> LoadCounts:
+        """Carry the silver rows changed since the last time into the star, and its reports."""
+        marks, counts = self.warehouse.marks, LoadCounts()
+        if marks.get(_GOLD_MARK) != self.silver.last_load:
+            counts = self.gold.refresh(self.silver.shop(), marks.get(_GOLD_MARK, 0))
+            marks[_GOLD_MARK] = self.silver.last_load
+        for name, report in self._reports.items():
+            if marks.get(f"{_GOLD_MARK}.{name}") != self.silver.last_load:
+                self.warehouse.table(name).overwrite(report(self.gold.star()))
+                marks[f"{_GOLD_MARK}.{name}"] = self.silver.last_load
+        return counts
 
 
 @job
@@ -71,3 +94,20 @@ def medallion_end_to_end(
     medallion = Medallion(Warehouse(spark, target), Shop.read(spark, data_dir))
     medallion.run(read_table(spark, data_dir, "wal_changes"))
     return monthly_genre_revenue(medallion.gold.star())
+
+
+@job
+def gold_star_reports(
+    spark: SparkSession, data_dir: str, target: str | None = None, refresh: bool = True
+) -> DataFrame:
+    """Load the star, refresh it from the log, and publish six sales reports from its tables.
+
+    Without ``refresh``, only the star that an earlier job stored in ``target`` is read.
+    """
+    warehouse = Warehouse(spark, target)
+    if refresh:
+        medallion = Medallion(warehouse, Shop.read(spark, data_dir))
+        if not medallion.gold.lines.exists():
+            medallion.update_gold()
+        medallion.run(read_table(spark, data_dir, "wal_changes"))
+    return sales_summaries(Gold(warehouse))

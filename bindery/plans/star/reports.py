@@ -1,6 +1,7 @@
 """Sales reports. Each takes a :class:`Star`, so it runs on the gold tables or straight on silver.
 
-Revenue is quantity times unit price, before discount and tax, of paid and shipped orders.
+Revenue is quantity times unit price, before discount and tax, of paid and shipped orders. A job
+that is given ``stored_in``, a warehouse folder, reads the star stored there and no input table.
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from bindery.functions import dates
 from bindery.functions.numbers import TOTAL, line_total, money_total
 from bindery.jobs import job
+from bindery.operators.merge import union_all
+from bindery.plans.entities import is_sold
 from bindery.plans.star.dimensions import load_snowflake
+from bindery.plans.star.gold import Gold
 from bindery.plans.star.model import Star
 from bindery.sources.inputs import Shop
 from bindery.sources.scratch import materialize, materialize_all
@@ -151,74 +155,120 @@ def monthly_reach(star: Star) -> DataFrame:
     )
 
 
-def _star(spark: SparkSession, data_dir: str) -> Star:
+def sales_summaries(gold: Gold) -> DataFrame:
+    """Sales by genre, author, segment, customer, day and month, through the stored fact's keys.
+
+    A line counts for the version of its customer that it was loaded with. Lines are added up per
+    order before they meet customers and days.
+    """
+    measures = (_revenue(), _total("sold_units"), _total("order_lines"))
+    of_line = ("line_total AS revenue", "quantity AS sold_units", "1 AS order_lines")
+    lines = gold.lines.read().where(is_sold()).selectExpr("*", *of_line)
+    orders = materialize(lines.groupBy("order_id", "customer_key", "date_key").agg(*measures))
+
+    def summaries(sales: DataFrame, **reports: str) -> DataFrame:
+        groups = ", ".join(f"'{report}', {labels}" for report, labels in reports.items())
+        labels = f"stack({len(reports)}, {groups}) AS (report, label, detail)"
+        labelled = sales.selectExpr("*", labels)
+        orders_count = F.count_distinct("order_id").alias("orders_count")
+        return labelled.groupBy("report", "label", "detail").agg(*measures, orders_count)
+
+    by_book = lines.join(gold.books.read(), "book_key")
+    by_customer = orders.join(gold.customers.table.read(), "customer_key")
+    by_date = orders.join(gold.dates.read(), "date_key")
+    return union_all(
+        [
+            summaries(by_book, genre="genre, ''", author="author_name, author_country"),
+            summaries(by_customer, segment="segment, ''", customer="full_name, segment"),
+            summaries(by_date, day="string(full_date), ''", month="left(string(full_date), 7), ''"),
+        ]
+    )
+
+
+def _star(spark: SparkSession, data_dir: str, stored_in: str | None = None) -> Star:
+    if stored_in:
+        return Gold(Warehouse(spark, stored_in)).star()
     return Star.over(Shop.read(spark, data_dir))
 
 
 @job
-def revenue_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_genre(spark: SparkSession, data_dir: str, stored_in: str | None = None) -> DataFrame:
     """Report revenue, units and order lines per genre."""
-    return genre_revenue(_star(spark, data_dir))
+    return genre_revenue(_star(spark, data_dir, stored_in))
 
 
 @job
-def revenue_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_author(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Report revenue and units per author; namesakes from one country share a row."""
-    return author_revenue(_star(spark, data_dir))
+    return author_revenue(_star(spark, data_dir, stored_in))
 
 
 @job
-def revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_customer(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Report revenue and units per customer name and segment."""
-    return customer_revenue(_star(spark, data_dir), "full_name", "segment")
+    return customer_revenue(_star(spark, data_dir, stored_in), "full_name", "segment")
 
 
 @job
-def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_segment(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Report revenue and units per present customer segment."""
-    return customer_revenue(_star(spark, data_dir), "segment").drop("customers")
+    return customer_revenue(_star(spark, data_dir, stored_in), "segment").drop("customers")
 
 
 @job
-def revenue_by_country_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_country_city(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Report which countries, cities and segments bring the most revenue."""
-    return customer_revenue(_star(spark, data_dir), "country", "city", "segment")
+    return customer_revenue(_star(spark, data_dir, stored_in), "country", "city", "segment")
 
 
 @job
-def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_day(spark: SparkSession, data_dir: str, stored_in: str | None = None) -> DataFrame:
     """Report revenue and distinct orders per day."""
-    return daily_revenue(_star(spark, data_dir))
+    return daily_revenue(_star(spark, data_dir, stored_in))
 
 
 @job
-def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_month(spark: SparkSession, data_dir: str, stored_in: str | None = None) -> DataFrame:
     """Report revenue and distinct orders per month."""
-    return monthly_revenue(_star(spark, data_dir))
+    return monthly_revenue(_star(spark, data_dir, stored_in))
 
 
 @job
-def revenue_by_quarter_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_quarter_weekend(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Report revenue per quarter, split into weekend and weekday sales, beside the year's."""
-    return quarterly_revenue(_star(spark, data_dir))
+    return quarterly_revenue(_star(spark, data_dir, stored_in))
 
 
 @job
-def revenue_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_year(spark: SparkSession, data_dir: str, stored_in: str | None = None) -> DataFrame:
     """Report revenue and distinct orders per year, with the change against the year before."""
-    return yearly_trend(_star(spark, data_dir))
+    return yearly_trend(_star(spark, data_dir, stored_in))
 
 
 @job
-def book_and_publisher_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_and_publisher_units(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Report units and revenue per book, beside the totals of its publisher and genre."""
-    return book_revenue(_star(spark, data_dir))
+    return book_revenue(_star(spark, data_dir, stored_in))
 
 
 @job
-def category_month_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_month_star(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Report ordered value per category and month, the category being in the book dimension."""
-    report = category_month_revenue(_star(spark, data_dir), "genre")
+    report = category_month_revenue(_star(spark, data_dir, stored_in), "genre")
     return report.withColumnRenamed("genre", "category_name")
 
 
@@ -235,6 +285,8 @@ def category_month_snowflake(
 
 
 @job
-def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_buyers(
+    spark: SparkSession, data_dir: str, stored_in: str | None = None
+) -> DataFrame:
     """Estimate distinct orders and buyers per month and genre cheaply, for dashboards."""
-    return monthly_reach(_star(spark, data_dir))
+    return monthly_reach(_star(spark, data_dir, stored_in))

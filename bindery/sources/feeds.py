@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,35 @@ from pyspark.sql import functions as F
 from bindery.sources.inputs import SCHEMAS
 
 _SPLIT_ACCURACY = 100
+# By default Spark passes over a new file that is dated a week before the newest one.
+_ANY_FILE_AGE = "36500d"
+
+
+class FileListing(NamedTuple):
+    """A summary of the files at a path. The digests cover their names, sizes and times.
+
+    ``newest`` is the latest time, in epoch milliseconds. ``is_folder`` is false without files.
+    """
+
+    files: int
+    is_folder: bool
+    newest: int
+    digest: int
+    earlier_digest: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, earlier_until: int) -> FileListing:
+        """``earlier_digest`` covers just the files last written up to ``earlier_until``."""
+        written_at = F.unix_millis("modificationTime")
+        digest = F.xxhash64("path", "length", written_at)
+        summary = spark.read.format("binaryFile").load(path).agg(
+            F.count("*"),
+            F.count_if(F.col("path").contains(f"/{path.rpartition('/')[2]}/")) > 0,
+            F.zeroifnull(F.max(written_at)),
+            F.zeroifnull(F.bit_xor(digest)),
+            F.zeroifnull(F.bit_xor(F.when(written_at <= earlier_until, digest))),
+        )
+        return cls(*summary.first())
 
 
 def stream_files(
@@ -21,6 +51,7 @@ def stream_files(
 ) -> DataFrame:
     """A stream of the files that land in ``path``, with the declared schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).format(file_format)
+    reader = reader.option("maxFileAge", _ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.load(path)

@@ -31,6 +31,11 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return [entry.getPath().toString().removeprefix(f"{self.path}/") for entry in found]
 
+    def last(self, pattern: str) -> str | None:
+        """The name that sorts last among those that match a glob pattern."""
+        found = self._files.globStatus(self._child(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

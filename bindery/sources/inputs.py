@@ -53,6 +53,10 @@ SCHEMAS = {
         retry_count int, last_error string""",
     "employees": """
         id bigint, manager_id bigint, name string, salary decimal(10,2)""",
+    "pipeline_runs": """
+        run_id bigint, pipeline_name string, layer string, status string, started_at timestamp,
+        finished_at timestamp, rows_read bigint, rows_written bigint, rows_failed bigint,
+        duplicate_rows bigint, slot_name string, last_lsn string, error_message string""",
 }
 
 
@@ -62,9 +66,14 @@ def schema_of(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def create_input_views(spark: SparkSession, data_dir: str) -> None:

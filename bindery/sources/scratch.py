@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -75,6 +75,7 @@ class Written:
     path: str
     schema: StructType
     metrics: dict[str, Any]
+    partition_by: Sequence[str] = ()
 
     @property
     def count(self) -> int:
@@ -84,14 +85,14 @@ class Written:
     @cached_property
     def rows(self) -> DataFrame:
         """The rows, read back from the folder."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path).drop(*self.partition_by)
 
 
 def write_parquet(
     rows: DataFrame,
     path: str,
     metrics: Mapping[str, Column],
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
     dictionaries: bool = True,
 ) -> Written:
     """Write a new Parquet folder, computing the row count and ``metrics`` in the same pass.
@@ -104,8 +105,8 @@ def write_parquet(
     observation = Observation()
     aggregates = {"count": F.count(F.lit(1)), **metrics}
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    observed.write.options(**options).parquet(path, partitionBy=partition_by)
-    return Written(rows.sparkSession, path, rows.schema, observation.get)
+    observed.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
+    return Written(rows.sparkSession, path, rows.schema, observation.get, partition_by)
 
 
 def stage(rows: DataFrame, **metrics: Column) -> Written:

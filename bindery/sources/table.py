@@ -1,9 +1,8 @@
-"""Insert, upsert and delete for one table of a warehouse, as joins and writes of new folders."""
+"""A partitioned Parquet table. A read is a plain scan; a change rewrites the partitions it hits."""
 
 from __future__ import annotations
 
-import copy
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import TYPE_CHECKING, Any
 
@@ -15,42 +14,42 @@ from bindery.functions.columns import ColumnLike
 from bindery.operators import merge
 from bindery.operators.keys import with_surrogate_key
 from bindery.operators.merge import BEFORE, REMOVED
-from bindery.sources.scratch import Written, write_parquet
+from bindery.sources.files import Folder
+from bindery.sources.partitioning import PARTITION, Partitioning, partition_of_file
+from bindery.sources.scratch import Written, stage, write_parquet
 
 if TYPE_CHECKING:
     from bindery.sources.warehouse import Warehouse
 
-MAX_PATCHES = 8
-REWRITE_SHARE = 0.25
+MAX_FOLDERS_PER_PARTITION = 32
 
 
 @dataclass
 class TableFiles:
-    """What is published about a table. Folders and patches are listed with their row counts."""
+    """What is published about a table: its definition, and the folders of each partition."""
 
     schema: dict[str, Any]
     key: list[str]
-    folders: dict[str, int] = field(default_factory=dict)
-    patches: dict[str, int] = field(default_factory=dict)
+    partitioning: Sequence[str | None]
+    partitions: dict[str, list[str]] = field(default_factory=dict)
     highest_surrogate: int = 0
 
 
+@dataclass(frozen=True)
 class Table:
     """A table of a warehouse.
 
     ``key`` names the non-null columns that identify a row, and ``surrogate`` a column that the
-    table fills with numbers it has not used before. Columns whose names start with an
-    underscore are passed through a write without becoming part of the table.
-
-    An upsert writes only the changed rows, as a patch that :meth:`read` lays over the older
-    ones, so what it writes follows the size of the change and not that of the table.
+    table fills with numbers it has not used before. Without ``partitioning``, a new table is
+    partitioned by ranges of its key. Columns whose names start with an underscore are passed
+    through a write without becoming part of the table.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str], surrogate: str | None):
-        self.warehouse = warehouse
-        self.name = name
-        self.key = list(key or (self._files.key if self.exists() else ()))
-        self.surrogate = surrogate
+    warehouse: Warehouse
+    name: str
+    key: list[str]
+    surrogate: str | None
+    partitioning: Partitioning | None
 
     @property
     def schema(self) -> StructType:
@@ -63,31 +62,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        rows = self._scan(self._files.folders)
-        if not self._files.patches:
-            return rows
-        kept = merge.missing_from(rows, self._scan(self._files.patches), self.key)
-        return self._present(self._last_word(self._patches())).unionByName(kept)
+        return self._scan(self._files.partitions)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys``, which has some or all key columns.
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that can hold the keys of ``rows``, which has some or all key columns."""
+        layout, partitions = Partitioning(*self._files.partitioning), self._files.partitions
+        if len(partitions) > 1 and layout.column in set(rows.columns) & set(self.key):
+            partitions = [number for (number,) in rows.select(layout.number).distinct().collect()]
+        return self._scan(partitions)
 
-        While Spark can see that ``keys`` is small, the table is scanned but not shuffled.
-        """
-        if not set(keys.columns) <= set(self.key):
-            raise ValueError(f"{keys.columns} is not part of the key of table {self.name}")
-        layers = [self._scan(self._files.folders, with_removed=True), *self._patches()]
-        return self._present(self._last_word([merge.among(rows, keys) for rows in layers]))
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``keys`` in all its columns."""
+        return merge.among(self.near(keys), keys)
 
-    def missing(self, rows: DataFrame, within: Column | None = None) -> DataFrame:
-        """The rows whose key is not stored.
-
-        ``within`` is a condition that their stored twins would meet. It lets the scan skip files.
-        """
-        if not self.exists():
-            return rows
-        stored = self.read() if within is None else self.read().where(within)
-        return merge.missing_from(rows, stored, self.key)
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored."""
+        return merge.missing_from(rows, self.near(rows), self.key) if self.exists() else rows
 
     def newer(self, rows: DataFrame, order_by: Sequence[ColumnLike]) -> DataFrame:
         """For each key, the last of ``rows`` in ``order_by``, unless the stored row is as late.
@@ -101,31 +91,48 @@ class Table:
         return merge.newer_than(last, stored, self.key, order_by)
 
     def overwrite(self, rows: DataFrame) -> Written:
-        """Make ``rows`` the whole content of the table."""
-        return self._replace_content(self._write(self._numbered(rows)))
+        """Make ``rows`` the whole content of the table, and their columns its columns."""
+        with self.warehouse.transaction():
+            if self.exists():
+                self._files.schema, self._files.partitions = _stored(rows).schema.jsonValue(), {}
+            return self.append(rows)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows. In a table with a key, their keys must be new."""
-        return self.attach(self._write(self._numbered(rows)))
+        with self.warehouse.transaction():
+            rows = self._numbered(rows)
+            return self._write(self.declare(rows).assign(rows))
 
     def insert_missing(self, rows: DataFrame) -> Written:
         """Add those of the rows, one per key, whose key is not stored yet."""
         return self.append(self.missing(rows))
 
-    def upsert(self, rows: DataFrame) -> Written:
-        """Add or replace rows, one per key; a row flagged ``_removed`` deletes its key."""
-        if not self.key:
-            raise ValueError(f"table {self.name} has no key to upsert by")
-        if not self.exists() and REMOVED not in rows.columns:
+    def upsert(self, rows: DataFrame, initial: DataFrame | None = None) -> Written:
+        """Add or replace rows, one per key, and return them; ``_removed`` deletes a row's key.
+
+        A table that does not exist yet starts from the rows ``initial``.
+        """
+        if not self.exists() and initial is None and REMOVED not in rows.columns:
             return self.append(rows)
-        return self.attach(self._write(self._numbered(rows)), as_patch=True)
+        with self.warehouse.transaction():
+            kept, rows = None if self.exists() else initial, self._numbered(rows)
+            layout = self.declare(rows)
+            if not layout.follows(self.key):
+                raise ValueError(f"table {self.name} has no key that decides its partitions")
+            changes = stage(rows, touched=F.collect_set(layout.number))
+            touched = changes.metrics["touched"]
+            if touched or kept is not None:
+                scattered = kept is not None or len(touched) > 1
+                merged = merge.apply(kept or self._scan(touched), changes.rows, self.key)
+                self._write(layout.assign(merged, scattered), replacing=touched)
+        return changes
 
     def advance(self, rows: DataFrame, order_by: Sequence[ColumnLike]) -> Written:
         """Upsert the :meth:`newer` rows, which is indifferent to repeats and to arrival order."""
         return self.upsert(self.newer(rows, order_by).drop(BEFORE))
 
     def sync(self, rows: DataFrame, scope: DataFrame | None = None) -> Written:
-        """Make the table equal to ``rows``, writing only the differences; surrogate keys stay.
+        """Make the table equal to ``rows`` by upserting the differences; surrogate keys stay.
 
         With ``scope``, only the stored rows that match one of its rows are concerned.
         """
@@ -136,22 +143,9 @@ class Table:
         return self.upsert(merge.reconcile(stored, rows, self.key, keep).drop(BEFORE))
 
     def delete_where(self, condition: Column) -> int:
-        """Delete the matching rows, and return how many.
-
-        A folder is rewritten only if it also holds rows that stay. So expiring the old loads of
-        an append-only table rewrites just the load in which the cutoff falls.
-        """
-        if self._files.patches:
-            return self.upsert(self.read().where(condition).withColumn(REMOVED, F.lit(True))).count
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-        found = self.read().where(condition).groupBy(folder).count().collect()
-        folders = self._files.folders
-        hits = {name: count for name in folders for path, count in found if path.endswith(name)}
-        with self.warehouse.transaction():
-            if mixed := [name for name, count in hits.items() if count < folders[name]]:
-                self.attach(self._write(merge.delete_where(self._scan(mixed), condition)))
-            for name in hits:
-                del folders[name]
+        """Delete the matching rows, and return how many."""
+        hits = dict(self.read().where(condition).groupBy(partition_of_file()).count().collect())
+        self._rewrite(hits, without=condition)
         return sum(hits.values())
 
     def add_column(self, name: str, data_type: DataType) -> None:
@@ -160,36 +154,24 @@ class Table:
             with self.warehouse.transaction():
                 self._files.schema = self.schema.add(name, data_type).jsonValue()
 
-    def clone(self, name: str) -> Table:
-        """A table that starts with this one's rows, sharing their files, unless it exists."""
-        with self.warehouse.transaction():
-            self.warehouse.files.setdefault(name, copy.deepcopy(self._files))
-        return self.warehouse.table(name, self.key, self.surrogate)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder without patches."""
-        self._replace_content(self._write(self.read()))
-
-    def attach(self, written: Written, as_patch: bool = False) -> Written:
-        """Make a folder written inside the warehouse part of the table."""
-        schema = _stored_columns(written.schema)
-        with self.warehouse.transaction():
-            if not self.exists():
-                self.warehouse.files[self.name] = TableFiles(schema.jsonValue(), self.key)
-            if _column_types(schema) != _column_types(self.schema):
-                wanted, given = self.schema.simpleString(), schema.simpleString()
-                raise ValueError(f"table {self.name} holds {wanted}, not {given}")
-
-            files = self._files
-            if written.count:
-                # Once there are patches, a new key may be one that a patch has removed.
-                layer = files.patches if as_patch or files.patches else files.folders
-                layer[written.path.removeprefix(f"{self.warehouse.root}/")] = written.count
-                highest = written.metrics.get("highest_surrogate", 0)
-                files.highest_surrogate = max(files.highest_surrogate, highest)
-            if len(files.patches) > MAX_PATCHES:
-                self._fold_patches()
-        return written
+    def declare(self, rows: DataFrame) -> Partitioning:
+        """Create the table for such rows, or check that they fit it; return its partitioning."""
+        given = _stored(rows).schema
+        layout = self.partitioning or Partitioning.by_key(rows, self.key)
+        self.warehouse.files.setdefault(self.name, TableFiles(given.jsonValue(), self.key, layout))
+        if {c.simpleString() for c in given} != {c.simpleString() for c in self.schema}:
+            holds = self.schema.simpleString()
+            raise ValueError(f"table {self.name} holds {holds}, not {given.simpleString()}")
+        return Partitioning(*self._files.partitioning)
+
+    def attach(self, path: str, replacing: Iterable[str] = ()) -> None:
+        """Add the partition folders written under ``path``, in place of those ``replacing``."""
+        partitions, relative = self._files.partitions, path.removeprefix(f"{self.warehouse.root}/")
+        for number in replacing:
+            partitions.pop(number, None)
+        for folder in Folder(self.warehouse.spark, path).find(f"{PARTITION}=*"):
+            partitions.setdefault(folder.partition("=")[2], []).append(f"{relative}/{folder}")
+        self._rewrite([n for n in partitions if len(partitions[n]) > MAX_FOLDERS_PER_PARTITION])
 
     @property
     def _files(self) -> TableFiles:
@@ -197,57 +179,32 @@ class Table:
             raise LookupError(f"{self.warehouse.root} has no table {self.name}")
         return self.warehouse.files[self.name]
 
-    def _scan(self, folders: Iterable[str], with_removed: bool = False) -> DataFrame:
+    def _scan(self, partitions: Iterable[str]) -> DataFrame:
+        folders = (each for number in partitions for each in self._files.partitions.get(number, ()))
         paths = [f"{self.warehouse.root}/{folder}" for folder in folders]
-        schema = self.schema.add(REMOVED, "boolean") if with_removed else self.schema
-        reader = self.warehouse.spark.read.schema(schema)
+        reader = self.warehouse.spark.read.schema(self.schema)
         return reader.parquet(*paths) if paths else reader.parquet().limit(0)
 
-    def _patches(self) -> list[DataFrame]:
-        return [self._scan([folder], with_removed=True) for folder in self._files.patches]
-
-    def _last_word(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """For each key, its row in the last of the layers that has one."""
-        if len(layers) == 1:
-            return layers[0]
-        numbered = (rows.withColumn("_layer", F.lit(place)) for place, rows in enumerate(layers))
-        return merge.latest(merge.union_all(numbered), self.key, ["_layer"]).drop("_layer")
-
-    def _present(self, rows: DataFrame) -> DataFrame:
-        return merge.delete_where(rows, F.col(REMOVED)).select(self.schema.names)
-
     def _numbered(self, rows: DataFrame) -> DataFrame:
         if self.surrogate is None:
             return rows
         highest = self._files.highest_surrogate if self.exists() else 0
         return with_surrogate_key(rows, self.surrogate, self.key, above=highest)
 
-    def _write(self, rows: DataFrame) -> Written:
-        metrics = {"highest_surrogate": F.max(self.surrogate)} if self.surrogate else {}
-        return write_parquet(rows, self.warehouse.new_path(self.name), metrics)
+    def _rewrite(self, partitions: Collection[str], without: Column | None = None) -> None:
+        if partitions:
+            rows = self._scan(partitions).withColumn(PARTITION, partition_of_file())
+            self._write(rows if without is None else merge.delete_where(rows, without), partitions)
 
-    def _replace_content(self, written: Written) -> Written:
+    def _write(self, rows: DataFrame, replacing: Iterable[str] = ()) -> Written:
+        metrics = {"highest": F.max(self.surrogate)} if self.surrogate else {}
+        written = write_parquet(rows, self.warehouse.new_path(self.name), metrics, [PARTITION])
         with self.warehouse.transaction():
-            if self.exists():
-                files = self._files
-                files.schema = _stored_columns(written.schema).jsonValue()
-                files.folders, files.patches = {}, {}
-            return self.attach(written)
-
-    def _fold_patches(self) -> None:
-        """Keep reads cheap: merge the patches into one, or into the table once they are large."""
-        files = self._files
-        if sum(files.patches.values()) > REWRITE_SHARE * sum(files.folders.values()):
-            self.compact()
-        else:
-            folded = self._write(self._last_word(self._patches()))
-            files.patches = {}
-            self.attach(folded, as_patch=True)
-
-
-def _stored_columns(schema: StructType) -> StructType:
-    return StructType([column for column in schema if not column.name.startswith("_")])
+            highest = written.metrics.get("highest") or 0
+            self._files.highest_surrogate = max(self._files.highest_surrogate, highest)
+            self.attach(written.path, replacing)
+        return written
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _stored(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))

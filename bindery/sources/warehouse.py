@@ -3,12 +3,11 @@
 Plain Parquet cannot publish two tables together, or replace one without a gap. So every load
 writes new folders, and then one small JSON file that lists the folders of each table. Readers
 go by the newest such file: they see all of a load or none of it, and a failed load leaves the
-tables as they were. A warehouse has one writer at a time.
+tables as they were. A warehouse has one writer at a time, and never deletes a folder.
 """
 
 from __future__ import annotations
 
-import bisect
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from bindery.session import apply_required_settings, in_parallel
 from bindery.sources.files import Folder
+from bindery.sources.partitioning import BY_LOAD_DAY, PARTITION, Partitioning
 from bindery.sources.scratch import Written, scratch_path, write_parquet
 from bindery.sources.table import Table, TableFiles
 
@@ -40,13 +40,21 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, root or scratch_path(spark))
         self.root = self._folder.path
-        self.version = self._newest_version()
+        self.version = int((self._folder.last("_versions/*.json") or "0").removesuffix(".json"))
         self._in_transaction = False
+        self._after_rollback: list[Callable[[Exception], Any]] = []
         self._restore(self._folder.read_text(_version_file(self.version)) if self.version else "{}")
 
-    def table(self, name: str, key: Sequence[str] = (), surrogate: str | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        key: Sequence[str] = (),
+        surrogate: str | None = None,
+        partitioning: Partitioning | None = None,
+    ) -> Table:
         """A handle on a table, which the first write creates. See :class:`Table`."""
-        return Table(self, name, key, surrogate)
+        stored_key = self.files[name].key if name in self.files else ()
+        return Table(self, name, list(key or stored_key), surrogate, partitioning)
 
     def create_views(self) -> None:
         """Offer every table, as it is now, to the session's SQL under its name."""
@@ -60,16 +68,24 @@ class Warehouse:
             yield
             return
         self._in_transaction, published = True, self._as_json()
+        self._after_rollback = actions = []
         try:
             yield
             if (text := self._as_json()) != published:
                 self._folder.publish_text(_version_file(self.version + 1), text)
                 self.version += 1
-        except BaseException:
+        except BaseException as error:
+            self._in_transaction = False
             self._restore(published)
+            if isinstance(error, Exception):
+                for action in actions:
+                    action(error)
             raise
-        finally:
-            self._in_transaction = False
+        self._in_transaction = False
+
+    def after_rollback(self, action: Callable[[Exception], Any]) -> None:
+        """If an error undoes the running transaction, then call ``action`` outside of it."""
+        self._after_rollback.append(action)
 
     def together(self, *writes: Callable[[], Any]) -> list[Any]:
         """Run writes to different tables side by side, in one transaction."""
@@ -81,46 +97,21 @@ class Warehouse:
     ) -> Written:
         """Append each row to the table that its value of ``by`` selects, in a single pass.
 
-        The tables' new files lie side by side in a folder under ``name``.
+        The tables are partitioned by load day, and their new files lie in a folder under ``name``.
         """
-        metrics |= {f"rows_{value}": F.count_if(F.col(by) == value) for value in tables}
-        path = self.new_path(name)
-        written = write_parquet(rows.withColumn("part", F.col(by)), path, metrics, "part")
+        routed = BY_LOAD_DAY.assign(rows.withColumn("_table", F.col(by)))
         with self.transaction():
+            if any(table.declare(rows) != BY_LOAD_DAY for table in tables.values()):
+                raise ValueError(f"the tables of {name} must be partitioned by load day")
+            written = write_parquet(routed, self.new_path(name), metrics, ["_table", PARTITION])
             for value, table in tables.items():
-                size = {"count": written.metrics[f"rows_{value}"]}
-                table.attach(Written(self.spark, f"{path}/part={value}", rows.schema, size))
+                table.attach(f"{written.path}/_table={value}")
         return written
 
     def new_path(self, name: str) -> str:
         """An unused folder for data that belongs to ``name``."""
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version no longer needs.
-
-        Nothing is ever deleted here, because readers of older versions may still be running.
-        Hand this list to the storage's own clean-up once they have ended.
-        """
-        in_use = {
-            "/".join(folder.split("/")[:2])
-            for files in self.files.values()
-            for folder in (*files.folders, *files.patches)
-        }
-        found = self._folder.find("[^_]*/*")
-        return [f"{self.root}/{folder}" for folder in found if folder not in in_use]
-
-    def _newest_version(self) -> int:
-        """Found by bisection, because a stream leaves too many versions to list them."""
-
-        def unused(version: int) -> bool:
-            return not self._folder.has(_version_file(version))
-
-        limit = 1
-        while not unused(limit):
-            limit *= 2
-        return bisect.bisect_left(range(1, limit), True, key=unused)
-
     def _as_json(self) -> str:
         return json.dumps({"tables": self.files, "marks": self.marks}, default=asdict)
 

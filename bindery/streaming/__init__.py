@@ -2,6 +2,6 @@
 
 Changes can be repeated or arrive weeks late, and none may be dropped, so no watermark applies.
 Spark's state store therefore holds only what is bounded by the number of keys. What grows with
-the number of messages lives in warehouse tables. Every micro-batch is one transaction, and
-merging it twice is the same as merging it once.
+the number of messages lives in warehouse tables. Merging a micro-batch twice is the same as
+merging it once.
 """

@@ -9,6 +9,8 @@ from bindery.plans.changelog.consumer import LogConsumer
 from bindery.plans.changelog.events import EVENT_KEY
 from bindery.plans.changelog.silver import Silver
 from bindery.plans.entities import ORDERS
+from bindery.plans.star.medallion import Medallion
+from bindery.plans.star.reports import monthly_genre_revenue
 from bindery.sources.inputs import Shop
 from bindery.sources.warehouse import Warehouse
 from bindery.streaming.runner import Feed, replay
@@ -40,3 +42,16 @@ def stream_wal_silver_orders(
     silver = Silver(warehouse, Shop.read(spark, data_dir), [ORDERS], "live", check_parents=False)
     replay(change_log(data_dir), warehouse, "live_orders", silver.apply_log)
     return silver.read(ORDERS).select(*ORDERS.required, "source_lsn", "is_deleted")
+
+
+@job
+def stream_medallion(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Refresh bronze, silver, gold and the monthly genre report with every batch of the log.
+
+    A change whose parent has not arrived waits for it, across batches and stops. Each layer is
+    published and logged on its own.
+    """
+    warehouse = Warehouse(spark, target)
+    layers = Medallion(warehouse, Shop.read(spark, data_dir), genre_months=monthly_genre_revenue)
+    replay(change_log(data_dir), warehouse, "medallion", layers.run, atomic=False)
+    return warehouse.table("genre_months").read()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bindery.functions.columns import ColumnLike
 from bindery.functions.dates import utc_hour
 from bindery.jobs import job
-from bindery.operators.merge import BEFORE, among, latest, reconcile
+from bindery.operators.merge import BEFORE, among, latest, missing_from, reconcile
+from bindery.operators.quality import ErrorType, Rule
 from bindery.operators.scd import VALIDITY, Versioning
+from bindery.plans.metadata import log_errors, rule_errors
+from bindery.sources.partitioning import BY_LOAD_DAY, Partitioning
 from bindery.sources.scratch import materialize, stage
 from bindery.sources.table import Table
 from bindery.sources.warehouse import Warehouse
@@ -24,6 +28,23 @@ from bindery.streaming.runner import Feed, replay
 
 LAG_TARGET_MS = 5 * 60 * 1000
 
+# Recent changes lie close together in the log, so a batch touches few of these partitions.
+_BY_STRETCH_OF_LOG = Partitioning.by_range("source_lsn", 1 << 36)
+_DATED = Rule(
+    "source.ts_ms",
+    "source_time IS NOT NULL",
+    ErrorType.INVALID_DATE,
+    "the source time is outside the years 1 to 9999",
+)
+
+
+def _message_table(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(name, MESSAGE_KEY, partitioning=BY_LOAD_DAY)
+
+
+def _change_order() -> list[ColumnLike]:
+    return ["source_lsn", *first_message_last()]
+
 
 def _unseen(messages: DataFrame, *stored_in: Table) -> DataFrame:
     """Each message once, unless one of the tables has it."""
@@ -31,7 +52,8 @@ def _unseen(messages: DataFrame, *stored_in: Table) -> DataFrame:
     # Offsets only rise, so the files of earlier batches need not be read.
     recent = F.col("topic_offset") >= messages.agg(F.min("topic_offset")).scalar()
     for table in stored_in:
-        unseen = table.missing(unseen, within=recent)
+        if table.exists():
+            unseen = missing_from(unseen, table.read().where(recent), MESSAGE_KEY)
     return unseen
 
 
@@ -40,8 +62,8 @@ class DecodedMessages:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table("contact_messages", MESSAGE_KEY)
-        self.rejected = warehouse.table("contact_messages_rejected", MESSAGE_KEY)
+        self.table = _message_table(warehouse, "contact_messages")
+        self.rejected = _message_table(warehouse, "contact_messages_rejected")
 
     def apply(self, messages: DataFrame) -> None:
         """Append the messages that are not stored yet."""
@@ -60,11 +82,12 @@ def current_contacts(messages: DataFrame) -> DataFrame:
     """Each contact as of its change with the highest log position; a delete is a soft one.
 
     On a stream this keeps one row per contact in the state store and emits those that a batch
-    touches, so the stored table is never read.
+    touches.
     """
-    last = latest(usable_changes(messages), ["id"], ["source_lsn", *first_message_last()])
+    last = latest(usable_changes(messages), ["id"], _change_order())
     deleted_at = "if(is_deleted, source_time, NULL) AS deleted_at"
-    return last.selectExpr("id", *CONTACT_ATTRIBUTES, "source_lsn", "is_deleted", deleted_at)
+    state = ("id", *CONTACT_ATTRIBUTES, "source_lsn", "is_deleted", deleted_at)
+    return last.selectExpr(*state, *MESSAGE_KEY)
 
 
 class ContactHistory:
@@ -89,7 +112,7 @@ class ContactHistory:
             if self.table.exists():
                 points = self._restart_points(new.rows)
                 self._rebuild_from(points)
-                rebuilt = among(self.table.read().where("is_current"), points.select("id"))
+                rebuilt = self.table.matching(points.select("id"))
             else:
                 rebuilt = self.table.append(self._versions(new.rows, new.count)).rows
             self._VERSIONING.require_single_current(rebuilt)
@@ -100,32 +123,36 @@ class ContactHistory:
 
     def _restart_points(self, new: DataFrame) -> DataFrame:
         earliest = materialize(new.groupBy("id").agg(F.expr("min(source_lsn) AS earliest")))
-        older = self.table.read().join(earliest, "id").where("source_lsn < earliest")
+        older = self.table.near(earliest).join(earliest, "id").where("source_lsn < earliest")
         starts = older.select("id", "source_lsn").unionByName(earliest, allowMissingColumns=True)
         restart = F.expr("coalesce(max(source_lsn), max(earliest)) AS restart")
         return materialize(starts.groupBy("id").agg(restart))
 
     def _rebuild_from(self, points: DataFrame) -> None:
-        def tail(rows: DataFrame) -> DataFrame:
-            return rows.join(points, "id").where("source_lsn >= restart").drop("restart")
+        def tail(table: Table) -> DataFrame:
+            rows = table.near(points).join(points, "id")
+            return rows.where("source_lsn >= restart").drop("restart")
 
-        changes = stage(tail(self._changes.read()))
+        changes = stage(tail(self._changes))
         versions = self._versions(changes.rows, changes.count)
-        self.table.upsert(reconcile(tail(self.table.read()), versions, CHANGE_KEY).drop(BEFORE))
+        self.table.upsert(reconcile(tail(self.table), versions, CHANGE_KEY).drop(BEFORE))
 
 
 class FeedLag:
     """Volume, resends and delay of the feed per hour of source time.
 
     It is kept at three levels, each updated only where the one below changed: the messages seen,
-    the deliveries of each change, and the hours.
+    the deliveries of each change, and the hours. A message whose source time is in no hour of the
+    calendar goes to the error log.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.table("feed_lag_hours", ["hour_start"])
-        self._messages = warehouse.table("feed_messages", MESSAGE_KEY)
-        self._changes = warehouse.table("feed_deliveries", CHANGE_KEY)
+        self._messages = _message_table(warehouse, "feed_messages")
+        self._changes = warehouse.table(
+            "feed_deliveries", CHANGE_KEY, partitioning=_BY_STRETCH_OF_LOG
+        )
 
     def apply(self, messages: DataFrame) -> None:
         """Count the messages that have not been seen before."""
@@ -150,10 +177,16 @@ class FeedLag:
             )
             # A change can move to another hour, so the hours it was in are recounted too.
             hours = parts.select(utc_hour("first.source_time").alias("hour_start")).distinct()
-            self._recount(materialize(hours))
-
-    def _recount(self, hours: DataFrame) -> None:
-        changes = self._changes.read().select(
+            first = F.min(F.unix_micros("hour_start"))
+            hours = stage(hours, dated=F.count("hour_start"), first=first)
+            self._recount(hours.rows, F.timestamp_micros(F.lit(hours.metrics["first"] or 0)))
+            if hours.metrics["dated"] < hours.count:
+                errors = rule_errors(new, "customer_topic", "topic_offset", [_DATED])
+                log_errors(self.warehouse, errors)
+
+    def _recount(self, hours: DataFrame, since: Column) -> None:
+        changes = self._changes.read().where(F.col("first.source_time") >= since)
+        changes = changes.select(
             utc_hour("first.source_time").alias("hour_start"),
             F.expr("unix_millis(received_at) - unix_millis(first.source_time) AS lag_ms"),
             "messages",
@@ -186,8 +219,13 @@ def stream_topic_current_state(
     """Keep the current contact table up to date from the topic, with soft deletes."""
     warehouse = Warehouse(spark, target)
     contacts = warehouse.table("contacts", ["id"])
-    replay(_topic(data_dir), warehouse, contacts.name, contacts.upsert, transform=current_contacts)
-    return contacts.read()
+
+    def merge(touched: DataFrame) -> None:
+        """Should the stream start afresh, its empty state must not take a contact back in time."""
+        contacts.advance(materialize(touched), _change_order())
+
+    replay(_topic(data_dir), warehouse, contacts.name, merge, transform=current_contacts)
+    return contacts.read().drop(*MESSAGE_KEY)
 
 
 @job

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bindery.functions.dates import EPOCH_MILLIS_RANGE
 from bindery.functions.duckdb_sql import instant_sql, json_integer_sql, json_object_sql, utc_day_sql
 from bindery.plans.changelog import duckdb_sql as log
-from bindery.plans.star.duckdb_sql import LINE_TOTAL
+from bindery.plans.star.duckdb_sql import LINE_TOTAL, MEDALLION_END_TO_END_SQL
 from bindery.plans.transfers.duckdb_sql import MOVEMENTS
 
 _TOPIC = f"""
@@ -16,7 +17,8 @@ usable AS (
     SELECT topic_partition, topic_offset, op,
            {json_integer_sql("doc", "$.source.lsn")} AS source_lsn,
            {json_integer_sql("doc", "$.source.ts_ms")} AS ts_ms,
-           epoch_ms(ts_ms) AT TIME ZONE 'UTC' AS source_time,
+           CASE WHEN ts_ms BETWEEN {EPOCH_MILLIS_RANGE[0]} AND {EPOCH_MILLIS_RANGE[1]}
+                THEN epoch_ms(ts_ms) AT TIME ZONE 'UTC' END AS source_time,
            {json_integer_sql("image", "$.id")} AS id,
            json_extract_string(image, '$.customer_name') AS customer_name,
            json_extract_string(image, '$.email') AS email,
@@ -81,6 +83,8 @@ FROM live_items i JOIN live_orders o USING (order_id)
 WHERE order_status IN ('PAID', 'SHIPPED') AND NOT i.is_deleted AND NOT o.is_deleted GROUP BY 1
 """
 
+STREAM_MEDALLION_SQL = MEDALLION_END_TO_END_SQL
+
 STREAM_ACCOUNT_BALANCES_SQL = f"""
 WITH {MOVEMENTS}
 SELECT account_id, sum(signed) AS balance, count(*) AS movements,

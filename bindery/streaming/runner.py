@@ -1,27 +1,31 @@
-"""Running a stream into a warehouse, and replaying an archived feed through one."""
+"""Running a stream into a warehouse, and catching up with a stored feed through one."""
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bindery.sources.feeds import split_by_arrival, stream_files
-from bindery.sources.inputs import read_table
+from bindery.sources.feeds import FileListing, split_by_arrival, stream_files
+from bindery.sources.inputs import read_table, table_path
 from bindery.sources.scratch import scratch_scope
 from bindery.sources.warehouse import Warehouse
 
 REPLAY_DELIVERIES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 ApplyBatch = Callable[[DataFrame], Any]
 
 
 @dataclass(frozen=True)
 class Feed:
-    """The archive of a feed: an input table, and the column that says when each row arrived."""
+    """A stored feed: an input table, and the column that says when each row arrived."""
 
     data_dir: str
     table: str
@@ -34,16 +38,18 @@ def start_stream(
     name: str,
     apply_batch: ApplyBatch,
     every: str | None = None,
+    atomic: bool = True,
 ) -> StreamingQuery:
-    """Apply each micro-batch in a transaction, resuming from the checkpoint kept under ``name``.
+    """Apply each micro-batch, resuming from the checkpoint kept under ``name``.
 
     With ``every`` (such as ``"1 minute"``) the query keeps running; otherwise it ends once it
-    has caught up. A stop between the commit and the checkpoint makes Spark deliver that batch
-    again, so ``apply_batch`` must be idempotent.
+    has caught up. A batch is one transaction, unless it is not ``atomic`` and commits its steps
+    itself. A stop between the commit and the checkpoint makes Spark deliver that batch again, so
+    ``apply_batch`` must be idempotent.
     """
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(warehouse.spark), warehouse.transaction():
+        with scratch_scope(warehouse.spark), warehouse.transaction() if atomic else nullcontext():
             apply_batch(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -57,15 +63,36 @@ def replay(
     name: str,
     apply_batch: ApplyBatch,
     transform: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+    atomic: bool = True,
 ) -> None:
-    """Backfill a stream, optionally with a streaming ``transform``, from the archive of its feed.
+    """Stream, in several batches, those of the feed's files that no earlier call has finished.
 
-    The archive lands as files in several deliveries, in order of arrival. After each one the
-    stream is started, catches up from its checkpoint and stops, as a scheduled run would.
+    A folder is read where it lies. A feed that is one file is split into deliveries once, since
+    a file is the least that a batch can take. Spark knows a file by its name alone, so if one that
+    was there before has been replaced or removed, the stream starts afresh and nothing is lost.
     """
-    landing = f"{warehouse.root}/_landing/{name}"
-    archive = read_table(warehouse.spark, feed.data_dir, feed.table)
-    for delivery in split_by_arrival(archive, feed.arrived_at, REPLAY_DELIVERIES):
-        delivery.write.mode("append").parquet(landing)
-        stream = transform(stream_files(warehouse.spark, landing, feed.table))
-        start_stream(stream, warehouse, name, apply_batch).awaitTermination()
+    mark, path = f"replay.{name}", table_path(feed.data_dir, feed.table)
+    source = warehouse.marks.get(mark, {})
+    listing = FileListing.of(warehouse.spark, path, earlier_until=source.get("newest", 0))
+    known_digest = listing.earlier_digest if source.get("folder") == path else listing.digest
+    if source.get("digest") != known_digest:
+        folder, files = (path, listing.files) if listing.is_folder else _land(feed, warehouse, name)
+        per_batch = min(math.ceil(files / REPLAY_DELIVERIES), MAX_FILES_PER_BATCH)
+        source = {"folder": folder, "per_batch": per_batch, "stream": f"{name}/{uuid.uuid4().hex}"}
+    with warehouse.transaction():
+        warehouse.marks[mark] = source | {"digest": listing.digest, "newest": listing.newest}
+
+    stream = stream_files(
+        warehouse.spark, source["folder"], feed.table, max_files_per_batch=source["per_batch"]
+    )
+    query = start_stream(transform(stream), warehouse, source["stream"], apply_batch, atomic=atomic)
+    query.awaitTermination()
+
+
+def _land(feed: Feed, warehouse: Warehouse, name: str) -> tuple[str, int]:
+    """Write the feed as deliveries in order of arrival; return their folder and file count."""
+    folder = warehouse.new_path(f"_landing/{name}")
+    rows = read_table(warehouse.spark, feed.data_dir, feed.table)
+    for delivery in split_by_arrival(rows, feed.arrived_at, REPLAY_DELIVERIES):
+        delivery.write.mode("append").parquet(folder)
+    return folder, len(warehouse.spark.read.schema(rows.schema).parquet(folder).inputFiles())

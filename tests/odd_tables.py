@@ -67,6 +67,7 @@ class OddTables:
             "book_reviews": self._with_copies([self._review(key) for key in self._keys(200)]),
             "outbox_events": [self._outbox_event(key) for key in self._keys(700)],
             "employees": [self._employee(key) for key in self._keys(60)],
+            "pipeline_runs": [self._run(key) for key in self._keys(300)],
         }
 
     def _chance(self, share: float) -> bool:
@@ -308,3 +309,20 @@ class OddTables:
             "name": None if key in (7, 35) else self.pick(TEXTS),
             "salary": self.pick([None, Decimal("1200.50"), Decimal("99999999.99")]),
         }
+
+    def _run(self, key: int) -> dict:
+        started = at("2025-11-01") + timedelta(self.pick(range(0, 240, 15)))
+        lasted = timedelta(minutes=self.pick([0, 0.5, 60, 61, -1, 45_000]))
+        lsn = f"{self.pick([0, 9, 16, 2**31]):X}/{self.pick(range(20)):X}"
+        counts = ("rows_read", "rows_written", "rows_failed")
+        return {name: self.pick([0, 7, 2**63 - 1]) for name in counts} | {
+            "run_id": key,
+            "pipeline_name": self._mostly(self.pick(["orders", "orders", "Orders"]), *TEXTS),
+            "layer": self.pick(["bronze", "gold", ""]),
+            "status": self.pick(["SUCCESS", "PARTIAL", "FAILED", "FAILED", "RUNNING", "success"]),
+            "started_at": started,
+            "finished_at": self._mostly(started + lasted, None),
+            "duplicate_rows": self.pick([None, 3]),
+            "slot_name": self.pick(["north", "south", "idle", None]),
+            "last_lsn": self._mostly(lsn, None, "", "1/2/3"),
+        }

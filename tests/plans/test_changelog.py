@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 
 from bindery.plans.changelog.bronze import Bronze, bronze_orders_typed
-from bindery.plans.changelog.consumer import LogConsumer
+from bindery.plans.changelog.consumer import LogConsumer, wal_consumer_resume
 from bindery.plans.changelog.events import EVENT_KEY
 from bindery.plans.changelog.silver import Silver
 from bindery.plans.entities import CUSTOMERS, ORDER_ITEMS, ORDERS
@@ -35,6 +35,15 @@ def test_a_purge_keeps_events_exactly_at_the_cutoff(spark, warehouse):
     assert_same_rows(bronze.read().select("source_lsn"), [("0/1",), ("0/2",)])
 
 
+def test_a_purged_event_does_not_come_back_when_it_is_delivered_again(spark, warehouse):
+    bronze = Bronze(warehouse)
+    bronze.land(log_of(spark, change(1, "orders"), change(2, "orders", day="2026-06-01")))
+    assert bronze.purge()["orders"] == 1
+    repeat, latecomer = change(1, "orders", day="2026-06-02"), change(0, "books")
+    assert bronze.land(log_of(spark, repeat, latecomer)) == 1
+    assert_same_rows(bronze.read().select("source_lsn"), [("0/0",), ("0/2",)])
+
+
 def test_unreadable_order_lines_are_set_aside_with_their_text(spark, tmp_path):
     whole = change(1, "orders", order_status="SHIPPED")
     cut_off = log_line(2, whole["data"][:-3])
@@ -61,12 +70,33 @@ def test_a_consumer_stopped_before_its_offset_resumes_without_loss_or_repeats(
     assert_same_rows(consumer.offsets(), [("main", "0/10", "16", 3)])
 
 
-def test_a_resumed_consumer_reads_on_from_the_newest_arrival(spark, warehouse):
+def test_a_later_run_stores_the_earlier_arrival_of_a_lagging_slot(spark, tmp_path):
+    ahead = change(5, "orders", day="2026-01-01 10:05")
+    behind = change(9, "orders", day="2026-01-01 10:04") | {"slot_name": "slow"}
+    target = str(tmp_path / "warehouse")
+    wal_consumer_resume(spark, write_tables(tmp_path / "first", wal_changes=[ahead]), target)
+    grown = write_tables(tmp_path / "second", wal_changes=[ahead, behind])
+    offsets = wal_consumer_resume(spark, grown, target)
+    assert_same_rows(offsets, [("main", "0/5", "5", 1), ("slow", "0/9", "9", 1)])
+
+
+def test_each_named_consumer_has_its_own_offset(spark, warehouse):
+    nightly, live = LogConsumer(warehouse, "nightly"), LogConsumer(warehouse, "live")
+    nightly.consume(log_of(spark, change(1, "orders")))
+    live.consume(log_of(spark, change(2, "orders")))
+    assert_same_rows(nightly.offsets(), [("main", "0/1", "1", 1)])
+    assert_same_rows(live.offsets(), [("main", "0/2", "2", 2)])
+
+
+def test_two_inserts_an_update_and_a_delete_land_as_four_events_once(spark, warehouse):
+    operations = ["INSERT", "INSERT", "UPDATE", "DELETE"]
+    lines = [log_line(8, "BEGIN 1"), log_line(40, "COMMIT 1")]
+    lines += [change(9 + 7 * n, "orders", op, order_id=n % 2) for n, op in enumerate(operations)]
     consumer = LogConsumer(warehouse)
-    archive = [change(5, "orders", day="2026-01-01"), change(6, "orders", day="2026-02-01")]
-    assert consumer.resume(log_of(spark, *archive)) == 2
-    archive += [change(1, "orders", day="2026-02-01"), change(5, "orders", day="2026-03-01")]
-    assert consumer.resume(log_of(spark, *archive)) == 1
+    assert [consumer.consume(log_of(spark, *lines)) for _ in range(2)] == [4, 0]
+    stored = consumer.bronze.read().orderBy("log_position")
+    assert [row.operation for row in stored.collect()] == operations
+    assert_same_rows(consumer.offsets(), [("main", "0/1E", "30", 4)])
 
 
 def test_silver_follows_the_log_order_and_not_the_order_of_arrival(spark, warehouse):
@@ -94,7 +124,7 @@ def test_a_change_keeps_unlogged_columns_and_links_to_its_event(spark, warehouse
     silver = Silver(warehouse, snapshot, [ORDER_ITEMS], copy_snapshot=copy_snapshot)
     bronze = Bronze(warehouse)
     bronze.land(log_of(spark, change(5, "order_items", quantity=3)))
-    assert silver.apply(bronze.read()).counts == (1, 1, 0)
+    assert silver.apply(bronze.read()).counts == (1, 1, 0, 0)
 
     rows = silver.read(ORDER_ITEMS)
     values = rows.select("order_item_id", "quantity", "promotion_id", "tax_amount")

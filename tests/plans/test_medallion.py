@@ -1,13 +1,13 @@
-from datetime import UTC, datetime
-
 import pytest
 from pyspark.sql import functions as F
 
-from bindery.plans.metadata import RUN_LOG_RETENTION, pipeline_health, purge_runs
+from bindery.plans.customers.extracts import ATTRIBUTES
+from bindery.plans.metadata import pipeline_runs
+from bindery.plans.operations.health import pipeline_health
 from bindery.plans.star.duckdb_sql import MEDALLION_END_TO_END_SQL
-from bindery.plans.star.medallion import Medallion
-from bindery.plans.star.reports import monthly_genre_revenue
-from bindery.sources.inputs import Shop, read_table
+from bindery.plans.star.medallion import Medallion, gold_star_reports
+from bindery.plans.star.reports import monthly_genre_revenue, revenue_by_genre
+from bindery.sources.inputs import Shop, active, read_table
 from bindery.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.events import Stopped, change, log_of, shop_of, stop
@@ -21,6 +21,9 @@ def test_a_log_in_two_arbitrary_parts_gives_the_report_of_the_whole(spark, wareh
         medallion.run(log.where(F.pmod(F.hash("data", "received_at"), F.lit(2)) == part))
     report = monthly_genre_revenue(medallion.gold.star())
     assert_matches_sql(report, odd_dir, MEDALLION_END_TO_END_SQL)
+    in_silver = active(medallion.silver.shop().customers).select("customer_id", *ATTRIBUTES)
+    in_gold = medallion.gold.customers.current().select(in_silver.columns)
+    assert in_silver.subtract(in_gold).isEmpty()
 
 
 def test_stops_in_every_layer_are_logged_and_made_up_for(spark, warehouse, monkeypatch):
@@ -46,11 +49,39 @@ def test_stops_in_every_layer_are_logged_and_made_up_for(spark, warehouse, monke
     assert_same_rows(monthly_genre_revenue(done.gold.star()), [(2025, 6, "Poetry", 30, 3, 1, 1)])
     assert_same_rows(done.silver.errors.table.read().select("error_type"), [("INVALID_PRICE",)])
     assert_same_rows(done.consumer.offsets(), [("main", "0/2", "2", 2)])
-    health = pipeline_health(done.warehouse)
-    expected = [("bronze", 4, 1, "SUCCESS"), ("silver", 3, 1, "SUCCESS"), ("gold", 2, 1, "SUCCESS")]
-    assert_same_rows(health.select("pipeline_name", "runs", "failed_runs", "status"), expected)
-    assert purge_runs(done.warehouse, datetime.now(UTC)) == 0
-    assert purge_runs(done.warehouse, datetime.now(UTC) + RUN_LOG_RETENTION) == 9
+    layers = pipeline_health(pipeline_runs(done.warehouse).read()).where("pipeline_name IS NULL")
+    expected = [("bronze", 4, 1, 4), ("silver", 3, 1, 0), ("gold", 2, 1, 0)]
+    assert_same_rows(layers.select("layer", "runs", "failed_runs", "duplicate_rows"), expected)
+    assert {row.last_status for row in layers.collect()} == {"SUCCESS"}
+
+
+def test_gold_follows_the_log_whatever_the_change_times_say(spark, warehouse):
+    medallion = Medallion(warehouse, shop_of(spark, customers=[{"updated_at": at("2025-12-01")}]))
+    medallion.update_gold()
+    backdated = {"segment": "PREMIUM", "updated_at": at("2020-01-01")}
+    medallion.run(log_of(spark, change(1, "customers", day="2026-02-01", **backdated)))
+    medallion.run(log_of(spark, change(2, "customers", segment="BUSINESS", updated_at="soon")))
+    versions = medallion.gold.customers.table.read().select("segment", "valid_from", "is_current")
+    expected = [
+        ("RETAIL", at("2025-12-01"), False),
+        ("PREMIUM", at("2026-02-01"), False),
+        ("BUSINESS", at("2026-02-01 00:00:00.000001"), True),
+    ]
+    assert_same_rows(versions, expected)
+
+
+def test_reports_need_only_the_stored_star_and_credit_the_version_loaded(spark, warehouse):
+    medallion = Medallion(warehouse, shop_of(spark))
+    medallion.update_gold()
+    new_line = change(2, "order_items", "INSERT", order_item_id=2, quantity=4)
+    medallion.run(log_of(spark, change(1, "customers", segment="PREMIUM"), new_line))
+
+    no_tables = f"{warehouse.root}/nothing"
+    assert_same_rows(revenue_by_genre(spark, no_tables, warehouse.root), [("Poetry", 50, 5, 2)])
+    reports = gold_star_reports(spark, no_tables, warehouse.root, refresh=False)
+    segments = reports.where("report = 'segment'").select("label", "revenue", "orders_count")
+    assert_same_rows(segments, [("RETAIL", 10, 1), ("PREMIUM", 40, 1)])
+    assert medallion.gold.lines.read().where("loaded_at IS NULL").isEmpty()
 
 
 def test_lines_follow_their_members_without_being_rewritten_for_a_new_attribute(spark, warehouse):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from bindery.sources.table import MAX_PATCHES
+from bindery.sources.partitioning import BY_LOAD_DAY, MAX_PARTITIONS, Partitioning
 from bindery.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.events import Stopped, stop
@@ -15,6 +15,10 @@ def pairs(warehouse, *rows):
     return warehouse.spark.sql(f"VALUES {values} AS t(id, value)").coalesce(1)
 
 
+def in_ranges(warehouse, width):
+    return warehouse.table("values", ["id"], partitioning=Partitioning.by_range("id", width))
+
+
 def reopened(warehouse):
     return Warehouse(warehouse.spark, warehouse.root)
 
@@ -41,7 +45,6 @@ def test_a_failed_load_leaves_no_trace_in_any_table(warehouse):
         warehouse.together(lambda: table.overwrite(pairs(warehouse, (2, 2))), stop)
     for view in (warehouse, reopened(warehouse)):
         assert_same_rows(view.table("values").read(), [(1, 1)])
-    assert len(warehouse.unused_folders()) == 1
 
 
 def test_the_second_of_two_writers_is_refused(warehouse):
@@ -59,12 +62,12 @@ def test_the_newest_version_is_found_among_any_number(warehouse):
         assert reopened(warehouse).marks["number"] == number
 
 
-@pytest.mark.parametrize("size", [10, 1_000], ids=["rewritten", "folded"])
-def test_any_series_of_writes_equals_the_same_changes_to_a_dictionary(warehouse, size):
-    table, random = warehouse.table("values", ["id"]), Random(7)
-    table.append(warehouse.spark.range(size).withColumn("value", F.lit(0)))
-    expected = dict.fromkeys(range(size), 0)
-    for turn in range(1, MAX_PATCHES + 7):
+@pytest.mark.parametrize("width", [2, 1_000], ids=["partitioned", "whole"])
+def test_any_series_of_writes_equals_the_same_changes_to_a_dictionary(warehouse, width):
+    table, random = in_ranges(warehouse, width), Random(7)
+    table.append(warehouse.spark.range(10).withColumn("value", F.lit(0)))
+    expected = dict.fromkeys(range(10), 0)
+    for turn in range(1, 11):
         rows = {id: turn for id in random.sample(range(-3, 5), 3)}
         if turn % 4 == 0:
             deleted = table.delete_where(F.col("id").isin(*rows))
@@ -78,18 +81,50 @@ def test_any_series_of_writes_equals_the_same_changes_to_a_dictionary(warehouse,
     assert_same_rows(table.read(), expected.items())
     near_zero = [(id, value) for id, value in expected.items() if -2 <= id < 7]
     assert_same_rows(table.matching(warehouse.spark.range(-2, 7)), near_zero)
-    assert len(warehouse.files["values"].patches) <= MAX_PATCHES
 
 
-def test_an_upsert_writes_only_the_changed_rows(warehouse):
-    table = warehouse.table("values", ["id"])
-    table.append(pairs(warehouse, (1, 5), (2, 5), (3, 5)))
+def test_a_change_to_one_key_reads_and_rewrites_only_its_partition(warehouse):
+    table = in_ranges(warehouse, 2)
+    table.append(pairs(warehouse, (1, 5), (2, 5), (3, 5), (4, 5)))
     files = set(table.read().inputFiles())
+    own = set(table.matching(warehouse.spark.range(2, 3)).inputFiles())
+    assert own and all("/_part=1/" in file for file in own)
+
     assert table.advance(pairs(warehouse, (1, 4), (2, 6), (2, 7)), ["value"]).count == 1
-    assert files < set(table.read().inputFiles())
-    assert_same_rows(table.read(), [(1, 5), (2, 7), (3, 5)])
-    with pytest.raises(ValueError, match="not part of the key"):
-        table.matching(pairs(warehouse, (2, 5)))
+    assert files - set(table.read().inputFiles()) == own
+    assert_same_rows(table.read(), [(1, 5), (2, 7), (3, 5), (4, 5)])
+
+
+def test_reading_a_changed_table_is_a_plain_scan(warehouse, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = in_ranges(warehouse, 2)
+    table.append(pairs(warehouse, (1, 5), (2, 5)))
+    table.upsert(pairs(warehouse, (2, 6), (9, 6)))
+    table.read().explain()
+    [_, scan] = capsys.readouterr().out.strip().splitlines()[1:]
+    assert "FileScan parquet" in scan
+
+
+def test_sparse_ids_make_a_bounded_number_of_partitions(spark):
+    ids = spark.range(50_000).select(F.xxhash64("id").alias("id"))
+    numbers = ids.select(Partitioning.by_key(ids, ["id"]).number).distinct()
+    assert numbers.count() == MAX_PARTITIONS
+
+
+def test_many_small_appends_do_not_pile_up_as_folders(warehouse, monkeypatch):
+    monkeypatch.setattr("bindery.sources.table.MAX_FOLDERS_PER_PARTITION", 2)
+    table = warehouse.table("values")
+    for number in range(5):
+        table.append(pairs(warehouse, (number, 0)))
+    assert [len(folders) for folders in warehouse.files["values"].partitions.values()] == [1]
+    assert_same_rows(table.read(), [(number, 0) for number in range(5)])
+
+
+def test_a_table_whose_key_does_not_decide_the_partition_takes_no_upsert(warehouse):
+    table = warehouse.table("values", ["id"], partitioning=BY_LOAD_DAY)
+    table.append(pairs(warehouse, (1, 1)))
+    with pytest.raises(ValueError, match="no key that decides"):
+        table.upsert(pairs(warehouse, (1, 2)))
 
 
 def test_surrogate_keys_last_and_are_never_handed_out_again(warehouse):
@@ -97,18 +132,19 @@ def test_surrogate_keys_last_and_are_never_handed_out_again(warehouse):
     table.sync(pairs(warehouse, (1, 1), (2, 2)))
     before = dict(rows_of(table.read().select("id", "key")))
     table.sync(pairs(warehouse, (1, 5)))
-    table.compact()
     table.sync(pairs(warehouse, (1, 5), (2, 2)))
     after = dict(rows_of(table.read().select("id", "key")))
     assert after[1] == before[1] and after[2] > max(before.values())
 
 
-def test_a_delete_rewrites_only_the_load_in_which_its_limit_falls(warehouse):
-    table = warehouse.table("values")
-    loads = [table.append(pairs(warehouse, (id, 0), (id + 1, 0))) for id in (1, 3, 5)]
-    assert table.delete_where(F.col("id") < 4) == 3
-    assert_same_rows(table.read().select("id"), [(4,), (5,), (6,)])
-    assert sorted(warehouse.unused_folders()) == sorted(load.path for load in loads[:2])
+def test_a_delete_leaves_the_partitions_without_a_match_alone(warehouse):
+    table = in_ranges(warehouse, 2)
+    table.append(pairs(warehouse, *((id, 0) for id in range(6))))
+    last = {file for file in table.read().inputFiles() if "/_part=2/" in file}
+    assert table.delete_where(F.col("id") < 3) == 3
+    assert_same_rows(table.read().select("id"), [(3,), (4,), (5,)])
+    assert last < set(table.read().inputFiles())
+    assert warehouse.files["values"].partitions.keys() == {"1", "2"}
 
 
 def test_columns_change_only_on_request(warehouse):
@@ -120,11 +156,3 @@ def test_columns_change_only_on_request(warehouse):
     table.add_column("note", StringType())
     table.append(wider)
     assert_same_rows(table.read(), [(1, 1, None), (2, 2, "new")])
-
-
-def test_a_clone_changes_on_its_own(warehouse):
-    table = warehouse.table("values", ["id"])
-    table.append(pairs(warehouse, (1, 1)))
-    table.clone("trial").upsert(pairs(warehouse, (1, 2)))
-    assert_same_rows(table.read(), [(1, 1)])
-    assert_same_rows(table.clone("trial").read(), [(1, 2)])

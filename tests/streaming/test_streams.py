@@ -1,17 +1,21 @@
+from contextlib import nullcontext
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from bindery.plans.changelog.consumer import LogConsumer
+from bindery.plans.metadata import pipeline_runs
 from bindery.sources.feeds import stream_files
+from bindery.sources.inputs import read_table
+from bindery.sources.warehouse import Warehouse
 from bindery.streaming import contacts
-from bindery.streaming.changelog import change_log
+from bindery.streaming.changelog import change_log, stream_medallion
 from bindery.streaming.revenue import DailyRevenue
 from bindery.streaming.runner import REPLAY_DELIVERIES, replay, start_stream
 from tests.comparison import assert_same_rows, rows_of
-from tests.events import change, log_of, message, shop_of, stop
-from tests.tables import at, frame
+from tests.events import USUAL_ROWS, change, log_of, message, shop_of, stop
+from tests.tables import at, frame, write_file, write_tables
 
 
 def topic(spark, *messages):
@@ -22,11 +26,68 @@ def minute(number):
     return at("2026-01-01").replace(minute=number)
 
 
-def test_a_replay_restarts_for_each_delivery_and_sees_every_row_once(spark, warehouse, odd_dir):
-    sizes = []
-    replay(change_log(odd_dir), warehouse, "sizes", lambda batch: sizes.append(batch.count()))
-    assert len(sizes) == REPLAY_DELIVERIES
-    assert sum(sizes) == spark.read.parquet(f"{odd_dir}/wal_changes.parquet").count()
+def positions_streamed(warehouse, data_dir, stop_in_batch=None):
+    """The log positions of each batch that a new call of ``replay`` gets through."""
+    batches = []
+
+    def apply_batch(batch):
+        if len(batches) == stop_in_batch:
+            stop()
+        batches.append(sorted(int(row.xid) for row in batch.collect()))
+
+    reopened = Warehouse(warehouse.spark, warehouse.root)
+    with nullcontext() if stop_in_batch is None else pytest.raises(StreamingQueryException):
+        replay(change_log(str(data_dir)), reopened, "positions", apply_batch)
+    return batches
+
+
+def changes_at(*positions):
+    return [change(position, "orders", day=f"2026-01-{position:02}") for position in positions]
+
+
+def test_a_replay_sees_every_row_once(spark, warehouse, odd_dir):
+    batches = positions_streamed(warehouse, odd_dir)
+    assert len(batches) > 1
+    assert sum(map(len, batches)) == read_table(spark, odd_dir, "wal_changes").count()
+
+
+def test_a_folder_is_streamed_in_place_and_only_new_files_are_taken(warehouse, tmp_path):
+    folder = tmp_path / "wal_changes.parquet"
+    folder.mkdir()
+    for position in (2, 3):
+        write_file(folder / f"{position}.parquet", "wal_changes", changes_at(position))
+    before_stop = positions_streamed(warehouse, tmp_path, stop_in_batch=1)
+    assert sorted(before_stop + positions_streamed(warehouse, tmp_path)) == [[2], [3]]
+    assert positions_streamed(warehouse, tmp_path) == []
+    write_file(folder / "late.parquet", "wal_changes", changes_at(1))
+    assert positions_streamed(warehouse, tmp_path) == [[1]]
+    assert not list(tmp_path.rglob("_landing"))
+
+    write_file(folder / "2.parquet", "wal_changes", changes_at(2, 4))
+    assert [2, 4] in positions_streamed(warehouse, tmp_path)
+
+
+def test_a_single_file_is_split_once_and_resumed_where_it_stopped(warehouse, tmp_path):
+    file = tmp_path / "wal_changes.parquet"
+    write_file(file, "wal_changes", changes_at(*range(1, 2 * REPLAY_DELIVERIES + 1)))
+    assert positions_streamed(warehouse, tmp_path, stop_in_batch=2) == [[1, 2], [3, 4]]
+    assert positions_streamed(warehouse, tmp_path) == [[5, 6]]
+    assert positions_streamed(warehouse, tmp_path) == []
+    write_file(file, "wal_changes", changes_at(7))
+    assert [7] in positions_streamed(warehouse, tmp_path)
+
+
+def test_the_streamed_layers_keep_an_orphan_across_a_logged_failure(spark, tmp_path, monkeypatch):
+    item, *parents = (change(1, table, "INSERT") for table in reversed(USUAL_ROWS))
+    data_dir, target = write_tables(tmp_path, wal_changes=[item]), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("bindery.plans.star.gold.order_lines", stop)
+        stream_medallion(spark, data_dir, target)
+    runs = pipeline_runs(Warehouse(spark, target)).read().where("error_message LIKE 'Stopped%'")
+    assert_same_rows(runs.select("layer", "status"), [("gold", "FAILED")])
+
+    write_file(tmp_path / "wal_changes.parquet" / "later.parquet", "wal_changes", parents)
+    assert_same_rows(stream_medallion(spark, data_dir, target), [(2025, 6, "Poetry", 10, 1, 1, 1)])
 
 
 def test_a_batch_that_fails_is_not_published_and_comes_again(spark, warehouse, tmp_path):
@@ -95,6 +156,19 @@ def test_lag_counts_from_the_first_arrival_in_the_hour_of_the_first_message(spar
     assert_same_rows(lag.table.read(), [(at("2026-01-01"), 1, 0, 300_000, 1)])
 
 
+def test_a_message_from_beyond_the_calendar_is_decoded_and_logged(spark, warehouse):
+    usual = message(1, 1, "c")
+    far = usual["message_value"].replace('"ts_ms": ', '"ts_ms": 999')
+    messages = topic(spark, usual | {"message_value": far})
+    decoded, lag = contacts.DecodedMessages(warehouse), contacts.FeedLag(warehouse)
+    decoded.apply(messages)
+    lag.apply(messages)
+    assert_same_rows(decoded.read().select("source_lsn", "source_time"), [(1, None)])
+    assert lag.table.read().isEmpty()
+    errors = warehouse.table("quality_errors").read()
+    assert_same_rows(errors.select("row_id", "error_type"), [(1, "INVALID_DATE")])
+
+
 def test_revenue_is_corrected_as_items_and_orders_change(spark, warehouse):
     revenue = DailyRevenue(warehouse, shop_of(spark, order_items=[{}, {"order_item_id": 2}]))
     june, july = date(2025, 6, 1), date(2025, 7, 1)

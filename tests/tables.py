@@ -30,6 +30,11 @@ def frame(spark: SparkSession, table: str, rows: Rows) -> DataFrame:
     return spark.createDataFrame(_as_arrow(table, rows), schema_of(table))
 
 
+def write_file(path: Path, table: str, rows: Rows) -> None:
+    """Write rows of an input table as one Parquet file."""
+    pq.write_table(_as_arrow(table, rows), path)
+
+
 def write_tables(folder: Path, files: int = 1, **tables: Rows) -> str:
     """Write all input tables into ``folder`` and return it; those not given are empty."""
     for table in SCHEMAS:
@@ -37,5 +42,5 @@ def write_tables(folder: Path, files: int = 1, **tables: Rows) -> str:
         target.mkdir(parents=True)
         for part in range(files):
             rows = tables.get(table, [])[part::files]
-            pq.write_table(_as_arrow(table, rows), target / f"part-{part}.parquet")
+            write_file(target / f"part-{part}.parquet", table, rows)
     return str(folder)

@@ -48,6 +48,21 @@ def test_sql_sees_input_and_warehouse_tables(bindery, sample_dir, tmp_path):
     assert "|true|" in bindery("sql", query, "--data-dir", sample_dir, "--warehouse", tmp_path)
 
 
-def test_a_report_takes_no_warehouse(bindery, sample_dir, tmp_path):
+def test_a_job_that_uses_no_warehouse_refuses_one(bindery, sample_dir, tmp_path):
     with pytest.raises(SystemExit, match="keeps no tables"):
-        bindery("run", "revenue_by_genre", sample_dir, "--warehouse", tmp_path)
+        bindery("run", "cohort_retention", sample_dir, "--warehouse", tmp_path)
+
+
+def test_a_report_reads_the_star_of_a_warehouse(bindery, sample_dir, tmp_path):
+    bindery("run", "fact_order_line_load", sample_dir, "--warehouse", tmp_path)
+    stored = bindery("run", "revenue_by_genre", tmp_path / "no_tables", "--warehouse", tmp_path)
+    assert stored == bindery("run", "revenue_by_genre", sample_dir)
+
+
+def test_a_job_takes_its_arguments(bindery, spark, sample_dir, tmp_path):
+    job = ("run", "customer_order_sequence", sample_dir)
+    bindery(*job, "--set", "customer_id=7", "--output", tmp_path / "out")
+    history = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(history.select("customer_id").distinct(), [(7,)])
+    with pytest.raises(SystemExit, match="takes customer_id, not author_id"):
+        bindery(*job, "--set", "author_id=7")

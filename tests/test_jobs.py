@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from bindery.jobs import all_jobs, writes_tables
 from bindery.operators.budget import QUEUE_ROWS_SETTING
 from bindery.operators.slicing import MIN_SLICE_ROWS_SETTING
+from bindery.sources.partitioning import RANGE_KEYS_SETTING
 from bindery.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, expected_sql
 
@@ -24,6 +25,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     MIN_SLICE_ROWS_SETTING: 10,
     QUEUE_ROWS_SETTING: 5,
+    RANGE_KEYS_SETTING: 256,
 }
 # These are checked by their properties in tests/plans.
 WITHOUT_SQL = {

@@ -1,11 +1,20 @@
 """The shape of the physical plans, where it decides whether a job scales."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bindery.jobs import all_jobs, writes_tables
 
 JOBS = all_jobs()
 REPORTS = [name for name, job in JOBS.items() if not writes_tables(job)]
+# Between them, these make every kind of write.
+LOADS = (
+    "medallion_end_to_end",
+    "raw_extracts_to_star",
+    "saga_debit_pending",
+    "scd2_customer_merge",
+)
+UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InArrow", "InPandas")
 
 
 @pytest.fixture
@@ -21,11 +30,39 @@ def plan_of(spark, sample_dir, configure, capsys):
     return explain
 
 
+@pytest.fixture
+def write_plans_of(spark, sample_dir, configure, monkeypatch):
+    """The plans of all writes that a job makes, as if every table were too large to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    def run(name: str) -> list[str]:
+        monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+        JOBS[name](spark, sample_dir)
+        return plans
+
+    return run
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_leaves_the_jvm(plan_of, name):
     plan = plan_of(name)
-    for operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
+@pytest.mark.parametrize("name", LOADS)
+def test_no_write_pairs_all_rows_leaves_the_jvm_or_forces_a_broadcast(write_plans_of, name):
+    plans = "".join(write_plans_of(name))
+    assert plans and not [operator for operator in (*UNSCALABLE, "Broadcast") if operator in plans]
+
+
+def test_a_first_bronze_load_shuffles_the_log_once(write_plans_of):
+    [plan] = write_plans_of("wal_bronze_ingest")
+    assert plan.count("Exchange") == 1
 
 
 def test_a_star_report_reads_only_what_it_needs_and_forces_no_broadcast(plan_of):
