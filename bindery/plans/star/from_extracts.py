@@ -161,7 +161,8 @@ class ExtractStar:
 
     def _with_raw_values(self, rejected: DataFrame) -> DataFrame:
         payload = row_as_json(*schema_of("order_exports").names).alias("raw_payload")
-        raw = self.bronze_orders.read().join(rejected.select(*_RAW_LINE_KEY, "failure"), _RAW_LINE_KEY)
+        reasons = rejected.select(*_RAW_LINE_KEY, "failure")
+        raw = self.bronze_orders.read().join(reasons, _RAW_LINE_KEY)
         return raw.select(*_RAW_LINE_KEY, "failure.*", payload, "copies", "batch_id")
 
     def _fact_rows(self) -> DataFrame:

@@ -26,6 +26,10 @@ class Folder:
         """True if the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
+    def size_in_bytes(self) -> int:
+        """The size of all files in the folder and below it."""
+        return self._files.getContentSummary(self._folder).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """The paths, relative to the folder, that match a glob pattern."""
         found = self._files.globStatus(self._child(pattern)) or []

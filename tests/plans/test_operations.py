@@ -24,9 +24,9 @@ def test_a_run_that_is_interrupted_stays_running(spark, warehouse):
     record_run(warehouse, "gold", "star", lambda: LoadCounts(5, 4, 1))
     with pytest.raises(KeyboardInterrupt):
         record_run(warehouse, "gold", "star", interrupt)
-    health = pipeline_health_report(spark, "", stored_in=warehouse.root).dropna(subset="pipeline_name")
+    health = pipeline_health_report(spark, "", stored_in=warehouse.root)
     columns = ("runs", "partial_runs", "running_runs", "last_status", "rows_read")
-    assert_same_rows(health.select(*columns), [(2, 1, 1, "RUNNING", 5)])
+    assert_same_rows(health.select(*columns), [(2, 1, 1, "RUNNING", 5)] * 2)
 
 
 def test_runs_that_an_enclosing_transaction_undoes_are_logged_as_failed(warehouse):
