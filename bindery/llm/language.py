@@ -54,7 +54,7 @@ class LanguageSettings:
     sample_rows: int = 1_000
     max_grams: int = 2_000_000
     false_rejection: float = 0.001
-    min_margin: float = 1.5
+    min_margin: float = 1.0
 
 
 @dataclass(frozen=True)
