@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindery.sources.scratch import materialize, stage
+from bindery.llm.joins import look_up
+from bindery.sources.scratch import Written, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,18 +16,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     A label is one of the component's nodes. In each step every node joins whichever of itself and
     its neighbours comes first in a new pseudorandom order, and the links are contracted. That
     removes a quarter of the nodes or more on average, so even a chain takes logarithmically many
-    steps. Only aggregates and joins of written tables are used: a hub's links are never gathered.
+    steps. Only aggregates and salted joins are used: a hub's links are never gathered.
     """
     steps = []
     remaining = stage(links.where("a <> b"))
     while remaining.count:
-        steps.append(materialize(_leaders(remaining.rows, seed=len(steps))))
+        steps.append(stage(_leaders(remaining.rows, seed=len(steps))))
         remaining = stage(_contracted(remaining.rows, steps[-1]))
 
-    labels = steps.pop() if steps else remaining.rows.toDF("node", "label")
+    labels = steps.pop().rows if steps else remaining.rows.toDF("node", "label")
     for leaders in reversed(steps):
         later = labels.toDF("label", "final")
-        labels = leaders.join(later, "label", "left")
+        labels = leaders.rows.join(later, "label", "left")
         labels = labels.selectExpr("node", "coalesce(final, label) AS label")
     return labels
 
@@ -40,12 +41,12 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer.node", "offer.rank").alias("label"))
 
 
-def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contracted(links: DataFrame, leaders: Written) -> DataFrame:
     for end in "ab":
-        links = links.join(leaders.toDF(end, f"leader_{end}"), end)
-    ends = ("leader_a", "leader_b")
-    between = links.where("leader_a <> leader_b")
-    return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+        led = look_up(links.withColumnRenamed(end, "node"), leaders, ["node"])
+        links = led.withColumnsRenamed({"node": f"former_{end}", "label": end})
+    between = links.where("a <> b")
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

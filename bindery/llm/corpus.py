@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bindery.sources.scratch import Written
-
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -14,9 +12,6 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-MAX_BROADCAST_ROWS_SETTING = "spark.bindery.llm.maxBroadcastRows"
-DEFAULT_MAX_BROADCAST_ROWS = 500_000
-
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` with its declared schema."""
@@ -42,13 +37,3 @@ def one_per_document(rows: DataFrame) -> DataFrame:
     """One of the rows that share a ``document`` key; each task drops its own repeats first."""
     place = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return rows.withColumn("place", place).where("place = 1").drop("place")
-
-
-def broadcast_if_small(table: Written, size: int | None = None) -> DataFrame:
-    """A narrow table as the side of a join: broadcast if its counted size allows, else shuffled.
-
-    ``size`` replaces the row count where rows hold lists.
-    """
-    limit = int(table.spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    small = (table.count if size is None else size) <= limit
-    return F.broadcast(table.rows) if small else table.rows

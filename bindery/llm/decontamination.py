@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.columns import let
-from bindery.llm.corpus import boxed, broadcast_if_small, document_key
+from bindery.llm.corpus import boxed, document_key
+from bindery.llm.joins import broadcast_if_small
 from bindery.llm.text import matches
 from bindery.sources.scratch import Written, stage
 

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.columns import let
-from bindery.llm.corpus import boxed, broadcast_if_small, document_key, one_per_document
+from bindery.llm.corpus import boxed, document_key, one_per_document
+from bindery.llm.joins import look_up
 from bindery.llm.text import BLANKS, WORD, count_matches, matches
 from bindery.operators.ordered import OrderedRows, RowNumber, RunningSum
 from bindery.sources.scratch import Written, materialize, stage
@@ -74,8 +75,8 @@ class Mix:
         A source's last slot is cut short, so its taken words are its target, rounded.
         """
         taken = self._pieces().groupBy("row").agg(F.sum("n_words").alias("taken"))
-        rows = self.placed.join(taken, "row", "left").fillna({"taken": 0})
-        rows = rows.join(broadcast_if_small(self.targets), "stream")
+        rows = look_up(self.placed, self.targets, ["stream"])
+        rows = rows.join(taken, "row", "left").fillna({"taken": 0})
         return rows.select("document.doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
@@ -269,7 +270,7 @@ def _slots(draws: DataFrame, targets: Written, settings: MixSettings) -> DataFra
     """Each slot's block, and how many words are ``filled``. The short block ends each epoch."""
     length, seed = settings.block_words, F.lit(settings.seed)
     numbered = (
-        draws.join(broadcast_if_small(targets), "stream")
+        look_up(draws, targets, ["stream"])
         .repartition("shard")
         .selectExpr("*", "explode(sequence(0, count - 1)) AS nth")
         .selectExpr("*", "(first + nth) DIV n_blocks AS epoch", "(first + nth) % n_blocks AS turn")

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bindery.functions.columns import ColumnLike, as_column, let
+from bindery.llm.joins import look_up
 from bindery.llm.text import matches
-from bindery.sources.scratch import materialize
+from bindery.sources.scratch import materialize, stage
 
 LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
 
@@ -95,7 +96,7 @@ def scan_secrets(
     secret = F.struct("kind", "start", "end", "value_hash", "repositories", "owners", "verdict")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rank", secret.alias("secret"))))
     found = (
-        located.join(materialize(ownership(located)), "value_hash")
+        look_up(located, stage(ownership(located)), ["value_hash"])
         .withColumn("verdict", verdict)
         .where(F.col("certain") | (F.col("verdict") == LIVE))
         .groupBy("row")

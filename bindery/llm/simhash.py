@@ -15,7 +15,8 @@ from bindery.llm.batches import HASH_SEED, lowered_words
 from bindery.llm.components import connected_components
 from bindery.llm.corpus import boxed, document_key, one_per_document
 from bindery.llm.gray_index import close_links
-from bindery.sources.scratch import materialize, stage
+from bindery.llm.joins import look_up
+from bindery.sources.scratch import Written, materialize, stage
 
 
 def simhash(text: ColumnLike, shingle_words: int = 3) -> Column:
@@ -49,7 +50,7 @@ def near_duplicate_groups(
     """
     fingerprints = _fingerprints(docs, shingle_words)
     firsts = _first_of_each_group(fingerprints, max_distance)
-    return fingerprints.join(firsts, "fingerprint").select(
+    return look_up(fingerprints, firsts, ["fingerprint"]).select(
         "document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
     )
 
@@ -62,7 +63,7 @@ def drop_near_duplicates(
     A hash of the text decides between equal ids, and of repeated rows one stays.
     """
     firsts = _first_of_each_group(_fingerprints(docs, shingle_words), max_distance)
-    keepers = firsts.where("is_own").select(F.col("first").alias("document"))
+    keepers = firsts.rows.where("is_own").select(F.col("first").alias("document"))
     rows = one_per_document(boxed(docs, document_key()))
     return rows.join(keepers, "document", "left_semi").select("row.*")
 
@@ -72,7 +73,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(docs.select(document_key(), fingerprint))
 
 
-def _first_of_each_group(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def _first_of_each_group(fingerprints: DataFrame, max_distance: int) -> Written:
     """For each distinct fingerprint, its group's ``first`` document and whether that is its own.
 
     Copies collapse to one row before anything is searched or linked.
@@ -83,9 +84,9 @@ def _first_of_each_group(fingerprints: DataFrame, max_distance: int) -> DataFram
     labels = connected_components(links).toDF("fingerprint", "label")
 
     linked = materialize(distinct.rows.join(labels, "fingerprint"))
-    best = materialize(linked.groupBy("label").agg(F.min("own").alias("best")))
-    rows = distinct.rows.join(linked.drop("own").join(best, "label"), "fingerprint", "left")
+    best = stage(linked.groupBy("label").agg(F.min("own").alias("best")))
+    rows = distinct.rows.join(look_up(linked.drop("own"), best, ["label"]), "fingerprint", "left")
     first = "coalesce(best, own)"
-    return materialize(
+    return stage(
         rows.selectExpr("fingerprint", f"{first}.document AS first", f"{first} = own AS is_own")
     )

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import text_slices
-from bindery.llm.corpus import broadcast_if_small
 from bindery.llm.encoding import TextEncoder
+from bindery.llm.joins import broadcast_if_small
 from bindery.llm.wavelet import WaveletMatrix
 from bindery.operators.ordered import OrderedRows, RunningSum
 from bindery.sources.scratch import Written, stage

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.columns import ColumnLike, as_column
-from bindery.llm.corpus import broadcast_if_small
+from bindery.llm.joins import look_up
 from bindery.llm.text import ascii_lower, or_empty
 from bindery.sources.scratch import materialize, stage
 
@@ -81,8 +81,7 @@ def filter_urls(
     )
 
     learned = F.when(F.col("purity") >= settings.min_purity, BLOCK).otherwise(ALLOW)
-    templates = broadcast_if_small(stage(path_templates(ruled, settings)))
-    return ruled.join(templates, ["host", "shape"]).select(
+    return look_up(ruled, stage(path_templates(ruled, settings)), ["host", "shape"]).select(
         "page_id",
         "host",
         "path",
@@ -115,7 +114,7 @@ def path_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
 
     purity = (F.sum("bad") + 1) / (F.sum("labelled") + 2)
     templates = stage(shapes.groupBy("host", "template").agg(purity.alias("purity")))
-    return shapes.drop(*_COUNTS).join(broadcast_if_small(templates), ["host", "template"])
+    return look_up(shapes.drop(*_COUNTS), templates, ["host", "template"])
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
@@ -148,13 +147,12 @@ def _grown(shapes: DataFrame, depth: int, settings: TemplateSettings) -> DataFra
 
     only_child = F.col("pages") == F.col("all_pages")
     named = stage(
-        branches.where(F.col("pages") >= settings.min_pages)
-        .join(broadcast_if_small(parents), node)
+        look_up(branches.where(F.col("pages") >= settings.min_pages), parents, node)
         .where(only_child | (F.abs(_z_against_siblings()) >= settings.min_z))
         .select(*node, "segment", F.lit(True).alias("named"))
     )
     step = F.when(F.col("named") | (segment == "**"), segment).when(segment.isNotNull(), "*")
-    rows = shapes.join(broadcast_if_small(named), [*node, "segment"], "left")
+    rows = look_up(shapes, named, [*node, "segment"], "left")
     return rows.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "named")
 
 

@@ -3,8 +3,8 @@ from random import Random
 
 import pytest
 
-from bindery.llm.corpus import MAX_BROADCAST_ROWS_SETTING
 from bindery.llm.decontamination import BenchmarkIndex
+from bindery.llm.joins import MAX_BROADCAST_ROWS_SETTING
 from bindery.llm.queries import benchmark_contamination
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import frame, prose, stored_rows, texts_frame

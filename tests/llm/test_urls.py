@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from bindery.llm.corpus import MAX_BROADCAST_ROWS_SETTING
+from bindery.llm.joins import MAX_BROADCAST_ROWS_SETTING
 from bindery.llm.queries import url_verdicts
 from bindery.llm.urls import TemplateSettings, filter_urls
 from tests.comparison import assert_same_rows
