@@ -29,7 +29,6 @@ SHARD_SCHEMA = """
     shard bigint, n_tokens bigint, doc_ids array<bigint>, doc_ends array<bigint>,
     alphabet array<int>, planes binary"""
 
-_TEXT_BYTES_PER_TASK = 160 << 20
 _POSITIONS_PER_STRETCH = 1 << 20
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
 
@@ -49,24 +48,28 @@ def write_token_shards(
     first, rows with the same id are ordered by text, and repeated rows are all written. A table
     without rows gives no shard.
     """
-    context = docs.sparkSession.sparkContext
-    definition = context.broadcast(tokenizer.read_text(encoding="utf-8"))
+    # A worker process keeps its copy of a broadcast, and so its encoder, from task to task.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"file": tokenizer.read_bytes()})
+
+    def encoder() -> TextEncoder:
+        if "encoder" not in per_worker.value:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            per_worker.value["encoder"] = TextEncoder(per_worker.value["file"].decode(), end_id)
+        return per_worker.value["encoder"]
 
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
         for number, batch in enumerate(text_slices(batches, shard_text_bytes)):
-            encoder = encoder or TextEncoder(definition.value, end_id)
             shard = (batch["task"][0].as_py() << 32) + number
-            yield _shard_record(shard, batch["doc_id"], *encoder.encode(batch["text"]))
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    busy_cores = min(context.defaultParallelism, 1 + text_bytes // shard_text_bytes)
-    tasks = max(busy_cores, 1 + text_bytes // _TEXT_BYTES_PER_TASK)
-    in_order = texts.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
-    shards = in_order.withColumn("task", F.spark_partition_id()).mapInArrow(build_shards, SHARD_SCHEMA)
+            yield _shard_record(shard, batch["doc_id"], *encoder().encode(batch["text"]))
+
+    shards = (
+        docs.select(F.col("doc_id").cast("bigint"), "text")
+        .repartitionByRange("doc_id")
+        .sortWithinPartitions("doc_id", "text")
+        .withColumn("task", F.spark_partition_id())
+        .mapInArrow(build_shards, SHARD_SCHEMA)
+    )
     shards.write.options(**_FILE_OPTIONS).parquet(path)
     return TokenShards(docs.sparkSession, path)
 
