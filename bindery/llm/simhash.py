@@ -18,6 +18,8 @@ from bindery.llm.gray_index import close_links
 from bindery.llm.joins import look_up
 from bindery.sources.scratch import Written, materialize, stage
 
+_HASHES_PER_STEP = 1 << 14
+
 
 def simhash(text: ColumnLike, shingle_words: int = 3) -> Column:
     """The 64 bits that are set in over half of the XXH64 hashes of the text's shingles.
@@ -29,7 +31,10 @@ def simhash(text: ColumnLike, shingle_words: int = 3) -> Column:
     def fingerprint(words: list[bytes]) -> int:
         runs = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
         hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(64, np.uint32)
+        for first in range(0, len(hashes), _HASHES_PER_STEP):
+            bits = np.unpackbits(hashes[first : first + _HASHES_PER_STEP].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
         return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
     @F.arrow_udf("bigint")
