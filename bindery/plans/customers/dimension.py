@@ -77,6 +77,8 @@ class CustomerDimension:
         starts at its row's own change time. If that is missing or not after the start of the one
         before, it starts when the change arrived, or else just after the one before.
         """
+        if not self.table.exists():
+            return self.add_new(customers, last_change_time())
         previous = F.col("stored.valid_from")
         times = (F.when(at > previous, at) for at in map(F.col, ("updated_at", "ingested_at")))
         start = F.coalesce(*times, previous + F.expr("INTERVAL 1 MICROSECOND"), last_change_time())

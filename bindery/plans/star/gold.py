@@ -64,10 +64,12 @@ class Gold:
 
     def refresh(self, shop: Shop, after_load: int) -> LoadCounts:
         """Carry over what changed in the silver ``shop``; count the lines computed and written."""
-        if not self.lines.exists():
-            loaded = self.load(shop)
-            return LoadCounts(loaded, loaded)
         with self.warehouse.transaction():
+            if not self.lines.exists():
+                if self.customers.table.exists() or self.books.exists():
+                    self.refresh_members(shop, after_load)
+                loaded = self.load(shop)
+                return LoadCounts(loaded, loaded)
             items, _ = self.warehouse.together(
                 partial(affected_items, shop, after_load),
                 partial(self.refresh_members, shop, after_load),

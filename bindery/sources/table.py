@@ -114,17 +114,17 @@ class Table:
         """
         if not self.exists() and initial is None and REMOVED not in rows.columns:
             return self.append(rows)
+        from_initial = initial is not None and not self.exists()
         with self.warehouse.transaction():
-            kept, rows = None if self.exists() else initial, self._numbered(rows)
+            rows = self._numbered(rows)
             layout = self.declare(rows)
             if not layout.follows(self.key):
                 raise ValueError(f"table {self.name} has no key that decides its partitions")
             changes = stage(rows, touched=F.collect_set(layout.number))
-            touched = changes.metrics["touched"]
-            if touched or kept is not None:
-                scattered = kept is not None or len(touched) > 1
-                merged = merge.apply(kept or self._scan(touched), changes.rows, self.key)
-                self._write(layout.assign(merged, scattered), replacing=touched)
+            if (touched := changes.metrics["touched"]) or from_initial:
+                stored = initial if from_initial else self._scan(touched)
+                merged = merge.apply(stored, changes.rows, self.key)
+                self._write(layout.assign(merged, from_initial or len(touched) > 1), touched)
         return changes
 
     def advance(self, rows: DataFrame, order_by: Sequence[ColumnLike]) -> Written:

@@ -56,8 +56,9 @@ def test_stops_in_every_layer_are_logged_and_made_up_for(spark, warehouse, monke
 
 
 def test_gold_follows_the_log_whatever_the_change_times_say(spark, warehouse):
-    medallion = Medallion(warehouse, shop_of(spark, customers=[{"updated_at": at("2025-12-01")}]))
-    medallion.update_gold()
+    shop = shop_of(spark, customers=[{"updated_at": at("2025-12-01")}])
+    medallion = Medallion(warehouse, shop)
+    medallion.gold.customers.add_new(shop.customers, F.col("updated_at"))
     backdated = {"segment": "PREMIUM", "updated_at": at("2020-01-01")}
     medallion.run(log_of(spark, change(1, "customers", day="2026-02-01", **backdated)))
     medallion.run(log_of(spark, change(2, "customers", segment="BUSINESS", updated_at="soon")))
