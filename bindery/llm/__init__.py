@@ -1,7 +1,9 @@
 """Preparing a text corpus for language model training.
 
-Each operator takes DataFrames and reads only the columns that it names, so other columns may be
-called anything. ``queries`` applies the operators to the stored corpus tables.
+Each operator takes DataFrames and reads only the columns that it names. Other columns may be called
+anything: they are left out of a report, and passed through unaltered by a filter. Texts are read
+whole, however long, and a table without rows gives a result without rows. ``queries`` applies the
+operators to the stored corpus tables.
 """
 
 import sys

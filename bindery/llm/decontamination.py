@@ -45,7 +45,9 @@ class BenchmarkIndex:
 
     Words are runs of letters and digits in lower case, so case and punctuation hide nothing. A
     text with fewer words than a shingle is one shingle. A null text, or one without words, neither
-    contains nor is contained in anything. Repeated items count once.
+    contains nor is contained in anything. Repeated items count once, and an empty benchmark flags
+    nothing. Documents of any length are searched whole. Rows with a null or repeated id are each
+    judged by their own text, other columns play no part, and no rows give no rows.
     """
 
     shingle_words: int

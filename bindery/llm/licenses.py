@@ -27,7 +27,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLA
     A match has its template's ``label`` and ``evidence``, and its ``start`` and ``end`` in words
     from 0, end exclusive. Matches are ordered by start and then by template, and may overlap. Spark
     splits every text into words, and the automaton reads those that have an anchor word. A null or
-    empty text has no words and no licenses. Repeated rows each get their result.
+    empty text has no words and no licenses. A long one is read whole. Rows with a null or repeated
+    id each get their result, other columns are ignored, and no rows give no rows.
     """
     automaton = TemplateAutomaton([template.markup for template in templates], template_words)
     meanings = [(template.label, template.evidence) for template in templates]

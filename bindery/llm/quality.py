@@ -138,7 +138,8 @@ def judge_quality(
     """Each row's :func:`text_measures`, its posterior ``quality``, and whether it is ``good``.
 
     ``objections`` names the rules that voted against it. Repeated rows vote again and get the same
-    result, and a table without rows gives none.
+    result, whatever their id, and a table without rows gives none. A null text is an empty one,
+    and is measured as all zeros; a long one is measured whole. Other columns are ignored.
     """
     measures = materialize(text_measures(docs))
     objections = F.array(*(F.when(rule.vote == AGAINST, rule.name) for rule in rules))

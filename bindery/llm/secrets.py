@@ -76,7 +76,8 @@ def scan_secrets(
     * otherwise ``live`` if it looks generated, and ``placeholder`` if it does not.
 
     A null or empty text has no secrets. All null owners count as one, and so do an owner's null
-    repositories. Repeated rows each get their result, and count once.
+    repositories. Rows with a null or repeated id each get their result, and a repeat counts once.
+    Texts of any length are scanned whole, other columns are ignored, and no rows give no rows.
     """
     candidates = F.concat(*(_candidates(F.col("text"), *each) for each in enumerate(patterns)))
     scanned = materialize(

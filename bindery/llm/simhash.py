@@ -51,7 +51,8 @@ def near_duplicate_groups(
 
     Each row of ``docs`` gives one of ``doc_id``, ``fingerprint`` and ``component_id``, the group's
     smallest id. Null ids come last, so only a group without any id has a null ``component_id``.
-    Null and empty texts share the fingerprint 0 and are linked like any other.
+    Null and empty texts share the fingerprint 0 and are linked like any other, and long ones are
+    hashed whole. Other columns are ignored, and no rows give no rows.
     """
     fingerprints = _fingerprints(docs, shingle_words)
     firsts = _first_of_each_group(fingerprints, max_distance)

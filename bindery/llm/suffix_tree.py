@@ -120,7 +120,8 @@ class SuffixTree:
         """One row for each row of ``docs``, whatever its ``doc_id``.
 
         ``score`` is the log10 probability of the text under the tree, and ``base_score`` under its
-        root alone. ``n_known`` of the ``n_tokens`` were seen in training.
+        root alone. ``n_known`` of the ``n_tokens`` were seen in training. A null or empty text is
+        scored as its end token, and a long one whole. Other columns are ignored.
         """
         walked = _walk_texts(docs, self.sequences, self.levels)
         walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))

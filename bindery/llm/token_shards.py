@@ -46,7 +46,7 @@ def write_token_shards(
     ``path`` must be new. A shard holds whole documents, with about ``shard_text_bytes`` of text;
     a longer text makes its shard larger. A null or empty text is the end id alone. Null ids come
     first, rows with the same id are ordered by text, and repeated rows are all written. A table
-    without rows gives no shard.
+    without rows gives no shard, and other columns are ignored.
     """
     # A worker process keeps its copy of a broadcast, and so its encoder, from task to task.
     per_worker = docs.sparkSession.sparkContext.broadcast({"file": tokenizer.read_bytes()})

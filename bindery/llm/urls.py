@@ -69,7 +69,8 @@ def filter_urls(
     The longest fitting rule decides, the first listed among equals. Without one the page's template
     does. A page is labelled by its rule, or else by ``is_bad``, which is null where nothing is
     known; a template without labels is allowed. A null ``url``, or one without ``://``, has an
-    empty host and path. Repeated rows each count and get their verdict.
+    empty host and path. Every row counts and comes back with its ``page_id``, even a null or
+    repeated one. Addresses may have any length, other columns are ignored, and no rows give none.
     """
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
     ruled = materialize(
