@@ -16,8 +16,8 @@ from bindery.sources.inputs import read_table
 from bindery.sources.partitioning import Partitioning
 from bindery.sources.warehouse import Warehouse
 
-# All but the last digit of an address's upper half: 64 GiB of log.
-_BY_STRETCH_OF_LOG = Partitioning("source_lsn", "hash(regexp_extract(source_lsn, '^(.*)./'))")
+# Few events are rejected, so a range is 1 TiB of log: an address's upper half less two digits.
+_BY_STRETCH_OF_LOG = Partitioning("source_lsn", "hash(regexp_extract(source_lsn, '^(.*)../'))")
 
 
 class ChangeErrors:
