@@ -66,7 +66,9 @@ class Mix:
         sized = stage(docs.select(document_key("source"), "source", size))
         sources = sized.rows.groupBy("source").agg(F.sum("size").alias("source_size"))
         targets = _targets(_weighted(stage(sources), weights), settings)
-        slots = _slots(materialize(_shard_draws(targets, settings)), targets, settings)
+        draws = materialize(_shard_draws(targets, settings))
+        # Unwritten, the slots would look as small as the draws, and Spark would broadcast them.
+        slots = materialize(_slots(draws, targets, settings))
         return cls(docs, settings, targets, materialize(_end_to_end(sized, settings.seed)), slots)
 
     def usage(self) -> DataFrame:
@@ -269,9 +271,11 @@ def multinomial_within(random: np.random.Generator, size: int, left: np.ndarray)
 def _slots(draws: DataFrame, targets: Written, settings: MixSettings) -> DataFrame:
     """Each slot's block, and how many words are ``filled``. The short block ends each epoch."""
     length, seed = settings.block_words, F.lit(settings.seed)
+    partitions = int(draws.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, 1 + targets.metrics["slots"] // settings.shard_blocks)
     numbered = (
         look_up(draws, targets, ["stream"])
-        .repartition("shard")
+        .repartition(tasks, "shard", "stream")
         .selectExpr("*", "explode(sequence(0, count - 1)) AS nth")
         .selectExpr("*", "(first + nth) DIV n_blocks AS epoch", "(first + nth) % n_blocks AS turn")
     )
