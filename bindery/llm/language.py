@@ -11,7 +11,6 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from bindery.functions.columns import ColumnLike
 from bindery.llm.batches import offsets_of, text_slices
 from bindery.llm.corpus import boxed
+from bindery.llm.joins import look_up
 from bindery.session import apply_required_settings
 from bindery.sources.scratch import Written, materialize, stage
 
@@ -166,10 +166,10 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
     Most rows are turned away in the scan, so that a large language does not meet in one task.
     """
     labelled = docs.select("lang", "text").where(F.isnotnull("lang"))
-    chance = dict(labelled.groupBy("lang").agg(2 * size / F.count("*")).collect())
-    by_language = F.create_map(*map(F.lit, chain(*chance.items()))).cast("map<string, double>")
+    chances = stage(labelled.groupBy("lang").agg((2 * size / F.count("*")).alias("chance")))
     lot = F.xxhash64("text") / 2.0**64 + 0.5
-    drawn = labelled.where(lot <= by_language[F.col("lang")]).where(F.col("text").rlike(r"\p{L}"))
+    drawn = look_up(labelled, chances, ["lang"]).where(lot <= F.col("chance")).drop("chance")
+    drawn = drawn.where(F.col("text").rlike(r"\p{L}"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "text"))
     return drawn.distinct().withColumn("place", place).where(F.col("place") <= size)
 
@@ -230,7 +230,7 @@ def _discounted_shares(longest: DataFrame, order: int) -> DataFrame:
     # A context has at most one row for each letter.
     total = F.sum("count").over(Window.partitionBy("lang", "context"))
     share = (F.col("count") - F.col("discount")) / total
-    return grams.join(discounts, ["lang", "length"]).withColumn("share", share)
+    return look_up(grams, stage(discounts), ["lang", "length"]).withColumn("share", share)
 
 
 def _pruning_count(grams: Written, limit: int) -> int:
