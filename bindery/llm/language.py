@@ -107,7 +107,11 @@ class LanguageIdentifier:
     def fit(
         cls, docs: DataFrame, settings: LanguageSettings = LanguageSettings()
     ) -> LanguageIdentifier:
-        """Learn from ``text`` and ``lang``. Rows without a letter or a language teach nothing."""
+        """Learn from ``text`` and ``lang`` alone.
+
+        Repeated texts count once. Rows without a letter or a language teach nothing, and a table
+        without rows gives an identifier that knows no language.
+        """
         sample = materialize(_sample(docs, settings.sample_rows))
         models = _train(sample.where(F.col("place") % _CALIBRATE_EVERY != 0), settings)
         return cls(settings.order, models)._calibrated(sample, settings)
@@ -117,7 +121,8 @@ class LanguageIdentifier:
 
         The score, from 0 to 1, weighs the language against the others and against rejection. Ties
         go to the first language in code point order. A null text or one without a letter, and any
-        text if no language was learned, is ``und`` with the score 0, and rejected.
+        text if no language was learned, is ``und`` with the score 0, and rejected. A long text is
+        read whole, in steps of bounded size.
         """
         models, order, max_excess = self.models, self.order, self.max_excess
 
@@ -130,7 +135,7 @@ class LanguageIdentifier:
         return identify(text)
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the fields of :meth:`predict`, for each row of ``docs``."""
+        """``doc_id`` and the fields of :meth:`predict` for each row, null and repeated ids too."""
         predicted = docs.select("doc_id", self.predict("text").alias("found"))
         return predicted.select("doc_id", "found.*")
 

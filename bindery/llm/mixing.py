@@ -61,6 +61,7 @@ class Mix:
         and comes last. A target stops at ``max_epochs`` times its source, and the excess is shared
         by weight among the rest. Null and empty texts have no words, so nothing of them is taken.
         Repeated rows count as separate documents, and a table without rows gives an empty mix.
+        A long text spans many blocks. Ids may be null, and other columns play no part.
         """
         size = count_matches("text").alias("size")
         sized = stage(docs.select(document_key("source"), "source", size))
