@@ -24,8 +24,12 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def document_key(*more: str) -> Column:
-    """``doc_id`` with a hash of the text and ``more``: a key despite null and repeated ids."""
-    return F.struct("doc_id", F.xxhash64("text", *more).alias("digest")).alias("document")
+    """``doc_id`` with a hash of the text and ``more``: a key despite null and repeated ids.
+
+    It has the type in which Parquet returns it. A join would otherwise cast it, and shuffle anew.
+    """
+    key = F.struct("doc_id", F.xxhash64("text", *more))
+    return key.cast("struct<doc_id bigint, digest bigint>").alias("document")
 
 
 def boxed(docs: DataFrame, key: Column) -> DataFrame:

@@ -74,10 +74,15 @@ def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     assert_same_rows(sizes.select("count"), [(61,), (2_001,)])
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays_and_rows_are_shuffled_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     long = prose(1, 4_000)
     kept = [document(2, long), document(3, prose(2)), document(3, prose(3)), document(8, "")]
     kept.append(document(None, prose(4)))
     dropped = [document(5, f"{long} more"), document(None, long.upper()), document(9, None)]
     dropped.append(kept[1])
-    assert_same_rows(drop_near_duplicates(frame(spark, dropped + kept)), frame(spark, kept))
+    distinct = drop_near_duplicates(frame(spark, dropped + kept))
+    distinct.explain()
+    # One shuffle of the rows, and one of the keys of those that stay.
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert_same_rows(distinct, frame(spark, kept))
