@@ -61,3 +61,13 @@ def test_only_contaminated_rows_are_dropped_and_an_empty_benchmark_drops_none(sp
     kept = index_of(spark, prose(3, 20)).drop_contaminated(docs)
     assert_same_rows(kept, docs.where("doc_id <> 1"))
     assert_same_rows(index_of(spark).drop_contaminated(docs), docs)
+
+
+def test_wording_that_many_items_share_does_not_pair_them_with_every_document(spark):
+    preamble = prose(700, 30)
+    items = [{"item_id": n, "text": f"{preamble} {prose(800 + n, 30)}"} for n in range(40)]
+    clean = (f"{preamble} {prose(n)}" for n in range(30))
+    docs = texts_frame(spark, f"{prose(50)} {items[7]['text']}", *clean)
+    index = BenchmarkIndex.of(frame(spark, items, "benchmark"))
+    assert index.candidates(docs).count() == 1
+    assert_same_rows(index.leaks(docs), [(0, 7, 1.0)])

@@ -87,3 +87,14 @@ def test_a_tie_goes_to_the_first_language_and_without_labels_nothing_is_known(sp
         docs = frame(spark, [document(1, prose(1), lang) for lang in languages])
         found = LanguageIdentifier.fit(docs).identify(docs)
         assert_same_rows(found.select("lang_pred", "rejected").distinct(), [expected])
+
+
+def test_copies_and_letterless_rows_do_not_crowd_a_language_out_of_the_sample(spark):
+    settings = LanguageSettings(sample_rows=8)
+    rows = [document(n, prose(n, lang=lang), lang) for lang in SYLLABLES for n in range(8)]
+    crowd = [document(n, prose(0, lang="bb"), "bb") for n in range(3_000)]
+    crowd += [document(n, str(n), "cc") for n in range(3_000)]
+    probes = texts_frame(spark, *(prose(600, lang=lang) for lang in SYLLABLES))
+    found = LanguageIdentifier.fit(frame(spark, rows + crowd), settings).identify(probes)
+    assert_same_rows(found.select("doc_id", "lang_pred"), enumerate(SYLLABLES))
+    assert_same_rows(found, LanguageIdentifier.fit(frame(spark, rows), settings).identify(probes))

@@ -14,7 +14,7 @@ from bindery.llm.queries import END_ID, TOKENIZER, token_shard_index
 from bindery.llm.token_shards import TokenShards, tokenizer_file, write_token_shards
 from bindery.llm.wavelet import WaveletMatrix
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import prose, stored_rows, texts_frame
+from tests.llm.corpora import document, frame, prose, stored_rows, texts_frame
 
 FRAGMENTS = [*" \n\t\r\x1c\x85  　aé7'!<あ😀"]
 FRAGMENTS += ["  ", "\n\n", "'s", "the", "<|endoftext|>"]
@@ -90,3 +90,15 @@ def test_tokens_are_looked_up_counted_and_located_across_shards(spark, tmp_path,
     assert_same_rows(shards.occurrences(the), located)
     counts = Counter((token, n) for n, _, token in stream if token in (the, END_ID))
     assert_same_rows(shards.count([the, END_ID, 50_000]), [(*key, n) for key, n in counts.items()])
+
+
+def test_the_rows_of_one_id_are_shared_among_tasks_and_stay_in_order(
+    spark, tmp_path, plain_ids, configure
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    texts = [prose(n, 20) for n in range(200)]
+    docs = frame(spark, [document(None, text) for text in texts])
+    shards = write_token_shards(docs, str(tmp_path / "shards"), tokenizer_file(TOKENIZER), END_ID)
+    assert len(list((tmp_path / "shards").glob("*.zstd.parquet"))) > 4
+    written = [np.frombuffer(row.ids, "<u4") for row in shards.documents().sort("start").collect()]
+    assert [ids.tolist() for ids in written] == list(map(plain_ids, sorted(texts)))
