@@ -169,12 +169,14 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
     """Up to ``size`` distinct texts per language, chosen and numbered by their hash.
 
     Most rows are turned away in the scan, so that a large language does not meet in one task.
+    The chance goes by distinct texts: copies share one lot, and must not thin out the others.
     """
-    labelled = docs.select("lang", "text").where(F.isnotnull("lang"))
-    chances = stage(labelled.groupBy("lang").agg((2 * size / F.count("*")).alias("chance")))
+    has_letter = F.col("text").rlike(r"\p{L}")
+    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & has_letter)
+    chance = 2 * size / F.approx_count_distinct("text")
+    chances = stage(labelled.groupBy("lang").agg(chance.alias("chance")))
     lot = F.xxhash64("text") / 2.0**64 + 0.5
     drawn = look_up(labelled, chances, ["lang"]).where(lot <= F.col("chance")).drop("chance")
-    drawn = drawn.where(F.col("text").rlike(r"\p{L}"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(lot, "text"))
     return drawn.distinct().withColumn("place", place).where(F.col("place") <= size)
 
