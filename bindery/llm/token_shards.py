@@ -30,6 +30,8 @@ SHARD_SCHEMA = """
     alphabet array<int>, planes binary"""
 
 _POSITIONS_PER_STRETCH = 1 << 20
+# Rows that share an id are divided among tasks by how their texts begin, which keeps their order.
+_RANGE_KEY_CHARS = 64
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
 
 
@@ -65,7 +67,7 @@ def write_token_shards(
 
     shards = (
         docs.select(F.col("doc_id").cast("bigint"), "text")
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, _RANGE_KEY_CHARS))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("task", F.spark_partition_id())
         .mapInArrow(build_shards, SHARD_SCHEMA)
