@@ -88,7 +88,9 @@ class Mix:
         Only the last block of a source and its last slot can be shorter than ``block_words``.
         """
         piece = F.struct("shard", "slot", "offset", "first_word", "n_words")
-        wanted = self._pieces().groupBy("document").agg(F.collect_list(piece).alias("pieces"))
+        # One list for each row: the repeats of a document can be too many to gather.
+        by_row = self._pieces().groupBy("row", "document")
+        wanted = by_row.agg(F.collect_list(piece).alias("pieces")).drop("row")
         filled = let(
             matches("row.text"),
             lambda words: F.transform("pieces", lambda p: p.withField("words", _part(words, p))),
