@@ -3,7 +3,8 @@
 An item's containment in a document is the share of its distinct word shingles that the document
 has. Items are partitioned by size, in powers of two. A partition's upper size bounds how many
 shingles a contained item can lack, and its items' MinHash sketches keep a few more minima than
-that. So every contained item has some of its sketch in the document, and none is missed.
+that. So every contained item has some of its sketch in the document, and none is missed. Shingles
+that many items share, such as those of a task's instructions, are the last to enter a sketch.
 
 A sketch of fixed length would lose a short item in a long document. A document's sketch therefore
 has all its hashes up to the highest that any partition small enough to fit into it has kept.
@@ -17,17 +18,18 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bindery.functions.columns import let
 from bindery.llm.corpus import boxed, document_key
-from bindery.llm.joins import broadcast_if_small
+from bindery.llm.joins import broadcast_if_small, look_up
 from bindery.llm.text import matches
 from bindery.sources.scratch import Written, stage
 
 _LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
 _SPARE_MINIMA = 2
+_COMMON_FROM_ITEMS = 8
 _spelled = partial(F.concat_ws, " ")
 
 
@@ -71,7 +73,7 @@ class BenchmarkIndex:
             F.monotonically_increasing_id().alias("item"),
             "item_id",
             _distinct_shingles(shingle_words, _spelled).alias("shingles"),
-            F.sort_array(_distinct_shingles(shingle_words, F.xxhash64)).alias("hashes"),
+            _distinct_shingles(shingle_words, F.xxhash64).alias("hashes"),
         )
         items = stage(
             shingled.where(size > 0).withColumns({"size": size, "min_shared": min_shared(size)}),
@@ -79,16 +81,16 @@ class BenchmarkIndex:
         )
 
         max_size = F.pow(2, F.ceil(F.log2("size"))).cast("int")
-        sketch = F.slice("hashes", 1, max_size - min_shared(max_size) + _SPARE_MINIMA)
-        sketches = stage(
-            items.rows.select(
-                "item",
-                "min_shared",
-                max_size.alias("partition"),
-                (F.size(sketch) - F.col("size") + F.col("min_shared")).alias("min_agreeing"),
-                F.explode(sketch).alias("hash"),
-            )
+        length = F.least(F.size("hashes"), max_size - min_shared(max_size) + _SPARE_MINIMA)
+        sized = items.rows.select(
+            "item",
+            "min_shared",
+            "hashes",
+            max_size.alias("partition"),
+            length.alias("length"),
+            (length - F.col("size") + F.col("min_shared")).alias("min_agreeing"),
         )
+        sketches = stage(_minima(sized.withColumn("hash", F.explode("hashes")).drop("hashes")))
         bounds = sketches.rows.groupBy("partition").agg(F.min("min_shared"), F.max("hash"))
         partitions = tuple(SizePartition(*row[1:]) for row in sorted(bounds.collect()))
         return cls(shingle_words, items, sketches, partitions)
@@ -136,25 +138,39 @@ class BenchmarkIndex:
         )
 
     def _leaks(self, docs: DataFrame) -> DataFrame:
-        """Verify the candidates. A text is shingled once, however many items it may contain."""
+        """Verify the candidates. A text is shingled once, and meets only its candidate items."""
         pairs = stage(self.candidates(docs))
         items = broadcast_if_small(self.items, self.items.metrics["shingles"])
-        shared = (
+        pair = ("document", "item", "item_id", "size", "min_shared")
+        item_shingle = F.explode("shingles").alias("shingle")
+        held = (
             docs.select(document_key(), "text")
             .join(broadcast_if_small(pairs), "document", "left_semi")
             .select("document", F.explode(_shingles(self.shingle_words, _spelled)).alias("shingle"))
-            .join(items.select("item", F.posexplode("shingles").alias("nth", "shingle")), "shingle")
-            .groupBy("document", "item")
-            .agg(F.size(F.collect_set("nth")).alias("shared"))
+            .join(items.select(item_shingle), "shingle", "left_semi")
         )
+        # Spark takes exploded rows to be as few as their source, and might broadcast them.
         return (
-            pairs.rows.join(shared, ["document", "item"])
-            .join(items, "item")
+            pairs.rows.join(items, "item")
+            .select(*pair, item_shingle)
+            .join(held.hint("merge"), ["document", "shingle"], "left_semi")
+            .groupBy(*pair)
+            .agg(F.count("*").alias("shared"))
             .where("shared >= min_shared")
             .selectExpr("document", "item_id", "shared / size AS containment")
         )
 
 
+def _minima(hashes: DataFrame) -> DataFrame:
+    """Each item's ``length`` lowest hashes; common ones follow all others, the rarest first."""
+    holders = hashes.groupBy("hash").agg(F.count("*").alias("holders"))
+    common = stage(holders.where(F.col("holders") >= _COMMON_FROM_ITEMS))
+    in_item = Window.partitionBy("item").orderBy(F.asc_nulls_first("holders"), "hash")
+    ranked = look_up(hashes, common, ["hash"], "left")
+    ranked = ranked.withColumn("place", F.row_number().over(in_item))
+    return ranked.where("place <= length").drop("holders", "place", "length")
+
+
 def _shingles(width: int, combine: Callable[..., Column]) -> Column:
     """``combine`` applied to the words of each shingle of ``text``."""
 
