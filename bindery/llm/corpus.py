@@ -38,6 +38,10 @@ def boxed(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def one_per_document(rows: DataFrame) -> DataFrame:
-    """One of the rows that share a ``document`` key; each task drops its own repeats first."""
-    place = F.row_number().over(Window.partitionBy("document").orderBy("document"))
+    """One of the :func:`boxed` rows of each ``document``; each task drops its own repeats first.
+
+    It is the row whose other columns come first as JSON text, however the rows are partitioned.
+    """
+    others = F.to_json(F.col("row").dropFields("text"), {"ignoreNullFields": "false"})
+    place = F.row_number().over(Window.partitionBy("document").orderBy(others))
     return rows.withColumn("place", place).where("place = 1").drop("place")

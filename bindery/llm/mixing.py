@@ -103,6 +103,8 @@ class Mix:
         """The mix as rows of ``docs``: a row once for each epoch that takes words of it.
 
         Where an epoch takes only some of a document's blocks, ``text`` is cut to those words.
+        Rows that agree in id, text and source are repeats of one document, and all come back with
+        the other columns of the same one of them in every run.
         """
 
         def cut(words: Column) -> Column:

@@ -66,7 +66,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each of the :func:`near_duplicate_groups`: that with the smallest id.
 
-    A hash of the text decides between equal ids, and of repeated rows one stays.
+    Between equal ids a hash of the text decides, and then the other columns. Of repeated rows one
+    stays.
     """
     firsts = _first_of_each_group(_fingerprints(docs, shingle_words), max_distance)
     keepers = firsts.rows.where("is_own").select(F.col("first").alias("document"))

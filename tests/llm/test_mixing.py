@@ -72,6 +72,13 @@ def test_a_mix_that_asks_for_more_than_there_is_takes_everything(spark):
     assert_same_rows(usage.select("doc_id", "target", "taken"), [(1, 6.0, 6), (2, 2.0, 2)])
 
 
+def test_repeats_of_a_document_come_back_alike_in_any_order(spark):
+    rows = [document(1, "a b c", lang) for lang in ("aa", "bb")]
+    for in_order in (rows, rows[::-1]):
+        mixed = Mix.plan(frame(spark, in_order), [1]).documents()
+        assert_same_rows(mixed, frame(spark, [rows[0]] * 2))
+
+
 def test_indexes_of_any_range_are_permuted_and_each_key_has_its_own_order(spark):
     ranges = spark.sql("SELECT explode(array(1L, 2L, 7L, 500L)) AS size")
 

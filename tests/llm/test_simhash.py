@@ -2,6 +2,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from bindery.llm.components import connected_components
@@ -74,6 +75,13 @@ def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     assert_same_rows(sizes.select("count"), [(61,), (2_001,)])
 
 
+def test_the_same_one_of_rows_with_equal_id_and_text_stays_in_any_order(spark):
+    rows = [document(1, prose(1), source=source) for source in ("books", "web", None)]
+    for in_order in (rows, rows[::-1]):
+        docs = frame(spark, in_order).withColumn("tags.of", F.expr("map('kind', 1)"))
+        assert_same_rows(drop_near_duplicates(docs).select("doc_id", "source"), [(1, "books")])
+
+
 def test_one_whole_row_of_each_group_stays_and_rows_are_shuffled_once(spark, configure, capsys):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     long = prose(1, 4_000)
