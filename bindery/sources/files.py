@@ -22,6 +22,10 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(self._folder, name)
 
+    def exists(self) -> bool:
+        """True if there is anything at the folder's path."""
+        return self._files.exists(self._folder)
+
     def has(self, name: str) -> bool:
         """True if the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
