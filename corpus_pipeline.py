@@ -7,6 +7,9 @@ operators do: nulls, empty and very long texts, repeats, extra columns, or no ro
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from bindery.llm.decontamination import BenchmarkIndex
 from bindery.llm.mixing import Mix
 from bindery.llm.queries import MIX_SETTINGS, SOURCE_WEIGHTS, language_identifier, write_and_index
 from bindery.llm.simhash import drop_near_duplicates
+from bindery.session import build_session
+from bindery.sources.files import Folder
 from bindery.sources.scratch import materialize
 
 
@@ -69,3 +74,22 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return write(spark, docs, sf_dir, target)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on the folders in ``arguments``, or else in those of the process."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
+    parser.add_argument("data_dir", help="the folder that holds documents and benchmark")
+    parser.add_argument("target", help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = build_session("bindery corpus pipeline")
+    # Spark would refuse it too, but only in the last stage.
+    if Folder(spark, options.target).exists():
+        raise SystemExit(f"{options.target} already exists")
+    index = run(spark, options.data_dir, options.target)
+    documents, tokens = index.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{documents} documents and {tokens} tokens in {options.target}")
+
+
+if __name__ == "__main__":
+    main()

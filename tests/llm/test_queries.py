@@ -1,16 +1,9 @@
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
-from bindery.llm import queries
-
-QUERIES = [
-    query
-    for _, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and "data_dir" in inspect.signature(query).parameters
-]
+from bindery.llm.__main__ import JOBS
 
 
 def test_tables_without_rows_give_results_without_rows(spark, empty_corpus):
     with ThreadPoolExecutor(5) as pool:
-        results = list(pool.map(lambda query: query(spark, empty_corpus).collect(), QUERIES))
+        results = list(pool.map(lambda query: query(spark, empty_corpus).collect(), JOBS))
     assert results == [[]] * 10
