@@ -1,9 +1,49 @@
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
+import corpus_pipeline
 from bindery.llm.__main__ import JOBS
+from tests.llm.corpora import document, write_corpus
 
 
-def test_tables_without_rows_give_results_without_rows(spark, empty_corpus):
+def results_on(spark, corpus, jobs=JOBS):
     with ThreadPoolExecutor(5) as pool:
-        results = list(pool.map(lambda query: query(spark, empty_corpus).collect(), JOBS))
-    assert results == [[]] * 10
+        results = pool.map(lambda job: job(spark, corpus).collect(), jobs)
+    return {job.__name__: rows for job, rows in zip(jobs, results)}
+
+
+def test_tables_without_rows_give_results_without_rows(spark, empty_corpus):
+    assert list(results_on(spark, empty_corpus).values()) == [[]] * 10
+
+
+def test_tables_of_nothing_but_nulls_give_each_row_its_result(spark, tmp_path):
+    corpus = write_corpus(tmp_path, documents=[{}] * 3, pages=[{}] * 3, benchmark=[{}] * 3)
+    expected = {
+        "language_predictions": {"held_out": False, "lang_pred": "und", "score": 0},
+        "url_verdicts": {"host": "", "path": "", "rule": None, "verdict": "allow"},
+        "quality_verdicts": {"n_words": 0, "base_failed": True, "kept": False},
+        "suffix_tree_scores": {"n_tokens": 1, "n_known": 1, "train_tokens": 3},
+        "secret_spans": {"n_assign": 0, "spans": ""},
+        "license_labels": {"n_words": 0, "first_word": None, "labels": "", "score": 0},
+        "simhash_components": {"fingerprint": "0" * 16, "component_id": None},
+        "benchmark_contamination": {"contaminated": False},
+        "source_mix": {"size": 0, "source_size": 0, "target": 0, "taken": 0},
+        "token_shard_index": {"n_tokens": 1},
+    }
+    results = results_on(spark, corpus, (corpus_pipeline.run, *JOBS))
+    assert results.pop("run") == []
+    for name, rows in results.items():
+        values = [{column: row[column] for column in expected[name]} for row in rows]
+        assert values == [expected[name]] * 3, name
+
+
+def test_a_corpus_of_one_word_goes_through_every_operator_and_stage(spark, tmp_path):
+    # Neither model holds this id out.
+    corpus = write_corpus(tmp_path, documents=[document(2, "a")], pages=[{"url": "://a"}])
+    results = results_on(spark, corpus, (corpus_pipeline.run, *JOBS))
+    assert [(row.doc_id, row.n_tokens) for row in results.pop("run")] == [(2, 2)] * 2
+    assert all(len(rows) == 1 for rows in results.values())
+    [language], [scores] = results["language_predictions"], results["suffix_tree_scores"]
+    assert (language.lang_pred, language.rejected) == ("aa", False)
+    assert 10**scores.score == pytest.approx((2 / 5) ** 2)
