@@ -220,10 +220,12 @@ def stream_topic_current_state(
     warehouse = Warehouse(spark, target)
     contacts = warehouse.table("contacts", ["id"])
 
-    def merge(touched: DataFrame) -> None:
+    def merge_later(touched: DataFrame) -> None:
         """Should the stream start afresh, its empty state must not take a contact back in time."""
         contacts.advance(materialize(touched), _change_order())
 
+    # A table that this run creates is never ahead of the state, so its rows need no comparing.
+    merge = merge_later if contacts.exists() else contacts.upsert
     replay(_topic(data_dir), warehouse, contacts.name, merge, transform=current_contacts)
     return contacts.read().drop(*MESSAGE_KEY)
 

@@ -133,6 +133,17 @@ def test_contact_state_outlasts_restarts_and_ignores_late_changes(spark, warehou
     assert state_after(message(4, 11, "c", "BACK")) == [("BACK", 11, None)]
 
 
+def test_a_replaced_topic_takes_no_contact_back_in_time(spark, warehouse, tmp_path_factory):
+    def state_after(*messages):
+        data_dir = write_tables(tmp_path_factory.mktemp("topic"), customer_topic=list(messages))
+        state = contacts.stream_topic_current_state(spark, data_dir, warehouse.root)
+        return rows_of(state.select("status", "source_lsn"))
+
+    assert state_after(message(1, 10, "u", "NEW")) == [("NEW", 10)]
+    assert state_after(message(2, 9, "u", "OLD")) == [("NEW", 10)]
+    assert state_after(message(3, 11, "u", "NEWER")) == [("NEWER", 11)]
+
+
 def test_a_late_change_splits_or_absorbs_versions(spark, warehouse):
     history = contacts.ContactHistory(warehouse)
 
