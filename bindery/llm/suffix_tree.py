@@ -5,8 +5,7 @@ of up to ``depth`` words, whose next token is distributed otherwise than after t
 A token is scored by the longest context in the tree that ends before it.
 
 The vocabulary grows with the corpus, so it is a table that rare words are joined with. The rest of
-the tree is made of sequences that hold at least ``min_share`` of all tokens. There can be no more
-than ``1 / min_share`` of each length, so every task gets that part, and with it the hot words.
+the tree is made of all sequences that occur ``min_count`` times, however large the corpus is.
 Words are identified by their 64-bit hash.
 """
 
@@ -36,22 +35,21 @@ _LOW_HALF = (1 << 32) - 1
 class TreeSettings:
     """How a tree is grown.
 
-    A sequence is a candidate if it occurs ``min_count`` times and makes up ``min_share`` of the
+    A sequence is a candidate if it occurs ``min_count`` times, whatever the number of
     training tokens. A context's counts lose ``discount`` each, and are joined by ``prior_weight``
     tokens drawn from its suffix. It is retained if its occurrences times its Kullback-Leibler
     divergence from that suffix reach ``min_divergence`` nats for each next token that it lists.
     """
 
     depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 3
     discount: float = 1.5
     prior_weight: float = 20.0
     min_divergence: float = 1.0
 
     def __post_init__(self):
-        if not (1e-7 <= self.min_share <= 1 and 0 < self.discount < self.min_count):
-            raise ValueError("min_share must be 1e-7 or more, and discount below min_count")
+        if not 0 < self.discount < self.min_count:
+            raise ValueError("discount must be above 0 and below min_count")
 
 
 @dataclass(frozen=True)
@@ -107,7 +105,7 @@ class SuffixTree:
         texts = docs.select("text")
         vocabulary = stage(_count_candidates(texts, ()), tokens=F.sum("count"))
         tokens = vocabulary.metrics["tokens"] or 0
-        min_count = max(settings.min_count, math.ceil(settings.min_share * tokens))
+        min_count = settings.min_count
 
         sequences = (_Sequences.collect(vocabulary.rows, min_count),)
         while len(sequences) <= settings.depth and len(sequences[-1].keys):

@@ -29,9 +29,8 @@ class PlainTree:
         singles = [count for sequence, count in self.counts.items() if len(sequence) == 1]
         self.tokens, self.distinct = sum(singles), len(singles)
         self.listed = defaultdict(set)
-        frequent = max(settings.min_count, settings.min_share * self.tokens)
         for sequence, count in self.counts.items():
-            if len(sequence) > 1 and count >= frequent:
+            if len(sequence) > 1 and count >= settings.min_count:
                 self.listed[sequence[:-1]].add(sequence[-1])
         self.probability, self.rest = cache(self._probability), cache(self._rest)
         differing = [context for context in list(self.listed) if self._differs(context)]
@@ -84,7 +83,8 @@ def test_contexts_are_as_long_as_the_source_needs_and_every_distribution_sums_to
     random = Random(3)
     phrases = ["a b c", "d b e", "f", "g", "h"]
     texts = [" ".join([*random.choices(phrases, k=60), f"rare{n}"]) for n in range(50)]
-    settings = TreeSettings(min_share=0.002, min_divergence=4.0)
+    tokens = sum(len(tokens_of(text)) for text in texts)
+    settings = TreeSettings(min_count=math.ceil(0.002 * tokens), min_divergence=4.0)
     plain = PlainTree(texts, settings)
     assert ("a", "b") in plain.contexts and ("f", "g") not in plain.contexts
     vocabulary = [*{token for text in texts for token in tokens_of(text)}, "unseen"]
@@ -96,6 +96,15 @@ def test_contexts_are_as_long_as_the_source_needs_and_every_distribution_sums_to
     assert_same_rows(scored, [(n, *plain.scores(text)) for n, text in enumerate(probes)])
 
 
+def test_a_passage_seen_three_times_keeps_its_contexts_among_millions_of_tokens(spark):
+    passage = "p q r s"
+    texts = ["x " * 100_000] * 31 + [passage] * 3
+    *counts, base, score = PlainTree(texts, TreeSettings()).scores(passage)
+    assert score > base + 10
+    scored = SuffixTree.fit(texts_frame(spark, *texts)).score(texts_frame(spark, passage))
+    assert_same_rows(scored, [(0, *counts, base, score)])
+
+
 def test_a_tree_of_no_texts_knows_nothing(spark):
     scored = SuffixTree.fit(texts_frame(spark)).score(texts_frame(spark, "some words"))
     assert_same_rows(scored, [(0, 3, 0, 0.0, 0.0)])
