@@ -4,9 +4,11 @@ The tree's root is the add-one distribution of all training tokens. Below it are
 of up to ``depth`` words, whose next token is distributed otherwise than after their own suffix.
 A token is scored by the longest context in the tree that ends before it.
 
-The vocabulary grows with the corpus, so it is a table that rare words are joined with. The rest of
-the tree is made of all sequences that occur ``min_count`` times, however large the corpus is.
-Words are identified by their 64-bit hash.
+The tree grows with the corpus, so it is counted, smoothed and pruned in tables. To score, every
+task gets a bounded number of the most frequent entries, and all others are found by a join.
+
+Words and sequences are identified by a 64-bit hash, their ``key``. A sequence's ``context`` is
+the key of all but its last word, and its ``suffix`` that of all but its first.
 """
 
 from __future__ import annotations
@@ -14,21 +16,38 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from bindery.llm.batches import HASH_SEED, lowered_words, offsets_of, text_slices
-from bindery.sources.scratch import materialize, stage
-
-_SLICE_BYTES = 6 << 20
+from bindery.llm.joins import look_up
+from bindery.llm.key_filter import KeyFilter
+from bindery.sources.scratch import (
+    Written,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    stage,
+    write_parquet,
+)
+
+MAX_HOT_ENTRIES_SETTING = "spark.bindery.llm.maxHotTreeEntries"
+DEFAULT_MAX_HOT_ENTRIES = 1_000_000
+
+_SLICE_BYTES = 4 << 20
+_TOKENS_PER_BUCKET = 500_000
+_BUCKETS_PER_PARTITION = 4
 _END = b""
-_LOW_HALF = (1 << 32) - 1
+_LOG_UNIT = 2.0**-34
+_MASS_UNIT = 2.0**-56
 
 
 @dataclass(frozen=True)
@@ -53,47 +72,17 @@ class TreeSettings:
 
 
 @dataclass(frozen=True)
-class _Sequences:
-    """The frequent sequences of one length. A sequence's id is its place in ``keys``.
-
-    A word's key is its hash. A longer sequence's key has the id of all but its last word in the
-    upper half, and the id of that word in the lower.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-
-    @classmethod
-    def collect(cls, counts: DataFrame, min_count: int) -> _Sequences:
-        frequent = counts.where(F.col("count") >= min_count).toArrow().sort_by("key")
-        return cls(pd.Index(frequent["key"].to_numpy()), frequent["count"].to_numpy())
-
-
-@dataclass(frozen=True)
-class _Level:
-    """What the contexts of one length add to a token's log10 probability under their suffixes.
+class SuffixTree:
+    """A trained tree. Tokens are a text's words, with A to Z in lower case, and then one end.
 
-    ``listed`` is by the id of context and token together. ``unlisted``, by the context's id, holds
-    for all other tokens. Both are 0 for pruned contexts, and end in a 0 that serves the id -1.
+    ``entries`` has the ``key`` and ``count`` of every word (``is_word``), retained context and
+    sequence listed under one. Each occurrence adds its ``gain`` to a text's log10 probability.
     """
 
-    listed: np.ndarray
-    unlisted: np.ndarray
-
-    @classmethod
-    def of_natural_logs(cls, listed: np.ndarray, unlisted: np.ndarray) -> _Level:
-        return cls(*(np.append(logs / math.log(10), 0) for logs in (listed, unlisted)))
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """A trained tree. Tokens are a text's words, with A to Z in lower case, and then one end."""
-
-    vocabulary: DataFrame
+    entries: Written
+    depth: int
     train_tokens: int
     distinct_tokens: int
-    sequences: tuple[_Sequences, ...]
-    levels: tuple[_Level, ...]
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -102,17 +91,20 @@ class SuffixTree:
         A null or empty text is one end token, and repeated rows count again. Without rows the
         tree knows no token, and gives every text the probability 1.
         """
-        texts = docs.select("text")
-        vocabulary = stage(_count_candidates(texts, ()), tokens=F.sum("count"))
-        tokens = vocabulary.metrics["tokens"] or 0
-        min_count = settings.min_count
-
-        sequences = (_Sequences.collect(vocabulary.rows, min_count),)
-        while len(sequences) <= settings.depth and len(sequences[-1].keys):
-            sequences += (_Sequences.collect(_count_candidates(texts, sequences), min_count),)
-        root = (sequences[0].counts + 1) / (tokens + vocabulary.count + 1)
-        levels = _retained_levels(sequences, root, settings)
-        return cls(vocabulary.rows, tokens, vocabulary.count, sequences, levels)
+        texts, path = docs.select("text"), scratch_path(docs.sparkSession)
+        with scratch_scope(docs.sparkSession):
+            vocabulary = stage(_count_words(texts), tokens=F.sum("count"))
+            tokens = vocabulary.metrics["tokens"] or 0
+            root = (F.col("count") + 1) / (tokens + vocabulary.count + 1)
+            frequent = vocabulary.rows.where(F.col("count") >= settings.min_count)
+            no_suffix = F.lit(None).cast("bigint")
+            levels = [stage(frequent.withColumns({"suffix": no_suffix, "probability": root}))]
+            while len(levels) <= settings.depth and levels[-1].count:
+                counted = _count_longer(texts, levels[-1], len(levels), tokens, settings.min_count)
+                levels.append(stage(_smoothed(materialize(counted), levels[-1], settings)))
+            rows = _entries(vocabulary.rows, levels[1:], settings)
+            entries = write_parquet(rows, path, {}, dictionaries=False)
+        return cls(entries, len(levels) - 1, tokens, vocabulary.count)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each row of ``docs``, whatever its ``doc_id``.
@@ -121,30 +113,34 @@ class SuffixTree:
         root alone. ``n_known`` of the ``n_tokens`` were seen in training. A null or empty text is
         scored as its end token, and a long one whole. Other columns are ignored.
         """
-        walked = _walk_texts(docs, self.sequences, self.levels)
+        walked = _walk_texts(docs, self.entries, self.depth)
         walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
-        rare_logs = _exact_sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+        count_log = F.when(F.col("is_word"), F.log10(F.col("count") + 1))
         rare = (
-            walked.select("row", F.explode("rare_words").alias("key"))
-            .join(self.vocabulary, "key")
+            walked.select("row", F.explode("rare_keys").alias("key"))
+            # Spark takes exploded rows to be as few as their source, and might broadcast them.
+            .join(self.entries.rows.hint("merge"), "key")
             .groupBy("row")
-            .agg(F.count("*").alias("rare_known"), rare_logs)
+            .agg(
+                F.count_if("is_word").alias("rare_known"),
+                _exact_sum(count_log, _LOG_UNIT).alias("rare_logs"),
+                _exact_sum(F.col("gain"), _LOG_UNIT).alias("rare_gain"),
+            )
         )
         total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        base = F.col("frequent_logs") + F.zeroifnull("rare_logs") - F.col("n_tokens") * total
-        return walked.drop("rare_words").join(rare, "row", "left").select(
+        base = F.col("hot_logs") + F.zeroifnull("rare_logs") - F.col("n_tokens") * total
+        return walked.drop("rare_keys").join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_frequent") + F.zeroifnull("rare_known")).alias("n_known"),
+            (F.col("hot_known") + F.zeroifnull("rare_known")).alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("context_gain")).alias("score"),
+            (base + F.col("hot_gain") + F.zeroifnull("rare_gain")).alias("score"),
         )
 
 
-def _exact_sum(logs: Column) -> Column:
+def _exact_sum(values: Column, unit: float) -> Column:
     """A sum in fixed point, which is the same in whatever order the rows arrive."""
-    unit = 2.0**-34
-    return F.sum(F.rint(logs / unit).cast("bigint")) * unit
+    return F.sum(F.rint(values / unit).cast("bigint")) * unit
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -156,104 +152,180 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes).view(np.int64), offsets_of([len(each) for each in hashes])
 
 
-def _extend(ids: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Go from the sequences that end at each token, ``ids`` or -1, to those one word longer.
+def _keys_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of the sequences with these contexts and suffixes, mixed as in SplitMix64."""
+    mixed = contexts.view(np.uint64) * 0x9E3779B97F4A7C15 + suffixes.view(np.uint64)
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    return (mixed ^ mixed >> 31).view(np.int64)
 
-    Returns each token's context, the tokens at which a longer sequence can be frequent, and the
-    keys of those sequences.
-    """
-    contexts = np.roll(ids, 1)
-    contexts[bounds[:-1]] = -1
-    places = np.flatnonzero((contexts >= 0) & (ids >= 0))
-    return contexts, places, contexts[places] << 32 | words[places]
 
-
-def _descend(
-    sequences: tuple[_Sequences, ...], words: np.ndarray, bounds: np.ndarray
+def _sequences(
+    words: np.ndarray, bounds: np.ndarray, longest: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For ever longer contexts, the id of each token's context and of the two together, or -1."""
-    ids = words
-    for longer in sequences[1:]:
-        contexts, places, keys = _extend(ids, words, bounds)
-        ids = np.full(len(words), -1)
-        ids[places] = longer.keys.get_indexer(keys)
-        yield contexts, ids
-
+    """For each length, the key of the sequence ending at each token, and if it is in one text."""
+    keys, inside = words, np.ones(len(words), bool)
+    yield keys, inside
+    for _ in range(1, longest):
+        keys, inside = _keys_of(np.roll(keys, 1), keys), np.roll(inside, 1)
+        inside[bounds[:-1]] = False
+        yield keys, inside
 
-def _count_candidates(texts: DataFrame, shorter: tuple[_Sequences, ...]) -> DataFrame:
-    """Exact counts of the sequences one word longer than ``shorter`` that can be frequent."""
 
+def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            keys, bounds = _tokens(batch["text"])
-            if shorter:
-                words = shorter[0].keys.get_indexer(keys)
-                longest = [words, *(ids for _, ids in _descend(shorter, words, bounds))][-1]
-                _, _, keys = _extend(longest, words, bounds)
-            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+            words, _ = _tokens(batch["text"])
+            yield pa.record_batch(list(np.unique(words, return_counts=True)), ["key", "count"])
 
     counts = texts.mapInArrow(count, "key long, count long")
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _retained_levels(
-    sequences: tuple[_Sequences, ...], root: np.ndarray, settings: TreeSettings
-) -> tuple[_Level, ...]:
-    """Smooth each context towards its suffix, and keep those that differ and their suffixes."""
-    levels, retained, suffixes = [], [], []
-    probabilities = root
-    for contexts, longer in zip(sequences, sequences[1:]):
-        context, word = longer.keys.to_numpy() >> 32, longer.keys.to_numpy() & _LOW_HALF
-        suffix = contexts.keys.get_indexer(suffixes[-1][context] << 32 | word) if suffixes else word
-        inherited = probabilities[suffix]
-        probabilities = (longer.counts - settings.discount + settings.prior_weight * inherited) / (
-            contexts.counts[context] + settings.prior_weight
-        )
-        listed = np.log(probabilities / inherited)
-        n_listed, own_mass, inherited_mass, listed_divergence = (
-            np.bincount(context, weights, len(contexts.keys))
-            for weights in (None, probabilities, inherited, probabilities * listed)
-        )
-        unlisted = np.log((1 - own_mass) / (1 - inherited_mass))
-        divergence = listed_divergence + (1 - own_mass) * unlisted
-        levels.append((context, listed, unlisted))
-        retained.append(contexts.counts * divergence > settings.min_divergence * n_listed)
-        suffixes.append(suffix)
-
-    for length in reversed(range(1, len(levels))):
-        retained[length - 1][suffixes[length - 1][retained[length]]] = True
-    return tuple(
-        _Level.of_natural_logs(listed * kept[context], unlisted * kept)
-        for (context, listed, unlisted), kept in zip(levels, retained)
-    )
+def _tally(context: np.ndarray, suffix: np.ndarray, count: np.ndarray | None = None) -> pa.Table:
+    """One row for each distinct sequence, with the sum of its counts, by default 1 each."""
+    ids, keys = pd.factorize(_keys_of(context, suffix))
+    places = np.empty(len(keys), np.int64)
+    places[ids] = np.arange(len(ids))
+    columns = [keys, context[places], suffix[places], np.bincount(ids, count).astype(np.int64)]
+    return pa.table(columns, ["key", "context", "suffix", "count"])
 
 
-def _walk_texts(
-    docs: DataFrame, sequences: tuple[_Sequences, ...], levels: tuple[_Level, ...]
+def _count_longer(
+    texts: DataFrame, shorter: Written, length: int, tokens: int, min_count: int
 ) -> DataFrame:
-    """What the frequent part of the tree says about each text, and the words that it lacks."""
+    """Exact counts of all frequent sequences one word longer than ``shorter``, of ``length`` words.
+
+    Most candidates occur once, so they are shuffled as a list per hash bucket, not row by row.
+    The number of buckets grows with the ``tokens``, which keeps each bucket small.
+    """
+    frequent, parts = KeyFilter.of(shorter), ("context", "suffix", "count")
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions * _BUCKETS_PER_PARTITION, tokens // _TOKENS_PER_BUCKET)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            words, bounds = _tokens(batch["text"])
+            *_, (keys, inside) = _sequences(words, bounds, length)
+            possible = inside & frequent.passes(keys)
+            possible = possible & np.roll(possible, 1)
+            possible[bounds[:-1]] = False
+            ends = np.flatnonzero(possible)
+            counted = _tally(keys[ends - 1], keys[ends])
+            bucket = counted["key"].to_numpy() % buckets
+            order = np.argsort(bucket)
+            used, sizes = np.unique(bucket, return_counts=True)
+            columns = (counted[name].to_numpy()[order] for name in parts)
+            lists = (pa.ListArray.from_arrays(offsets_of(sizes), each) for each in columns)
+            yield pa.record_batch([used, *lists], ["bucket", *parts])
+
+    def add_up(lists: pa.Table) -> pa.Table:
+        counted = _tally(*(pc.list_flatten(lists[name]).to_numpy() for name in parts))
+        return counted.filter(pc.greater_equal(counted["count"], min_count))
+
+    schema = "bucket long, context array<long>, suffix array<long>, count array<long>"
+    by_bucket = texts.mapInArrow(deal, schema).groupBy("bucket")
+    return by_bucket.applyInArrow(add_up, "key long, context long, suffix long, count long")
+
+
+def _smoothed(counted: DataFrame, shorter: Written, settings: TreeSettings) -> DataFrame:
+    """Add the last word's ``probability`` after its context, and that ``inherited`` from above."""
+    as_suffix = stage(shorter.rows.selectExpr("key AS suffix", "probability AS inherited"))
+    as_context = stage(
+        shorter.rows.selectExpr("key AS context", "count AS occurrences", "suffix AS parent")
+    )
+    rows = look_up(materialize(look_up(counted, as_suffix, ["suffix"])), as_context, ["context"])
+    weight = F.col("count") - settings.discount + settings.prior_weight * F.col("inherited")
+    return rows.withColumn("probability", weight / (F.col("occurrences") + settings.prior_weight))
+
+
+def _retained(level: DataFrame, longer: Written | None, settings: TreeSettings) -> DataFrame:
+    """The contexts that differ from their ``parent``, or are the parent of a ``longer`` one.
+
+    ``unlisted`` is what a context adds to the natural log probability of a token it does not list.
+    """
+    own, inherited = F.col("probability"), F.col("inherited")
+    contexts = level.groupBy("context", "parent", "occurrences").agg(
+        F.count("*").alias("n_listed"),
+        (1 - _exact_sum(own, _MASS_UNIT)).alias("own_rest"),
+        (1 - _exact_sum(inherited, _MASS_UNIT)).alias("inherited_rest"),
+        _exact_sum(own * F.log(own / inherited), _MASS_UNIT).alias("listed_divergence"),
+    )
+    contexts = contexts.withColumn("unlisted", F.log(F.col("own_rest") / F.col("inherited_rest")))
+    divergence = F.col("listed_divergence") + F.col("own_rest") * F.col("unlisted")
+    stays = F.col("occurrences") * divergence > settings.min_divergence * F.col("n_listed")
+    if longer is not None:
+        parents = longer.rows.selectExpr("parent AS context", "true AS is_parent").distinct()
+        contexts, stays = contexts.join(parents, "context", "left"), stays | F.col("is_parent")
+    return contexts.where(stays).select("context", "parent", "occurrences", "unlisted")
+
+
+def _entries(vocabulary: DataFrame, levels: list[Written], settings: TreeSettings) -> DataFrame:
+    """The pruned tree as steps from the root, which add up to the longest retained context's.
+
+    A context is always followed by a token, so it gains as if that one were unlisted. A listed
+    sequence makes up the difference.
+    """
+    steps = [vocabulary.selectExpr("key", "count", "true AS is_word", "0D AS step")]
+    retained = None
+    for level in reversed(levels):
+        retained = stage(_retained(level.rows, retained, settings))
+        listed = look_up(level.rows, retained, ["context"])
+        steps += [
+            retained.rows.selectExpr("context", "occurrences", "false", "unlisted"),
+            listed.selectExpr("key", "count", "false", "ln(probability / inherited) - unlisted"),
+        ]
+    return reduce(lambda left, right: left.union(right), steps).groupBy("key").agg(
+        F.max("count").alias("count"),
+        F.max("is_word").alias("is_word"),
+        (F.sum("step") / math.log(10)).alias("gain"),
+    )
+
+
+def _hot_entries(entries: Written) -> pa.Table:
+    """The most frequent entries, no more than a task may hold. They only spare the join work."""
+    room = int(entries.spark.conf.get(MAX_HOT_ENTRIES_SETTING, str(DEFAULT_MAX_HOT_ENTRIES)))
+    band, hot = F.floor(F.log2("count") * 8), entries.rows
+    for number, size in sorted(hot.groupBy(band).count().collect(), reverse=True):
+        if (room := room - size) < 0:
+            hot = hot.where(band > number)
+            break
+    return hot.toArrow()
+
+
+def _walk_texts(docs: DataFrame, entries: Written, depth: int) -> DataFrame:
+    """What the hot entries say about each text, and the keys that the others may hold."""
+    hot, in_tree = _hot_entries(entries), KeyFilter.of(entries)
+    hot_keys, is_word, gains = (hot[name].to_numpy() for name in ("key", "is_word", "gain"))
+    count_logs = np.log10(hot["count"].to_numpy() + 1) * is_word
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count_logs = np.append(np.log10(sequences[0].counts + 1), 0)
+        index = pd.Index(hot_keys)
         for batch in text_slices(batches, _SLICE_BYTES):
-            hashes, bounds = _tokens(batch["text"])
-            words = sequences[0].keys.get_indexer(hashes)
-            # The steps from the root add up to the probability under the longest retained context.
-            gain = np.zeros(len(words))
-            for level, (contexts, ids) in zip(levels, _descend(sequences, words, bounds)):
-                gain += np.where(ids >= 0, level.listed[ids], level.unlisted[contexts])
-            n_rare = np.add.reduceat(words < 0, bounds[:-1])
+            words, bounds = _tokens(batch["text"])
+            owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            sums, rare = np.zeros((3, len(batch))), []
+            for keys, inside in _sequences(words, bounds, depth + 1):
+                places = np.flatnonzero(inside & in_tree.passes(keys))
+                ids = index.get_indexer(keys[places])
+                rare.append((owners[places[ids < 0]], keys[places[ids < 0]]))
+                holders, ids = owners[places[ids >= 0]], ids[ids >= 0]
+                for total, values in zip(sums, (is_word, count_logs, gains)):
+                    total += np.bincount(holders, values[ids], len(batch))
+            rare_owners, rare_keys = map(np.concatenate, zip(*rare))
+            rare_bounds = offsets_of(np.bincount(rare_owners, minlength=len(batch)))
+            by_text = rare_keys[np.argsort(rare_owners, kind="stable")]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(bounds),
-                    "n_frequent": np.diff(bounds) - n_rare,
-                    "frequent_logs": np.add.reduceat(count_logs[words], bounds[:-1]),
-                    "context_gain": np.add.reduceat(gain, bounds[:-1]),
-                    "rare_words": pa.ListArray.from_arrays(offsets_of(n_rare), hashes[words < 0]),
+                    "hot_known": sums[0].astype(np.int64),
+                    "hot_logs": sums[1],
+                    "hot_gain": sums[2],
+                    "rare_keys": pa.ListArray.from_arrays(rare_bounds, by_text),
                 }
             )
 
-    schema = """doc_id long, n_tokens long, n_frequent long, frequent_logs double,
-        context_gain double, rare_words array<long>"""
+    schema = """doc_id long, n_tokens long, hot_known long, hot_logs double, hot_gain double,
+        rare_keys array<long>"""
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(walk, schema)

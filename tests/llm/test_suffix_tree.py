@@ -6,10 +6,11 @@ from zlib import crc32
 
 import pytest
 
+from bindery.llm.joins import MAX_BROADCAST_ROWS_SETTING
 from bindery.llm.queries import suffix_tree_scores
-from bindery.llm.suffix_tree import SuffixTree, TreeSettings
+from bindery.llm.suffix_tree import MAX_HOT_ENTRIES_SETTING, SuffixTree, TreeSettings
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import stored_rows, texts_frame, words_of
+from tests.llm.corpora import prose, stored_rows, texts_frame, words_of
 
 END = ""
 
@@ -105,6 +106,34 @@ def test_a_passage_seen_three_times_keeps_its_contexts_among_millions_of_tokens(
     assert_same_rows(scored, [(0, *counts, base, score)])
 
 
+def test_a_tree_larger_than_a_task_may_hold_is_joined_and_never_collected(
+    spark, configure, monkeypatch
+):
+    configure(MAX_HOT_ENTRIES_SETTING, 20)
+    configure(MAX_BROADCAST_ROWS_SETTING, -1)
+    texts = [prose(n % 12) for n in range(60)]
+    probes = [*texts[:12], prose(99), f"{prose(1, 30)} {prose(2, 30)}", None]
+    docs, plain, collected = texts_frame(spark, *texts), PlainTree(texts, TreeSettings()), []
+
+    def to_arrow(rows, original=type(docs).toArrow):
+        collected.append(original(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", to_arrow)
+    scored = SuffixTree.fit(docs).score(texts_frame(spark, *probes))
+    assert sum(len(table) for table in collected if "key" in table.column_names) <= 20
+    assert len(plain.contexts) > 200
+    assert_same_rows(scored, [(n, *plain.scores(text)) for n, text in enumerate(probes)])
+
+
+def test_a_filter_that_is_full_changes_no_score(spark, monkeypatch):
+    monkeypatch.setattr("bindery.llm.key_filter._MAX_CELLS", 1)
+    texts = [prose(n % 12) for n in range(30)]
+    docs, plain = texts_frame(spark, *texts), PlainTree(texts, TreeSettings())
+    scored = SuffixTree.fit(docs).score(docs)
+    assert_same_rows(scored, [(n, *plain.scores(text)) for n, text in enumerate(texts)])
+
+
 def test_a_tree_of_no_texts_knows_nothing(spark):
     scored = SuffixTree.fit(texts_frame(spark)).score(texts_frame(spark, "some words"))
     assert_same_rows(scored, [(0, 3, 0, 0.0, 0.0)])
