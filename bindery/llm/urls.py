@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,13 +49,12 @@ class TemplateSettings:
     """How templates are learned.
 
     A segment with fewer than ``min_pages`` is taken for a variable. A branch differs from its
-    siblings from ``min_z`` standard errors on. Segments below ``max_depth`` become one ``**``. A
-    template is blocked if, with one more bad and one more good page, ``min_purity`` of it is bad.
+    siblings from ``min_z`` standard errors on, at any depth. A template is blocked if, with one
+    more bad and one more good page, ``min_purity`` of it is bad.
     """
 
     min_pages: int = 3
     min_z: float = 3.0
-    max_depth: int = 6
     min_purity: float = 0.8
 
 
@@ -76,7 +76,7 @@ def filter_urls(
     ruled = materialize(
         pages.select("page_id", "url", as_column(is_bad).alias("is_bad"))
         .withColumns({"host": ascii_lower(host), "path": path})
-        .withColumns({"rule": _longest_rule(rules), "shape": _shape("path", settings.max_depth)})
+        .withColumns({"rule": _longest_rule(rules), "shape": _shape("path")})
         .withColumn("is_bad", F.coalesce(F.col("rule.verdict") == BLOCK, "is_bad"))
         .drop("url")
     )
@@ -108,10 +108,14 @@ def path_templates(pages: DataFrame, settings: TemplateSettings) -> DataFrame:
         F.count("is_bad").alias("labelled"),
         F.count_if("is_bad").alias("bad"),
     )
-    roots = stage(counted.withColumn("template", F.lit("")), depth=F.max(F.size("shape")))
-    shapes = roots.rows
-    for depth in range(roots.metrics["depth"] or 0):
-        shapes = materialize(_grown(shapes, depth, settings))
+    at_root = {"id": F.monotonically_increasing_id(), "template": F.lit(""), "rest": F.col("shape")}
+    growing = F.size("rest") > 0
+    passes = [stage(counted.withColumns(at_root), growing=F.count_if(growing))]
+    while passes[-1].metrics["growing"]:
+        grown = _grown(passes[-1].rows.where(growing), settings)
+        passes.append(stage(grown, growing=F.count_if(growing)))
+    finished = (each.rows.where(~growing).drop("id", "rest") for each in passes)
+    shapes = reduce(lambda left, right: left.unionByName(right), finished)
 
     purity = (F.sum("bad") + 1) / (F.sum("labelled") + 2)
     templates = stage(shapes.groupBy("host", "template").agg(purity.alias("purity")))
@@ -130,31 +134,45 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name string, verdict string>"))
 
 
-def _shape(path: ColumnLike, max_depth: int) -> Column:
+def _shape(path: ColumnLike) -> Column:
     """The path's segments, with ids and numbers as placeholders."""
     general = F.regexp_replace(F.regexp_replace(path, _HEX_ID, "{id}"), "[0-9]+", "{n}")
-    shallow = F.regexp_replace(general, rf"(?s)^((?:/[^/]*){{{max_depth}}})/.*", "$1/**")
-    return F.regexp_extract_all(shallow, F.lit("/([^/]*)"))
+    return F.regexp_extract_all(general, F.lit("/([^/]*)"))
 
 
-def _grown(shapes: DataFrame, depth: int, settings: TemplateSettings) -> DataFrame:
-    """Extend each template by the shape's next segment, or by the wildcard that it merges into."""
-    node, segment = ["host", "template"], F.col("segment")
-    shapes = shapes.withColumn("segment", F.get("shape", depth))
-    branches = shapes.where(segment.isNotNull()).groupBy(*node, "segment")
-    branches = materialize(branches.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+def _grown(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Move segments, or their wildcards, from ``rest`` to the template, through its next fork.
+
+    A node's shapes stay together until a branch differs from its siblings, so all levels down to
+    that one are judged at once. The number of passes follows the forks, not the length of a path.
+    """
+    node = ["host", "template"]
+    level = [*node, "place"]
+    branch = [*level, "segment"]
+    segments = shapes.select("id", *node, *_COUNTS, F.posexplode("rest").alias("place", "segment"))
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    branches = materialize(segments.groupBy(branch).agg(*sums))
     totals = (F.sum(name).alias(f"all_{name}") for name in _COUNTS)
-    parents = stage(branches.groupBy(*node).agg(*totals))
+    parents = stage(branches.groupBy(level).agg(*totals))
 
     only_child = F.col("pages") == F.col("all_pages")
     named = stage(
-        look_up(branches.where(F.col("pages") >= settings.min_pages), parents, node)
+        look_up(branches.where(F.col("pages") >= settings.min_pages), parents, level)
         .where(only_child | (F.abs(_z_against_siblings()) >= settings.min_z))
-        .select(*node, "segment", F.lit(True).alias("named"))
+        .select(*branch, (~only_child).alias("forks"))
     )
-    step = F.when(F.col("named") | (segment == "**"), segment).when(segment.isNotNull(), "*")
-    rows = look_up(shapes, named, [*node, "segment"], "left")
-    return rows.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "named")
+    forks = stage(named.rows.where("forks").groupBy(node).agg(F.min("place").alias("fork")))
+
+    step = F.when(F.isnotnull("forks"), F.col("segment")).otherwise("*").alias("step")
+    in_order = F.sort_array(F.collect_list(F.struct("place", step)))["step"].alias("steps")
+    steps = look_up(segments.drop(*_COUNTS), named, branch, "left").groupBy("id").agg(in_order)
+    rows = look_up(shapes, forks, node, "left").join(steps, "id")
+    taken = F.coalesce(F.col("fork") + 1, F.size("rest"))
+    moved = {
+        "template": F.concat_ws("/", "template", F.slice("steps", 1, taken)),
+        "rest": F.slice("rest", taken + 1, F.size("rest")),
+    }
+    return rows.withColumns(moved).drop("fork", "steps")
 
 
 def _z_against_siblings() -> Column:

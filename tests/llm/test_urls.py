@@ -1,12 +1,14 @@
 """All addresses here are made up."""
 
 import re
+from collections import defaultdict
+from random import Random
 
 from pyspark.sql import functions as F
 
 from bindery.llm.joins import MAX_BROADCAST_ROWS_SETTING
 from bindery.llm.queries import url_verdicts
-from bindery.llm.urls import TemplateSettings, filter_urls
+from bindery.llm.urls import filter_urls
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import frame, stored_rows, write_corpus
 
@@ -56,13 +58,52 @@ def test_similar_branches_merge_and_bad_templates_block_unlabelled_pages(spark,
     unlabelled = {
         "shop.test/ads/new": ("/ads/*", "block"),
         "shop.test/help/new": ("/*/*", "allow"),
-        "mill.test/item-77/a/other": ("/item-{n}/a/**", "block"),
+        "mill.test/item-77/a/other/c": ("/item-{n}/a/*/c", "block"),
+        "mill.test/item-77/a/other": ("/item-{n}/a/*", "allow"),
         "once.test/ads/y": ("/*/*", "allow"),
         "new.test": ("", "allow"),
     }
     pages = [{"url": f"http://{url}", "html": label} for url, label in labelled.items()]
     pages += [{"page_id": n, "url": f"http://{url}"} for n, url in enumerate(unlabelled)]
     rows, is_bad = frame(spark, pages, "pages"), F.col("html") == "bad"
-    judged = filter_urls(rows, is_bad, (), TemplateSettings(max_depth=2)).dropna(subset="page_id")
+    judged = filter_urls(rows, is_bad).dropna(subset="page_id")
     expected = [(n, *outcome) for n, outcome in enumerate(unlabelled.values())]
     assert_same_rows(judged.select("page_id", "template", "verdict"), expected)
+
+
+def judged_paths(spark, labelled):
+    pages = [
+        {"page_id": n, "url": f"http://deep.test{path}", "html": "bad" if bad else "good"}
+        for n, (path, bad) in enumerate(labelled)
+    ]
+    return filter_urls(frame(spark, pages, "pages"), F.col("html") == "bad")
+
+
+def test_branches_are_told_apart_at_any_depth(spark):
+    stems = ["/a/b/c/d/e/f", "/deep" * 500]
+    labelled = [(f"{s}/{part}/x", part == "casino") for s in stems for part in ("casino", "docs")]
+    expected = [(path, "block" if bad else "allow") for path, bad in labelled * 20]
+    assert_same_rows(judged_paths(spark, labelled * 20).select("path", "verdict"), expected)
+
+
+def plain_templates(pages, template=""):
+    """Each page's number and template, from a tree grown one level at a time."""
+    yield from ((n, template) for n, rest, _ in pages if not rest)
+    deeper, children = [page for page in pages if page[1]], defaultdict(list)
+    for segment in {rest[0] for _, rest, _ in deeper}:
+        own = [(n, rest[1:], bad) for n, rest, bad in deeper if rest[0] == segment]
+        pooled = sum(bad for *_, bad in deeper) / len(deeper)
+        variance = pooled * (1 - pooled) * len(own) * (1 - len(own) / len(deeper))
+        excess = sum(bad for *_, bad in own) - pooled * len(own)
+        named = len(own) >= 3 and (len(own) == len(deeper) or excess**2 >= 9 * variance > 0)
+        children[segment if named else "*"] += own
+    for step, below in children.items():
+        yield from plain_templates(below, f"{template}/{step}")
+
+
+def test_templates_equal_those_of_a_tree_grown_level_by_level(spark):
+    random = Random(5)
+    paths = [random.choices("uvw", [12, 3, 1], k=random.randint(1, 12)) for _ in range(900)]
+    pages = [(n, path, "v" in path[1::4]) for n, path in enumerate(paths)]
+    judged = judged_paths(spark, [("/" + "/".join(path), bad) for _, path, bad in pages])
+    assert_same_rows(judged.select("page_id", "template"), plain_templates(pages))
