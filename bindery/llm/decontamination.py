@@ -13,7 +13,7 @@ Pairs whose sketches agree often enough are then verified on the shingles themse
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
@@ -45,14 +45,19 @@ class SizePartition:
 class BenchmarkIndex:
     """The sketches of a benchmark's items.
 
-    Words are runs of letters and digits in lower case, so case and punctuation hide nothing. A
-    text with fewer words than a shingle is one shingle. A null text, or one without words, neither
-    contains nor is contained in anything. Repeated items count once, and an empty benchmark flags
-    nothing. Documents of any length are searched whole. Rows with a null or repeated id are each
-    judged by their own text, other columns play no part, and no rows give no rows.
+    Words are runs of letters and digits in lower case, so case and punctuation hide nothing. An
+    item with fewer words than a shingle is one shingle, and is contained in every document that
+    has those whole words in a row, however common they are. ``short_widths`` are the lengths of
+    such items. In scripts without spaces, a word reaches from one punctuation mark to the next.
+
+    A null text, or one without words, neither contains nor is contained in anything. Repeated
+    items count once, and an empty benchmark flags nothing. Documents of any length are searched
+    whole. Rows with a null or repeated id are each judged by their own text, other columns play no
+    part, and no rows give no rows.
     """
 
     shingle_words: int
+    short_widths: tuple[int, ...]
     items: Written
     sketches: Written
     partitions: tuple[SizePartition, ...]
@@ -74,11 +79,14 @@ class BenchmarkIndex:
             "item_id",
             _distinct_shingles(shingle_words, _spelled).alias("shingles"),
             _distinct_shingles(shingle_words, F.xxhash64).alias("hashes"),
+            F.least(F.size(_words()), F.lit(shingle_words)).alias("width"),
         )
         items = stage(
             shingled.where(size > 0).withColumns({"size": size, "min_shared": min_shared(size)}),
             shingles=F.zeroifnull(F.sum("size")),
+            widths=F.collect_set("width"),
         )
+        short_widths = tuple(sorted(set(items.metrics["widths"]) - {shingle_words}))
 
         max_size = F.pow(2, F.ceil(F.log2("size"))).cast("int")
         length = F.least(F.size("hashes"), max_size - min_shared(max_size) + _SPARE_MINIMA)
@@ -93,7 +101,7 @@ class BenchmarkIndex:
         sketches = stage(_minima(sized.withColumn("hash", F.explode("hashes")).drop("hashes")))
         bounds = sketches.rows.groupBy("partition").agg(F.min("min_shared"), F.max("hash"))
         partitions = tuple(SizePartition(*row[1:]) for row in sorted(bounds.collect()))
-        return cls(shingle_words, items, sketches, partitions)
+        return cls(shingle_words, short_widths, items, sketches, partitions)
 
     def leaks(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``item_id`` and ``containment`` for each item that a document contains."""
@@ -125,7 +133,7 @@ class BenchmarkIndex:
             ceiling = F.array_max(F.array(*fitting).cast("array<bigint>"))
             return let(ceiling, lambda top: F.filter(hashes, lambda value: value <= top))
 
-        minima = let(_shingles(self.shingle_words, F.xxhash64), sketch)
+        minima = let(self._windows(F.xxhash64), sketch)
         # The key is made first: beside the generator, the text would be hashed for every shingle.
         return (
             docs.select(document_key(), "text")
@@ -137,6 +145,10 @@ class BenchmarkIndex:
             .select("document", "item")
         )
 
+    def _windows(self, combine: Callable[..., Column]) -> Column:
+        """A document's shingles of every width that an item can have."""
+        return _shingles((self.shingle_words, *self.short_widths), combine)
+
     def _leaks(self, docs: DataFrame) -> DataFrame:
         """Verify the candidates. A text is shingled once, and meets only its candidate items."""
         pairs = stage(self.candidates(docs))
@@ -146,7 +158,7 @@ class BenchmarkIndex:
         held = (
             docs.select(document_key(), "text")
             .join(broadcast_if_small(pairs), "document", "left_semi")
-            .select("document", F.explode(_shingles(self.shingle_words, _spelled)).alias("shingle"))
+            .select("document", F.explode(self._windows(_spelled)).alias("shingle"))
             .join(items.select(item_shingle), "shingle", "left_semi")
         )
         # Spark takes exploded rows to be as few as their source, and might broadcast them.
@@ -171,18 +183,22 @@ def _minima(hashes: DataFrame) -> DataFrame:
     return ranked.where("place <= length").drop("holders", "place", "length")
 
 
-def _shingles(width: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` applied to the words of each shingle of ``text``."""
+def _words() -> Column:
+    return matches(F.lower("text"), _LETTERS_AND_DIGITS)
+
+
+def _shingles(widths: Sequence[int], combine: Callable[..., Column]) -> Column:
+    """``combine`` applied to the words of each shingle of ``text``, for each of the widths."""
 
-    def of_words(words: Column) -> Column:
+    def of_width(words: Column, width: int) -> Column:
         def shingle(start: Column) -> Column:
             return combine(*(F.get(words, start + place) for place in range(width)))
 
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
         return F.when(F.size(words) > 0, F.transform(starts, shingle)).otherwise(F.array())
 
-    return let(matches(F.lower("text"), _LETTERS_AND_DIGITS), of_words)
+    return let(_words(), lambda words: F.concat(*(of_width(words, width) for width in widths)))
 
 
 def _distinct_shingles(width: int, combine: Callable[..., Column]) -> Column:
-    return F.array_distinct(_shingles(width, combine))
+    return F.array_distinct(_shingles([width], combine))

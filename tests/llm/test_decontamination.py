@@ -10,13 +10,13 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import frame, prose, stored_rows, texts_frame
 
 
-def shingles_of(text):
+def shingles_of(text, width=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
 
 
 def containments(text, items):
-    own = shingles_of(text)
+    own = set().union(*(shingles_of(text, width) for width in range(1, 6)))
     shares = {n: len(own & item) / len(item) for n, item in enumerate(items) if item}
     return {n: share for n, share in shares.items() if share >= 0.8}
 
@@ -56,6 +56,20 @@ def test_no_item_of_any_size_is_missed_around_the_threshold(spark, configure, br
     assert index.candidates(docs).count() <= len(texts)
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, -1], ids=["broadcast", "shuffled"])
+def test_items_shorter_than_a_shingle_are_found_in_longer_texts(spark, configure, broadcast_rows):
+    configure(MAX_BROADCAST_ROWS_SETTING, broadcast_rows)
+    # These items are made up for the test.
+    items = ["Zorvak", "blue quill", "who fed it?", "name the third moon", "青い羽はどこ", prose(3, 20)]
+    quoting = [f"{prose(1)} «{item.upper()}» {prose(2)}" for item in items]
+    at_the_ends = f"blue quill {prose(4)} who fed it"
+    near_misses = f"{prose(5)} zorvaks quill blue who fed name the third"
+    docs, index = texts_frame(spark, *quoting, at_the_ends, near_misses), index_of(spark, *items)
+    expected = [(n, n, 1.0) for n in range(6)] + [(6, 1, 1.0), (6, 2, 1.0)]
+    assert_same_rows(index.leaks(docs), expected)
+    assert_same_rows(index.drop_contaminated(docs).select("doc_id"), [(7,)])
+
+
 def test_only_contaminated_rows_are_dropped_and_an_empty_benchmark_drops_none(spark):
     docs = texts_frame(spark, prose(1), f"{prose(2)} {prose(3, 20)}", None, "")
     kept = index_of(spark, prose(3, 20)).drop_contaminated(docs)
