@@ -63,10 +63,14 @@ def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return missing_from(target, rows, key).unionByName(rows)
 
 
+def remaining(changes: DataFrame) -> DataFrame:
+    """The changes that are not flagged ``_removed``."""
+    return delete_where(changes, F.col(REMOVED)) if REMOVED in changes.columns else changes
+
+
 def apply(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like :func:`upsert`, but a change flagged ``_removed`` only takes its key's row away."""
-    present = delete_where(changes, F.col(REMOVED)) if REMOVED in changes.columns else changes
-    return missing_from(target, changes, key).unionByName(present.select(target.columns))
+    return missing_from(target, changes, key).unionByName(remaining(changes).select(target.columns))
 
 
 def update_where(rows: DataFrame, condition: Column, **values: Column) -> DataFrame:

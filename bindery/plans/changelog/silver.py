@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from bindery.functions.columns import any_of, differs
 from bindery.functions.wal import POSITION
 from bindery.jobs import job
-from bindery.operators.merge import BEFORE, among, latest, lowest_last, newer_than, upsert
+from bindery.operators.key_set import KeySet
+from bindery.operators.merge import BEFORE, latest, lowest_last, newer_than, upsert
 from bindery.plans.changelog.changes import CheckedEvents, check_changes, parents_of
 from bindery.plans.changelog.errors import ChangeErrors
 from bindery.plans.changelog.events import EVENT_KEY, LOG_ORDER, of_tables, table_events
@@ -85,12 +86,12 @@ class Silver:
         """The number of the latest load that changed a row; 0 stands for the snapshot."""
         return self.warehouse.marks.get(f"{self._layer}.last_load", 0)
 
-    def read(self, entity: Entity, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, entity: Entity, keys: KeySet | None = None) -> DataFrame:
         """The current rows of a table, or just those that have one of the ``keys``."""
         table = self._table(entity)
         if not table.exists():
             return self._snapshot_rows(entity, keys)
-        stored = table.read() if keys is None else table.matching(keys)
+        stored = table.read() if keys is None else keys.matching(table.near(keys.keys))
         if self._copy_snapshot:
             return stored
         return upsert(self._snapshot_rows(entity, keys), stored, table.key)
@@ -132,11 +133,11 @@ class Silver:
         keys = self.read(parent).select(parent.key)
         return keys.union(self.errors.keys_seen(parent)) if self.errors.table.exists() else keys
 
-    def _snapshot_rows(self, entity: Entity, keys: DataFrame | None) -> DataFrame:
+    def _snapshot_rows(self, entity: Entity, keys: KeySet | None) -> DataFrame:
         no_event = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _EVENT_COLUMNS.items())
         no_load = ("0L AS changed_in_load", "0L AS moved_in_load")
         rows = entity.rows_in(self._snapshot).selectExpr("*", *no_event, *no_load)
-        return rows if keys is None else among(rows, keys)
+        return rows if keys is None else keys.matching(rows)
 
     def _merge(self, entity: Entity, checked: CheckedEvents) -> Written:
         load = self.last_load + 1
@@ -149,7 +150,8 @@ class Silver:
             *_EVENT_COLUMNS,
             f"{load}L AS changed_in_load",
         )
-        stored = self.read(entity, changes.select(entity.key).distinct())
+        keys = KeySet(changes.select(entity.key).distinct(), checked.counts[entity])
+        stored = self.read(entity, keys)
         # A delete that is delivered twice dates from its first arrival, whichever is seen first.
         order = [*LOG_ORDER, lowest_last(F.unix_micros("deleted_at"))]
         winners = newer_than(latest(changes, [entity.key], order), stored, [entity.key], order)

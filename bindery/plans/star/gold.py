@@ -8,7 +8,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bindery.functions.columns import any_of
 from bindery.jobs import job
+from bindery.operators.key_set import KeySet
 from bindery.operators.merge import (
     BEFORE,
     REMOVED,
@@ -74,7 +76,7 @@ class Gold:
                 partial(affected_items, shop, after_load),
                 partial(self.refresh_members, shop, after_load),
             )
-            written = self.lines.upsert(self.line_changes(shop, items.rows).drop(BEFORE))
+            written = self.lines.upsert(self.line_changes(shop, items).drop(BEFORE))
         return LoadCounts(items.count, written.count)
 
     def refresh_members(self, shop: Shop, after_load: int) -> None:
@@ -90,12 +92,14 @@ class Gold:
         states = active(shop.customers).where(changed)
         self.warehouse.together(partial(self.customers.follow, states), refresh_books)
 
-    def line_changes(self, shop: Shop, items: DataFrame) -> DataFrame:
+    def line_changes(self, shop: Shop, items: Written) -> DataFrame:
         """The upsert, with ``_before``, that makes the lines of ``items`` agree with ``shop``."""
-        their_orders = among(shop.orders, items.select("order_id").distinct())
+        order_ids = KeySet(items.rows.select("order_id").distinct(), items.count)
+        their_orders = order_ids.matching(shop.orders)
         their_orders = materialize(their_orders.select(*ORDERS.required, *_LINEAGE))
-        fresh = self._fact_rows(replace(shop, orders=their_orders, order_items=items))
-        stored = self.lines.matching(items.select(self.lines.key))
+        fresh = self._fact_rows(replace(shop, orders=their_orders, order_items=items.rows))
+        item_ids = KeySet(items.rows.select(self.lines.key), items.count)
+        stored = item_ids.matching(self.lines.near(items.rows))
         changes = reconcile(stored, fresh, self.lines.key, keep=["loaded_at"])
         changes = changes.withColumn("loaded_at", F.coalesce("loaded_at", F.current_timestamp()))
         # A line stays with the version of its customer under which it was first loaded.
@@ -133,7 +137,9 @@ def affected_items(shop: Shop, after_load: int) -> Written:
     books = _affected(shop.books, moved, shop.authors.where(moved).select("author_id"))
     ids = (orders.select("order_id"), books.select("book_id"))
     parents = in_parallel(orders.sparkSession, *(partial(stage, each) for each in ids))
-    items = _affected(shop.order_items, changed, *(keys.rows for keys in parents if keys.count))
+    parents = [KeySet(keys.rows, keys.count) for keys in parents if keys.count]
+    candidates = shop.order_items.where(any_of([changed, *(each.may_hold for each in parents)]))
+    items = _affected(candidates, changed, *(each.keys for each in parents))
     return stage(items.select(*ORDER_ITEMS.required, *_LINEAGE))
 
 
@@ -197,7 +203,7 @@ def fact_order_line_refresh(
     with warehouse.transaction():
         updated = silver.shop()
         gold.refresh_members(updated, after_load=0)
-        items = affected_items(updated, after_load=0).rows
+        items = affected_items(updated, after_load=0)
         changes = materialize(gold.line_changes(updated, items).drop("loaded_at"))
         first_load = gold.lines.read().drop("loaded_at")
         second_load = changes.where(~F.col(REMOVED))

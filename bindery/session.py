@@ -16,6 +16,10 @@ Result = TypeVar("Result")
 # reuses a shuffle. A join above such a union then fails, and an aggregate returns keys twice.
 REQUIRED_SETTINGS = {"spark.sql.unionOutputPartitioning": "false"}
 
+# Without open writers, Spark sorts and spills all rows of a task that writes to partitions.
+_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_WRITERS = 16
+
 # Results do not depend on these settings; speed and the handling of hot join keys do.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -51,9 +55,11 @@ def build_session(
 
 
 def apply_required_settings(spark: SparkSession) -> None:
-    """Make a session that was built elsewhere safe to use."""
+    """Make a session that was built elsewhere safe to use, and able to write without sorting."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    if spark.conf.get(_OPEN_WRITERS_SETTING, None) is None:
+        spark.conf.set(_OPEN_WRITERS_SETTING, _OPEN_WRITERS)
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

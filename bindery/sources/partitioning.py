@@ -12,6 +12,7 @@ PARTITION = "_part"
 MAX_PARTITIONS = 1_024
 RANGE_KEYS_SETTING = "spark.bindery.keysPerRange"
 DEFAULT_RANGE_KEYS = 1 << 22
+MAX_FILES_PER_PARTITION = 64
 _WRITERS_PER_PARTITION = 8
 
 
@@ -46,6 +47,12 @@ class Partitioning(NamedTuple):
         """True if there is a key, and rows that agree in it share a partition."""
         return bool(key) and (self == UNPARTITIONED or self.column in key)
 
+    def is_scattered(self, rows: DataFrame) -> bool:
+        """True if ``rows``, written by the tasks that read them, would make too many files."""
+        files = rows.select(F.spark_partition_id(), self.number.alias(PARTITION)).distinct()
+        count, partitions = files.agg(F.count("*"), F.size(F.collect_set(PARTITION))).first()
+        return count > partitions * MAX_FILES_PER_PARTITION
+
     def assign(self, rows: DataFrame, scattered: bool = True) -> DataFrame:
         """Add each row's partition. ``scattered`` rows are gathered, to avoid many small files."""
         rows = rows.withColumn(PARTITION, self.number)

@@ -12,10 +12,16 @@ from pyspark.sql.types import DataType, StructType
 
 from bindery.functions.columns import ColumnLike
 from bindery.operators import merge
+from bindery.operators.key_set import KeySet
 from bindery.operators.keys import with_surrogate_key
 from bindery.operators.merge import BEFORE, REMOVED
 from bindery.sources.files import Folder
-from bindery.sources.partitioning import PARTITION, Partitioning, partition_of_file
+from bindery.sources.partitioning import (
+    MAX_FILES_PER_PARTITION,
+    PARTITION,
+    Partitioning,
+    partition_of_file,
+)
 from bindery.sources.scratch import Written, stage, write_parquet
 
 if TYPE_CHECKING:
@@ -110,7 +116,8 @@ class Table:
     def upsert(self, rows: DataFrame, initial: DataFrame | None = None) -> Written:
         """Add or replace rows, one per key, and return them; ``_removed`` deletes a row's key.
 
-        A table that does not exist yet starts from the rows ``initial``.
+        A table that does not exist yet starts from the rows ``initial``. Unchanged rows are copied
+        by the task that reads them, and are shuffled only if they lie in too many files.
         """
         if not self.exists() and initial is None and REMOVED not in rows.columns:
             return self.append(rows)
@@ -122,9 +129,15 @@ class Table:
                 raise ValueError(f"table {self.name} has no key that decides its partitions")
             changes = stage(rows, touched=F.collect_set(layout.number))
             if (touched := changes.metrics["touched"]) or from_initial:
-                stored = initial if from_initial else self._scan(touched)
-                merged = merge.apply(stored, changes.rows, self.key)
-                self._write(layout.assign(merged, from_initial or len(touched) > 1), touched)
+                if from_initial:
+                    stored, scattered = initial, layout.is_scattered(initial)
+                else:
+                    stored = self._scan(touched)
+                    scattered = len(stored.inputFiles()) > len(touched) * MAX_FILES_PER_PARTITION
+                unmoved, moved = KeySet(changes.rows.select(self.key), changes.count).others(stored)
+                moved = moved.unionByName(merge.remaining(changes.rows).select(stored.columns))
+                merged = layout.assign(unmoved, scattered).unionByName(layout.assign(moved))
+                self._write(merged, touched)
         return changes
 
     def advance(self, rows: DataFrame, order_by: Sequence[ColumnLike]) -> Written:

@@ -8,6 +8,7 @@ from bindery.sources.partitioning import BY_LOAD_DAY, MAX_PARTITIONS, Partitioni
 from bindery.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of
 from tests.events import Stopped, stop
+from tests.shuffles import shuffled_bytes
 
 
 def pairs(warehouse, *rows):
@@ -156,3 +157,27 @@ def test_columns_change_only_on_request(warehouse):
     table.add_column("note", StringType())
     table.append(wider)
     assert_same_rows(table.read(), [(1, 1, None), (2, 2, "new")])
+
+
+@pytest.mark.parametrize("stored", [True, False], ids=["stored", "initial"])
+def test_an_upsert_too_large_to_broadcast_does_not_shuffle_the_table(warehouse, configure, stored):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark, table = warehouse.spark, in_ranges(warehouse, 50_000)
+    rows = spark.range(100_000).selectExpr("id", "md5(string(id)) AS value")
+    changes = spark.range(0, 110_000, 100).selectExpr("id", "'new' AS value")
+    if stored:
+        table.append(rows)
+    assert shuffled_bytes(spark, lambda: table.upsert(changes, rows)) < 400_000
+    counts = table.read().groupBy(F.col("value") == "new").count()
+    assert_same_rows(counts, [(True, 1_100), (False, 99_000)])
+
+
+def test_rows_that_lie_in_too_many_files_are_gathered_by_an_upsert(warehouse, monkeypatch):
+    for module in ("table", "partitioning"):
+        monkeypatch.setattr(f"bindery.sources.{module}.MAX_FILES_PER_PARTITION", 2)
+    table = in_ranges(warehouse, 1_000)
+    initial = warehouse.spark.range(0, 100, numPartitions=10).withColumn("value", F.lit(0))
+    for id in range(4):
+        table.upsert(pairs(warehouse, (id, 1)), initial)
+        assert len(table.read().inputFiles()) <= 3
+    assert_same_rows(table.read(), [(id, int(id < 4)) for id in range(100)])
