@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from bindery.functions import dates
 from bindery.functions.numbers import TOTAL, line_total, money_total
 from bindery.jobs import job
+from bindery.operators.key_set import KeySet
+from bindery.operators.keys import with_serial_number
 from bindery.operators.merge import union_all
 from bindery.plans.entities import is_sold
 from bindery.plans.star.dimensions import load_snowflake
 from bindery.plans.star.gold import Gold
 from bindery.plans.star.model import Star
 from bindery.sources.inputs import Shop
-from bindery.sources.scratch import materialize, materialize_all
+from bindery.sources.scratch import materialize, materialize_all, stage
 from bindery.sources.warehouse import Warehouse
 
 # A HyperLogLog sketch of 2^14 bytes has a standard error of 0.8 %, and less for small counts.
@@ -159,30 +161,70 @@ def sales_summaries(gold: Gold) -> DataFrame:
     """Sales by genre, author, segment, customer, day and month, through the stored fact's keys.
 
     A line counts for the version of its customer that it was loaded with. Lines are added up per
-    order before they meet customers and days.
+    key before they meet a dimension, so no label is shuffled with them.
     """
-    measures = (_revenue(), _total("sold_units"), _total("order_lines"))
     of_line = ("line_total AS revenue", "quantity AS sold_units", "1 AS order_lines")
     lines = gold.lines.read().where(is_sold()).selectExpr("*", *of_line)
-    orders = materialize(lines.groupBy("order_id", "customer_key", "date_key").agg(*measures))
-
-    def summaries(sales: DataFrame, **reports: str) -> DataFrame:
-        groups = ", ".join(f"'{report}', {labels}" for report, labels in reports.items())
-        labels = f"stack({len(reports)}, {groups}) AS (report, label, detail)"
-        labelled = sales.selectExpr("*", labels)
-        orders_count = F.count_distinct("order_id").alias("orders_count")
-        return labelled.groupBy("report", "label", "detail").agg(*measures, orders_count)
-
-    by_book = lines.join(gold.books.read(), "book_key")
-    by_customer = orders.join(gold.customers.table.read(), "customer_key")
-    by_date = orders.join(gold.dates.read(), "date_key")
-    return union_all(
-        [
-            summaries(by_book, genre="genre, ''", author="author_name, author_country"),
-            summaries(by_customer, segment="segment, ''", customer="full_name, segment"),
-            summaries(by_date, day="string(full_date), ''", month="left(string(full_date), 7), ''"),
-        ]
-    )
+    orders = _order_sales(lines)
+    books = _groups(gold.books.read(), genre="genre, ''", author="author_name, author_country")
+    versions = gold.customers.table.read()
+    customers = _groups(versions, segment="segment, ''", customer="full_name, segment")
+    calendar = gold.dates.read()
+    days = _groups(calendar, day="string(full_date), ''", month="left(string(full_date), 7), ''")
+    summaries = [
+        _book_summaries(lines, books),
+        _order_summaries(orders, customers, "customer_key"),
+        _order_summaries(orders, days, "date_key"),
+    ]
+    measures = ("revenue", "sold_units", "order_lines", "orders_count")
+    return union_all(summaries).select("group.*", *measures)
+
+
+def _sales() -> tuple[Column, ...]:
+    return _revenue(), _total("sold_units"), _total("order_lines")
+
+
+def _groups(dimension: DataFrame, **reports: str) -> DataFrame:
+    """Each member once per report, with its ``group``: a struct, in which null labels join."""
+    groups = ", ".join(f"'{report}', {labels}" for report, labels in reports.items())
+    labels = f"stack({len(reports)}, {groups}) AS (report, label, detail)"
+    labelled = dimension.selectExpr("*", labels)
+    return labelled.withColumn("group", F.struct("report", "label", "detail"))
+
+
+def _order_sales(lines: DataFrame) -> DataFrame:
+    """Sales whose orders can be counted by adding up ``whole_orders``.
+
+    Only an order with several customer versions or days keeps its lines, and its id as
+    ``split_order``; these must be counted distinctly.
+    """
+    keys = ("customer_key", "date_key")
+    is_whole = F.expr(" AND ".join(f"min({key}) <=> max({key})" for key in keys))
+    of_order = (*(F.min(key).alias(key) for key in keys), is_whole.alias("is_whole"))
+    totals = lines.groupBy("order_id").agg(*_sales(), *of_order)
+    orders = stage(totals, split=F.count_if(~F.col("is_whole")))
+    split = KeySet(orders.rows.where("NOT is_whole").select("order_id"), orders.metrics["split"])
+    columns = (*keys, "revenue", "sold_units", "order_lines")
+    whole = orders.rows.where("is_whole").selectExpr(*columns, "1 AS whole_orders")
+    parts = split.matching(lines).selectExpr(*columns, "order_id AS split_order")
+    return whole.unionByName(parts, allowMissingColumns=True)
+
+
+def _order_summaries(orders: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    totals = orders.groupBy(key, "split_order").agg(*_sales(), _total("whole_orders"))
+    count = F.zeroifnull(F.sum("whole_orders")) + F.count_distinct("split_order")
+    return totals.join(members, key).groupBy("group").agg(*_sales(), count.alias("orders_count"))
+
+
+def _book_summaries(lines: DataFrame, books: DataFrame) -> DataFrame:
+    """An order spans books, so it is counted among distinct pairs of order and group number."""
+    groups = materialize(with_serial_number(books.select("group").distinct(), "number"))
+    numbers = materialize(books.join(groups, "group").select("book_key", "number"))
+    per_book = lines.groupBy("book_key").agg(*_sales())
+    totals = per_book.join(numbers, "book_key").groupBy("number").agg(*_sales())
+    count = F.count_distinct("order_id").alias("orders_count")
+    counts = lines.join(numbers, "book_key").groupBy("number").agg(count)
+    return totals.join(counts, "number").join(groups, "number").drop("number")
 
 
 def _star(spark: SparkSession, data_dir: str, stored_in: str | None = None) -> Star:

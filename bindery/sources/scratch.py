@@ -94,6 +94,7 @@ def write_parquet(
     metrics: Mapping[str, Column],
     partition_by: Sequence[str] = (),
     dictionaries: bool = True,
+    compression: str | None = None,
 ) -> Written:
     """Write a new Parquet folder, computing the row count and ``metrics`` in the same pass.
 
@@ -105,7 +106,8 @@ def write_parquet(
     observation = Observation()
     aggregates = {"count": F.count(F.lit(1)), **metrics}
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    observed.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
+    writer = observed.write.options(**options)
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     return Written(rows.sparkSession, path, rows.schema, observation.get, partition_by)
 
 

@@ -28,6 +28,8 @@ if TYPE_CHECKING:
     from bindery.sources.warehouse import Warehouse
 
 MAX_FOLDERS_PER_PARTITION = 32
+# Ids and times are stored without dictionaries, and Snappy hardly shortens them.
+COMPRESSION = "zstd"
 
 
 @dataclass
@@ -211,7 +213,8 @@ class Table:
 
     def _write(self, rows: DataFrame, replacing: Iterable[str] = ()) -> Written:
         metrics = {"highest": F.max(self.surrogate)} if self.surrogate else {}
-        written = write_parquet(rows, self.warehouse.new_path(self.name), metrics, [PARTITION])
+        path = self.warehouse.new_path(self.name)
+        written = write_parquet(rows, path, metrics, [PARTITION], compression=COMPRESSION)
         with self.warehouse.transaction():
             highest = written.metrics.get("highest") or 0
             self._files.highest_surrogate = max(self._files.highest_surrogate, highest)

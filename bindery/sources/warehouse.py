@@ -22,7 +22,7 @@ from bindery.session import apply_required_settings, in_parallel
 from bindery.sources.files import Folder
 from bindery.sources.partitioning import BY_LOAD_DAY, PARTITION, Partitioning
 from bindery.sources.scratch import Written, scratch_path, write_parquet
-from bindery.sources.table import Table, TableFiles
+from bindery.sources.table import COMPRESSION, Table, TableFiles
 
 
 def _version_file(version: int) -> str:
@@ -103,7 +103,8 @@ class Warehouse:
         with self.transaction():
             if any(table.declare(rows) != BY_LOAD_DAY for table in tables.values()):
                 raise ValueError(f"the tables of {name} must be partitioned by load day")
-            written = write_parquet(routed, self.new_path(name), metrics, ["_table", PARTITION])
+            path, folders = self.new_path(name), ["_table", PARTITION]
+            written = write_parquet(routed, path, metrics, folders, compression=COMPRESSION)
             for value, table in tables.items():
                 table.attach(f"{written.path}/_table={value}")
         return written

@@ -5,12 +5,14 @@ from bindery.plans.customers.extracts import ATTRIBUTES
 from bindery.plans.metadata import pipeline_runs
 from bindery.plans.operations.health import pipeline_health
 from bindery.plans.star.duckdb_sql import MEDALLION_END_TO_END_SQL
+from bindery.plans.star.gold import Gold
 from bindery.plans.star.medallion import Medallion, gold_star_reports
-from bindery.plans.star.reports import monthly_genre_revenue, revenue_by_genre
+from bindery.plans.star.reports import monthly_genre_revenue, revenue_by_genre, sales_summaries
 from bindery.sources.inputs import Shop, active, read_table
 from bindery.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.events import Stopped, change, log_of, shop_of, stop
+from tests.shuffles import shuffled_bytes
 from tests.tables import at
 
 
@@ -104,3 +106,32 @@ def test_lines_follow_their_members_without_being_rewritten_for_a_new_attribute(
     more = (change(3, "order_items", quantity=2), change(4, "order_items", order_item_id=2))
     assert lines_after(*more) == [(1, 2, "RETAIL", "Crime"), (2, 1, "PREMIUM", "Crime")]
     assert lines_after(change(5, "authors", "DELETE")) == []
+
+
+def test_reports_count_each_order_once_without_shuffling_labels_with_lines(spark, warehouse):
+    gold = Gold(warehouse)
+    long_name = "array_join(transform(sequence(1, 8), n -> md5(string(id * 8 + n))), '')"
+    author = (f"{long_name} AS author_name", "string(NULL) AS author_country")
+    ids = ("id AS book_id", "id AS book_key")
+    gold.books.append(spark.range(1_000).selectExpr(*ids, "'Poetry' AS genre", *author))
+    ids = ("1L AS customer_id", "id AS customer_key", "timestamp(id) AS valid_from")
+    versions = spark.range(2).selectExpr(*ids, "'Ann' AS full_name", "'RETAIL' AS segment")
+    gold.customers.table.append(versions)
+    gold.dates.append(spark.sql("SELECT 20250601 AS date_key, date'2025-06-01' AS full_date"))
+    lines = spark.range(100_000).selectExpr(
+        "id AS order_item_id",
+        "id DIV 2 AS order_id",
+        "id % 1000 AS book_key",
+        "bigint(id % 100 = 0) AS customer_key",
+        "20250601 AS date_key",
+        "'PAID' AS order_status",
+        "1 AS quantity",
+        "2.00 AS line_total",
+    )
+    gold.lines.append(lines)
+
+    rows = []
+    assert shuffled_bytes(spark, lambda: rows.extend(sales_summaries(gold).collect())) < 6_000_000
+    totals = {(row.report == "author", *row[3:]) for row in rows}
+    assert totals == {(True, 200, 100, 100, 100), (False, 200_000, 100_000, 100_000, 50_000)}
+    assert len(rows) == 1_005
