@@ -30,6 +30,7 @@ from bindery.plans.star.model import Star, order_lines
 from bindery.session import in_parallel
 from bindery.sources.inputs import Shop, active, read_table
 from bindery.sources.scratch import Written, materialize, materialize_all, stage
+from bindery.sources.table import Table
 from bindery.sources.warehouse import Warehouse
 
 _LINEAGE = ("source_lsn", "is_deleted")
@@ -154,6 +155,23 @@ def _affected(rows: DataFrame, changed: Column, *parent_keys: DataFrame) -> Data
     return union_all(parts)
 
 
+def _copy_and_insert(copy: Table, lines: DataFrame, added: DataFrame) -> None:
+    """Make ``copy`` hold the stored ``lines`` and the ``added`` ones."""
+    if copy.exists():
+        copy.sync(lines.unionByName(added))
+    else:
+        copy.append(lines, scattered=False)
+        copy.append(added)
+
+
+def _copy_and_upsert(copy: Table, lines: DataFrame, changes: DataFrame) -> None:
+    """Make ``copy`` hold the stored ``lines`` as the ``changes`` leave them."""
+    if copy.exists():
+        copy.sync(apply(lines, changes, copy.key))
+    else:
+        copy.upsert(changes, initial=lines)
+
+
 def compare_refreshes(kept: DataFrame, changes: DataFrame) -> DataFrame:
     """Each line as an insert-only refresh ``kept`` it, beside what the upsert ``changes`` made."""
     upserts = changes.selectExpr(
@@ -211,7 +229,7 @@ def fact_order_line_refresh(
         kept = warehouse.table("fact_order_line_insert_only", gold.lines.key)
         upserted = warehouse.table("fact_order_line_upserted", gold.lines.key)
         warehouse.together(
-            partial(kept.sync, first_load.unionByName(added)),
-            partial(upserted.sync, apply(first_load, second_load, upserted.key)),
+            partial(_copy_and_insert, kept, first_load, added),
+            partial(_copy_and_upsert, upserted, first_load, second_load.select(first_load.columns)),
         )
     return compare_refreshes(kept.read(), changes)

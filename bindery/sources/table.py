@@ -105,11 +105,14 @@ class Table:
                 self._files.schema, self._files.partitions = _stored(rows).schema.jsonValue(), {}
             return self.append(rows)
 
-    def append(self, rows: DataFrame) -> Written:
-        """Add rows. In a table with a key, their keys must be new."""
+    def append(self, rows: DataFrame, scattered: bool = True) -> Written:
+        """Add rows. In a table with a key, their keys must be new.
+
+        Rows that are read from a table partitioned alike are not ``scattered``: no shuffle is due.
+        """
         with self.warehouse.transaction():
             rows = self._numbered(rows)
-            return self._write(self.declare(rows).assign(rows))
+            return self._write(self.declare(rows).assign(rows, scattered))
 
     def insert_missing(self, rows: DataFrame) -> Written:
         """Add those of the rows, one per key, whose key is not stored yet."""

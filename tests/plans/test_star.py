@@ -2,12 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindery.plans.audits import stored_tables
+from bindery.plans.entities import ENTITIES
 from bindery.plans.star import amounts, gold, published, reports, reviews
 from bindery.plans.star.duckdb_sql import EXACT_MONTHLY_BUYERS_SQL
 from bindery.plans.star.model import Star
-from bindery.sources.inputs import Shop, read_table
+from bindery.sources.inputs import Shop, read_table, table_path
 from bindery.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.events import change, log_of, shop_of
+from tests.shuffles import shuffled_bytes
 
 
 def assert_one_to_one(rows, key, member):
@@ -46,6 +49,25 @@ def test_the_refresh_reports_what_its_two_copies_hold(refreshed, side, copy):
     )
 
 
+def test_the_refresh_copies_the_fact_without_shuffling_it(spark, warehouse, configure, tmp_path):
+    shop, data_dir = shop_of(spark), str(tmp_path / "input")
+    tables = {entity.table: entity.rows_in(shop) for entity in ENTITIES}
+    ids = spark.range(100_000).selectExpr("id AS order_item_id", "md5(string(id)) AS source_lsn")
+    tables["order_items"] = ids.crossJoin(shop.order_items.drop(*ids.columns))
+    tables["wal_changes"] = log_of(spark, change(1, "order_items", quantity=3))
+    for name, rows in tables.items():
+        rows.write.parquet(table_path(data_dir, name))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def refresh():
+        reported.append(gold.fact_order_line_refresh(spark, data_dir, warehouse.root))
+
+    reported = []
+    assert shuffled_bytes(spark, refresh) < 20_000_000
+    outcomes = reported[0].groupBy("outcome").count()
+    assert_same_rows(outcomes, [("UNCHANGED", 99_999), ("UPDATED", 1)])
+
+
 def test_reports_are_the_same_on_the_stored_star(spark, warehouse, odd_dir):
     shop, loaded = Shop.read(spark, odd_dir), gold.Gold(warehouse)
     loaded.load(shop)
