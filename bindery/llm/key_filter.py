@@ -12,6 +12,8 @@ from bindery.sources.scratch import Written
 _KEYS_PER_CELL = 6
 _MAX_CELLS = 1 << 21
 _BIT_SHIFTS = (46, 52, 58)
+# So many keys and their intermediate values stay in the processor's cache.
+_KEYS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,8 @@ class KeyFilter:
     @classmethod
     def of(cls, table: Written) -> KeyFilter:
         """The filter of the table's column ``key``."""
-        cells = np.zeros(min(table.count // _KEYS_PER_CELL + 1, _MAX_CELLS), np.int64)
+        power_of_two = 1 << (table.count // _KEYS_PER_CELL).bit_length()
+        cells = np.zeros(min(power_of_two, _MAX_CELLS), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _BIT_SHIFTS)
         by_cell = table.rows.groupBy(F.pmod("key", F.lit(len(cells))).alias("cell"))
         filled = by_cell.agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
@@ -32,7 +35,11 @@ class KeyFilter:
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """For each key, whether the table may hold it."""
-        cells, held = self.cells[keys % len(self.cells)], 1
-        for by in _BIT_SHIFTS:
-            held &= cells >> (keys >> by & 63)
-        return held.astype(bool)
+        passed = np.empty(len(keys), bool)
+        for first in range(0, len(keys), _KEYS_AT_ONCE):
+            some = keys[first : first + _KEYS_AT_ONCE]
+            cells, held = self.cells.take(some & len(self.cells) - 1), 1
+            for by in _BIT_SHIFTS:
+                held &= cells >> (some >> by & 63)
+            passed[first : first + _KEYS_AT_ONCE] = held
+        return passed

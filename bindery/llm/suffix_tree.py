@@ -5,7 +5,8 @@ of up to ``depth`` words, whose next token is distributed otherwise than after t
 A token is scored by the longest context in the tree that ends before it.
 
 The tree grows with the corpus, so it is counted, smoothed and pruned in tables. To score, every
-task gets a bounded number of the most frequent entries, and all others are found by a join.
+task gets a bounded number of the most frequent entries, and the keys that may be among the others
+travel in lists to the hash bucket that holds them.
 
 Words and sequences are identified by a 64-bit hash, their ``key``. A sequence's ``context`` is
 the key of all but its last word, and its ``suffix`` that of all but its first.
@@ -17,19 +18,21 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import repeat
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from bindery.llm.batches import HASH_SEED, lowered_words, offsets_of, text_slices
+from bindery.llm.batches import HASH_SEED, offsets_of, text_slices
 from bindery.llm.joins import look_up
 from bindery.llm.key_filter import KeyFilter
+from bindery.session import shuffles_released
 from bindery.sources.scratch import (
     Written,
     materialize,
@@ -45,7 +48,9 @@ DEFAULT_MAX_HOT_ENTRIES = 1_000_000
 _SLICE_BYTES = 4 << 20
 _TOKENS_PER_BUCKET = 500_000
 _BUCKETS_PER_PARTITION = 4
-_END = b""
+_LONGEST_SHORT_WORD = 16
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_ROWS_PER_TASK = 1 << 33
 _LOG_UNIT = 2.0**-34
 _MASS_UNIT = 2.0**-56
 
@@ -92,7 +97,7 @@ class SuffixTree:
         tree knows no token, and gives every text the probability 1.
         """
         texts, path = docs.select("text"), scratch_path(docs.sparkSession)
-        with scratch_scope(docs.sparkSession):
+        with scratch_scope(docs.sparkSession), shuffles_released(docs.sparkSession):
             vocabulary = stage(_count_words(texts), tokens=F.sum("count"))
             tokens = vocabulary.metrics["tokens"] or 0
             root = (F.col("count") + 1) / (tokens + vocabulary.count + 1)
@@ -113,23 +118,19 @@ class SuffixTree:
         root alone. ``n_known`` of the ``n_tokens`` were seen in training. A null or empty text is
         scored as its end token, and a long one whole. Other columns are ignored.
         """
-        walked = _walk_texts(docs, self.entries, self.depth)
-        walked = materialize(walked.withColumn("row", F.monotonically_increasing_id()))
+        buckets = _bucket_count(docs, self.train_tokens)
+        walked = materialize(_walk_texts(docs, self.entries, self.depth, buckets))
+        texts = walked.where("text IS NOT NULL").select("text.*")
+        asked = walked.where("asked IS NOT NULL").select("asked.*")
         count_log = F.when(F.col("is_word"), F.log10(F.col("count") + 1))
-        rare = (
-            walked.select("row", F.explode("rare_keys").alias("key"))
-            # Spark takes exploded rows to be as few as their source, and might broadcast them.
-            .join(self.entries.rows.hint("merge"), "key")
-            .groupBy("row")
-            .agg(
-                F.count_if("is_word").alias("rare_known"),
-                _exact_sum(count_log, _LOG_UNIT).alias("rare_logs"),
-                _exact_sum(F.col("gain"), _LOG_UNIT).alias("rare_gain"),
-            )
+        rare = _answers(asked, self.entries.rows, buckets).groupBy("row").agg(
+            F.count_if("is_word").alias("rare_known"),
+            _exact_sum(count_log, _LOG_UNIT).alias("rare_logs"),
+            _exact_sum(F.col("gain"), _LOG_UNIT).alias("rare_gain"),
         )
         total = math.log10(self.train_tokens + self.distinct_tokens + 1)
         base = F.col("hot_logs") + F.zeroifnull("rare_logs") - F.col("n_tokens") * total
-        return walked.drop("rare_keys").join(rare, "row", "left").select(
+        return texts.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("hot_known") + F.zeroifnull("rare_known")).alias("n_known"),
@@ -144,20 +145,60 @@ def _exact_sum(values: Column, unit: float) -> Column:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens of the texts, and each text's bounds among them."""
-    hashes = [
-        np.fromiter(map(xxh64_intdigest, [*words, _END], repeat(HASH_SEED)), np.uint64)
-        for words in lowered_words(texts)
-    ]
-    return np.concatenate(hashes).view(np.int64), offsets_of([len(each) for each in hashes])
+    """The hashes of all tokens of the texts, and each text's bounds among them.
+
+    Short words are hashed all at once, as two numbers of eight bytes each and their length.
+    """
+    parts = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    joined = b" ".join([b"", *parts, b" " * _LONGEST_SHORT_WORD]).lower()
+    codes = np.frombuffer(joined, np.uint8)
+    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    hashes = _mix(eights[starts] & _LOW_BYTES.take(sizes, mode="clip"))
+    longer = np.flatnonzero(sizes > 8)
+    tails = eights[starts[longer] + 8] & _LOW_BYTES.take(sizes[longer] - 8, mode="clip")
+    hashes[longer] = _keys_of(hashes[longer], tails)
+    hashes = _keys_of(hashes, sizes).view(np.uint64)
+    longest = longer[sizes[longer] > _LONGEST_SHORT_WORD]
+    spans = zip(starts[longest].tolist(), sizes[longest].tolist())
+    hashes[longest] = [xxh64_intdigest(joined[at : at + size], HASH_SEED) for at, size in spans]
+
+    bounds = np.searchsorted(starts, offsets_of([len(part) + 1 for part in parts]))
+    tokens = np.insert(hashes, bounds[1:], np.uint64(xxh64_intdigest(b"", HASH_SEED)))
+    return tokens.view(np.int64), bounds + np.arange(len(bounds))
+
+
+def _mix(numbers: np.ndarray) -> np.ndarray:
+    """Mix unsigned numbers in place as in SplitMix64, and return them as signed ones."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        numbers ^= numbers >> shift
+        numbers *= factor
+    numbers ^= numbers >> 31
+    return numbers.view(np.int64)
 
 
 def _keys_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """The keys of the sequences with these contexts and suffixes, mixed as in SplitMix64."""
-    mixed = contexts.view(np.uint64) * 0x9E3779B97F4A7C15 + suffixes.view(np.uint64)
-    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
-    return (mixed ^ mixed >> 31).view(np.int64)
+    """The keys of the sequences with these contexts and suffixes."""
+    return _mix(contexts.view(np.uint64) * 0x9E3779B97F4A7C15 + suffixes.view(np.uint64))
+
+
+def _bucket_count(rows: DataFrame, tokens: int) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions * _BUCKETS_PER_PARTITION, tokens // _TOKENS_PER_BUCKET)
+
+
+def _dealt(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``bucket`` that ``keys`` fall into, with its part of each column."""
+    # NumPy divides by a constant several times faster than it takes the remainder.
+    bucket = (keys - keys // buckets * buckets).astype(np.min_scalar_type(buckets))
+    order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+    used = np.flatnonzero(sizes)
+    bounds = offsets_of(sizes[used])
+    lists = (pa.ListArray.from_arrays(bounds, each[order]) for each in columns.values())
+    return pa.record_batch([used, *lists], ["bucket", *columns])
 
 
 def _sequences(
@@ -200,8 +241,7 @@ def _count_longer(
     The number of buckets grows with the ``tokens``, which keeps each bucket small.
     """
     frequent, parts = KeyFilter.of(shorter), ("context", "suffix", "count")
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions * _BUCKETS_PER_PARTITION, tokens // _TOKENS_PER_BUCKET)
+    buckets = _bucket_count(texts, tokens)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
@@ -212,12 +252,8 @@ def _count_longer(
             possible[bounds[:-1]] = False
             ends = np.flatnonzero(possible)
             counted = _tally(keys[ends - 1], keys[ends])
-            bucket = counted["key"].to_numpy() % buckets
-            order = np.argsort(bucket)
-            used, sizes = np.unique(bucket, return_counts=True)
-            columns = (counted[name].to_numpy()[order] for name in parts)
-            lists = (pa.ListArray.from_arrays(offsets_of(sizes), each) for each in columns)
-            yield pa.record_batch([used, *lists], ["bucket", *parts])
+            columns = {name: counted[name].to_numpy() for name in parts}
+            yield _dealt(counted["key"].to_numpy(), buckets, **columns)
 
     def add_up(lists: pa.Table) -> pa.Table:
         counted = _tally(*(pc.list_flatten(lists[name]).to_numpy() for name in parts))
@@ -293,39 +329,85 @@ def _hot_entries(entries: Written) -> pa.Table:
     return hot.toArrow()
 
 
-def _walk_texts(docs: DataFrame, entries: Written, depth: int) -> DataFrame:
-    """What the hot entries say about each text, and the keys that the others may hold."""
+def _walk_texts(docs: DataFrame, entries: Written, depth: int, buckets: int) -> DataFrame:
+    """Rows with what the hot entries say about a ``text``, or with keys ``asked`` of a bucket.
+
+    The ``row`` of the text that asks for a key is ``first_row`` plus the key's ``owner``.
+    """
     hot, in_tree = _hot_entries(entries), KeyFilter.of(entries)
     hot_keys, is_word, gains = (hot[name].to_numpy() for name in ("key", "is_word", "gain"))
     count_logs = np.log10(hot["count"].to_numpy() + 1) * is_word
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(hot_keys)
+        index, first_row = pd.Index(hot_keys), TaskContext.get().partitionId() * _ROWS_PER_TASK
         for batch in text_slices(batches, _SLICE_BYTES):
             words, bounds = _tokens(batch["text"])
-            owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            owners = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(bounds))
             sums, rare = np.zeros((3, len(batch))), []
             for keys, inside in _sequences(words, bounds, depth + 1):
                 places = np.flatnonzero(inside & in_tree.passes(keys))
                 ids = index.get_indexer(keys[places])
-                rare.append((owners[places[ids < 0]], keys[places[ids < 0]]))
-                holders, ids = owners[places[ids >= 0]], ids[ids >= 0]
+                missed, found = places[ids < 0], np.flatnonzero(ids >= 0)
+                rare.append((owners[missed], keys[missed]))
+                holders, ids = owners[places[found]], ids[found]
                 for total, values in zip(sums, (is_word, count_logs, gains)):
                     total += np.bincount(holders, values[ids], len(batch))
             rare_owners, rare_keys = map(np.concatenate, zip(*rare))
-            rare_bounds = offsets_of(np.bincount(rare_owners, minlength=len(batch)))
-            by_text = rare_keys[np.argsort(rare_owners, kind="stable")]
-            yield pa.record_batch(
+            asked = _dealt(rare_keys, buckets, keys_asked=rare_keys, owners=rare_owners)
+            asked = asked.append_column("first_row", pa.array(np.full(len(asked), first_row)))
+            text = pa.record_batch(
                 {
+                    "row": first_row + np.arange(len(batch)),
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(bounds),
                     "hot_known": sums[0].astype(np.int64),
                     "hot_logs": sums[1],
                     "hot_gain": sums[2],
-                    "rare_keys": pa.ListArray.from_arrays(rare_bounds, by_text),
                 }
             )
-
-    schema = """doc_id long, n_tokens long, hot_known long, hot_logs double, hot_gain double,
-        rare_keys array<long>"""
+            text, asked = text.to_struct_array(), asked.to_struct_array()
+            yield pa.record_batch({"text": text, "asked": pa.nulls(len(text), asked.type)})
+            yield pa.record_batch({"text": pa.nulls(len(asked), text.type), "asked": asked})
+            first_row += len(batch)
+
+    schema = """text struct<row long, doc_id long, n_tokens long, hot_known long, hot_logs double,
+            hot_gain double>,
+        asked struct<bucket long, keys_asked array<long>, owners array<int>, first_row long>"""
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(walk, schema)
+
+
+def _answers(asked: DataFrame, entries: DataFrame, buckets: int) -> DataFrame:
+    """For each key asked that the tree holds, its entry and the ``row`` that asked.
+
+    A task holds the entries of one bucket at a time, and that bucket's lists stream past them.
+    """
+    values = ["count", "is_word", "gain"]
+
+    def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            turn = batch["turn"].to_numpy()
+            for first, end in pairwise([*np.flatnonzero(np.diff(turn, prepend=-1)), len(turn)]):
+                yield turn[first], batch.slice(first, end - first)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking_turn = None
+        for turn, pieces in groupby(turns(batches), lambda piece: piece[0]):
+            if turn % 2 == 0:
+                held = pa.concat_batches([piece.select(["key", *values]) for _, piece in pieces])
+                index, asking_turn = pd.Index(held["key"].to_numpy()), turn + 1
+            elif turn == asking_turn:
+                for _, lists in pieces:
+                    keys = lists["keys_asked"]
+                    ids = index.get_indexer(keys.flatten().to_numpy())
+                    rows = np.repeat(lists["first_row"].to_numpy(), keys.value_lengths().to_numpy())
+                    rows += lists["owners"].flatten().to_numpy()
+                    found = held.select(values).take(ids[ids >= 0])
+                    yield found.append_column("row", pa.array(rows[ids >= 0]))
+
+    # Spark needs quadratic time to put a run of null lists into an Arrow batch, so these are empty.
+    no_lists = ("array() AS keys_asked", "array() AS owners")
+    stored = entries.selectExpr("*", f"pmod(key, {buckets}) AS bucket", *no_lists)
+    both = stored.unionByName(asked, allowMissingColumns=True).repartition("bucket")
+    ordered = both.withColumn("turn", F.expr("bucket * 2 + int(key IS NULL)")).drop("bucket")
+    schema = "count long, is_word boolean, gain double, row long"
+    return ordered.sortWithinPartitions("turn").mapInArrow(answer, schema)

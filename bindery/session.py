@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -19,6 +20,7 @@ REQUIRED_SETTINGS = {"spark.sql.unionOutputPartitioning": "false"}
 # Without open writers, Spark sorts and spills all rows of a task that writes to partitions.
 _OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_WRITERS = 16
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results do not depend on these settings; speed and the handling of hot join keys do.
 RECOMMENDED_SETTINGS = {
@@ -62,6 +64,20 @@ def apply_required_settings(spark: SparkSession) -> None:
         spark.conf.set(_OPEN_WRITERS_SETTING, _OPEN_WRITERS)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees an action's shuffle files as soon as the action has ended.
+
+    Otherwise those of successive steps pile up until the next garbage collection.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order.
 

@@ -11,6 +11,7 @@ from bindery.llm.queries import suffix_tree_scores
 from bindery.llm.suffix_tree import MAX_HOT_ENTRIES_SETTING, SuffixTree, TreeSettings
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import prose, stored_rows, texts_frame, words_of
+from tests.shuffles import shuffled_bytes
 
 END = ""
 
@@ -137,3 +138,24 @@ def test_a_filter_that_is_full_changes_no_score(spark, monkeypatch):
 def test_a_tree_of_no_texts_knows_nothing(spark):
     scored = SuffixTree.fit(texts_frame(spark)).score(texts_frame(spark, "some words"))
     assert_same_rows(scored, [(0, 3, 0, 0.0, 0.0)])
+
+
+def test_rare_keys_stay_in_lists_and_training_leaves_no_shuffle_files(spark, configure, capsys):
+    configure(MAX_HOT_ENTRIES_SETTING, 0)
+    texts, made = [prose(n % 12) for n in range(60)], []
+    docs, plain = texts_frame(spark, *texts), PlainTree(texts, TreeSettings())
+    assert shuffled_bytes(spark, lambda: made.append(SuffixTree.fit(docs))) < 10_000
+
+    scored = made[0].score(docs)
+    scored.explain()
+    assert "explode" not in capsys.readouterr().out
+    assert_same_rows(scored, [(n, *plain.scores(text)) for n, text in enumerate(texts)])
+
+
+def test_words_of_any_length_differ_by_any_one_byte(spark):
+    # Made up for the test: words that differ in one place, by a letter or a control character.
+    sizes, marks = range(1, 20), "bé\x00\x1f"
+    words = ["a" * at + m + "a" * (n - at - 1) for n in sizes for at in range(n) for m in marks]
+    texts = [" ".join(words), "\t\n\x0b\x0c\r".join(words).replace("a", "A"), "", None]
+    tree = SuffixTree.fit(texts_frame(spark, *texts), TreeSettings(depth=0))
+    assert (tree.train_tokens, tree.distinct_tokens) == (2 * len(words) + 4, len(words) + 1)
