@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -32,7 +32,7 @@ from xxhash import xxh64_intdigest
 from bindery.llm.batches import HASH_SEED, offsets_of, text_slices
 from bindery.llm.joins import look_up
 from bindery.llm.key_filter import KeyFilter
-from bindery.session import shuffles_released
+from bindery.session import arrow_batches_of, shuffles_released
 from bindery.sources.scratch import (
     Written,
     materialize,
@@ -46,6 +46,8 @@ MAX_HOT_ENTRIES_SETTING = "spark.bindery.llm.maxHotTreeEntries"
 DEFAULT_MAX_HOT_ENTRIES = 1_000_000
 
 _SLICE_BYTES = 4 << 20
+# The arrays that score a text take over ten times its size, so a slice is scored in pieces.
+_PIECE_BYTES = 512 << 10
 _TOKENS_PER_BUCKET = 500_000
 _BUCKETS_PER_PARTITION = 4
 _LONGEST_SHORT_WORD = 16
@@ -96,8 +98,9 @@ class SuffixTree:
         A null or empty text is one end token, and repeated rows count again. Without rows the
         tree knows no token, and gives every text the probability 1.
         """
-        texts, path = docs.select("text"), scratch_path(docs.sparkSession)
-        with scratch_scope(docs.sparkSession), shuffles_released(docs.sparkSession):
+        spark = docs.sparkSession
+        texts, path = docs.select("text"), scratch_path(spark)
+        with scratch_scope(spark), shuffles_released(spark), arrow_batches_of(spark, _SLICE_BYTES):
             vocabulary = stage(_count_words(texts), tokens=F.sum("count"))
             tokens = vocabulary.metrics["tokens"] or 0
             root = (F.col("count") + 1) / (tokens + vocabulary.count + 1)
@@ -106,7 +109,10 @@ class SuffixTree:
             levels = [stage(frequent.withColumns({"suffix": no_suffix, "probability": root}))]
             while len(levels) <= settings.depth and levels[-1].count:
                 counted = _count_longer(texts, levels[-1], len(levels), tokens, settings.min_count)
-                levels.append(stage(_smoothed(materialize(counted), levels[-1], settings)))
+                level_path = scratch_path(spark)
+                with scratch_scope(spark):
+                    level = _smoothed(materialize(counted), levels[-1], settings)
+                    levels.append(write_parquet(level, level_path, {}, dictionaries=False))
             rows = _entries(vocabulary.rows, levels[1:], settings)
             entries = write_parquet(rows, path, {}, dictionaries=False)
         return cls(entries, len(levels) - 1, tokens, vocabulary.count)
@@ -118,8 +124,13 @@ class SuffixTree:
         root alone. ``n_known`` of the ``n_tokens`` were seen in training. A null or empty text is
         scored as its end token, and a long one whole. Other columns are ignored.
         """
-        buckets = _bucket_count(docs, self.train_tokens)
-        walked = materialize(_walk_texts(docs, self.entries, self.depth, buckets))
+        spark, buckets = docs.sparkSession, _bucket_count(docs, self.train_tokens)
+        with shuffles_released(spark), arrow_batches_of(spark, _SLICE_BYTES):
+            per_worker = spark.sparkContext.broadcast(_worker_arrays(self.entries))
+            try:
+                walked = materialize(_walk_texts(docs, per_worker, self.depth, buckets))
+            finally:
+                per_worker.destroy()
         texts = walked.where("text IS NOT NULL").select("text.*")
         asked = walked.where("asked IS NOT NULL").select("asked.*")
         count_log = F.when(F.col("is_word"), F.log10(F.col("count") + 1))
@@ -329,29 +340,39 @@ def _hot_entries(entries: Written) -> pa.Table:
     return hot.toArrow()
 
 
-def _walk_texts(docs: DataFrame, entries: Written, depth: int, buckets: int) -> DataFrame:
+def _worker_arrays(entries: Written) -> tuple[np.ndarray, ...]:
+    """The cells of the tree's filter, the hot keys, and what each adds to a text's three sums."""
+    hot = _hot_entries(entries)
+    hot_keys, is_word, gains = (hot[name].to_numpy() for name in ("key", "is_word", "gain"))
+    count_logs = np.log10(hot["count"].to_numpy() + 1) * is_word
+    return KeyFilter.of(entries).cells, hot_keys, is_word, count_logs, gains
+
+
+def _walk_texts(docs: DataFrame, per_worker: Broadcast, depth: int, buckets: int) -> DataFrame:
     """Rows with what the hot entries say about a ``text``, or with keys ``asked`` of a bucket.
 
     The ``row`` of the text that asks for a key is ``first_row`` plus the key's ``owner``.
     """
-    hot, in_tree = _hot_entries(entries), KeyFilter.of(entries)
-    hot_keys, is_word, gains = (hot[name].to_numpy() for name in ("key", "is_word", "gain"))
-    count_logs = np.log10(hot["count"].to_numpy() + 1) * is_word
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, first_row = pd.Index(hot_keys), TaskContext.get().partitionId() * _ROWS_PER_TASK
+        cells, hot_keys, *hot_values = per_worker.value
+        in_tree, index = KeyFilter(cells), pd.Index(hot_keys)
+        first_row = TaskContext.get().partitionId() * _ROWS_PER_TASK
         for batch in text_slices(batches, _SLICE_BYTES):
-            words, bounds = _tokens(batch["text"])
-            owners = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(bounds))
-            sums, rare = np.zeros((3, len(batch))), []
-            for keys, inside in _sequences(words, bounds, depth + 1):
-                places = np.flatnonzero(inside & in_tree.passes(keys))
-                ids = index.get_indexer(keys[places])
-                missed, found = places[ids < 0], np.flatnonzero(ids >= 0)
-                rare.append((owners[missed], keys[missed]))
-                holders, ids = owners[places[found]], ids[found]
-                for total, values in zip(sums, (is_word, count_logs, gains)):
-                    total += np.bincount(holders, values[ids], len(batch))
+            sums, sizes, rare = np.zeros((3, len(batch))), [], []
+            for piece in text_slices([batch], _PIECE_BYTES):
+                words, bounds = _tokens(piece["text"])
+                numbers = len(sizes) + np.arange(len(piece), dtype=np.int32)
+                owners = np.repeat(numbers, np.diff(bounds))
+                sizes += np.diff(bounds).tolist()
+                for keys, inside in _sequences(words, bounds, depth + 1):
+                    places = np.flatnonzero(inside & in_tree.passes(keys))
+                    ids = index.get_indexer(keys[places])
+                    missed, found = places[ids < 0], np.flatnonzero(ids >= 0)
+                    rare.append((owners[missed], keys[missed]))
+                    holders, ids = owners[places[found]], ids[found]
+                    for total, values in zip(sums, hot_values):
+                        total += np.bincount(holders, values[ids], len(batch))
             rare_owners, rare_keys = map(np.concatenate, zip(*rare))
             asked = _dealt(rare_keys, buckets, keys_asked=rare_keys, owners=rare_owners)
             asked = asked.append_column("first_row", pa.array(np.full(len(asked), first_row)))
@@ -359,7 +380,7 @@ def _walk_texts(docs: DataFrame, entries: Written, depth: int, buckets: int) ->
                 {
                     "row": first_row + np.arange(len(batch)),
                     "doc_id": batch["doc_id"],
-                    "n_tokens": np.diff(bounds),
+                    "n_tokens": sizes,
                     "hot_known": sums[0].astype(np.int64),
                     "hot_logs": sums[1],
                     "hot_gain": sums[2],

@@ -21,6 +21,7 @@ REQUIRED_SETTINGS = {"spark.sql.unionOutputPartitioning": "false"}
 _OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_WRITERS = 16
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Results do not depend on these settings; speed and the handling of hot join keys do.
 RECOMMENDED_SETTINGS = {
@@ -78,6 +79,20 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Inside the block, Spark ends a batch for Python with the row that reaches ``max_bytes``.
+
+    A batch is held several times over outside the executor's heap, where it cannot be spilled.
+    """
+    before = spark.conf.get(_ARROW_BATCH_BYTES_SETTING)
+    spark.conf.set(_ARROW_BATCH_BYTES_SETTING, max_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_BYTES_SETTING, before)
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order.
 

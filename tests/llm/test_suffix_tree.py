@@ -1,10 +1,14 @@
+import json
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 from random import Random
+from uuid import uuid4
 from zlib import crc32
 
 import pytest
+from pyspark import cloudpickle
 
 from bindery.llm.joins import MAX_BROADCAST_ROWS_SETTING
 from bindery.llm.queries import suffix_tree_scores
@@ -159,3 +163,51 @@ def test_words_of_any_length_differ_by_any_one_byte(spark):
     texts = [" ".join(words), "\t\n\x0b\x0c\r".join(words).replace("a", "A"), "", None]
     tree = SuffixTree.fit(texts_frame(spark, *texts), TreeSettings(depth=0))
     assert (tree.train_tokens, tree.distinct_tokens) == (2 * len(words) + 4, len(words) + 1)
+
+
+def test_a_task_holds_only_a_small_part_of_its_texts_at_a_time(
+    spark, configure, monkeypatch, tmp_path
+):
+    batch_setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure(batch_setting, "64m")
+    configure(MAX_HOT_ENTRIES_SETTING, 12)
+    texts = ["some frequent words " * (200 + n) + f"ending{n}" for n in range(7)]
+    text = "concat(repeat('some frequent words ', int(200 + id % 7)), 'ending', id % 7) AS text"
+    docs = spark.range(4200, numPartitions=1).selectExpr("id AS doc_id", text)
+
+    def map_in_arrow(rows, function, schema, original=type(docs).mapInArrow):
+        def measured(batches):
+            sizes = []
+            tracemalloc.start()
+            yield from function(sizes.append(batch.nbytes) or batch for batch in batches)
+            figures = {"batch": max(sizes), "peak": tracemalloc.get_traced_memory()[1]}
+            tracemalloc.stop()
+            (tmp_path / f"{step}-{uuid4()}").write_text(json.dumps(figures))
+
+        step = "score" if "doc_id" in rows.columns else "fit"
+        return original(rows, measured if "text" in rows.columns else function, schema)
+
+    def most(step, figure):
+        return max(json.loads(file.read_text())[figure] for file in tmp_path.glob(f"{step}-*"))
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_in_arrow)
+    settings = TreeSettings(depth=1)
+    scored = SuffixTree.fit(docs, settings).score(docs)
+    assert most("score", "peak") < 20 << 20
+    assert most("score", "batch") < 5 << 20 and most("fit", "batch") < 5 << 20
+    assert spark.conf.get(batch_setting) == "64m"
+    expected = list(map(PlainTree(texts * 600, settings).scores, texts))
+    assert_same_rows(scored, [(n, *expected[n % 7]) for n in range(4200)])
+
+
+def test_the_hot_entries_do_not_travel_with_the_code_of_a_task(spark, monkeypatch):
+    docs, sizes = spark.range(50_000).selectExpr("id AS doc_id", "string(id) AS text"), []
+    tree = SuffixTree.fit(docs, TreeSettings(depth=0))
+
+    def map_in_arrow(rows, function, schema, original=type(docs).mapInArrow):
+        sizes.append(len(cloudpickle.dumps(function)))
+        return original(rows, function, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_in_arrow)
+    assert tree.score(docs).where("n_known = 2").count() == 50_000
+    assert max(sizes) < 100_000
