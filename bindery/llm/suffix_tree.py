@@ -6,7 +6,8 @@ A token is scored by the longest context in the tree that ends before it.
 
 The tree grows with the corpus, so it is counted, smoothed and pruned in tables. To score, every
 task gets a bounded number of the most frequent entries, and the keys that may be among the others
-travel in lists to the hash bucket that holds them.
+travel in lists to the hash bucket that holds them. What they find there is added up for each text
+before it travels back.
 
 Words and sequences are identified by a 64-bit hash, their ``key``. A sequence's ``context`` is
 the key of all but its last word, and its ``suffix`` that of all but its first.
@@ -50,6 +51,9 @@ _SLICE_BYTES = 4 << 20
 _PIECE_BYTES = 512 << 10
 _TOKENS_PER_BUCKET = 500_000
 _BUCKETS_PER_PARTITION = 4
+_TEXTS_PER_BUCKET = 100_000
+_SUMS_HELD = 500_000
+_RARE_SUMS = ("rare_known", "rare_logs", "rare_gain")
 _LONGEST_SHORT_WORD = 16
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ROWS_PER_TASK = 1 << 33
@@ -128,31 +132,32 @@ class SuffixTree:
         with shuffles_released(spark), arrow_batches_of(spark, _SLICE_BYTES):
             per_worker = spark.sparkContext.broadcast(_worker_arrays(self.entries))
             try:
-                walked = materialize(_walk_texts(docs, per_worker, self.depth, buckets))
+                walk = _walk_texts(docs, per_worker, self.depth, buckets)
+                walked = stage(walk, texts=F.count("text"))
             finally:
                 per_worker.destroy()
-        texts = walked.where("text IS NOT NULL").select("text.*")
-        asked = walked.where("asked IS NOT NULL").select("asked.*")
-        count_log = F.when(F.col("is_word"), F.log10(F.col("count") + 1))
-        rare = _answers(asked, self.entries.rows, buckets).groupBy("row").agg(
-            F.count_if("is_word").alias("rare_known"),
-            _exact_sum(count_log, _LOG_UNIT).alias("rare_logs"),
-            _exact_sum(F.col("gain"), _LOG_UNIT).alias("rare_gain"),
-        )
+            asked = walked.rows.where("asked IS NOT NULL").select("asked.*")
+            answers = _answers(asked, self.entries.rows, buckets, walked.metrics["texts"])
+            rare = materialize(_text_totals(answers))
+        texts = walked.rows.where("text IS NOT NULL").select("text.*")
         total = math.log10(self.train_tokens + self.distinct_tokens + 1)
-        base = F.col("hot_logs") + F.zeroifnull("rare_logs") - F.col("n_tokens") * total
+        base = F.col("hot_logs") + F.zeroifnull("rare_logs") * _LOG_UNIT - F.col("n_tokens") * total
         return texts.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("hot_known") + F.zeroifnull("rare_known")).alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("hot_gain") + F.zeroifnull("rare_gain")).alias("score"),
+            (base + F.col("hot_gain") + F.zeroifnull("rare_gain") * _LOG_UNIT).alias("score"),
         )
 
 
+def _in_units(values: Column, unit: float) -> Column:
+    return F.rint(values / unit).cast("bigint")
+
+
 def _exact_sum(values: Column, unit: float) -> Column:
     """A sum in fixed point, which is the same in whatever order the rows arrive."""
-    return F.sum(F.rint(values / unit).cast("bigint")) * unit
+    return F.sum(_in_units(values, unit)) * unit
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -397,12 +402,40 @@ def _walk_texts(docs: DataFrame, per_worker: Broadcast, depth: int, buckets: int
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(walk, schema)
 
 
-def _answers(asked: DataFrame, entries: DataFrame, buckets: int) -> DataFrame:
-    """For each key asked that the tree holds, its entry and the ``row`` that asked.
+def _sum_by_row(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    ids, rows = pd.factorize(np.concatenate([part["row"] for part in parts]))
+    sums = {name: np.zeros(len(rows), np.int64) for name in _RARE_SUMS}
+    for name, total in sums.items():
+        np.add.at(total, ids, np.concatenate([part[name] for part in parts]))
+    return {"row": rows, **sums}
+
+
+def _partial_sums(
+    parts: Iterator[dict[str, np.ndarray]], room: int
+) -> Iterator[dict[str, np.ndarray]]:
+    """Add up the parts by ``row``. Sums that fill half the ``room`` leave, and start anew."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part["row"])
+        if size >= room:
+            held = [_sum_by_row(held)]
+            size = len(held[0]["row"])
+            if 2 * size >= room:
+                yield held.pop()
+                size = 0
+    if size:
+        yield _sum_by_row(held)
+
+
+def _answers(asked: DataFrame, entries: DataFrame, buckets: int, texts: int) -> DataFrame:
+    """Fixed-point sums of the entries that each ``row`` asked for, in lists per bucket of texts.
 
     A task holds the entries of one bucket at a time, and that bucket's lists stream past them.
+    Its sums cover only its own buckets, so a text gets parts from several tasks.
     """
-    values = ["count", "is_word", "gain"]
+    partitions = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text_buckets, room = max(partitions, texts // _TEXTS_PER_BUCKET), _SUMS_HELD
 
     def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
@@ -410,11 +443,11 @@ def _answers(asked: DataFrame, entries: DataFrame, buckets: int) -> DataFrame:
             for first, end in pairwise([*np.flatnonzero(np.diff(turn, prepend=-1)), len(turn)]):
                 yield turn[first], batch.slice(first, end - first)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asking_turn = None
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+        asking_turn, columns = None, ["key", *_RARE_SUMS]
         for turn, pieces in groupby(turns(batches), lambda piece: piece[0]):
             if turn % 2 == 0:
-                held = pa.concat_batches([piece.select(["key", *values]) for _, piece in pieces])
+                held = pa.concat_batches([piece.select(columns) for _, piece in pieces])
                 index, asking_turn = pd.Index(held["key"].to_numpy()), turn + 1
             elif turn == asking_turn:
                 for _, lists in pieces:
@@ -422,13 +455,37 @@ def _answers(asked: DataFrame, entries: DataFrame, buckets: int) -> DataFrame:
                     ids = index.get_indexer(keys.flatten().to_numpy())
                     rows = np.repeat(lists["first_row"].to_numpy(), keys.value_lengths().to_numpy())
                     rows += lists["owners"].flatten().to_numpy()
-                    found = held.select(values).take(ids[ids >= 0])
-                    yield found.append_column("row", pa.array(rows[ids >= 0]))
+                    rows, ids = rows[ids >= 0], ids[ids >= 0]
+                    yield {"row": rows, **{name: held[name].to_numpy()[ids] for name in _RARE_SUMS}}
 
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in _partial_sums(found(batches), room):
+            yield _dealt(sums["row"], text_buckets, **sums)
+
+    count_log = F.when(F.col("is_word"), F.log10(F.col("count") + 1)).otherwise(0)
+    values = entries.select(
+        "key",
+        F.col("is_word").cast("bigint").alias("rare_known"),
+        _in_units(count_log, _LOG_UNIT).alias("rare_logs"),
+        _in_units(F.zeroifnull("gain"), _LOG_UNIT).alias("rare_gain"),
+    )
     # Spark needs quadratic time to put a run of null lists into an Arrow batch, so these are empty.
     no_lists = ("array() AS keys_asked", "array() AS owners")
-    stored = entries.selectExpr("*", f"pmod(key, {buckets}) AS bucket", *no_lists)
+    stored = values.selectExpr("*", f"pmod(key, {buckets}) AS bucket", *no_lists)
     both = stored.unionByName(asked, allowMissingColumns=True).repartition("bucket")
     ordered = both.withColumn("turn", F.expr("bucket * 2 + int(key IS NULL)")).drop("bucket")
-    schema = "count long, is_word boolean, gain double, row long"
+    schema = ", ".join(["bucket long", *(f"{name} array<long>" for name in ("row", *_RARE_SUMS))])
     return ordered.sortWithinPartitions("turn").mapInArrow(answer, schema)
+
+
+def _text_totals(answers: DataFrame) -> DataFrame:
+    """One ``row`` for each text in the lists of ``answers``, with the totals of its parts."""
+    columns, room = ("row", *_RARE_SUMS), _SUMS_HELD
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = ({name: batch[name].flatten().to_numpy() for name in columns} for batch in batches)
+        yield from map(pa.record_batch, _partial_sums(parts, room))
+
+    by_bucket = answers.repartition("bucket").sortWithinPartitions("bucket")
+    sums = by_bucket.mapInArrow(add_up, ", ".join(f"{name} long" for name in columns))
+    return sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in _RARE_SUMS))

@@ -211,3 +211,34 @@ def test_the_hot_entries_do_not_travel_with_the_code_of_a_task(spark, monkeypatc
     monkeypatch.setattr(type(docs), "mapInArrow", map_in_arrow)
     assert tree.score(docs).where("n_known = 2").count() == 50_000
     assert max(sizes) < 100_000
+
+
+def test_scoring_makes_no_more_rows_for_longer_texts(spark, configure, monkeypatch):
+    configure(MAX_HOT_ENTRIES_SETTING, 0)
+    texts, settings = [prose(n % 12) for n in range(60)], TreeSettings(depth=1)
+    docs, plain = texts_frame(spark, *texts), PlainTree(texts, settings)
+    tree, made, counts = SuffixTree.fit(docs, settings), spark.sparkContext.accumulator(0), []
+
+    def map_in_arrow(rows, function, schema, original=type(docs).mapInArrow):
+        def counted(batches):
+            return (made.add(len(batch)) or batch for batch in function(batches))
+
+        return original(rows, counted, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_in_arrow)
+    for repeats in (2, 10):
+        probes, made.value = [f"{text} " * repeats for text in texts], 0
+        scored = tree.score(texts_frame(spark, *probes))
+        assert_same_rows(scored, [(n, *plain.scores(text)) for n, text in enumerate(probes)])
+        counts.append(made.value)
+    assert 0 < counts[1] <= counts[0]
+
+
+def test_sums_handed_on_in_parts_give_exactly_the_same_scores(spark, configure, monkeypatch):
+    configure(MAX_HOT_ENTRIES_SETTING, 0)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    docs = texts_frame(spark, *(prose(n % 12) for n in range(60)), "unseen", None)
+    tree = SuffixTree.fit(docs, TreeSettings(depth=1))
+    whole = sorted(tree.score(docs).collect())
+    monkeypatch.setattr("bindery.llm.suffix_tree._SUMS_HELD", 4)
+    assert sorted(tree.score(docs).collect()) == whole
